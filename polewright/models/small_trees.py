@@ -1,0 +1,75 @@
+"""Boosting for one small group inside a task, where MLlib cannot be called.
+
+This module is sent to the executors by value, so it imports nothing from the library.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+SPLIT_CANDIDATES = 128
+
+
+def fit_and_predict(
+    training: np.ndarray,
+    labels: np.ndarray,
+    target: np.ndarray,
+    *,
+    trees: int,
+    depth: int,
+    learning_rate: float,
+    leaf_rows: int,
+    row_share: float,
+    feature_share: float,
+    seed: int,
+) -> np.ndarray:
+    """Fit squared-error boosted trees on ``training`` and predict ``target``. NaN marks a missing value."""
+    random = np.random.default_rng(seed % 2**64)
+    bins = np.column_stack([_bin(*column) for column in zip(training.T, np.vstack([training, target]).T)])
+    feature_count = max(1, round(feature_share * bins.shape[1]))
+    predictions = np.full(len(bins), labels.mean())
+    for _ in range(trees):
+        drawn = np.flatnonzero(random.random(len(labels)) < row_share)
+        features = np.sort(random.permutation(bins.shape[1])[:feature_count])
+        residuals = labels[drawn] - predictions[drawn]
+        predictions += learning_rate * _tree(bins[:, features], drawn, residuals, depth, leaf_rows)
+    return predictions[len(labels) :]
+
+
+def _bin(training: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Number the values by the quantiles of the training values. Missing ones get the last bin."""
+    known = np.sort(training[~np.isnan(training)])
+    edges = np.unique(known[:: len(known) // (SPLIT_CANDIDATES - 2) + 1])
+    return np.where(np.isnan(values), SPLIT_CANDIDATES - 1, np.searchsorted(edges, values))
+
+
+def _tree(bins: np.ndarray, drawn: np.ndarray, residuals: np.ndarray, depth: int, leaf_rows: int) -> np.ndarray:
+    """Grow a tree on the rows ``drawn``, and return its value for every row."""
+    values = np.zeros(len(bins))
+    nodes = [(np.arange(len(bins)), drawn, residuals, depth)] if len(drawn) else []
+    while nodes:
+        rows, drawn, residuals, depth = nodes.pop()
+        split = _best_split(bins[drawn], residuals, leaf_rows) if depth else None
+        if split is None:
+            values[rows] = residuals.mean()
+            continue
+        feature, last_bin = split
+        for on_side in (np.less_equal, np.greater):
+            kept = on_side(bins[drawn, feature], last_bin)
+            nodes.append((rows[on_side(bins[rows, feature], last_bin)], drawn[kept], residuals[kept], depth - 1))
+    return values
+
+
+def _best_split(bins: np.ndarray, residuals: np.ndarray, leaf_rows: int) -> tuple[int, int] | None:
+    """The feature and bin at which a split lowers the squared error most, if any does."""
+    rows, features = bins.shape
+    cells = (bins + SPLIT_CANDIDATES * np.arange(features)).ravel()
+
+    def left_of_each_bin(weights: np.ndarray | None) -> np.ndarray:
+        return np.bincount(cells, weights, features * SPLIT_CANDIDATES).reshape(features, -1).cumsum(axis=1)
+
+    left = left_of_each_bin(None)
+    excess = left_of_each_bin(np.repeat(residuals - residuals.mean(), features))
+    allowed = (left >= leaf_rows) & (rows - left >= leaf_rows)
+    gain = np.where(allowed, excess**2 / np.maximum(left * (rows - left), 1), 0)
+    return divmod(int(gain.argmax()), SPLIT_CANDIDATES) if gain.max() > 1e-12 else None

@@ -1,0 +1,55 @@
+"""Connected components of a graph that is given as a table of links.
+
+This is the alternating star algorithm of Kiveris et al., "Connected Components in MapReduce and
+Beyond" (2014). A chain of n links takes about log n passes, the number of links never grows, and
+each pass is made of aggregates and lookups, so a node with very many links is no bottleneck.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from polewright.operators.joins import concatenate, lookup
+from polewright.sources.scratch import materialize
+
+
+def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
+    """Every linked ``node`` with its ``component``, the least node that it is connected with.
+
+    Links hold in both directions; a link with a null end is ignored.
+    """
+    links = links.dropna(subset=[one_end, other_end]).select(
+        F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
+    )
+    links = materialize(links.distinct())
+    stars = links.where(F.col("high") != F.col("low"))
+    while not _only_stars(stars):
+        stars = materialize(_small_star(_large_star(stars)))
+
+    ends = links.select(F.explode(F.array("high", "low")).alias("high")).withColumn("low", F.col("high"))
+    return concatenate(stars, ends).groupBy(F.col("high").alias("node")).agg(F.min("low").alias("component"))
+
+
+def _least_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("high").agg(F.min("low").alias("least"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Move the low end of each link on to that node's own least neighbour."""
+    onward = _least_neighbours(links).withColumnRenamed("high", "low")
+    return lookup(links, onward, ["low"]).select("high", F.coalesce("least", "low").alias("low"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node, and all of its lower neighbours, to the least of them."""
+    moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
+    relinked = lookup(links, _least_neighbours(links), ["high"])
+    return relinked.select(moved.alias("high"), F.col("least").alias("low")).distinct()
+
+
+def _only_stars(links: DataFrame) -> bool:
+    """True once every node that has a lower neighbour has no other link."""
+    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    nodes = ends.groupBy("node").agg(F.max("is_high").alias("has_lower"), F.count("*").alias("links"))
+    return nodes.where((F.col("has_lower") == 1) & (F.col("links") > 1)).isEmpty()

@@ -1,0 +1,47 @@
+"""Many-to-one joins that stay balanced when one key holds a large share of the rows.
+
+Nothing here forces a broadcast. Spark broadcasts the lookup side while its size is under the
+session's threshold; beyond that it shuffles both sides, and adaptive execution splits the
+partitions of hot keys over many tasks.
+
+That split has a catch: it applies only where both sides come straight out of a shuffle. A lookup
+table is nearly always an aggregate on the join key, so Spark would reuse the aggregate's
+partitioning and leave the hot key in one task. Comparing the keys null-safely hashes them
+differently from any aggregate, which gives the join shuffles of its own and keeps it splittable.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Add the columns of ``table``, which has one row per key, to ``rows``. Null matches null.
+
+    Without keys, ``table`` has a single row, which every row receives.
+    """
+    if not keys:
+        only_row = table.select(F.struct(*table.columns)).scalar()
+        return rows.withColumn("_only_row", only_row).select(*rows.columns, "_only_row.*")
+    aliases = {key: f"_lookup_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def keep_matching(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is in ``table``, which has one row per key."""
+    return lookup(rows, table.select(*keys), keys, "left_semi")
+
+
+def drop_matching(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is not in ``table``, which has one row per key."""
+    return lookup(rows, table.select(*keys), keys, "left_anti")
+
+
+def concatenate(*parts: DataFrame) -> DataFrame:
+    """All rows of all parts, repeats kept. A column that a part lacks is null in its rows."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

@@ -1,0 +1,112 @@
+"""Exact ranks within groups of any size.
+
+A window sends each group through one task, which is the fastest way for small groups and a
+bottleneck for large ones. So group sizes are measured first: ordinary groups get a window, and the
+others are cut into ranges of values that are ranked side by side and then offset against each other.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from polewright.operators.joins import drop_matching, keep_matching, lookup
+from polewright.sources.scratch import materialize
+
+MAX_WINDOW_ROWS = 100_000
+
+
+def with_ranks(
+    rows: DataFrame,
+    groups: Sequence[str],
+    orders: Mapping[str, Sequence[str]],
+    weight: str | None = None,
+    no_larger_than: DataFrame | None = None,
+) -> DataFrame:
+    """Add one struct column per entry of ``orders``, which maps its name to the columns to sort by.
+
+    Its fields count the rows of the group that sort ``before`` the row, that are ``tied`` with it,
+    itself included, and that sort ``after`` it. With ``weight``, a row stands for that many rows.
+
+    ``no_larger_than`` is a table that is cheap to scan and has at least as many rows in every
+    group. Where it shows all groups to be small, ``rows`` need not be computed in advance.
+    """
+    if not groups:
+        return with_ranks(rows.withColumn("_all", F.lit(0)), ["_all"], orders, weight).drop("_all")
+    size = F.col(weight) if weight else F.lit(1)
+    if no_larger_than is not None and _large_groups(no_larger_than, groups).isEmpty():
+        return _rank_in_windows(rows, groups, orders, size)
+
+    rows = materialize(rows)
+    large_groups = _large_groups(rows, groups)
+    if large_groups.isEmpty():
+        return _rank_in_windows(rows, groups, orders, size)
+
+    large_groups = materialize(large_groups)
+    ranked = large = keep_matching(rows, large_groups, groups)
+    for name, order in orders.items():
+        ranked = lookup(ranked, _rank_in_ranges(large, groups, order, size, name), [*groups, *order])
+    ordinary = drop_matching(rows, large_groups, groups)
+    return _rank_in_windows(ordinary, groups, orders, size).unionByName(ranked)
+
+
+def standing(rank: str) -> Column:
+    """1 plus the number of rows that sort first, so that ties share a standing."""
+    return (F.col(rank)["before"] + 1).cast("int")
+
+
+def centred_rank(rank: str) -> Column:
+    """The rank, averaged over ties, minus the mean rank of the group."""
+    return (F.col(rank)["before"] - F.col(rank)["after"]) / 2
+
+
+def _large_groups(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*groups).count().where(F.col("count") > MAX_WINDOW_ROWS)
+
+
+def _rank(through: Column, tied: Column, total: Column) -> Column:
+    return F.struct((through - tied).alias("before"), tied.alias("tied"), (total - through).alias("after"))
+
+
+def _rank_in_windows(
+    rows: DataFrame, groups: Sequence[str], orders: Mapping[str, Sequence[str]], size: Column
+) -> DataFrame:
+    def rank_by(order: Sequence[str]) -> Column:
+        in_order = Window.partitionBy(*groups).orderBy(*order)
+        ties = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+        group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return _rank(*(F.sum(size).over(frame) for frame in (in_order, ties, group)))
+
+    return rows.withColumns({name: rank_by(order) for name, order in orders.items()})
+
+
+def _rank_in_ranges(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], size: Column, name: str
+) -> DataFrame:
+    """The rank of every distinct value of each group.
+
+    Ties are summed first, so a frequent value is one row. The bounds of the ranges come from a
+    sample; the ranges are written down so that both of their readers see the same cut.
+    """
+    values = rows.groupBy(*groups, *order).agg(F.sum(size).alias("_tied"))
+    values = materialize(
+        values.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
+    )
+
+    # A group has at most one row per shuffle partition here.
+    group = Window.partitionBy(*groups)
+    ranges = values.groupBy(*groups, "_range").agg(F.sum("_tied").alias("_size"))
+    offsets = ranges.select(
+        *groups,
+        "_range",
+        (F.sum("_size").over(group.orderBy("_range")) - F.col("_size")).alias("_offset"),
+        F.sum("_size").over(group).alias("_total"),
+    )
+
+    in_range = Window.partitionBy(*groups, "_range").orderBy(*order)
+    through = F.col("_offset") + F.sum("_tied").over(in_range)
+    return lookup(values, offsets, [*groups, "_range"]).select(
+        *groups, *order, _rank(through, F.col("_tied"), F.col("_total")).alias(name)
+    )

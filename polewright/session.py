@@ -1,0 +1,56 @@
+"""Starting a Spark session, and running independent jobs on it side by side."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any, TypeVar
+
+import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+MAX_CONCURRENT_JOBS = 6
+
+RECOMMENDED_CONF = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+
+def start_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the recommended settings. Without ``master``, ``spark-submit`` chooses it."""
+    builder = SparkSession.builder.appName("polewright").config(map={**RECOMMENDED_CONF, **(conf or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def concurrently(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run ``job`` on every item, several at a time, and return the results in the items' order.
+
+    A model fit is a long chain of short stages that leaves the cluster idle in between. Running
+    a few independent chains together fills those gaps.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        # Wrapped once per item, so that no two threads share one set of Spark job properties.
+        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        return [future.result() for future in futures]
+
+
+def frame_of(
+    spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str | StructType
+) -> DataFrame:
+    """A DataFrame of a few summary records, such as one per fitted model. Absent fields are null."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(fields)), fields)

@@ -1,0 +1,103 @@
+"""Small file operations on whatever file system Spark is configured for."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def unique_name(prefix: str) -> str:
+    return f"{prefix}-{uuid.uuid4().hex}"
+
+
+class SharedPath:
+    """A path on a local disk, HDFS or an object store, reached through Hadoop's file system API."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._text = str(path)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._text)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __str__(self) -> str:
+        return self._text
+
+    def __truediv__(self, name: str) -> SharedPath:
+        return SharedPath(self._spark, f"{self._text}/{name}")
+
+    def qualified(self) -> str:
+        """The absolute form, with its scheme, in which two spellings of one path are equal."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self.exists() and self._fs.getFileStatus(self._path).isFile()
+
+    def names(self) -> list[str]:
+        """The sorted names of a folder's entries; none if the folder does not exist."""
+        if not self.exists():
+            return []
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+
+    def read_text(self) -> str:
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
+
+    def create(self, text: str = "") -> None:
+        """Write a new file that appears whole or not at all. Fails if it exists already."""
+        draft = SharedPath(self._spark, self._path.getParent().toString()) / unique_name("_draft")
+        stream = self._fs.create(draft._path, False)
+        try:
+            stream.write(text.encode("utf-8"))
+        finally:
+            stream.close()
+        if self.exists() or not self._fs.rename(draft._path, self._path):
+            raise FileExistsError(f"{self} was written by another job")
+
+    def temporary_child(self, prefix: str) -> SharedPath:
+        """Make a new, empty folder inside this one that is removed when the application ends."""
+        child = self / unique_name(prefix)
+        self._fs.mkdirs(child._path)
+        self._fs.deleteOnExit(child._path)
+        return child
+
+
+class Journal:
+    """Numbered JSON records in a folder.
+
+    A job writes its data to a fresh folder first and appends a record that names it last. Whatever
+    a stopped job left behind is named by no record, so no reader ever sees it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._folder = SharedPath(spark, path)
+        self._known = sum(name.endswith(".json") for name in self._folder.names())
+
+    def __len__(self) -> int:
+        while self._record(self._known).exists():
+            self._known += 1
+        return self._known
+
+    def append(self, record: dict[str, Any]) -> None:
+        self._record(len(self)).create(json.dumps(record))
+
+    def latest(self) -> dict[str, Any] | None:
+        count = len(self)
+        return self._read(count - 1) if count else None
+
+    def records(self) -> list[dict[str, Any]]:
+        return [self._read(number) for number in range(len(self))]
+
+    def _record(self, number: int) -> SharedPath:
+        return self._folder / f"{number:010d}.json"
+
+    def _read(self, number: int) -> dict[str, Any]:
+        return json.loads(self._record(number).read_text())

@@ -1,0 +1,64 @@
+"""Working space in the folder that the cluster names in ``spark.checkpoint.dir``.
+
+Intermediate results are written there and not cached, so losing an executor costs only the tasks
+it was running.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import threading
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from polewright.errors import SettingsError
+from polewright.sources.files import SharedPath, unique_name
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+_setup = threading.RLock()
+_intermediate_folders: dict[str, str] = {}
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The application's checkpoint folder. Only a local session may go without the setting."""
+    context = spark.sparkContext
+    with _setup:
+        if context.getCheckpointDir() is None:
+            configured = spark.conf.get(CHECKPOINT_DIR, None)
+            if not configured and context.master.partition("[")[0] != "local":
+                raise SettingsError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
+            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="polewright-"))
+        return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path for the outputs of a job that was given none. It is left in place."""
+    return f"{shared_folder(spark)}/{unique_name(purpose)}"
+
+
+def materialize(rows: DataFrame, folders_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table that lasts until the application ends.
+
+    Unlike a checkpoint, the table has a measured size, by which Spark decides whether to broadcast
+    it, and its readers can prune columns, and folders by the columns ``folders_by``.
+    """
+    spark = rows.sparkSession
+    path = f"{_intermediate_folder(spark)}/{unique_name('table')}"
+    rows.write.partitionBy(*folders_by).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of ``rows``, keeping its partitions and the order within them."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def _intermediate_folder(spark: SparkSession) -> str:
+    with _setup:
+        parent = shared_folder(spark)
+        if parent not in _intermediate_folders:
+            _intermediate_folders[parent] = str(SharedPath(spark, parent).temporary_child("intermediate"))
+        return _intermediate_folders[parent]
