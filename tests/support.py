@@ -1,11 +1,14 @@
 """Helpers for comparing Spark's results with expected ones."""
 
+import itertools
 import math
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from polewright.sources.tables import SCHEMAS
@@ -27,6 +30,10 @@ def run_sql(data_dir, statement):
     return database(data_dir).sql(statement).to_arrow_table()
 
 
+def sql_frame(data_dir, statement):
+    return run_sql(data_dir, statement).to_pandas()
+
+
 def rows_of(table):
     """The rows of a DataFrame, an Arrow table or a list, as tuples in a fixed order."""
     if isinstance(table, DataFrame):
@@ -52,8 +59,21 @@ def assert_matches_sql(result, data_dir, statement):
     assert_rows(actual, expected)
 
 
-def mean_ranks(values):
-    return [sum(other < value for other in values) + (values.count(value) + 1) / 2 for value in values]
+def mae_of(frame, predicted="predicted_position", actual="actual_position"):
+    return (frame[predicted] - frame[actual]).abs().mean()
+
+
+def spearman_of(frame):
+    """The rank correlation of a pandas frame's predictions; ``None`` if a side is constant."""
+    ranks = frame[["predicted_position", "actual_position"]].rank()
+    return ranks.corr().iloc[0, 1] if (ranks.nunique() > 1).all() else None
+
+
+def read_output(folder):
+    """A CSV output as a pandas frame, read without Spark, its files in name order."""
+    parts = sorted(Path(folder).glob("part-*.csv"))
+    options = {"keep_default_na": False, "float_precision": "round_trip"}
+    return pd.concat([pd.read_csv(part, **options) for part in parts], ignore_index=True)
 
 
 @contextmanager
@@ -67,6 +87,24 @@ def session_conf(spark, settings):
             spark.conf.unset(key)
 
 
+class Stopped(Exception):
+    """Stands for the application being stopped."""
+
+
+@contextmanager
+def stop_at_call(owner, method, number=1):
+    """Make the given call of a method raise ``Stopped`` in place of running."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) == number:
+            raise Stopped
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, method, stopping):
+        yield
+
+
 def final_plan(rows):
     """The physical plan that adaptive execution settled on."""
     rows.collect()
