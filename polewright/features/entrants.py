@@ -19,6 +19,8 @@ from polewright.operators.laps import attach_practice_gaps, least_time_in, with_
 from polewright.operators.results import valid_results
 from polewright.operators.sessions import Selection, is_session, qualifying
 
+LABELLED_COLUMNS = (*ENTRANT, "constructor", "best_qual_time", LABEL)
+
 # Values that come from a driver's first row, and the column that says which row is first.
 _TAKEN_FROM_FIRST = {"constructor": "first_lap_seq", LABEL: "result_seq"}
 
@@ -51,7 +53,7 @@ def with_best_qual_time(entries: DataFrame) -> DataFrame:
 
 def labelled(entries: DataFrame) -> DataFrame:
     """The entries that have both a qualifying lap, timed or not, and a position."""
-    complete = F.col("first_lap_seq").isNotNull() & F.col(LABEL).isNotNull()
+    complete = F.isnotnull("first_lap_seq") & F.isnotnull(LABEL)
     return with_best_qual_time(entries.where(complete))
 
 
@@ -61,7 +63,7 @@ def join_results(laps: DataFrame, results: DataFrame, practice: Sequence[str] =
 
 
 def drop_unknown_team(entries: DataFrame) -> DataFrame:
-    return entries.where(F.col("constructor").isNotNull())
+    return entries.where(F.isnotnull("constructor"))
 
 
 def training_rows(history: Selection) -> DataFrame:
@@ -75,4 +77,4 @@ def training_rows(history: Selection) -> DataFrame:
 def target_rows(target: Selection) -> DataFrame:
     """One labelled row per target event and driver. Unlike in training, a driver without a team stays."""
     entries = keep_matching(join_results(target.lap_scan, target.result_scan), target.events, EVENT)
-    return entries.select(*ENTRANT, "constructor", "best_qual_time", LABEL)
+    return entries.select(*LABELLED_COLUMNS)

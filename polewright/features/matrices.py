@@ -94,10 +94,20 @@ class HistorySummary:
         return FeatureSet(self.statistics(target_season), self.rows, targets)
 
 
+def summarize_history(tables: TimingTables, settings: FeatureSettings, scope: Sequence[str] = ()) -> HistorySummary:
+    return HistorySummary.of(select_history(tables, settings.history_seasons, settings.practice), scope)
+
+
+def training_matrix(tables: TimingTables, settings: FeatureSettings) -> DataFrame:
+    """The training side alone, which needs no target session."""
+    summary = summarize_history(tables, settings)
+    return summary.statistics(settings.target_season).training_matrix(summary.rows)
+
+
 def derive_features(tables: TimingTables, settings: FeatureSettings, scope: Sequence[str] = ()) -> FeatureSet:
     """Features from whatever the tables hold; either side may come out empty."""
-    summary = HistorySummary.of(select_history(tables, settings.history_seasons, settings.practice), scope)
-    return summary.features(settings.target_season, target_rows(select_target(tables, settings)))
+    targets = target_rows(select_target(tables, settings))
+    return summarize_history(tables, settings, scope).features(settings.target_season, targets)
 
 
 def build_features(tables: TimingTables, settings: FeatureSettings) -> FeatureSet:

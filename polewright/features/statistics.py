@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from polewright.columns import ENTRANT, FEATURES, GAPS, LABEL
 from polewright.features.teams import pooled_position, prior_seasons, team_strengths
-from polewright.functions.values import duration_seconds
+from polewright.functions.values import duration_seconds, repeatable_sum
 from polewright.operators.joins import concatenate, lookup
 
 GAP_MEANS = dict(zip(GAPS, ("fp1_mean", "fp2_mean", "fp3_mean")))
@@ -64,9 +64,8 @@ class Statistics:
             for gap, mean in GAP_MEANS.items()
         ]
         both = concatenate(by_driver, prior_seasons(by_team, target_season))
-        fallbacks = both.groupBy(*scope).agg(
-            F.avg(_driver_mean()).alias("driver_fallback"), pooled_position(), *gap_means
-        )
+        mean_of_means = F.try_divide(repeatable_sum(_driver_mean()), F.count("events"))
+        fallbacks = both.groupBy(*scope).agg(mean_of_means.alias("driver_fallback"), pooled_position(), *gap_means)
         return cls(
             drivers=driver_means(by_driver, scope).drop("events"),
             teams=team_strengths(by_team, target_season, scope).drop("entries", "seasons"),
@@ -80,8 +79,8 @@ class Statistics:
         rows = lookup(rows, self.teams, [*self.scope, "constructor"])
         return lookup(rows, self.fallbacks, self.scope).withColumns(
             {
-                "unseen_driver": F.col("driver_avg_qual_pos").isNull(),
-                "unseen_team": F.col("constructor_strength").isNull(),
+                "unseen_driver": F.isnull("driver_avg_qual_pos"),
+                "unseen_team": F.isnull("constructor_strength"),
                 "driver_avg_qual_pos": F.coalesce("driver_avg_qual_pos", "driver_fallback"),
                 "constructor_strength": F.coalesce("constructor_strength", "constructor_fallback"),
             }

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polewright.functions.recency import recency_weight
+from polewright.functions.values import repeatable_sum
 from polewright.operators.components import connected_components
 from polewright.operators.joins import concatenate, lookup
 from polewright.operators.results import positioned
@@ -47,7 +48,7 @@ def prior_seasons(rows: DataFrame, target_season: Column | int) -> DataFrame:
 
 def season_means(totals: DataFrame, target_season: Column | int, scope: Sequence[str] = ()) -> DataFrame:
     """Each team's mean position in every earlier season, with the season's weight."""
-    return prior_seasons(totals, target_season).where(F.col("constructor").isNotNull()).select(
+    return prior_seasons(totals, target_season).where(F.isnotnull("constructor")).select(
         *scope,
         "constructor",
         "season",
@@ -60,7 +61,7 @@ def season_means(totals: DataFrame, target_season: Column | int, scope: Sequence
 def team_strengths(totals: DataFrame, target_season: Column | int, scope: Sequence[str] = ()) -> DataFrame:
     """The weighted mean of each team's season means. A long season weighs no more than a short one."""
     weight = F.col("weight")
-    strength = _repeatable_sum(weight * F.col("mean_position")) / _repeatable_sum(weight)
+    strength = repeatable_sum(weight * F.col("mean_position")) / repeatable_sum(weight)
     return season_means(totals, target_season, scope).groupBy(*scope, "constructor").agg(
         F.sum("entries").alias("entries"),
         F.count("*").alias("seasons"),
@@ -93,7 +94,7 @@ def lineage_strengths(totals: DataFrame, renames: DataFrame, target_season: int)
 
     A lineage goes by its least name. Its strength is null if none of its names has a result.
     """
-    totals = materialize(prior_seasons(totals, target_season).where(F.col("constructor").isNotNull()))
+    totals = materialize(prior_seasons(totals, target_season).where(F.isnotnull("constructor")))
     linked = connected_components(renames, "old_name", "new_name").toDF("constructor", "lineage")
     alone = totals.select("constructor", F.col("constructor").alias("lineage"))
     members = concatenate(linked, alone).groupBy("constructor").agg(F.min("lineage").alias("lineage"))
@@ -105,8 +106,3 @@ def lineage_strengths(totals: DataFrame, renames: DataFrame, target_season: int)
     )
     lineages = members.groupBy("lineage").agg(F.count("*").alias("names")).join(strengths, "lineage", "left")
     return lookup(members, lineages, ["lineage"]).withColumnRenamed("constructor", "team_name")
-
-
-def _repeatable_sum(value: Column) -> Column:
-    """A sum that does not depend on row order. A change in a feature's last bit can move a tree's split."""
-    return F.sum(value.cast("decimal(38,20)")).cast("double")

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 LAP_TIME_FORMAT = r"\A[0-9]{1,3}:[0-5][0-9]\.[0-9]{3}\z"
 POSITION_FORMAT = r"\A[0-9]{1,9}\z"
 
+_UNITS_PER_SECOND = {"interval": 1, "s": 1, "ms": 10**3, "us": 10**6, "ns": 10**9}
+
 
 def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
@@ -24,6 +26,11 @@ def finite_or_null(value: Column | str) -> Column:
     return F.when(is_finite(value), as_column(value))
 
 
+def repeatable_sum(value: Column) -> Column:
+    """A sum that does not depend on row order. A change in a feature's last bit can move a tree's split."""
+    return F.sum(value.cast("decimal(38,20)")).cast("double")
+
+
 def position_label(position: Column | str) -> Column:
     """The position truncated toward zero; null if it is missing, not finite or too large for an int."""
     return as_column(position).try_cast("int")
@@ -34,9 +41,13 @@ def duration_seconds(millis: Column | str) -> Column:
     return as_column(millis) / 1000.0
 
 
-def interval_millis(interval: Column | str) -> Column:
-    """A day-time interval, which is what a pandas timedelta becomes, as whole milliseconds."""
-    return (as_column(interval).cast("decimal(24,6)") * 1000).cast("long")
+def duration_millis(duration: Column | str, unit: str = "interval") -> Column:
+    """Whole milliseconds of a lap time from another source.
+
+    A pandas timedelta reaches Spark as an ``interval``, or through Parquet as a number of ``ns``.
+    """
+    millis = as_column(duration).cast("decimal(30,6)") * 1000 / _UNITS_PER_SECOND[unit]
+    return F.round(millis).cast("long")
 
 
 def gap_millis(millis: Column | str, fastest_millis: Column | str) -> Column:

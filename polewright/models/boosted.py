@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from polewright.columns import ACTUAL, ENTRANT, FEATURES, LABEL, PREDICTED
 from polewright.errors import MissingDataError
 from polewright.models.parameters import TreeParameters
+from polewright.session import shuffle_partitions
 from polewright.sources.scratch import checkpoint, materialize
 
 # MLlib's trees take no nulls. This lies beyond every real value, so one split can set it apart.
@@ -80,8 +81,8 @@ def _vectorizer(present: dict[str, int], total: int) -> PipelineModel:
 
 
 def _task_count(rows: DataFrame, total: int) -> int:
-    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(min(configured, math.ceil(total / MIN_ROWS_PER_TASK)), math.ceil(total / MAX_ROWS_PER_TASK))
+    worthwhile = min(shuffle_partitions(rows.sparkSession), math.ceil(total / MIN_ROWS_PER_TASK))
+    return max(worthwhile, math.ceil(total / MAX_ROWS_PER_TASK))
 
 
 def _regressor(parameters: TreeParameters) -> GBTRegressor:

@@ -17,7 +17,7 @@ from polewright.models import small_trees
 from polewright.models.boosted import fit_trees, predict
 from polewright.models.parameters import TreeParameters
 from polewright.operators.joins import concatenate, lookup
-from polewright.session import concurrently
+from polewright.session import concurrently, shuffle_partitions
 from polewright.sources.scratch import materialize
 
 MAX_ROWS_IN_TASK = 50_000
@@ -77,4 +77,6 @@ def _predict_in_tasks(rows: DataFrame, group: str, parameters: TreeParameters) -
         return target.assign(**{PREDICTED: predicted})
 
     schema = rows.withColumn(PREDICTED, F.lit(0.0)).schema.toNullable()
-    return rows.groupBy(group).applyInPandas(predict_group, schema)
+    # A fixed number of tasks: adaptive execution would merge them by bytes, but the cost is in the fits.
+    spread = rows.repartition(shuffle_partitions(rows.sparkSession), group)
+    return spread.groupBy(group).applyInPandas(predict_group, schema)

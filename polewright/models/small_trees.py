@@ -44,32 +44,31 @@ def _bin(training: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def _tree(bins: np.ndarray, drawn: np.ndarray, residuals: np.ndarray, depth: int, leaf_rows: int) -> np.ndarray:
-    """Grow a tree on the rows ``drawn``, and return its value for every row."""
-    values = np.zeros(len(bins))
-    nodes = [(np.arange(len(bins)), drawn, residuals, depth)] if len(drawn) else []
-    while nodes:
-        rows, drawn, residuals, depth = nodes.pop()
-        split = _best_split(bins[drawn], residuals, leaf_rows) if depth else None
-        if split is None:
-            values[rows] = residuals.mean()
-            continue
-        feature, last_bin = split
-        for on_side in (np.less_equal, np.greater):
-            kept = on_side(bins[drawn, feature], last_bin)
-            nodes.append((rows[on_side(bins[rows, feature], last_bin)], drawn[kept], residuals[kept], depth - 1))
-    return values
+    """Grow a tree on the rows ``drawn``, one level at a time, and return its value for every row."""
+    leaf, leaves = np.zeros(len(bins), dtype=np.intp), 1
+    for _ in range(depth):
+        splits, feature, last_bin = _best_splits(bins[drawn], residuals, leaf[drawn], leaves, leaf_rows)
+        if not splits.any():
+            break
+        moves = splits[leaf] & (bins[np.arange(len(bins)), feature[leaf]] > last_bin[leaf])
+        leaf = np.where(moves, leaves + splits.cumsum()[leaf] - 1, leaf)
+        leaves += splits.sum()
+    sizes = np.maximum(np.bincount(leaf[drawn], minlength=leaves), 1)
+    return (np.bincount(leaf[drawn], residuals, leaves) / sizes)[leaf]
 
 
-def _best_split(bins: np.ndarray, residuals: np.ndarray, leaf_rows: int) -> tuple[int, int] | None:
-    """The feature and bin at which a split lowers the squared error most, if any does."""
-    rows, features = bins.shape
-    cells = (bins + SPLIT_CANDIDATES * np.arange(features)).ravel()
+def _best_splits(
+    bins: np.ndarray, residuals: np.ndarray, leaf: np.ndarray, leaves: int, leaf_rows: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per leaf: whether a split lowers the squared error, and the feature and bin that lower it most."""
+    shape = (leaves, bins.shape[1], SPLIT_CANDIDATES)
+    cells = np.ravel_multi_index((leaf[:, None], np.arange(bins.shape[1]), bins), shape).ravel()
 
-    def left_of_each_bin(weights: np.ndarray | None) -> np.ndarray:
-        return np.bincount(cells, weights, features * SPLIT_CANDIDATES).reshape(features, -1).cumsum(axis=1)
+    def up_to_each_bin(weights: np.ndarray | None) -> np.ndarray:
+        return np.bincount(cells, weights, np.prod(shape)).reshape(shape).cumsum(axis=2)
 
-    left = left_of_each_bin(None)
-    excess = left_of_each_bin(np.repeat(residuals - residuals.mean(), features))
-    allowed = (left >= leaf_rows) & (rows - left >= leaf_rows)
-    gain = np.where(allowed, excess**2 / np.maximum(left * (rows - left), 1), 0)
-    return divmod(int(gain.argmax()), SPLIT_CANDIDATES) if gain.max() > 1e-12 else None
+    left, left_sum = up_to_each_bin(None), up_to_each_bin(np.repeat(residuals, bins.shape[1]))
+    rows, total = left[..., -1:], left_sum[..., -1:]
+    gain = (left_sum * rows - total * left) ** 2 / np.maximum(left * (rows - left) * rows, 1)
+    gain = (gain * (np.minimum(left, rows - left) >= leaf_rows)).reshape(leaves, -1)
+    return gain.max(axis=1) > 1e-9, *np.divmod(gain.argmax(axis=1), SPLIT_CANDIDATES)

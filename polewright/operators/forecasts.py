@@ -2,34 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from polewright.columns import ACTUAL, ENTRANT, EVENT, PREDICTED
+from polewright.columns import ACTUAL, ENTRANT, EVENT, PREDICTED, WEEKEND
 from polewright.functions.values import is_finite
 from polewright.operators.joins import lookup
 from polewright.operators.metrics import absolute_error, evaluate
 from polewright.operators.ranking import standing, with_ranks
 from polewright.operators.results import first_position
 from polewright.operators.sessions import qualifying
+from polewright.sources.scratch import materialize
 
 # A grid is what one forecaster predicts for one event.
 GRID = (*EVENT, "forecaster")
 TIP = (*GRID, "driver")
 
+# The error, in places, of one imagined tip that every forecaster's record starts with.
+NEWCOMER_ERROR = 5.0
+
 
-def finite_tips(forecasts: DataFrame) -> DataFrame:
+def finite_tips(forecasts: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """The tips that are finite numbers, whenever they were issued."""
     finite = forecasts.where(is_finite("tipped_position"))
-    return finite.select(*TIP, F.col("tipped_position").alias(PREDICTED))
+    return finite.select(*TIP, F.col("tipped_position").alias(PREDICTED), *also)
+
 
+def _actual_positions(results: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    return first_position(qualifying(results), also).select(*ENTRANT, F.col("position").alias(ACTUAL), *also)
 
-def scored_tips(forecasts: DataFrame, results: DataFrame) -> DataFrame:
+
+def scored_tips(forecasts: DataFrame, results: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Each distinct tip whose driver has a qualifying position, with that position and its line's team."""
-    actual = first_position(qualifying(results), also=["team_name"]).select(
-        *ENTRANT, F.col("position").alias(ACTUAL), "team_name"
-    )
-    return lookup(finite_tips(forecasts).distinct(), actual, ENTRANT, "inner")
+    actual = _actual_positions(results, also=["team_name"])
+    return lookup(finite_tips(forecasts, also).distinct(), actual, ENTRANT, "inner")
 
 
 def predicted_grids(forecasts: DataFrame, results: DataFrame) -> DataFrame:
@@ -71,3 +79,51 @@ def error_by_team(scored: DataFrame) -> DataFrame:
         F.avg(ACTUAL).alias("mean_actual"),
         F.count_if(F.col(PREDICTED) < F.col(ACTUAL)).alias("overrated"),
     )
+
+
+def calibration(scored: DataFrame) -> DataFrame:
+    """Per forecaster and tip, rounded to a whole ``tipped_place``: where those drivers really qualified."""
+    place = F.round(PREDICTED)
+    return scored.groupBy("forecaster", place.alias("tipped_place")).agg(
+        F.count("*").alias("n"),
+        F.avg(PREDICTED).alias("mean_predicted"),
+        F.avg(ACTUAL).alias("mean_actual"),
+        F.count_if(place == F.col(ACTUAL)).alias("exact_hits"),
+    )
+
+
+def error_by_timing(forecasts: DataFrame, results: DataFrame, laps: DataFrame) -> DataFrame:
+    """Each forecaster's error for tips issued ``before`` and ``after`` the first qualifying lap ended.
+
+    A later tip may know the answer. The ``timing`` is ``unknown`` if no lap has an end time.
+    """
+    starts = qualifying(laps).groupBy(*EVENT).agg(F.min("ended_at").alias("first_lap_at"))
+    timing = (
+        F.when(F.isnull("first_lap_at"), "unknown")
+        .when(F.col("issued_at") < F.col("first_lap_at"), "before")
+        .otherwise("after")
+    )
+    scored = lookup(scored_tips(forecasts, results, also=["issued_at"]), starts, EVENT)
+    return evaluate(scored.withColumn("timing", timing), ["forecaster", "timing"], ["mae"])
+
+
+def consensus(forecasts: DataFrame, results: DataFrame) -> DataFrame:
+    """One prediction per tipped entrant: the mean of the tips, weighted by each forecaster's record.
+
+    A weight is the inverse of the forecaster's mean squared error at earlier weekends, so it never
+    depends on the result being predicted. A newcomer starts from ``NEWCOMER_ERROR``. Errors are summed
+    per weekend first, which bounds the window by the calendar.
+    """
+    tips = materialize(lookup(finite_tips(forecasts).distinct(), _actual_positions(results), ENTRANT))
+    weekends = tips.groupBy("forecaster", *WEEKEND).agg(
+        F.count(ACTUAL).alias("scored"), F.sum(absolute_error() ** 2).alias("squared_error")
+    )
+    earlier = Window.partitionBy("forecaster").orderBy(*WEEKEND).rowsBetween(Window.unboundedPreceding, -1)
+    scored, squared_error = (F.zeroifnull(F.sum(name).over(earlier)) for name in ("scored", "squared_error"))
+    weight = (scored + 1) / (squared_error + NEWCOMER_ERROR**2)
+    weights = weekends.select("forecaster", *WEEKEND, weight.alias("weight"))
+    return lookup(tips, weights, ["forecaster", *WEEKEND]).groupBy(*ENTRANT).agg(
+        F.count("*").alias("tips"),
+        F.try_divide(F.sum(F.col("weight") * F.col(PREDICTED)), F.sum("weight")).alias(PREDICTED),
+        F.min(ACTUAL).alias(ACTUAL),
+    )

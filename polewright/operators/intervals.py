@@ -1,9 +1,4 @@
-"""A 95% interval for a mean absolute error, from resampling whole events.
-
-Errors at one event go together (rain upsets every tip), so events are resampled, not rows. With
-few events the resamples are drawn. With many, their distribution is normal by the central limit
-theorem and its spread follows from one more aggregate, in place of a thousand passes over the data.
-"""
+"""How far off a mean absolute error, or a single prediction, may be."""
 
 from __future__ import annotations
 
@@ -13,9 +8,10 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from polewright.columns import EVENT
+from polewright.columns import EVENT, PREDICTED
 from polewright.operators.joins import concatenate, lookup
 from polewright.operators.metrics import absolute_error
+from polewright.operators.ranking import with_ranks
 from polewright.sources.scratch import materialize
 
 TAIL = 0.025
@@ -24,7 +20,12 @@ RESAMPLES = 1000
 
 
 def mae_interval(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Per group: ``events``, the exact ``mae``, and the interval ``mae_low`` to ``mae_high``."""
+    """Per group: ``events``, the exact ``mae``, and its 95% interval ``mae_low`` to ``mae_high``.
+
+    Errors at one event go together (rain upsets every tip), so the interval is that of resampling
+    whole events. With few events the resamples are drawn. With many, their distribution tends to
+    a normal one whose spread follows from one more aggregate, in place of a thousand passes.
+    """
     events = scored.groupBy(*groups, *EVENT).agg(
         F.count("*").alias("rows"), F.sum(absolute_error()).alias("error")
     )
@@ -39,6 +40,25 @@ def mae_interval(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
+def with_prediction_intervals(predictions: DataFrame, held_out: DataFrame, coverage: float) -> DataFrame:
+    """Add ``best_position`` and ``worst_position``, between which a share ``coverage`` of results should lie.
+
+    This is split conformal prediction: the margin is an exact quantile of the same model's errors
+    on ``held_out``, rows that it was not fitted on. The bounds are null if those rows are too few.
+    """
+    errors = held_out.groupBy(absolute_error().alias("error")).count()
+    rank = F.col("rank")
+    up_to_here = rank["before"] + rank["tied"]
+    wide_enough = up_to_here >= F.round(coverage * (up_to_here + rank["after"] + 1), 6)
+    ranked = with_ranks(errors, [], {"rank": ["error"]}, weight="count")
+    margin = ranked.where(wide_enough).agg(F.min("error").alias("margin"))
+    return lookup(predictions, margin, []).select(
+        *predictions.columns,
+        (F.col(PREDICTED) - F.col("margin")).alias("best_position"),
+        (F.col(PREDICTED) + F.col("margin")).alias("worst_position"),
+    )
+
+
 def _normal_limit(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     excess = F.col("error") - F.col("mae") * F.col("rows")
     margin = NormalDist().inv_cdf(1 - TAIL) * F.sqrt(F.sum(excess * excess)) / F.sum("rows")

@@ -20,7 +20,7 @@ LAP_BLOCK = (*SESSION, "driver", "block")
 
 
 def with_driver(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("driver").isNotNull())
+    return rows.where(F.isnotnull("driver"))
 
 
 def driver_laps(laps: DataFrame, drivers: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def practice_predictiveness(rows: DataFrame) -> DataFrame:
     """Per season and practice session: the mean, over events, of its rank correlation with qualifying."""
     gaps = [F.col(gap).alias(kind) for gap, kind in zip(GAPS, PRACTICE)]
     scored = _as_predictions(rows, EVENT, gaps, "session_type")
-    sessions = evaluate(scored, [*EVENT, "session_type"], ["spearman"]).where(F.col("spearman").isNotNull())
+    sessions = evaluate(scored, [*EVENT, "session_type"], ["spearman"]).where(F.isnotnull("spearman"))
     return sessions.groupBy("season", "session_type").agg(
         F.count("*").alias("events"), F.sum("n").alias("entries"), F.avg("spearman").alias("mean_spearman")
     )
@@ -67,4 +67,4 @@ def practice_predictiveness(rows: DataFrame) -> DataFrame:
 
 def _as_predictions(rows: DataFrame, keys: Sequence[str], columns: list[Column], name: str) -> DataFrame:
     wide = rows.select(*keys, F.col(LABEL).alias(ACTUAL), *columns)
-    return wide.unpivot([*keys, ACTUAL], None, name, PREDICTED).where(F.col(PREDICTED).isNotNull())
+    return wide.unpivot([*keys, ACTUAL], None, name, PREDICTED).where(F.isnotnull(PREDICTED))

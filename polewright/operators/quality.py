@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from polewright.columns import ENTRANT, EVENT, SESSION
 from polewright.functions.lap_sets import count_bits, sequence_bits, sequence_block
-from polewright.functions.values import position_label
+from polewright.functions.values import duration_seconds, gap_millis, position_label
 from polewright.operators.joins import concatenate, lookup
 from polewright.operators.laps import session_entries, with_driver
 from polewright.operators.results import first_lines
@@ -100,3 +100,22 @@ def cold_starts(encoded: DataFrame) -> DataFrame:
         F.count_if(F.col("unseen_driver") & F.col("unseen_team")).alias("unseen_both"),
         F.count_if(F.isnull("best_qual_time")).alias("untimed"),
     )
+
+
+def deleted_lap_impact(laps: DataFrame) -> DataFrame:
+    """Per season and session type: how many drivers' best times rest on a lap that officials struck.
+
+    ``entries`` counts drivers with a timed lap in a session. Of those, ``only_deleted`` have no other
+    time, and ``flattered`` have one that is slower, on average by ``mean_gain_seconds``.
+    """
+    standing_time = F.when(~F.col("deleted").eqNullSafe(True), F.col("lap_time_ms"))
+    entries = laps.dropna(subset=["driver", "lap_time_ms"]).groupBy(*SESSION, "driver").agg(
+        gap_millis(F.min(standing_time), F.min("lap_time_ms")).alias("gain")
+    )
+    gain = F.when(F.col("gain") > 0, F.col("gain"))
+    return entries.groupBy("season", "session_type").agg(
+        F.count("*").alias("entries"),
+        F.count_if(F.isnull("gain")).alias("only_deleted"),
+        F.count(gain).alias("flattered"),
+        duration_seconds(F.avg(gain)).alias("mean_gain_seconds"),
+    )

@@ -13,12 +13,12 @@ from polewright.functions.values import finite_or_null, position_label
 
 def positioned(results: DataFrame) -> DataFrame:
     """The lines with a valid position, which becomes an int."""
-    return results.withColumn("position", position_label("position")).where(F.col("position").isNotNull())
+    return results.withColumn("position", position_label("position")).where(F.isnotnull("position"))
 
 
 def valid_results(results: DataFrame) -> DataFrame:
     """The lines that can label a driver: they name one and have a valid position."""
-    return positioned(results).where(F.col("driver").isNotNull())
+    return positioned(results).where(F.isnotnull("driver"))
 
 
 def first_lines(results: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from polewright.columns import EVENT, PRACTICE, QUALIFYING, SESSION, SESSION_TYPES, WEEKEND, of_session
+from polewright.columns import EVENT, QUALIFYING, SESSION, SESSION_TYPES, WEEKEND, of_session
 from polewright.errors import MissingDataError
 from polewright.functions.values import finite_or_null
 from polewright.operators.joins import concatenate, keep_matching
@@ -20,7 +20,7 @@ from polewright.sources.tables import TimingTables
 
 
 def is_session(*session_types: str) -> Column:
-    return F.col("session_type").isin(*session_types)
+    return F.expr(f"session_type IN ({', '.join(map(repr, session_types))})")
 
 
 def qualifying(rows: DataFrame) -> DataFrame:
@@ -162,7 +162,7 @@ def select_history(
     loads = in_seasons(tables.loads, seasons).where(wanted)
     status = event_status(in_seasons(tables.schedule, seasons), loads)
     return Selection(
-        events=status.where(F.col("scheduled") & F.col("q_loaded")).drop("scheduled"),
+        events=status.where("scheduled AND q_loaded").drop("scheduled"),
         lap_scan=in_seasons(tables.laps, seasons).where(wanted),
         result_scan=qualifying(in_seasons(tables.results, seasons)),
     )

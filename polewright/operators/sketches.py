@@ -23,8 +23,8 @@ RANK_BUCKETS = 200
 
 def lap_gap_quantiles(laps: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """Per season and team: the 10th, 50th and 90th percentile of its laps' gaps to the session's fastest."""
-    timed = laps.where(F.col("lap_time_ms").isNotNull())
-    team_laps = timed.where(F.col("team").isNotNull()).select(*SESSION, "team", "lap_time_ms")
+    timed = laps.where(F.isnotnull("lap_time_ms"))
+    team_laps = timed.where(F.isnotnull("team")).select(*SESSION, "team", "lap_time_ms")
     levels = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
     quantiles = _quantiles(gap_seconds("lap_time_ms", "fastest_ms"), list(levels.values()), rank_error)
     return lookup(team_laps, fastest_laps(timed), SESSION).groupBy("season", "team").agg(
@@ -56,7 +56,7 @@ def distinct_participants(laps: DataFrame) -> DataFrame:
 
     def sketch(column: str, *within: str) -> Column:
         # Hashed first, because the sketch would skip empty text and takes a single value.
-        identity = F.when(F.col(column).isNotNull(), F.xxhash64(*within, column))
+        identity = F.when(F.isnotnull(column), F.xxhash64(*within, column))
         return F.hll_sketch_agg(identity, LOG_REGISTERS)
 
     sketches = {"drivers": sketch("driver"), "teams": sketch("team"), "entries": sketch("driver", *SESSION)}

@@ -24,7 +24,7 @@ FEED = "feed"
 
 def seed_store(store: SessionStore, tables: TimingTables) -> None:
     """Copy the loaded sessions, with all their rows, into the store. Only the first call does anything."""
-    if any(load.startswith(ARCHIVE) for load in store.loads()):
+    if ARCHIVE in store.origins():
         return
     sessions = materialize(loaded_sessions(tables.loads).join(store.sessions, list(SESSION), "left_anti"))
     laps, results = (keep_matching(rows, sessions, SESSION) for rows in (tables.laps, tables.results))

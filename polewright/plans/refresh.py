@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from polewright.columns import EVENT, RESULT_LINE, SESSION
 from polewright.features.entrants import training_rows
 from polewright.features.teams import team_strengths, team_totals
-from polewright.operators.joins import concatenate, drop_matching, keep_matching, lookup
+from polewright.operators.joins import concatenate, drop_matching, keep_matching
 from polewright.operators.results import amended_versions, latest_versions, lines_in_force, original_versions
 from polewright.operators.sessions import Selection, in_seasons, qualifying
 from polewright.settings import FeatureSettings
@@ -55,7 +55,19 @@ def refresh_strengths(
 
     uncontested = drop_matching(keep_matching(lines, teams, ["team_name"]), rulings, RESULT_LINE)
     fresh = strengths_of(concatenate(uncontested, latest_versions(contested)), events, settings)
-    replace_keys(table, teams.toDF("constructor"), fresh)
+    table.replace_keys(teams.toDF("constructor"), fresh)
+
+
+def condensed(history: Selection) -> Selection:
+    """The history with one stand-in for each run of laps that share driver, team and time of arrival.
+
+    It keeps the first lap number and the best time, so it gives the same training rows. The steps
+    below then read and shuffle this small table and not the laps.
+    """
+    runs = history.lap_scan.groupBy(*SESSION, "driver", "team", "received_at").agg(
+        F.min("lap_seq").alias("lap_seq"), F.min("lap_time_ms").alias("lap_time_ms")
+    )
+    return Selection(history.events, materialize(runs), history.result_scan)
 
 
 def without_late_rows(history: Selection) -> Selection:
@@ -78,13 +90,7 @@ def refresh_events(table: MergeTable, history: Selection, events: DataFrame) ->
     Whole events are redone, since one late fastest lap changes the gap of every other driver.
     """
     events = materialize(events)
-    replace_keys(table, events, training_rows(history.only(events)))
-
-
-def replace_keys(table: MergeTable, keys: DataFrame, rows: DataFrame) -> None:
-    """Make ``rows`` all that the table holds under the given distinct keys."""
-    if slices := table.slices_of(keys):
-        table.replace(concatenate(drop_matching(table.read(slices), keys, keys.columns), rows), slices)
+    table.replace_keys(events, training_rows(history.only(events)))
 
 
 def row_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that fit several models to answer a question about them. The laps are summarized only once."""
+"""Variations on the prediction job. Those that fit several models summarize the laps only once."""
 
 from __future__ import annotations
 
@@ -18,6 +18,7 @@ from polewright.features.point_in_time import PRE_QUALIFYING_FEATURES, pre_quali
 from polewright.models.boosted import fit_trees, mae_by_tree_count, score
 from polewright.models.grouped import predict_per_group, side_counts
 from polewright.models.parameters import TreeParameters
+from polewright.operators.intervals import with_prediction_intervals
 from polewright.operators.joins import concatenate
 from polewright.operators.metrics import evaluate
 from polewright.operators.sessions import (
@@ -156,6 +157,16 @@ def forecast_from_form(tables: TimingTables, settings: FeatureSettings, paramete
     return score(model, rows.where(is_target(settings)))
 
 
+def predict_with_intervals(
+    tables: TimingTables, settings: FeatureSettings, parameters: TreeParameters, coverage: float = 0.8
+) -> DataFrame:
+    """Predict one round with a range for each driver, sized by the errors at the season's earlier rounds."""
+    features = derive_features(tables, settings.whole_season())
+    season = materialize(score(fit_trees(features.training, parameters), features.target))
+    earlier = season.where(F.col("round") < settings.target_round)
+    return with_prediction_intervals(season.where(is_target(settings)), earlier, coverage)
+
+
 def predict_per_series(
     tables: TimingTables, settings: FeatureSettings, parameters: TreeParameters, skipped_path: str
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from polewright.columns import ACTUAL, FEATURES, PRACTICE, PREDICTED
 from polewright.features.entrants import training_rows
-from polewright.features.matrices import derive_features
+from polewright.features.matrices import training_matrix
 from polewright.features.point_in_time import PRIOR_FORM, pre_qualifying_features
 from polewright.operators import forecasts, intervals, profiles, sketches
 from polewright.operators.metrics import evaluate_pooled
@@ -58,6 +58,21 @@ def forecast_error_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.error_by_team(_scored_tips(spark, data_dir))
 
 
+def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the drivers that a forecaster tips for each place really qualify, which shows overconfidence."""
+    return forecasts.calibration(_scored_tips(spark, data_dir))
+
+
+def late_tip_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each forecaster's error before and after qualifying began, which exposes tips made with hindsight."""
+    return forecasts.error_by_timing(*_tips_and_results(spark, data_dir), read_table(spark, data_dir, "laps"))
+
+
+def consensus_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All tips on a driver blended into one prediction, trusting each forecaster by their earlier errors."""
+    return forecasts.consensus(*_tips_and_results(spark, data_dir))
+
+
 def approx_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank correlation of all tips, per season and overall, to within 0.01 and without a sort."""
     return sketches.approx_spearman_by_season(_scored_tips(spark, data_dir))
@@ -82,7 +97,7 @@ def practice_predictiveness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank correlation of each feature with the label, over the whole training table."""
-    matrix = derive_features(TimingTables.read(spark, data_dir), FINALE).training
+    matrix = training_matrix(TimingTables.read(spark, data_dir), FINALE)
     correlations = profiles.predictor_metrics(matrix, FEATURES, "feature").drop("mae")
     return profiles.with_every_group(correlations, [{"feature": name} for name in FEATURES], counts=["n"])
 

@@ -45,6 +45,34 @@ ERROR_BY_TEAM = f"""
            count(*) FILTER (predicted_position < actual_position) AS overrated
     FROM {SCORED_TIPS} GROUP BY ALL"""
 
+CALIBRATION = f"""
+    SELECT forecaster, round(predicted_position) + 0e0 AS tipped_place, count(*) AS n,
+           avg(predicted_position) AS mean_predicted, avg(actual_position) AS mean_actual,
+           count(*) FILTER (round(predicted_position) = actual_position) AS exact_hits
+    FROM {SCORED_TIPS} GROUP BY ALL"""
+
+ERROR_BY_TIMING = f"""
+    SELECT forecaster,
+           CASE WHEN issued_at < began THEN 'before' WHEN issued_at >= began THEN 'after' ELSE 'unknown' END
+               AS timing,
+           count(*) AS n, avg(abs(predicted_position - actual_position)) AS mae
+    FROM {SCORED_TIPS} JOIN (SELECT DISTINCT * FROM forecasts) USING ({EVENT}, forecaster, driver)
+    LEFT JOIN (SELECT {EVENT}, min(ended_at) AS began FROM laps WHERE session_type = 'Q' GROUP BY ALL)
+        USING ({EVENT})
+    GROUP BY ALL"""
+
+CONSENSUS = f"""
+    WITH tips AS (
+        SELECT *, (count(label) OVER earlier + 1)
+                  / (coalesce(sum(pow(tipped_position - label, 2)) OVER earlier, 0) + 25) AS weight
+        FROM (SELECT DISTINCT * FROM forecasts WHERE isfinite(tipped_position))
+        LEFT JOIN (FROM {first_valid_lines()} WHERE session_type = 'Q') USING ({EVENT}, driver)
+        WINDOW earlier AS (
+            PARTITION BY forecaster ORDER BY season, round GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+    SELECT {EVENT}, driver, count(*) AS tips, sum(weight * tipped_position) / sum(weight) AS predicted_position,
+           min(label) AS actual_position
+    FROM tips GROUP BY ALL"""
+
 PRIOR_FORM_METRICS = f"""
     WITH guesses AS (
         SELECT season, predictor, round(value, 6) AS guess, qual_position FROM ({PRE_QUALIFYING_FEATURES})

@@ -14,6 +14,12 @@ from polewright.sources.scratch import materialize
 from polewright.sources.tables import TimingTables, read_table
 
 
+def join_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drivers with both laps and a position in any qualifying, with their team and best lap."""
+    laps, results = read_table(spark, data_dir, "laps"), read_table(spark, data_dir, "session_results")
+    return entrants.join_results(laps, results).select(*entrants.LABELLED_COLUMNS)
+
+
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One labelled row per past qualifying and driver: team, best lap, practice gaps and position."""
     tables = TimingTables.read(spark, data_dir)
@@ -51,12 +57,13 @@ def team_lineage_strength(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_fallbacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that stand in for an unseen driver, an unseen team and a missing practice gap."""
-    return matrices.derive_features(TimingTables.read(spark, data_dir), FINALE).statistics.fallbacks
+    summary = matrices.summarize_history(TimingTables.read(spark, data_dir), FINALE)
+    return summary.statistics(FINALE.target_season).fallbacks
 
 
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's training input: history rows with driver and team encoded and missing gaps filled."""
-    return matrices.derive_features(TimingTables.read(spark, data_dir), FINALE).training
+    return matrices.training_matrix(TimingTables.read(spark, data_dir), FINALE)
 
 
 def target_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,15 @@ from polewright.queries.common_sql import (
     counted_results,
     feature_matrices,
     in_history,
+    labelled_entrants,
     one_setting,
     strengths,
     training_rows,
     weight,
 )
 
+LABELLED_ENTRANTS = f"SELECT * EXCLUDE session_type FROM {labelled_entrants()}"
+
 TRAINING_ROWS = f"SELECT * FROM {in_history(training_rows())}"
 
 DRIVER_MEANS = f"""

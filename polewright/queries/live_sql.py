@@ -5,7 +5,6 @@ from polewright.queries.common_sql import (
     SESSION,
     counted_results,
     first_valid_lines,
-    labelled_entrants,
     session_drivers,
     strengths,
 )
@@ -32,8 +31,6 @@ SESSION_PACE = f"""
            count(*) AS laps_driven, count(lap_time_ms) AS timed_laps, min(lap_time_ms) AS fastest_ms
     FROM (SELECT DISTINCT * FROM laps WHERE received_at <= ended_at + INTERVAL 24 HOURS) GROUP BY ALL"""
 
-LABELLED_ENTRANTS = f"SELECT * EXCLUDE session_type FROM {labelled_entrants()}"
-
 NEXT_SEASON_STRENGTHS = f"SELECT * FROM {strengths(counted_results(), 2026)}"
 
 AMENDED_LABELS = f"""

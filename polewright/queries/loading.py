@@ -17,6 +17,17 @@ from polewright.sources.session_store import SessionStore, quarantine_table
 from polewright.sources.tables import TimingTables, read_table
 
 
+def scan_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event on the calendar of the history seasons, once, whether or not it loaded."""
+    return sessions.scheduled_events(read_table(spark, data_dir, "event_schedule"), FINALE.history_seasons)
+
+
+def scan_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the training history: qualifying laps and results, and the laps of loaded practice."""
+    history = sessions.load_history(TimingTables.read(spark, data_dir), FINALE)
+    return sessions.laps_and_results(history.laps, history.results)
+
+
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of the training history, with the number of results and laps that each session gives."""
     return sessions.load_history(TimingTables.read(spark, data_dir), FINALE).row_counts()

@@ -9,6 +9,20 @@ from polewright.queries.common_sql import (
     in_history,
 )
 
+_LOADED_ROWS = f"""(
+    FROM (SELECT {SESSION}, 'lap' AS row_kind, lap_seq AS seq, driver, team, lap_time_ms, NULL AS position
+          FROM laps
+          UNION ALL
+          SELECT {SESSION}, 'result', result_seq, driver, team_name, NULL, {FINITE_POSITION}
+          FROM session_results WHERE session_type = 'Q')
+    JOIN {LOADED_SESSIONS} USING ({SESSION}))"""
+
+SCHEDULED_EVENTS = f"SELECT DISTINCT {EVENT} FROM {in_history('event_schedule')}"
+
+HISTORY_LAPS_AND_RESULTS = f"""
+    SELECT * FROM {_LOADED_ROWS} JOIN {in_history(USABLE_EVENTS)} USING ({EVENT})
+    WHERE session_type IN ('Q', 'FP1', 'FP2', 'FP3')"""
+
 HISTORY_ROW_COUNTS = f"""
     WITH lap_counts AS (
         SELECT {SESSION}, count(lap_seq) AS n FROM {LOADED_SESSIONS} LEFT JOIN laps USING ({SESSION})
@@ -21,13 +35,7 @@ HISTORY_ROW_COUNTS = f"""
     GROUP BY ALL"""
 
 TARGET_LAPS_AND_RESULTS = f"""
-    SELECT series_id, row_kind, seq, driver, team, lap_time_ms, position
-    FROM (SELECT {SESSION}, 'lap' AS row_kind, lap_seq AS seq, driver, team, lap_time_ms, NULL AS position
-          FROM laps
-          UNION ALL
-          SELECT {SESSION}, 'result', result_seq, driver, team_name, NULL, {FINITE_POSITION}
-          FROM session_results)
-    JOIN {LOADED_SESSIONS} USING ({SESSION})
+    SELECT * EXCLUDE (season, round, session_type) FROM {_LOADED_ROWS}
     WHERE season = 2025 AND round = 24 AND session_type = 'Q'"""
 
 SKIPPED_HISTORY = f"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from polewright.columns import ACTUAL, ENTRANT, LABEL, PREDICTED, WEEKEND
 from polewright.features.entrants import training_rows
-from polewright.features.matrices import FeatureSet, derive_features
+from polewright.features.matrices import FeatureSet, derive_features, training_matrix
 from polewright.models import effects, inspection
 from polewright.models.boosted import fit_trees, predict, score
 from polewright.models.linear import fit_ridge
@@ -44,7 +44,7 @@ def fetch_and_predict(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the boosted-tree model, and show its prediction for each of its training rows."""
-    matrix = _features(spark, data_dir, FINALE).training
+    matrix = training_matrix(TimingTables.read(spark, data_dir), FINALE)
     model = fit_trees(matrix, TreeParameters.of(FULL_MODEL))
     return predict(model, matrix).select(*ENTRANT, LABEL, F.col(PREDICTED).alias("fitted_position"))
 
@@ -82,6 +82,12 @@ def forecast_before_qualifying(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.forecast_from_form(tables, WHOLE_SEASON, TreeParameters.of(QUICK_MODEL))
 
 
+def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each target driver's predicted position, with a range that should hold four results in five."""
+    tables = TimingTables.read(spark, data_dir)
+    return studies.predict_with_intervals(tables, FINALE, TreeParameters.of(QUICK_MODEL)).drop(*WEEKEND)
+
+
 def linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target as a ridge regression on the same features predicts it."""
     features = _features(spark, data_dir, FINALE)
@@ -120,7 +126,7 @@ def practice_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the model's training error grows when each feature is shuffled."""
-    matrix = materialize(_features(spark, data_dir, FINALE).training)
+    matrix = materialize(training_matrix(TimingTables.read(spark, data_dir), FINALE))
     return inspection.permutation_importance(fit_trees(matrix, TreeParameters.of(QUICK_MODEL)), matrix)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from polewright.columns import FEATURES
 from polewright.features.configs import check_configs
-from polewright.features.matrices import derive_features
+from polewright.features.matrices import derive_features, training_matrix
 from polewright.operators import profiles, quality, sketches
 from polewright.queries.defaults import FINALE, WHOLE_SEASON
 from polewright.sources.tables import TIMING_TABLES, TimingTables, check_schemas, read_table
@@ -36,6 +36,11 @@ def team_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.team_name_mismatches(tables.laps, tables.results)
 
 
+def deleted_lap_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, and by how much, the best laps behind the features owe to laps that were struck."""
+    return quality.deleted_lap_impact(read_table(spark, data_dir, "laps"))
+
+
 def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event of the target season: how many drivers are scored with fallbacks for want of history."""
     features = derive_features(TimingTables.read(spark, data_dir), WHOLE_SEASON.without_practice())
@@ -53,5 +58,5 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of the training features, to spot glitched times and set plausible ranges."""
-    matrix = derive_features(TimingTables.read(spark, data_dir), FINALE).training
+    matrix = training_matrix(TimingTables.read(spark, data_dir), FINALE)
     return sketches.column_percentiles(matrix, FEATURES, PERCENTILES)

@@ -69,6 +69,15 @@ TEAM_NAME_MISMATCHES = f"""
           FROM session_results GROUP BY ALL) USING ({SESSION}, driver)
     WHERE session_type = 'Q' AND constructor IS DISTINCT FROM result_team GROUP BY ALL"""
 
+DELETED_LAP_IMPACT = f"""
+    SELECT season, session_type, count(*) AS entries, count(*) - count(standing) AS only_deleted,
+           count(*) FILTER (standing > best) AS flattered,
+           avg(standing - best) FILTER (standing > best) / 1000e0 AS mean_gain_seconds
+    FROM (SELECT {SESSION}, driver, min(lap_time_ms) AS best,
+                 min(lap_time_ms) FILTER (deleted IS NOT TRUE) AS standing
+          FROM laps GROUP BY ALL)
+    WHERE driver IS NOT NULL AND best IS NOT NULL GROUP BY ALL"""
+
 COLD_STARTS = f"""
     SELECT {EVENT}, count(*) AS entrants, count(*) FILTER (unseen_driver) AS unseen_drivers,
            count(*) FILTER (unseen_team) AS unseen_teams,

@@ -20,6 +20,11 @@ def first_team(spark: SparkSession, data_dir: str) -> DataFrame:
     return laps.session_entries(read_table(spark, data_dir, "laps")).drop("best_lap_ms")
 
 
+def valid_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result lines that name a driver and have a valid position, which becomes a whole number."""
+    return results.valid_results(read_table(spark, data_dir, "session_results")).drop("received_at")
+
+
 def first_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """One whole-number position per session and driver, from the first valid line of the sheet."""
     return results.first_position(read_table(spark, data_dir, "session_results"))

@@ -2,6 +2,7 @@
 
 from polewright.queries.common_sql import (
     LOADED_SESSIONS,
+    POSITION,
     SESSION,
     first_valid_lines,
     practice_gaps,
@@ -14,6 +15,10 @@ BEST_LAPS = f"""
 
 FIRST_TEAMS = f"SELECT {SESSION}, driver, first_lap_seq, constructor, teams_named FROM {session_drivers()}"
 
+VALID_RESULTS = f"""
+    SELECT {SESSION}, result_seq, driver, team_name, {POSITION} AS position
+    FROM session_results WHERE driver IS NOT NULL AND {POSITION} IS NOT NULL"""
+
 FIRST_POSITIONS = f"SELECT {SESSION}, driver, result_seq, label AS position FROM {first_valid_lines()}"
 
 TARGET_DRIVER_LAPS = f"""

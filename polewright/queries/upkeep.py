@@ -40,7 +40,8 @@ def refresh_constructor_strength(
 def refresh_training_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the training rows as first delivered, redo the events with late rows, and list the changes."""
     table = MergeTable(spark, output_dir or new_folder(spark, "training_rows"), by_weekend())
-    history = select_history(TimingTables.read(spark, data_dir), FINALE.history_seasons, FINALE.practice)
+    tables = TimingTables.read(spark, data_dir)
+    history = refresh.condensed(select_history(tables, FINALE.history_seasons, FINALE.practice))
 
     table.replace(training_rows(refresh.without_late_rows(history)))
     before = table.read()

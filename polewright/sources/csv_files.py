@@ -20,6 +20,8 @@ from polewright.sources.scratch import materialize
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, this makes the reader drop a NUL character next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

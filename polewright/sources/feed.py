@@ -36,18 +36,18 @@ def parse_deliveries(feed: DataFrame) -> DataFrame:
     """
     # A generator, so that later filters use the parsed arrays and do not parse again.
     parsed = feed.select("*", F.inline_outer(F.array(_document(F.col("payload")))))
-    no_session = F.greatest(*(F.col(column).isNull() for column in SESSION))
-    defect = F.when(no_session, "no_session").when(F.col("laps").isNull(), "malformed")
+    no_session = F.greatest(*(F.isnull(column) for column in SESSION))
+    defect = F.when(no_session, "no_session").when(F.isnull("laps"), "malformed")
     return parsed.withColumn("defect", defect)
 
 
 def readable(deliveries: DataFrame) -> DataFrame:
-    return deliveries.where(F.col("defect").isNull()).select(*DELIVERY, "laps", "results")
+    return deliveries.where(F.isnull("defect")).select(*DELIVERY, "laps", "results")
 
 
 def unreadable(deliveries: DataFrame) -> DataFrame:
     """The deliveries to set aside, each once, with its ``status`` and its untouched payload."""
-    rejected = deliveries.where(F.col("defect").isNotNull())
+    rejected = deliveries.where(F.isnotnull("defect"))
     return rejected.select(*DELIVERY, F.col("defect").alias("status"), "payload").distinct()
 
 
@@ -85,7 +85,7 @@ def delivery_verdicts(deliveries: DataFrame, stored_sessions: DataFrame) -> Data
 
     Only the lengths of the arrays are kept, so no payload is shuffled.
     """
-    is_readable = F.col("defect").isNull()
+    is_readable = F.isnull("defect")
     headers = deliveries.select(
         *DELIVERY,
         "defect",

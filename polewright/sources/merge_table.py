@@ -105,6 +105,18 @@ class MergeTable:
         """Merge rows that are unique by ``keys``, each taking the place of the stored row with its key."""
         return self.merge(rows, lambda stored, new: concatenate(drop_matching(stored, new, keys), new))
 
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Make ``rows`` all that the table holds under the given distinct keys, which may be nothing."""
+        if slices := self.slices_of(keys):
+            self.replace(concatenate(drop_matching(self.read(slices), keys, keys.columns), rows), slices)
+
+    def follow(
+        self, source: MergeTable, slices: Collection[int], derive: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Recompute the given slices from those of a table that is sliced in the same way."""
+        if slices or not self.exists():
+            self.replace(derive(source.read(slices)), slices)
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of stopped writes, for a retention job to remove.
 

@@ -1,18 +1,20 @@
 """The store of downloaded sessions: the tables ``sessions``, ``laps`` and ``results``.
 
-Each is plain Parquet with one folder per season, and within it one folder per load. A load
-appends to all three tables and then leaves a marker; readers see only the loads that have one.
-So a session is either stored whole or not at all, wherever a job stops.
+Each is plain Parquet with one folder per season, and within it one folder per load. A journal
+notes when a load starts and when it has written all three tables, and readers see only finished
+loads. So a session is either stored whole or not at all, wherever a job stops.
 """
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from polewright.session import concurrently, frame_of
-from polewright.sources.files import SharedPath, unique_name
+from polewright.sources.files import Journal
 from polewright.sources.merge_table import MergeTable
 from polewright.sources.tables import SCHEMAS, SESSION_FIELDS, TimingTables
 
@@ -38,7 +40,7 @@ class SessionStore:
         self.path = path
         self.quarantine = quarantine_table(spark, f"{path}/quarantine")
         self._spark = spark
-        self._markers = SharedPath(spark, f"{path}/_loads")
+        self._journal = Journal(spark, f"{path}/_journal")
 
     @property
     def sessions(self) -> DataFrame:
@@ -52,9 +54,13 @@ class SessionStore:
     def results(self) -> DataFrame:
         return self._read("results")
 
-    def loads(self) -> list[str]:
-        """The names of the finished loads, each of which starts with its origin."""
-        return [name for name in self._markers.names() if not name.startswith("_")]
+    def origins(self) -> list[str]:
+        """Where the finished loads came from."""
+        return self._state()["origins"]
+
+    def unfinished_loads(self) -> list[int]:
+        """The loads that are running or were stopped. No reader uses their folders."""
+        return self._state()["unfinished"]
 
     def timing_tables(self, schedule: DataFrame) -> TimingTables:
         """The store as input of the feature job: exactly the stored sessions count as loaded."""
@@ -64,19 +70,25 @@ class SessionStore:
 
     def append(self, origin: str, sessions: DataFrame, laps: DataFrame, results: DataFrame) -> None:
         """Add sessions that are not stored yet, with their rows. Absent columns are stored as null."""
-        load = unique_name(origin)
+        state = self._state()
+        load = state["loads"]
         tables = {"sessions": sessions, "laps": laps, "results": results}
 
         def write(name: str) -> None:
             rows = tables[name].to(StructType.fromDDL(STORE_SCHEMAS[name])).withColumn("load", F.lit(load))
             rows.write.mode("append").partitionBy("season", "load").parquet(f"{self.path}/{name}")
 
+        self._journal.append(state | {"loads": load + 1, "unfinished": [*state["unfinished"], load]})
         concurrently(self._spark, write, tables)
-        (self._markers / load).create()
+        self._journal.append(state | {"loads": load + 1, "origins": sorted({*state["origins"], origin})})
+
+    def _state(self) -> dict[str, Any]:
+        return self._journal.latest() or {"loads": 0, "unfinished": [], "origins": []}
 
     def _read(self, name: str) -> DataFrame:
-        schema, loads = StructType.fromDDL(STORE_SCHEMAS[name]), self.loads()
-        if not loads:
+        schema, state = StructType.fromDDL(STORE_SCHEMAS[name]), self._state()
+        if not state["origins"]:
             return frame_of(self._spark, [], schema)
-        stored = self._spark.read.schema(f"{STORE_SCHEMAS[name]}, load string").parquet(f"{self.path}/{name}")
-        return stored.where(F.col("load").isin(loads)).select(*schema.names)
+        stored = self._spark.read.schema(f"{STORE_SCHEMAS[name]}, load int").parquet(f"{self.path}/{name}")
+        finished = (F.col("load") < state["loads"]) & ~F.col("load").isin(state["unfinished"])
+        return stored.where(finished).select(*schema.names)

@@ -13,6 +13,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from polewright.errors import MissingDataError
 from polewright.session import frame_of
 from polewright.sources.merge_table import MergeTable, by_weekend
 
@@ -56,10 +57,12 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
-        if not any(progress.numInputRows for progress in queries[0].recentProgress):
-            # A source without files starts no batch, and the tables should exist all the same.
-            self.apply(frame_of(self.spark, [], self.prepare(*streams).schema), -1)
-        return self.result()
+        try:
+            return self.result()
+        except MissingDataError:
+            # A source without files starts no batch. An empty one creates the tables.
+            self.apply(frame_of(self.spark, [], self.prepare(*streams).schema), batch_id=-1)
+            return self.result()
 
     def writers(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode)

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polewright.columns import ENTRANT, PREDICTED, WEEKEND
+from polewright.columns import ENTRANT, PREDICTED
 from polewright.features.entrants import combine_entries, lap_entries, target_rows, with_best_qual_time
 from polewright.features.matrices import HistorySummary
 from polewright.features.statistics import attach_training_means

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polewright.columns import ACTUAL, ENTRANT, LABEL, PREDICTED, WEEKEND
-from polewright.features.entrants import combine_entries, labelled, lap_entries, result_entries
+from polewright.features.entrants import LABELLED_COLUMNS, combine_entries, labelled, lap_entries, result_entries
 from polewright.features.teams import team_strengths, team_totals
 from polewright.operators.forecasts import TIP, finite_tips
 from polewright.operators.joins import concatenate, drop_matching, lookup
@@ -42,7 +42,7 @@ class LabelledEntrants(StreamJob):
         self._entries.fold(concatenate(lap_entries(laps), result_entries(batch)), combine_entries)
 
     def result(self) -> DataFrame:
-        return labelled(self._entries.read()).select(*ENTRANT, "constructor", "best_qual_time", LABEL)
+        return labelled(self._entries.read()).select(*LABELLED_COLUMNS)
 
 
 class LiveTeamStrength(StreamJob):
@@ -65,7 +65,7 @@ class LiveTeamStrength(StreamJob):
         history = select_history(replace(self._tables, results=batch)).where(in_weekends(weekends_of(batch)))
         totals = team_totals(history.results).withColumn("batch_id", F.lit(batch_id).cast("long"))
         touched = self._totals.merge(totals, _add_once)
-        self._strengths.replace(team_strengths(self._totals.read(touched), self._target_season), touched)
+        self._strengths.follow(self._totals, touched, lambda stored: team_strengths(stored, self._target_season))
 
     def result(self) -> DataFrame:
         return self._strengths.read()
@@ -113,7 +113,7 @@ class ForecastErrors(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         weekends = self._positions.fold(batch, _merge_positions)
-        self._errors.replace(_weekend_errors(self._positions.read(weekends)), weekends)
+        self._errors.follow(self._positions, weekends, _weekend_errors)
 
     def result(self) -> DataFrame:
         return self._errors.read()

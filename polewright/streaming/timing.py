@@ -26,7 +26,7 @@ class TimingBoard(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         weekends = self._blocks.fold(lap_blocks(batch), _merge_blocks)
-        self._board.replace(_timing_board(self._blocks.read(weekends)), weekends)
+        self._board.follow(self._blocks, weekends, _timing_board)
 
     def result(self) -> DataFrame:
         return self._board.read()
@@ -61,7 +61,7 @@ class SessionPace(StreamJob):
 
     output_mode = "update"
     WINDOW = "10 minutes"
-    MAX_DELAY = "24 hours"
+    MAX_DELAY_SECONDS = 24 * 3600
     _PART = (*SESSION, "window_start", "clock_start", "block")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -75,7 +75,7 @@ class SessionPace(StreamJob):
         # stamped far in the future would otherwise make all the others count as late.
         counted = laps.where(self._in_time()).withColumn("clock", F.least("ended_at", "received_at"))
         counted = counted.withColumn("window_start", F.window("ended_at", self.WINDOW)["start"])
-        parts = counted.withWatermark("clock", self.MAX_DELAY).groupBy(
+        parts = counted.withWatermark("clock", f"{self.MAX_DELAY_SECONDS} seconds").groupBy(
             *SESSION, "window_start", F.window("clock", self.WINDOW), sequence_block("lap_seq").alias("block")
         )
         parts = parts.agg(
@@ -87,12 +87,7 @@ class SessionPace(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         weekends = self._parts.upsert(batch, self._PART)
-        windows = self._parts.read(weekends).groupBy(*SESSION, "window_start").agg(
-            count_bits("lap_bits").alias("laps_driven"),
-            count_bits("timed_bits").alias("timed_laps"),
-            F.min("fastest_ms").alias("fastest_ms"),
-        )
-        self._windows.replace(windows, weekends)
+        self._windows.follow(self._parts, weekends, _window_totals)
 
     def writers(self, laps: DataFrame) -> dict[str, DataStreamWriter]:
         set_aside = laps.where(~self._in_time()).writeStream.format("parquet").option("path", self._side_table)
@@ -105,5 +100,13 @@ class SessionPace(StreamJob):
         return self.spark.read.schema(SCHEMAS["laps"]).parquet(self._side_table)
 
     def _in_time(self) -> Column:
-        deadline = F.col("ended_at") + F.expr(f"INTERVAL {self.MAX_DELAY}")
-        return F.isnotnull("ended_at") & (F.col("received_at") <= deadline)
+        delay_micros = F.unix_micros("received_at") - F.unix_micros("ended_at")
+        return F.isnotnull("ended_at") & (delay_micros <= self.MAX_DELAY_SECONDS * 10**6)
+
+
+def _window_totals(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*SESSION, "window_start").agg(
+        count_bits("lap_bits").alias("laps_driven"),
+        count_bits("timed_bits").alias("timed_laps"),
+        F.min("fastest_ms").alias("fastest_ms"),
+    )

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from polewright.session import start_session
+from polewright.sources.tables import TimingTables
 from tests import sample
 
 
@@ -35,3 +36,14 @@ def data_dir(data_root):
 def sample_dir(spark, tmp_path_factory):
     """A data folder with the small, awkward tables of ``tests.sample``."""
     return sample.write_tables(tmp_path_factory.mktemp("sample"))
+
+
+@pytest.fixture(scope="session")
+def tables(spark, sample_dir):
+    return TimingTables.read(spark, sample_dir)
+
+
+@pytest.fixture(scope="session")
+def first_series(tables):
+    """The part of the sample whose results can be worked out by hand."""
+    return TimingTables(*(rows.where("series_id = 1") for rows in vars(tables).values()))

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from polewright.sources.tables import SCHEMAS
 
 NAN, INF = float("nan"), float("inf")
-COMPOSED, DECOMPOSED = "Éclair", "Éclair"
+COMPOSED, DECOMPOSED = "\u00c9clair", "E\u0301clair"
 AWKWARD = ' a "quoted", name\r\n'
 
 
@@ -190,9 +190,9 @@ RESULTS = [
 _WHOLE = payload([("AAA", "Red", "1:10.000")], [("AAA", "Red", "7")])
 _ODD_VALUES = payload(
     [
-        ("é\U0001f3c1", None, "100:59.999"),
+        ("\u00e9\U0001f3c1", None, "100:59.999"),
         ("AAA",),
-        *(("AAA", "", text) for text in ("NaT", "1:29,500", "1:79.500", "1:29.500\n", "١:29.500", ":29.500")),
+        *(("AAA", "", text) for text in ("NaT", "1:29,500", "1:79.500", "1:29.500\n", "\u0661:29.500", ":29.500")),
     ],
     [("AAA", "Red", text) for text in ("NC", "007", "1234567890", "3.0", " 3", None)],
     notice="ignored",
@@ -260,7 +260,7 @@ FORECASTS = [
         ((1, 2024, 1), "desk", {"AAA": 0.0, "BBB": -0.0, "EEE": 3.0, "DDD": 0.1 + 0.2}),
         ((1, 2024, 2), "desk", {"AAA": -1e-300}),
         ((2, 2022, 5), "\U0001f3c1", {"": 1.0, "AAA": 1.0, "aaa": 1e6}),
-        ((2, 2025, 24), "Ａ", {"aaa": 1.0, AWKWARD: 2.0}),
+        ((2, 2025, 24), "\uff21", {"aaa": 1.0, AWKWARD: 2.0}),
         ((2, 2025, 24), "\U0001f3c1", {"aaa": 1.0}),
         ((2, 2025, 11), "early", {"AAA": 1.0}),
     ]
@@ -276,7 +276,7 @@ RENAMES = [
     ("Solo", "Solo", 2020),
     ("Blue", None, 2024),
     (None, "Orphan", 2024),
-    ("\U0001f3c1", "Ａ", 2024),
+    ("\U0001f3c1", "\uff21", 2024),
 ]
 
 CONFIGS = [

@@ -10,10 +10,18 @@ from unittest import mock
 import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+from polewright.session import frame_of
 from polewright.sources.tables import SCHEMAS
 
 
+def frame(spark, rows, schema):
+    """A DataFrame from tuples."""
+    names = StructType.fromDDL(schema).names
+    return frame_of(spark, (dict(zip(names, row, strict=True)) for row in rows), schema)
+
+
 def database(data_dir):
     """A DuckDB connection with the tables of a data folder as views."""
     connection = duckdb.connect()
@@ -78,13 +86,14 @@ def read_output(folder):
 
 @contextmanager
 def session_conf(spark, settings):
+    before = {key: spark.conf.get(key) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in settings:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 class Stopped(Exception):

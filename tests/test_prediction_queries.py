@@ -101,6 +101,13 @@ def test_forecast_before_qualifying_beats_the_mean(spark, data_dir, training):
     assert_useful_predictions(result, rows[rows.season == 2025], training)
 
 
+def test_prediction_intervals_hold_most_results(spark, data_dir, training, target):
+    result = prediction.prediction_intervals(spark, data_dir).toPandas()
+    assert_useful_predictions(result, target, training)
+    covered = result.actual_position.between(result.best_position, result.worst_position)
+    assert covered.mean() == pytest.approx(0.8, abs=0.1)
+
+
 def test_linear_baseline_is_the_exact_ridge_solution(spark, data_dir, training, target):
     def design(rows):
         return np.c_[np.ones(len(rows)), rows[FEATURES].fillna(training[FEATURES].mean())]

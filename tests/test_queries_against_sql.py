@@ -22,6 +22,8 @@ from polewright.queries import (
 from tests.support import assert_matches_sql, session_conf
 
 STATEMENTS = {
+    loading.scan_schedule: loading_sql.SCHEDULED_EVENTS,
+    loading.scan_history: loading_sql.HISTORY_LAPS_AND_RESULTS,
     loading.load_history: loading_sql.HISTORY_ROW_COUNTS,
     loading.load_target: loading_sql.TARGET_LAPS_AND_RESULTS,
     loading.load_report: loading_sql.SKIPPED_HISTORY,
@@ -31,11 +33,13 @@ STATEMENTS = {
     loading.ingest_sessions: loading_sql.STORE_INVENTORY,
     timing.best_lap: timing_sql.BEST_LAPS,
     timing.first_team: timing_sql.FIRST_TEAMS,
+    timing.valid_results: timing_sql.VALID_RESULTS,
     timing.first_position: timing_sql.FIRST_POSITIONS,
     timing.driver_laps: timing_sql.TARGET_DRIVER_LAPS,
     timing.gap_to_fastest: timing_sql.GAPS_TO_FASTEST,
     timing.practice_gaps: timing_sql.PRACTICE_GAPS,
     timing.teammate_gaps: timing_sql.TEAMMATE_GAPS,
+    features.join_results: features_sql.LABELLED_ENTRANTS,
     features.training_rows: features_sql.TRAINING_ROWS,
     features.driver_mean_position: features_sql.DRIVER_MEANS,
     features.constructor_season_mean: features_sql.TEAM_SEASON_MEANS,
@@ -54,6 +58,9 @@ STATEMENTS = {
     evaluation.event_metrics: evaluation_sql.GRID_METRICS,
     evaluation.forecaster_leaderboard: evaluation_sql.LEADERBOARD,
     evaluation.forecast_error_by_team: evaluation_sql.ERROR_BY_TEAM,
+    evaluation.forecast_calibration: evaluation_sql.CALIBRATION,
+    evaluation.late_tip_report: evaluation_sql.ERROR_BY_TIMING,
+    evaluation.consensus_forecast: evaluation_sql.CONSENSUS,
     evaluation.baseline_backtest: evaluation_sql.PRIOR_FORM_METRICS,
     evaluation.practice_predictiveness: evaluation_sql.PRACTICE_PREDICTIVENESS,
     evaluation.feature_rank_correlation: evaluation_sql.FEATURE_RANK_CORRELATIONS,
@@ -64,12 +71,13 @@ STATEMENTS = {
     quality.check_run_configs: quality_sql.CONFIG_CHECKS,
     quality.training_row_attrition: quality_sql.ENTRANT_ATTRITION,
     quality.team_name_mismatches: quality_sql.TEAM_NAME_MISMATCHES,
+    quality.deleted_lap_impact: quality_sql.DELETED_LAP_IMPACT,
     quality.cold_start_report: quality_sql.COLD_STARTS,
     quality.feature_profile: quality_sql.FEATURE_PROFILE,
     live.stream_ingest_sessions: live_sql.INGESTED_ROWS,
     live.stream_gap_to_fastest: live_sql.TIMING_BOARD,
     live.stream_session_pace: live_sql.SESSION_PACE,
-    live.stream_labelled_entrants: live_sql.LABELLED_ENTRANTS,
+    live.stream_labelled_entrants: features_sql.LABELLED_ENTRANTS,
     live.stream_constructor_strength: live_sql.NEXT_SEASON_STRENGTHS,
     live.stream_result_amendments: live_sql.AMENDED_LABELS,
     live.stream_forecast_errors: live_sql.WEEKEND_FORECAST_ERRORS,

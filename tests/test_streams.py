@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from polewright.models.store import PredictorStore
-from polewright.queries import live, live_sql
+from polewright.queries import features_sql, live, live_sql
 from polewright.queries.defaults import FULL_MODEL
 from polewright.sources.files import SharedPath
 from polewright.sources.session_store import SessionStore
@@ -18,7 +18,7 @@ from tests.support import assert_matches_sql, assert_rows, rows_of, stop_at_call
 
 ANY_ORDER = {
     live.stream_gap_to_fastest: (["laps"], live_sql.TIMING_BOARD),
-    live.stream_labelled_entrants: (["laps", "session_results"], live_sql.LABELLED_ENTRANTS),
+    live.stream_labelled_entrants: (["laps", "session_results"], features_sql.LABELLED_ENTRANTS),
     live.stream_constructor_strength: (["session_results"], live_sql.NEXT_SEASON_STRENGTHS),
     live.stream_result_amendments: (["result_amendments"], live_sql.AMENDED_LABELS),
     live.stream_forecast_errors: (["forecasts", "session_results"], live_sql.WEEKEND_FORECAST_ERRORS),
@@ -57,7 +57,7 @@ def test_table_is_current_after_each_batch_and_survives_stops(spark, tmp_path, q
         for name in names:
             sample.add_file(data, name, batches(name, query in ARRIVAL_ORDER)[number])
         if number == 1:
-            # Stop when the batch has been written, but just before it is made visible.
+            # Stop at the batch's first journal record.
             with stop_at_call(SharedPath, "create"), pytest.raises(StreamingQueryException):
                 query(spark, data, str(output))
         assert_matches_sql(query(spark, data, str(output)), data, statement)
