@@ -31,6 +31,14 @@ def repeatable_sum(value: Column) -> Column:
     return F.sum(value.cast("decimal(38,20)")).cast("double")
 
 
+def six_decimals(value: Column | str) -> Column:
+    """Round so that means that are equal but for floating-point noise tie.
+
+    The noise goes first, or it would decide which way an exact half is rounded.
+    """
+    return F.round(F.round(value, 10), 6)
+
+
 def position_label(position: Column | str) -> Column:
     """The position truncated toward zero; null if it is missing, not finite or too large for an int."""
     return as_column(position).try_cast("int")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from polewright.columns import ACTUAL, ENTRANT, EVENT, PREDICTED, WEEKEND
-from polewright.functions.values import is_finite
+from polewright.functions.values import is_finite, six_decimals
 from polewright.operators.joins import lookup
 from polewright.operators.metrics import absolute_error, evaluate
 from polewright.operators.ranking import standing, with_ranks
@@ -65,7 +65,7 @@ def leaderboard(grids: DataFrame) -> DataFrame:
         F.avg("spearman").alias("mean_spearman"),
         F.count_if("pole_called").alias("poles_called"),
     )
-    ranked = with_ranks(seasons.withColumn("score", F.round("mean_mae", 6)), ["season"], {"order": ["score"]})
+    ranked = with_ranks(seasons.withColumn("score", six_decimals("mean_mae")), ["season"], {"order": ["score"]})
     return ranked.select(*seasons.columns, standing("order").alias("standing"))
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polewright.columns import ACTUAL, EVENT, GAPS, LABEL, PRACTICE, PREDICTED
+from polewright.functions.values import six_decimals
 from polewright.operators.joins import concatenate
-from polewright.operators.metrics import evaluate, evaluate_pooled
+from polewright.operators.metrics import evaluate
 from polewright.operators.ranking import with_ranks
 from polewright.session import frame_of
 
@@ -47,12 +48,10 @@ def with_every_group(summary: DataFrame, groups: Sequence[dict], counts: Sequenc
 def predictor_metrics(
     rows: DataFrame, predictors: Sequence[str], name: str, groups: Sequence[str] = ()
 ) -> DataFrame:
-    """Score each of the given columns as if it were the prediction, over the rows that have it.
-
-    Values are rounded to six decimals, so that means that are equal but for rounding noise tie.
-    """
-    scored = _as_predictions(rows, groups, [F.round(column, 6).alias(column) for column in predictors], name)
-    return evaluate_pooled(scored, [*groups, name])
+    """Score each of the given columns, at six decimals, as the prediction of the rows that have it."""
+    keys = [*groups, name]
+    pairs = _as_predictions(rows, groups, predictors, name).groupBy(*keys, PREDICTED, ACTUAL).count()
+    return evaluate(pairs.withColumn(PREDICTED, six_decimals(PREDICTED)), keys, weight="count")
 
 
 def practice_predictiveness(rows: DataFrame) -> DataFrame:
@@ -65,6 +64,6 @@ def practice_predictiveness(rows: DataFrame) -> DataFrame:
     )
 
 
-def _as_predictions(rows: DataFrame, keys: Sequence[str], columns: list[Column], name: str) -> DataFrame:
+def _as_predictions(rows: DataFrame, keys: Sequence[str], columns: Sequence[Column | str], name: str) -> DataFrame:
     wide = rows.select(*keys, F.col(LABEL).alias(ACTUAL), *columns)
     return wide.unpivot([*keys, ACTUAL], None, name, PREDICTED).where(F.isnotnull(PREDICTED))

@@ -23,6 +23,11 @@ def weight(target_season: object) -> str:
         WHEN 1 THEN 1e0 WHEN 2 THEN 0.8e0 WHEN 3 THEN 0.6e0 WHEN 4 THEN 0.4e0 ELSE 0.2e0 END"""
 
 
+def six_decimals(value: str) -> str:
+    """Rounded in decimal arithmetic, where an exact half is exact."""
+    return f"round({value}::DECIMAL(38, 10), 6)::DOUBLE"
+
+
 def session_drivers(laps: str = "laps") -> str:
     """One row per session and named driver."""
     return f"""(

@@ -7,6 +7,7 @@ from polewright.queries.common_sql import (
     SESSION,
     first_valid_lines,
     metrics,
+    six_decimals,
     training_rows,
 )
 from polewright.queries.features_sql import PRE_QUALIFYING_FEATURES
@@ -34,7 +35,7 @@ GRID_METRICS = f"SELECT * FROM {metrics(SCORED_TIPS, f'{EVENT}, forecaster')}"
 LEADERBOARD = f"""
     SELECT season, forecaster, count(*) AS events, avg(mae) AS mean_mae, avg(spearman) AS mean_spearman,
            count(*) FILTER (actual_position = 1) AS poles_called,
-           rank() OVER (PARTITION BY season ORDER BY round(avg(mae), 6))::INT AS standing
+           rank() OVER (PARTITION BY season ORDER BY {six_decimals("avg(mae)")})::INT AS standing
     FROM ({GRID_METRICS}) JOIN {SCORED_TIPS} USING ({EVENT}, forecaster)
     WHERE predicted_rank = 1 GROUP BY season, forecaster"""
 
@@ -75,7 +76,7 @@ CONSENSUS = f"""
 
 PRIOR_FORM_METRICS = f"""
     WITH guesses AS (
-        SELECT season, predictor, round(value, 6) AS guess, qual_position FROM ({PRE_QUALIFYING_FEATURES})
+        SELECT season, predictor, {six_decimals("value")} AS guess, qual_position FROM ({PRE_QUALIFYING_FEATURES})
         UNPIVOT (value FOR predictor IN (driver_prior_mean, constructor_strength)))
     SELECT * FROM {metrics("guesses", "season, predictor", "guess", "qual_position")}"""
 
@@ -88,7 +89,7 @@ PRACTICE_PREDICTIVENESS = f"""
 
 FEATURE_RANK_CORRELATIONS = f"""
     WITH rounded AS (
-        SELECT feature, round(value, 6) AS guess, qual_position
+        SELECT feature, {six_decimals("value")} AS guess, qual_position
         FROM {FEATURE_VALUES} WHERE split = 'train' AND value IS NOT NULL)
     SELECT feature, coalesce(n, 0) AS n, spearman
     FROM {FEATURE_NAMES} LEFT JOIN {metrics("rounded", "feature", "guess", "qual_position")} USING (feature)"""
