@@ -37,7 +37,7 @@ def ingest_feed(store: SessionStore, feed: DataFrame, stored_elsewhere: DataFram
     Unreadable deliveries go to the store's quarantine. ``stored_elsewhere`` names further sessions
     that count as stored. Ingesting a feed again changes nothing.
     """
-    deliveries = downloads.parse_deliveries(feed)
+    deliveries = materialize(downloads.parse_deliveries(feed))
     quarantine(deliveries, store.quarantine)
 
     known = store.sessions if stored_elsewhere is None else concatenate(store.sessions, stored_elsewhere)
@@ -52,7 +52,7 @@ def ingest_feed(store: SessionStore, feed: DataFrame, stored_elsewhere: DataFram
 
 def quarantine(deliveries: DataFrame, table: MergeTable) -> None:
     """Set the unreadable ones among parsed deliveries aside, and report their number."""
-    rejected = materialize(downloads.unreadable(deliveries))
+    rejected = downloads.unreadable(deliveries)
     table.upsert(rejected, ["delivery_id"])
     if count := rejected.count():
         log.warning("Skipped %d unreadable deliveries; they are kept in %s", count, table.path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass
+from itertools import pairwise
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -63,11 +64,11 @@ def fit_and_score(features: FeatureSet, parameters: TreeParameters, metrics: Ite
 
 
 def check_outputs(spark: SparkSession, settings: RunSettings) -> None:
-    """Fail early if writing one output would destroy the other, or something that is no output."""
-    paths = (settings.predictions_path, settings.metrics_path)
-    shorter, longer = sorted((f"{SharedPath(spark, path).qualified()}/" for path in paths), key=len)
-    if longer.startswith(shorter):
-        raise SettingsError(f"The outputs {paths[0]} and {paths[1]} overlap")
+    """Fail early if writing one output would destroy another, or something that is no output."""
+    paths = [path for path in (settings.predictions_path, settings.metrics_path, settings.skipped_path) if path]
+    for outer, inner in pairwise(sorted(f"{SharedPath(spark, path).qualified()}/" for path in paths)):
+        if inner.startswith(outer):
+            raise SettingsError(f"The outputs {outer} and {inner} overlap")
     for path in paths:
         check_replaceable(spark, path)
 
@@ -90,9 +91,11 @@ def run_pipeline(tables: TimingTables, settings: RunSettings) -> Run:
     """The whole job. It fails before writing if the settings are wrong or a side has no session."""
     parameters = TreeParameters.of(settings.model)
     check_outputs(tables.spark, settings)
-    report_skipped(tables, settings.features)
+    skipped = report_skipped(tables, settings.features)
     run = fit_and_score(build_features(tables, settings.features), parameters, settings.metrics)
     publish(run, settings)
+    if settings.skipped_path:
+        write_csv(skipped, settings.skipped_path)
     return run
 
 
@@ -103,14 +106,15 @@ def run_from_feed(tables: TimingTables, feed: DataFrame, store: SessionStore, se
     return run_pipeline(store.timing_tables(tables.schedule), settings)
 
 
-def report_skipped(tables: TimingTables, settings: FeatureSettings) -> None:
-    """Log how much the history lacks. ``skipped_history`` lists the items and their errors."""
-    counts = skipped_history(tables, settings).groupBy("skipped").count()
-    if skipped := dict(counts.collect()):
+def report_skipped(tables: TimingTables, settings: FeatureSettings) -> DataFrame:
+    """Log how much the history lacks, and return the items with their last errors."""
+    skipped = materialize(skipped_history(tables, settings))
+    if counts := dict(skipped.groupBy("skipped").count().collect()):
         log.warning(
             "The history skips %d seasons of a series, %d events and %d practice sessions",
-            *(skipped.get(kind, 0) for kind in ("season", "event", "practice")),
+            *(counts.get(kind, 0) for kind in ("season", "event", "practice")),
         )
+    return skipped
 
 
 def train_and_save(

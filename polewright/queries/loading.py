@@ -12,7 +12,7 @@ from polewright.operators.joins import concatenate
 from polewright.plans import ingest
 from polewright.queries.defaults import FINALE
 from polewright.sources import feed
-from polewright.sources.scratch import new_folder
+from polewright.sources.scratch import materialize, new_folder
 from polewright.sources.session_store import SessionStore, quarantine_table
 from polewright.sources.tables import TimingTables, read_table
 
@@ -64,10 +64,10 @@ def union_session_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """What ingestion would do with each download. The unreadable ones are written to a quarantine table."""
     folder = output_dir or new_folder(spark, "validate_feed")
-    deliveries = feed.parse_deliveries(read_table(spark, data_dir, "session_feed"))
-    ingest.quarantine(deliveries, quarantine_table(spark, f"{folder}/quarantine"))
+    headers = materialize(feed.delivery_headers(feed.parse_deliveries(read_table(spark, data_dir, "session_feed"))))
+    ingest.quarantine(headers, quarantine_table(spark, f"{folder}/quarantine"))
     stored = sessions.loaded_sessions(read_table(spark, data_dir, "session_loads"))
-    return feed.delivery_verdicts(deliveries, stored)
+    return feed.delivery_verdicts(headers, stored)
 
 
 def ingest_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

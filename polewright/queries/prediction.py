@@ -143,4 +143,5 @@ def _features(spark: SparkSession, data_dir: str, settings: FeatureSettings) ->
 
 
 def _run_settings(folder: str) -> RunSettings:
-    return RunSettings(FINALE, FULL_MODEL, f"{folder}/predictions.csv", f"{folder}/metrics.csv")
+    predictions, metrics, skipped = (f"{folder}/{name}.csv" for name in ("predictions", "metrics", "skipped"))
+    return RunSettings(FINALE, FULL_MODEL, predictions, metrics, skipped_path=skipped)

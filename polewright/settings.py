@@ -74,13 +74,17 @@ class ModelSettings:
 
 @dataclass(frozen=True)
 class RunSettings:
-    """Everything that one prediction run needs besides its tables."""
+    """Everything that one prediction run needs besides its tables.
+
+    With ``skipped_path``, the run also lists the seasons, events and sessions that it had to skip.
+    """
 
     features: FeatureSettings
     model: ModelSettings
     predictions_path: str
     metrics_path: str
     metrics: tuple[str, ...] = METRICS
+    skipped_path: str | None = None
 
     @classmethod
     def from_mapping(cls, document: Mapping[str, Any]) -> RunSettings:
@@ -98,6 +102,7 @@ class RunSettings:
                 predictions_path=output["predictions_file"],
                 metrics_path=output["metrics_file"],
                 metrics=known_metrics(document["evaluation"]["metrics"]),
+                skipped_path=output.get("skipped_file"),
             )
         except KeyError as missing:
             raise SettingsError(f"The settings lack the key {missing}") from missing

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from polewright.columns import SESSION
 from polewright.functions.values import parse_lap_time, parse_position
 from polewright.operators.joins import concatenate, lookup
-from polewright.sources.scratch import materialize
 
 # The two arrays of a payload, and the fields of their elements.
 ELEMENT_SCHEMAS = {
@@ -32,13 +31,14 @@ def parse_deliveries(feed: DataFrame) -> DataFrame:
     """Add the arrays ``laps`` and ``results``, and the ``defect`` that makes a delivery unreadable.
 
     The defect is ``no_session`` if a session column is null, ``malformed`` if the payload is not a
-    complete JSON object with both arrays, and null for a readable delivery.
+    complete JSON object with both arrays, and null for a readable delivery. Only the unreadable
+    ones keep their payload.
     """
     # A generator, so that later filters use the parsed arrays and do not parse again.
     parsed = feed.select("*", F.inline_outer(F.array(_document(F.col("payload")))))
     no_session = F.greatest(*(F.isnull(column) for column in SESSION))
     defect = F.when(no_session, "no_session").when(F.isnull("laps"), "malformed")
-    return parsed.withColumn("defect", defect)
+    return parsed.withColumns({"defect": defect, "payload": F.when(defect.isNotNull(), F.col("payload"))})
 
 
 def readable(deliveries: DataFrame) -> DataFrame:
@@ -80,21 +80,19 @@ def delivered_results(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def delivery_verdicts(deliveries: DataFrame, stored_sessions: DataFrame) -> DataFrame:
-    """Per delivery: its defect, or else whether it is ``stored``, ``superseded`` or ``accepted``.
+def delivery_headers(deliveries: DataFrame) -> DataFrame:
+    """Each parsed delivery once, with the lengths of its arrays in their place; null if it is unreadable."""
+    lengths = {
+        name: F.when(F.isnull("defect"), F.size(array)).cast("long")
+        for name, array in {"lap_rows": "laps", "result_rows": "results"}.items()
+    }
+    return deliveries.withColumns(lengths).drop(*ELEMENT_SCHEMAS).distinct()
 
-    Only the lengths of the arrays are kept, so no payload is shuffled.
-    """
-    is_readable = F.isnull("defect")
-    headers = deliveries.select(
-        *DELIVERY,
-        "defect",
-        F.when(is_readable, F.size("laps")).cast("long").alias("lap_rows"),
-        F.when(is_readable, F.size("results")).cast("long").alias("result_rows"),
-    )
-    headers = materialize(headers.distinct())
+
+def delivery_verdicts(headers: DataFrame, stored_sessions: DataFrame) -> DataFrame:
+    """Per delivery: its defect, or else whether it is ``stored``, ``superseded`` or ``accepted``."""
     sessions = concatenate(
-        headers.where(is_readable).select(*SESSION, _arrival().alias("arrival")),
+        headers.where(F.isnull("defect")).select(*SESSION, _arrival().alias("arrival")),
         stored_sessions.select(*SESSION, F.lit(True).alias("is_stored")),
     )
     sessions = sessions.groupBy(*SESSION).agg(

@@ -22,15 +22,14 @@ _intermediate_folders: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The application's checkpoint folder. Only a local session may go without the setting."""
-    context = spark.sparkContext
+    """The folder that the session names. Only a local session may go without, and gets a temporary one."""
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_DIR, None)
     with _setup:
         if context.getCheckpointDir() is None:
-            configured = spark.conf.get(CHECKPOINT_DIR, None)
             if not configured and context.master.partition("[")[0] != "local":
                 raise SettingsError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="polewright-"))
-        return context.getCheckpointDir()
+        return configured or context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

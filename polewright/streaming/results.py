@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polewright.columns import ACTUAL, ENTRANT, LABEL, PREDICTED, WEEKEND
-from polewright.features.entrants import LABELLED_COLUMNS, combine_entries, labelled, lap_entries, result_entries
+from polewright.features.entrants import LABELLED_COLUMNS, combine_entries, labelled, result_entries
 from polewright.features.teams import team_strengths, team_totals
 from polewright.operators.forecasts import TIP, finite_tips
 from polewright.operators.joins import concatenate, drop_matching, lookup
+from polewright.operators.laps import with_driver
 from polewright.operators.metrics import absolute_error
 from polewright.operators.results import first_position, lines_in_force
 from polewright.operators.sessions import in_weekends, qualifying, select_history, weekends_of
@@ -32,14 +33,14 @@ class LabelledEntrants(StreamJob):
         self._entries = self.table("entries")
 
     def prepare(self, laps: DataFrame, results: DataFrame) -> DataFrame:
-        return concatenate(
-            qualifying(laps).select(*ENTRANT, "session_type", "lap_seq", "team", "lap_time_ms"),
-            qualifying(results).select(*ENTRANT, "session_type", "result_seq", "position"),
-        )
+        named = with_driver(qualifying(laps)).select(*ENTRANT, "team", "lap_seq", "lap_time_ms")
+        return concatenate(named.withColumnRenamed("team", "constructor"), result_entries(results))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        laps = batch.where(F.isnotnull("lap_seq"))
-        self._entries.fold(concatenate(lap_entries(laps), result_entries(batch)), combine_entries)
+        partial = batch.groupBy(*ENTRANT, "constructor", "result_seq", LABEL).agg(
+            F.min("lap_seq").alias("first_lap_seq"), F.min("lap_time_ms").alias("q_best_ms")
+        )
+        self._entries.fold(partial, combine_entries)
 
     def result(self) -> DataFrame:
         return labelled(self._entries.read()).select(*LABELLED_COLUMNS)

@@ -1,16 +1,29 @@
-"""The model queries on the generated tables: held-out accuracy, and agreement with direct computation."""
+"""The model queries: held-out accuracy, and agreement with direct computation."""
+
+from unittest import mock
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from polewright.columns import ENTRANT, FEATURES, GAPS
-from polewright.queries import common_sql, features_sql, live, prediction, quality_sql
+from polewright.queries import common_sql, features_sql, live, loading_sql, prediction, quality_sql
+from tests import league
 from tests.support import assert_rows, mae_of, read_output, spearman_of, sql_frame
 
 ENTRANT, FEATURES, GAPS = list(ENTRANT), list(FEATURES), list(GAPS)
 
 
+@pytest.fixture(scope="module", params=["league", "generated"])
+def data_dir(request, spark, data_root, tmp_path_factory):
+    """A small league with odd rows, which needs no long model, and then the generated tables as they are."""
+    if request.param == "generated":
+        yield str(data_root / "sf0.01")
+    else:
+        with mock.patch.object(prediction, "FULL_MODEL", prediction.QUICK_MODEL):
+            yield league.write_tables(tmp_path_factory.mktemp("league"))
+
+
 @pytest.fixture(scope="module")
 def training(data_dir):
     return sql_frame(data_dir, features_sql.TRAINING_MATRIX)
@@ -59,6 +72,7 @@ def test_predict_qualifying_beats_the_mean_and_writes_both_outputs(spark, data_d
     metrics = read_output(tmp_path / "metrics.csv")
     assert list(metrics) == ["mae", "spearman"]
     assert metrics.values.tolist() == [pytest.approx([mae_of(written), spearman_of(written)])]
+    assert len(read_output(tmp_path / "skipped.csv")) == len(sql_frame(data_dir, loading_sql.SKIPPED_HISTORY))
 
 
 def test_fetch_and_predict_reports_the_scores_of_its_predictions(spark, data_dir, training, tmp_path):
@@ -142,9 +156,10 @@ def test_per_series_models_beat_each_series_mean(spark, data_dir, training, targ
 def test_boosting_curve_falls_and_marks_its_best_point(spark, data_dir):
     training, validation = season_matrices(data_dir, 2024)
     curve = prediction.boosting_curve(spark, data_dir).toPandas().set_index("trees").sort_index()
-    assert list(curve.index) == list(range(10, 201, 10))
+    trees = prediction.FULL_MODEL.params["n_estimators"]
+    assert list(curve.index) == list(range(10, trees + 1, 10))
     assert set(zip(curve.training_rows, curve.validation_rows)) == {(len(training), len(validation))}
-    assert curve.train_mae[200] < curve.train_mae[10]
+    assert curve.train_mae[trees] < curve.train_mae[10]
     assert list(curve.index[curve.best]) == [curve.validation_mae.idxmin()]
 
 
