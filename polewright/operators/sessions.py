@@ -5,8 +5,6 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,9 +39,9 @@ def in_weekends(weekends: Iterable[tuple[int, int]]) -> Column:
     """A condition for the given weekends, in a form that Parquet scans can prune by."""
     rounds = defaultdict(list)
     for season, number in weekends:
-        rounds[season].append(number)
-    each = ((F.col("season") == season) & F.col("round").isin(numbers) for season, numbers in rounds.items())
-    return reduce(or_, each, F.lit(False))
+        rounds[season].append(f"{number:d}")
+    each = (f"(season = {season:d} AND round IN ({', '.join(numbers)}))" for season, numbers in rounds.items())
+    return F.expr(" OR ".join(each) or "false")
 
 
 def scheduled_events(schedule: DataFrame, seasons: Iterable[int] | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from polewright.sources.scratch import materialize
 
 # 2^14 registers give a distinct count a standard error of 0.8%.
 LOG_REGISTERS = 14
-RANK_BUCKETS = 200
+RANK_BUCKETS = 256
 
 
 def lap_gap_quantiles(laps: DataFrame, rank_error: float = 0.002) -> DataFrame:

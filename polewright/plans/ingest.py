@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from polewright.columns import SESSION
 from polewright.operators.joins import concatenate, keep_matching
-from polewright.operators.sessions import loaded_sessions
+from polewright.operators.sessions import in_weekends, loaded_sessions, weekends_of
 from polewright.sources import feed as downloads
 from polewright.sources.merge_table import MergeTable
 from polewright.sources.scratch import materialize
@@ -41,8 +41,9 @@ def ingest_feed(store: SessionStore, feed: DataFrame, stored_elsewhere: DataFram
     quarantine(deliveries, store.quarantine)
 
     known = store.sessions if stored_elsewhere is None else concatenate(store.sessions, stored_elsewhere)
-    earliest = downloads.earliest_per_session(downloads.readable(deliveries))
-    new = materialize(earliest.join(known, list(SESSION), "left_anti"))
+    readable = downloads.readable(deliveries)
+    known = known.where(in_weekends(weekends_of(readable)))
+    new = materialize(downloads.earliest_per_session(readable).join(known, list(SESSION), "left_anti"))
     added = new.count()
     if added:
         store.append(FEED, new, downloads.delivered_laps(new), downloads.delivered_results(new))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -26,7 +27,7 @@ RECOMMENDED_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python line behind every expression doubles the time it takes to build a plan.
+    # Recording the Python line behind every expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -52,7 +53,7 @@ def concurrently(
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         # Wrapped once per item, so that no two threads share one set of Spark job properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
 
 

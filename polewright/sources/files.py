@@ -62,12 +62,20 @@ class SharedPath:
         if self.exists() or not self._fs.rename(draft._path, self._path):
             raise FileExistsError(f"{self} was written by another job")
 
-    def temporary_child(self, prefix: str) -> SharedPath:
-        """Make a new, empty folder inside this one that is removed when the application ends."""
-        child = self / unique_name(prefix)
-        self._fs.mkdirs(child._path)
-        self._fs.deleteOnExit(child._path)
-        return child
+
+class NewFolder(SharedPath):
+    """A folder that this run makes, under a name that nothing had before. Only these can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.name = unique_name(prefix)
+        super().__init__(spark, f"{parent}/{self.name}")
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
 
 
 class Journal:
@@ -79,11 +87,16 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = SharedPath(spark, path)
-        self._known = sum(name.endswith(".json") for name in self._folder.names())
+        self._known = 0
 
     def __len__(self) -> int:
-        while self._record(self._known).exists():
-            self._known += 1
+        """Records are numbered without gaps, so a few probes find the end of any number of them."""
+        step = 1
+        while step:
+            if self._record(self._known + step - 1).exists():
+                self._known, step = self._known + step, step * 2
+            else:
+                step //= 2
         return self._known
 
     def append(self, record: dict[str, Any]) -> None:

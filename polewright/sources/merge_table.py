@@ -8,6 +8,7 @@ time and any number of readers.
 
 from __future__ import annotations
 
+import time
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 
@@ -18,11 +19,14 @@ from pyspark.sql.types import StructType
 from polewright.errors import MissingDataError
 from polewright.operators.joins import concatenate, drop_matching
 from polewright.session import frame_of
-from polewright.sources.files import Journal, SharedPath, unique_name
+from polewright.sources.files import Journal, NewFolder, SharedPath
 from polewright.sources.scratch import materialize
 
 _SLICE = "table_slice"
 
+# How long a reader may go on using a version of a table after it has been replaced.
+GRACE_SECONDS = 6 * 3600
+
 
 def by_weekend() -> Column:
     """A slice per race weekend. New rows concern the last few weekends, so the rest is left alone."""
@@ -41,6 +45,8 @@ class MergeTable:
         self.path = path
         self._slice_by = slice_by
         self._journal = Journal(spark, f"{path}/_journal")
+        self._written: list[NewFolder] = []
+        self._replaced_at: dict[str, float] = {}
 
     def exists(self) -> bool:
         return len(self._journal) > 0
@@ -69,17 +75,19 @@ class MergeTable:
 
     def replace(self, rows: DataFrame, slices: Collection[int] | None = None) -> None:
         """Make ``rows`` the content of the given slices, or of the whole table, in one step."""
-        folder = unique_name("rows")
-        path = f"{self.path}/{folder}"
+        folder = NewFolder(self._spark, self.path, "rows")
+        path = str(folder)
         rows.withColumn(_SLICE, self._slice_by.cast("long")).sortWithinPartitions(_SLICE).write.parquet(path)
 
         record = self._journal.latest()
         kept = dict(record["slices"]) if record and slices is not None else {}
         if slices is None:
             slices = self.slices_of(self._spark.read.schema(rows.schema).parquet(path))
-        folders = kept | dict.fromkeys(slices, folder)
+        folders = kept | dict.fromkeys(slices, folder.name)
         schema = rows.schema.toNullable().jsonValue()
         self._journal.append({"schema": schema, "slices": sorted(folders.items())})
+        self._written.append(folder)
+        self._remove_own_old_versions(in_use=set(folders.values()))
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -120,9 +128,17 @@ class MergeTable:
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of stopped writes, for a retention job to remove.
 
-        The table never removes them itself, since a reader may still be using one.
+        A writer removes only the versions that it wrote itself, never those of an earlier run.
         """
         record = self._journal.latest()
         used = {folder for _, folder in record["slices"]} if record else set()
         names = SharedPath(self._spark, self.path).names()
         return [f"{self.path}/{name}" for name in names if name.startswith("rows-") and name not in used]
+
+    def _remove_own_old_versions(self, in_use: set[str]) -> None:
+        now = time.monotonic()
+        for folder in [folder for folder in self._written if folder.name not in in_use]:
+            if now - self._replaced_at.setdefault(folder.name, now) >= GRACE_SECONDS:
+                folder.remove()
+                self._written.remove(folder)
+                del self._replaced_at[folder.name]

@@ -8,17 +8,20 @@ from __future__ import annotations
 
 import tempfile
 import threading
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from polewright.errors import SettingsError
-from polewright.sources.files import SharedPath, unique_name
+from polewright.sources.files import NewFolder, unique_name
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _setup = threading.RLock()
-_intermediate_folders: dict[str, str] = {}
+_application_folders: dict[str, NewFolder] = {}
+_block_folder: ContextVar[NewFolder | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,7 +47,7 @@ def materialize(rows: DataFrame, folders_by: Sequence[str] = ()) -> DataFrame:
     it, and its readers can prune columns, and folders by the columns ``folders_by``.
     """
     spark = rows.sparkSession
-    path = f"{_intermediate_folder(spark)}/{unique_name('table')}"
+    path = f"{_block_folder.get() or _application_folder(spark)}/{unique_name('table')}"
     rows.write.partitionBy(*folders_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -55,9 +58,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _intermediate_folder(spark: SparkSession) -> str:
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized inside the block when it ends, so that an endless job fills no disk."""
+    folder = NewFolder(spark, str(_application_folder(spark)), "block")
+    token = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(token)
+        folder.remove()
+
+
+def _application_folder(spark: SparkSession) -> NewFolder:
     with _setup:
         parent = shared_folder(spark)
-        if parent not in _intermediate_folders:
-            _intermediate_folders[parent] = str(SharedPath(spark, parent).temporary_child("intermediate"))
-        return _intermediate_folders[parent]
+        if parent not in _application_folders:
+            _application_folders[parent] = NewFolder(spark, parent, "intermediate")
+            _application_folders[parent].remove_at_exit()
+        return _application_folders[parent]

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from polewright.errors import MissingDataError
 from polewright.session import frame_of
 from polewright.sources.merge_table import MergeTable, by_weekend
+from polewright.sources.scratch import short_lived_tables
 
 
 class StreamJob(ABC):
@@ -65,8 +66,12 @@ class StreamJob(ABC):
             return self.result()
 
     def writers(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
+        def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with short_lived_tables(self.spark):
+                self.apply(batch, batch_id)
+
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode)
-        return {"batches": writer.foreachBatch(self.apply)}
+        return {"batches": writer.foreachBatch(apply_and_tidy)}
 
     def table(self, name: str, slice_by: Column | None = None) -> MergeTable:
         return MergeTable(self.spark, f"{self.folder}/{name}", by_weekend() if slice_by is None else slice_by)
