@@ -13,7 +13,7 @@ from dataclasses import asdict
 from polewright.errors import MissingDataError, SchemaError, SettingsError
 from polewright.plans.predict import run_from_feed, run_pipeline
 from polewright.queries import catalog
-from polewright.session import start_session
+from polewright.runtime.session import start_session
 from polewright.settings import RunSettings
 from polewright.sources.session_store import SessionStore
 from polewright.sources.tables import TIMING_TABLES, TimingTables, check_schemas, read_table

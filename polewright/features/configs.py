@@ -9,10 +9,10 @@ from polewright.columns import GAPS, PRACTICE, WEEKEND
 from polewright.features.entrants import target_rows
 from polewright.features.matrices import HistorySummary
 from polewright.features.statistics import Statistics, driver_totals
-from polewright.operators.joins import keep_matching
 from polewright.operators.sessions import event_status, select_history, select_qualifying
+from polewright.relational.joins import keep_matching
+from polewright.runtime.scratch import materialize
 from polewright.settings import BOOSTED_TREES, METRICS, practice_flag
-from polewright.sources.scratch import materialize
 from polewright.sources.tables import TimingTables
 
 RUNNABLE = "ok"

@@ -9,15 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polewright.columns import ENTRANT, EVENT, GAPS, LABEL, PRACTICE, QUALIFYING
 from polewright.functions.values import duration_seconds
-from polewright.operators.joins import concatenate, keep_matching
 from polewright.operators.laps import attach_practice_gaps, least_time_in, with_driver
 from polewright.operators.results import valid_results
 from polewright.operators.sessions import Selection, is_session, qualifying
+from polewright.relational.joins import concatenate, keep_matching
 
 LABELLED_COLUMNS = (*ENTRANT, "constructor", "best_qual_time", LABEL)
 
@@ -41,10 +41,12 @@ def result_entries(results: DataFrame) -> DataFrame:
 
 def combine_entries(partial: DataFrame) -> DataFrame:
     """One entry per event and driver: team and position from the first rows, all else the least."""
-    values = [column for column in partial.columns if column not in ENTRANT]
-    return partial.groupBy(*ENTRANT).agg(
-        *(F.min_by(value, _TAKEN_FROM_FIRST.get(value, value)).alias(value) for value in values)
-    )
+
+    def combined(value: str) -> Column:
+        order = _TAKEN_FROM_FIRST.get(value)
+        return (F.min_by(value, order) if order else F.min(value)).alias(value)
+
+    return partial.groupBy(*ENTRANT).agg(*(combined(name) for name in partial.columns if name not in ENTRANT))
 
 
 def with_best_qual_time(entries: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from polewright.columns import GAPS, PRACTICE, WEEKEND
 from polewright.features.entrants import target_rows, training_rows
 from polewright.features.statistics import Statistics, driver_totals
 from polewright.features.teams import team_totals
-from polewright.operators.joins import concatenate
 from polewright.operators.sessions import (
     Selection,
     in_seasons,
@@ -23,9 +22,10 @@ from polewright.operators.sessions import (
     select_history,
     select_target,
 )
-from polewright.session import concurrently
+from polewright.relational.joins import concatenate
+from polewright.runtime.scratch import materialize
+from polewright.runtime.session import concurrently
 from polewright.settings import FeatureSettings
-from polewright.sources.scratch import materialize
 from polewright.sources.tables import TimingTables
 
 log = logging.getLogger(__name__)

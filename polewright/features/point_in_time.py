@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from polewright.columns import ENTRANT, GAPS, LABEL, PRACTICE, WEEKEND
 from polewright.features.matrices import HistorySummary
 from polewright.features.teams import strength_backfill
-from polewright.operators.joins import lookup
 from polewright.operators.sessions import select_history
+from polewright.relational.joins import lookup
 from polewright.sources.tables import TimingTables
 
 PRIOR_FORM = ("driver_prior_mean", "constructor_strength")

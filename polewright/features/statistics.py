@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from polewright.columns import ENTRANT, FEATURES, GAPS, LABEL
 from polewright.features.teams import pooled_position, prior_seasons, team_strengths
 from polewright.functions.values import duration_seconds, repeatable_sum
-from polewright.operators.joins import concatenate, lookup
+from polewright.relational.joins import concatenate, lookup
 
 GAP_MEANS = dict(zip(GAPS, ("fp1_mean", "fp2_mean", "fp3_mean")))
 

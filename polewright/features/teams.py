@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from polewright.functions.recency import recency_weight
 from polewright.functions.values import repeatable_sum
-from polewright.operators.components import connected_components
-from polewright.operators.joins import concatenate, lookup
 from polewright.operators.results import positioned
-from polewright.sources.scratch import materialize
+from polewright.relational.components import connected_components
+from polewright.relational.joins import concatenate, lookup
+from polewright.runtime.scratch import materialize
 
 # The strength of every team when no earlier season has a result: the middle of a usual field.
 DEFAULT_STRENGTH = 10.0

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from polewright.columns import ACTUAL, ENTRANT, FEATURES, LABEL, PREDICTED
 from polewright.errors import MissingDataError
 from polewright.models.parameters import TreeParameters
-from polewright.session import shuffle_partitions
-from polewright.sources.scratch import checkpoint, materialize
+from polewright.runtime.scratch import checkpoint, materialize
+from polewright.runtime.session import shuffle_partitions
 
 # MLlib's trees take no nulls. This lies beyond every real value, so one split can set it apart.
 MISSING = 1e18

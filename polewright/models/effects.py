@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polewright.columns import LABEL
-from polewright.operators.joins import concatenate, lookup
-from polewright.sources.scratch import materialize
+from polewright.relational.joins import concatenate, lookup
+from polewright.runtime.scratch import materialize
 
 MAX_STEPS = 1000
 

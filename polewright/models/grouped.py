@@ -16,9 +16,9 @@ from polewright.columns import ENTRANT, FEATURES, LABEL, PREDICTED
 from polewright.models import small_trees
 from polewright.models.boosted import fit_trees, predict
 from polewright.models.parameters import TreeParameters
-from polewright.operators.joins import concatenate, lookup
-from polewright.session import concurrently, shuffle_partitions
-from polewright.sources.scratch import materialize
+from polewright.relational.joins import concatenate, lookup
+from polewright.runtime.scratch import materialize
+from polewright.runtime.session import concurrently, shuffle_partitions
 
 MAX_ROWS_IN_TASK = 50_000
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from polewright.columns import ENTRANT, FEATURES, LABEL, PREDICTED
 from polewright.models.boosted import predict
-from polewright.operators.joins import lookup
+from polewright.relational.joins import lookup
 
 ROWS_PER_DEAL = 5_000
 

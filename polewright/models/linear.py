@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from polewright.columns import FEATURES, LABEL, PREDICTED
 from polewright.errors import MissingDataError
-from polewright.sources.scratch import materialize
+from polewright.runtime.scratch import materialize
 
 
 def fit_ridge(matrix: DataFrame, penalty: float = 1.0, features: Sequence[str] = FEATURES) -> PipelineModel:

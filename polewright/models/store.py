@@ -13,8 +13,8 @@ from polewright.features.matrices import HistorySummary
 from polewright.features.statistics import Statistics
 from polewright.models.boosted import fit_trees, score
 from polewright.models.parameters import TreeParameters
-from polewright.session import concurrently
-from polewright.sources.files import Journal, unique_name
+from polewright.runtime.files import Journal, unique_name
+from polewright.runtime.session import concurrently
 
 _STATISTICS = ("drivers", "teams", "fallbacks")
 

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames, written to hold up when one key is very frequent."""
+"""Transformations of sessions, laps, results and predictions, from DataFrames to DataFrames."""

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from polewright.columns import ACTUAL, ENTRANT, EVENT, PREDICTED, WEEKEND
 from polewright.functions.values import is_finite, six_decimals
-from polewright.operators.joins import lookup
 from polewright.operators.metrics import absolute_error, evaluate
-from polewright.operators.ranking import standing, with_ranks
 from polewright.operators.results import first_position
 from polewright.operators.sessions import qualifying
-from polewright.sources.scratch import materialize
+from polewright.relational.joins import lookup
+from polewright.relational.ranking import standing, with_ranks
+from polewright.runtime.scratch import materialize
 
 # A grid is what one forecaster predicts for one event.
 GRID = (*EVENT, "forecaster")

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from polewright.columns import EVENT, PREDICTED
-from polewright.operators.joins import concatenate, lookup
 from polewright.operators.metrics import absolute_error
-from polewright.operators.ranking import with_ranks
-from polewright.sources.scratch import materialize
+from polewright.relational.joins import concatenate, lookup
+from polewright.relational.ranking import with_ranks
+from polewright.runtime.scratch import materialize
 
 TAIL = 0.025
 MANY_EVENTS = 50

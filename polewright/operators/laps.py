@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from polewright.columns import ENTRANT, EVENT, GAPS, PRACTICE, SESSION, of_session
 from polewright.functions.lap_sets import count_bits, sequence_bits, sequence_block
 from polewright.functions.values import duration_seconds, gap_millis, gap_seconds
-from polewright.operators.joins import keep_matching, lookup
 from polewright.operators.sessions import is_session
+from polewright.relational.joins import keep_matching, lookup
 
 LAP_BLOCK = (*SESSION, "driver", "block")
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polewright.columns import ACTUAL, PREDICTED
-from polewright.operators.ranking import centred_rank, with_ranks
+from polewright.relational.ranking import centred_rank, with_ranks
 from polewright.settings import METRICS, known_metrics
 
 _RANKS = {"_predicted_rank": [PREDICTED], "_actual_rank": [ACTUAL]}

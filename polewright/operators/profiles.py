@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from polewright.columns import ACTUAL, EVENT, GAPS, LABEL, PRACTICE, PREDICTED
 from polewright.functions.values import six_decimals
-from polewright.operators.joins import concatenate
 from polewright.operators.metrics import evaluate
-from polewright.operators.ranking import with_ranks
-from polewright.session import frame_of
+from polewright.relational.joins import concatenate
+from polewright.relational.ranking import with_ranks
+from polewright.runtime.session import frame_of
 
 
 def column_profile(values: DataFrame, groups: Sequence[str]) -> DataFrame:

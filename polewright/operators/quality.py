@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from polewright.columns import ENTRANT, EVENT, SESSION
 from polewright.functions.lap_sets import count_bits, sequence_bits, sequence_block
 from polewright.functions.values import duration_seconds, gap_millis, position_label
-from polewright.operators.joins import concatenate, lookup
 from polewright.operators.laps import session_entries, with_driver
 from polewright.operators.results import first_lines
 from polewright.operators.sessions import event_status, loaded_sessions, qualifying, scheduled_events
+from polewright.relational.joins import concatenate, lookup
 from polewright.sources.tables import TimingTables
 
 

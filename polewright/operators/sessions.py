@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from polewright.columns import EVENT, QUALIFYING, SESSION, SESSION_TYPES, WEEKEND, of_session
 from polewright.errors import MissingDataError
 from polewright.functions.values import finite_or_null
-from polewright.operators.joins import concatenate, keep_matching
+from polewright.relational.joins import concatenate, keep_matching
 from polewright.settings import FeatureSettings, season_set
 from polewright.sources.tables import TimingTables
 

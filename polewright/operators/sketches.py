@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from polewright.columns import ACTUAL, PREDICTED, SESSION
 from polewright.functions.values import gap_seconds
-from polewright.operators.joins import concatenate, lookup
 from polewright.operators.laps import fastest_laps
 from polewright.operators.metrics import evaluate
-from polewright.sources.scratch import materialize
+from polewright.relational.joins import concatenate, lookup
+from polewright.runtime.scratch import materialize
 
 # 2^14 registers give a distinct count a standard error of 0.8%.
 LOG_REGISTERS = 14

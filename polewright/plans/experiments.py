@@ -15,7 +15,9 @@ from polewright.features.matrices import HistorySummary, warn_of_leakage
 from polewright.models.parameters import TreeParameters
 from polewright.operators.sessions import is_target
 from polewright.plans.predict import check_outputs, fit_and_score, publish
-from polewright.session import concurrently, frame_of
+from polewright.runtime.files import Journal
+from polewright.runtime.scratch import materialize
+from polewright.runtime.session import concurrently, frame_of
 from polewright.settings import (
     FeatureSettings,
     ModelSettings,
@@ -24,8 +26,6 @@ from polewright.settings import (
     known_metrics,
     season_set,
 )
-from polewright.sources.files import Journal
-from polewright.sources.scratch import materialize
 from polewright.sources.tables import TimingTables
 
 log = logging.getLogger(__name__)

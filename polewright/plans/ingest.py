@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polewright.columns import SESSION
-from polewright.operators.joins import concatenate, keep_matching
 from polewright.operators.sessions import in_weekends, loaded_sessions, weekends_of
+from polewright.relational.joins import concatenate, keep_matching
+from polewright.runtime.scratch import materialize
 from polewright.sources import feed as downloads
 from polewright.sources.merge_table import MergeTable
-from polewright.sources.scratch import materialize
 from polewright.sources.session_store import SessionStore
 from polewright.sources.tables import TimingTables
 

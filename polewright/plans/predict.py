@@ -21,12 +21,12 @@ from polewright.models.store import Predictor, PredictorStore
 from polewright.operators.metrics import evaluate
 from polewright.operators.sessions import load_history, load_target, skipped_history
 from polewright.plans.ingest import ingest_feed, seed_store
-from polewright.session import frame_of
+from polewright.runtime.files import SharedPath
+from polewright.runtime.scratch import materialize
+from polewright.runtime.session import frame_of
 from polewright.settings import METRICS, FeatureSettings, ModelSettings, RunSettings, known_metrics
 from polewright.sources.csv_files import check_replaceable, write_csv, write_predictions
-from polewright.sources.files import SharedPath
 from polewright.sources.merge_table import MergeTable
-from polewright.sources.scratch import materialize
 from polewright.sources.session_store import SessionStore
 from polewright.sources.tables import TimingTables
 

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from polewright.columns import EVENT, RESULT_LINE, SESSION
 from polewright.features.entrants import training_rows
 from polewright.features.teams import team_strengths, team_totals
-from polewright.operators.joins import concatenate, drop_matching, keep_matching
 from polewright.operators.results import amended_versions, latest_versions, lines_in_force, original_versions
 from polewright.operators.sessions import Selection, in_seasons, qualifying
+from polewright.relational.joins import concatenate, drop_matching, keep_matching
+from polewright.runtime.scratch import materialize
 from polewright.settings import FeatureSettings
 from polewright.sources.merge_table import MergeTable
-from polewright.sources.scratch import materialize
 
 
 def store_results(table: MergeTable, results: DataFrame) -> None:

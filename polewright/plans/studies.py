@@ -19,7 +19,6 @@ from polewright.models.boosted import fit_trees, mae_by_tree_count, score
 from polewright.models.grouped import predict_per_group, side_counts
 from polewright.models.parameters import TreeParameters
 from polewright.operators.intervals import with_prediction_intervals
-from polewright.operators.joins import concatenate
 from polewright.operators.metrics import evaluate
 from polewright.operators.sessions import (
     in_seasons,
@@ -30,10 +29,11 @@ from polewright.operators.sessions import (
     select_qualifying,
 )
 from polewright.plans.predict import fit_and_score
-from polewright.session import concurrently, frame_of
+from polewright.relational.joins import concatenate
+from polewright.runtime.scratch import materialize
+from polewright.runtime.session import concurrently, frame_of
 from polewright.settings import FeatureSettings
 from polewright.sources.csv_files import write_csv
-from polewright.sources.scratch import materialize
 from polewright.sources.tables import TimingTables
 
 log = logging.getLogger(__name__)

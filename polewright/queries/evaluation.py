@@ -14,9 +14,9 @@ from polewright.operators import forecasts, intervals, profiles, sketches
 from polewright.operators.metrics import evaluate_pooled
 from polewright.operators.sessions import select_history
 from polewright.queries.defaults import FINALE
+from polewright.runtime.scratch import new_folder
 from polewright.settings import METRICS
 from polewright.sources import csv_files
-from polewright.sources.scratch import new_folder
 from polewright.sources.tables import TimingTables, read_table
 
 

@@ -10,7 +10,7 @@ from polewright.columns import WEEKEND
 from polewright.features import configs, entrants, matrices, point_in_time, statistics, teams
 from polewright.operators.sessions import select_history
 from polewright.queries.defaults import FINALE, LONG_HISTORY
-from polewright.sources.scratch import materialize
+from polewright.runtime.scratch import materialize
 from polewright.sources.tables import TimingTables, read_table
 
 

@@ -12,7 +12,7 @@ from polewright.models.parameters import TreeParameters
 from polewright.operators.sessions import loaded_sessions
 from polewright.plans.predict import train_and_save
 from polewright.queries.defaults import QUICK_MODEL, WHOLE_SEASON
-from polewright.sources.scratch import new_folder
+from polewright.runtime.scratch import new_folder
 from polewright.sources.tables import TimingTables, read_table, stream_table
 from polewright.streaming.ingest import FeedIngest
 from polewright.streaming.predictions import LivePredictions, Retraining

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from polewright.columns import RESULT_LINE
 from polewright.functions.values import finite_or_null
 from polewright.operators import sessions
-from polewright.operators.joins import concatenate
 from polewright.plans import ingest
 from polewright.queries.defaults import FINALE
+from polewright.relational.joins import concatenate
+from polewright.runtime.scratch import materialize, new_folder
 from polewright.sources import feed
-from polewright.sources.scratch import materialize, new_folder
 from polewright.sources.session_store import SessionStore, quarantine_table
 from polewright.sources.tables import TimingTables, read_table
 

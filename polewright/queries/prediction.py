@@ -19,10 +19,10 @@ from polewright.operators.sessions import select_history
 from polewright.plans import experiments, studies
 from polewright.plans.predict import run_from_feed, run_pipeline, score_with_saved, train_and_save
 from polewright.queries.defaults import FINALE, FULL_MODEL, QUICK_MODEL, VALIDATION, WHOLE_SEASON
-from polewright.session import frame_of
+from polewright.runtime.scratch import materialize, new_folder
+from polewright.runtime.session import frame_of
 from polewright.settings import FeatureSettings, RunSettings
 from polewright.sources.merge_table import MergeTable, by_weekend
-from polewright.sources.scratch import materialize, new_folder
 from polewright.sources.session_store import SessionStore
 from polewright.sources.tables import TimingTables, read_table
 

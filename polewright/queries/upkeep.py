@@ -10,8 +10,8 @@ from polewright.operators.results import lines_in_force, original_versions
 from polewright.operators.sessions import select_history
 from polewright.plans import refresh
 from polewright.queries.defaults import FINALE
+from polewright.runtime.scratch import new_folder
 from polewright.sources.merge_table import MergeTable, by_hash, by_weekend
-from polewright.sources.scratch import new_folder
 from polewright.sources.tables import TimingTables, read_table
 
 

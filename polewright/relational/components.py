@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from polewright.operators.joins import concatenate, lookup
-from polewright.sources.scratch import materialize
+from polewright.relational.joins import concatenate, lookup
+from polewright.runtime.scratch import materialize
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:

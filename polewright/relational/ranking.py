@@ -12,8 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from polewright.operators.joins import drop_matching, keep_matching, lookup
-from polewright.sources.scratch import materialize
+from polewright.relational.joins import drop_matching, keep_matching, lookup
+from polewright.runtime.scratch import materialize
 
 MAX_WINDOW_ROWS = 100_000
 

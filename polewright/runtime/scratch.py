@@ -15,7 +15,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from polewright.errors import SettingsError
-from polewright.sources.files import NewFolder, unique_name
+from polewright.runtime.files import NewFolder, unique_name
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 

@@ -11,10 +11,10 @@ from pyspark.sql.types import StructType
 
 from polewright.columns import PREDICTED
 from polewright.errors import SettingsError
-from polewright.operators.joins import lookup
-from polewright.operators.ranking import with_ranks
-from polewright.sources.files import SharedPath, unique_name
-from polewright.sources.scratch import materialize
+from polewright.relational.joins import lookup
+from polewright.relational.ranking import with_ranks
+from polewright.runtime.files import SharedPath, unique_name
+from polewright.runtime.scratch import materialize
 
 # RFC 4180 quoting, with white space and line breaks inside values left as they are.
 _DIALECT = {

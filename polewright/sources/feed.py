@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from polewright.columns import SESSION
 from polewright.functions.values import parse_lap_time, parse_position
-from polewright.operators.joins import concatenate, lookup
+from polewright.relational.joins import concatenate, lookup
 
 # The two arrays of a payload, and the fields of their elements.
 ELEMENT_SCHEMAS = {

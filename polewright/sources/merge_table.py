@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from polewright.errors import MissingDataError
-from polewright.operators.joins import concatenate, drop_matching
-from polewright.session import frame_of
-from polewright.sources.files import Journal, NewFolder, SharedPath
-from polewright.sources.scratch import materialize
+from polewright.relational.joins import concatenate, drop_matching
+from polewright.runtime.files import Journal, NewFolder, SharedPath
+from polewright.runtime.scratch import materialize
+from polewright.runtime.session import frame_of
 
 _SLICE = "table_slice"
 

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from polewright.session import concurrently, frame_of
-from polewright.sources.files import Journal
+from polewright.runtime.files import Journal
+from polewright.runtime.session import concurrently, frame_of
 from polewright.sources.merge_table import MergeTable
 from polewright.sources.tables import SCHEMAS, SESSION_FIELDS, TimingTables
 

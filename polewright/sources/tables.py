@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from polewright.errors import SchemaError
-from polewright.sources.files import SharedPath
+from polewright.runtime.files import SharedPath
 
 EVENT_FIELDS = "series_id bigint, season int, round int"
 SESSION_FIELDS = f"{EVENT_FIELDS}, session_type string"

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from polewright.errors import MissingDataError
-from polewright.session import frame_of
+from polewright.runtime.scratch import short_lived_tables
+from polewright.runtime.session import frame_of
 from polewright.sources.merge_table import MergeTable, by_weekend
-from polewright.sources.scratch import short_lived_tables
 
 
 class StreamJob(ABC):

@@ -14,7 +14,6 @@ from polewright.features.statistics import attach_training_means
 from polewright.models.boosted import predict
 from polewright.models.parameters import TreeParameters
 from polewright.models.store import Predictor, PredictorStore
-from polewright.operators.joins import concatenate
 from polewright.operators.metrics import evaluate
 from polewright.operators.sessions import (
     in_seasons,
@@ -25,10 +24,11 @@ from polewright.operators.sessions import (
     select_qualifying,
     weekends_of,
 )
-from polewright.session import frame_of
+from polewright.relational.joins import concatenate
+from polewright.runtime.files import Journal
+from polewright.runtime.scratch import materialize
+from polewright.runtime.session import frame_of
 from polewright.settings import FeatureSettings
-from polewright.sources.files import Journal
-from polewright.sources.scratch import materialize
 from polewright.sources.tables import TimingTables
 from polewright.streaming.job import StreamJob
 

@@ -11,12 +11,12 @@ from polewright.columns import ACTUAL, ENTRANT, LABEL, PREDICTED, WEEKEND
 from polewright.features.entrants import LABELLED_COLUMNS, combine_entries, labelled, result_entries
 from polewright.features.teams import team_strengths, team_totals
 from polewright.operators.forecasts import TIP, finite_tips
-from polewright.operators.joins import concatenate, drop_matching, lookup
 from polewright.operators.laps import with_driver
 from polewright.operators.metrics import absolute_error
 from polewright.operators.results import first_position, lines_in_force
 from polewright.operators.sessions import in_weekends, qualifying, select_history, weekends_of
 from polewright.plans.refresh import merge_amendments, store_results
+from polewright.relational.joins import concatenate, drop_matching, lookup
 from polewright.sources.merge_table import by_hash
 from polewright.sources.tables import TimingTables
 from polewright.streaming.job import StreamJob

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from polewright.columns import SESSION
 from polewright.functions.lap_sets import count_bits, sequence_bits, sequence_block
 from polewright.functions.values import gap_seconds
-from polewright.operators.joins import lookup
 from polewright.operators.laps import LAP_BLOCK, fastest_laps, lap_blocks, total_lap_blocks, with_driver
-from polewright.operators.ranking import standing, with_ranks
+from polewright.relational.joins import lookup
+from polewright.relational.ranking import standing, with_ranks
 from polewright.sources.tables import SCHEMAS
 from polewright.streaming.job import StreamJob
 

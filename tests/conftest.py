@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from polewright.session import start_session
+from polewright.runtime.session import start_session
 from polewright.sources.tables import TimingTables
 from tests import sample
 

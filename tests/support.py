@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from polewright.session import frame_of
+from polewright.runtime.session import frame_of
 from polewright.sources.tables import SCHEMAS
 
 

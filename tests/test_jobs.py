@@ -13,8 +13,8 @@ from polewright.plans import experiments, refresh
 from polewright.plans.predict import run_from_feed, run_pipeline
 from polewright.queries import catalog, evaluation, prediction, upkeep, upkeep_sql
 from polewright.queries.defaults import FINALE
+from polewright.runtime.files import SharedPath
 from polewright.settings import ModelSettings, RunSettings
-from polewright.sources.files import SharedPath
 from polewright.sources.merge_table import MergeTable, by_hash
 from polewright.sources.session_store import SessionStore
 from polewright.sources.tables import SCHEMAS, read_table

@@ -21,7 +21,7 @@ from polewright.models.store import PredictorStore
 from polewright.operators.sessions import select_target
 from polewright.plans.predict import train_and_save
 from polewright.queries.defaults import FULL_MODEL, WHOLE_SEASON
-from polewright.sources.files import SharedPath
+from polewright.runtime.files import SharedPath
 from tests.support import Stopped, assert_rows, frame, mae_of, stop_at_call
 
 SMALL = TreeParameters(n_estimators=3, max_depth=3, subsample=0.8, colsample_bytree=0.8)

@@ -6,11 +6,11 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from polewright.operators import components, ranking
 from polewright.operators.intervals import with_prediction_intervals
-from polewright.operators.joins import drop_matching, keep_matching, lookup
 from polewright.operators.metrics import evaluate, evaluate_pooled
 from polewright.operators.profiles import column_profile
+from polewright.relational import components, ranking
+from polewright.relational.joins import drop_matching, keep_matching, lookup
 from tests.support import assert_rows, final_plan, frame, session_conf
 
 SCORED = "actual_position int, predicted_position double"

@@ -14,7 +14,7 @@ from tests.support import assert_rows, mae_of, read_output, spearman_of, sql_fra
 ENTRANT, FEATURES, GAPS = list(ENTRANT), list(FEATURES), list(GAPS)
 
 
-@pytest.fixture(scope="module", params=["league", "generated"])
+@pytest.fixture(scope="module", params=["league", pytest.param("generated", marks=pytest.mark.slow)])
 def data_dir(request, spark, data_root, tmp_path_factory):
     """A small league with odd rows, which needs no long model, and then the generated tables as they are."""
     if request.param == "generated":

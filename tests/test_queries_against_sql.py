@@ -2,7 +2,6 @@
 
 import pytest
 
-from polewright.operators import ranking
 from polewright.queries import (
     evaluation,
     evaluation_sql,
@@ -19,6 +18,7 @@ from polewright.queries import (
     upkeep,
     upkeep_sql,
 )
+from polewright.relational import ranking
 from tests.support import assert_matches_sql, session_conf
 
 STATEMENTS = {

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from polewright.models.store import PredictorStore
 from polewright.queries import features_sql, live, live_sql
 from polewright.queries.defaults import FULL_MODEL
-from polewright.sources.files import SharedPath
+from polewright.runtime.files import SharedPath
 from polewright.sources.session_store import SessionStore
 from polewright.streaming.timing import SessionPace
 from tests import sample
