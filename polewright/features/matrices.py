@@ -68,7 +68,7 @@ class HistorySummary:
 
     @classmethod
     def of(cls, history: Selection, scope: Sequence[str] = ()) -> HistorySummary:
-        parts = [training_rows(history), team_totals(history.results, scope)]
+        parts = [training_rows(history), team_totals(history.result_scan, history.events, scope)]
         return cls(*concurrently(history.events.sparkSession, materialize, parts), tuple(scope))
 
     def narrowed(self, settings: FeatureSettings) -> HistorySummary:

@@ -12,31 +12,33 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from polewright.columns import EVENT
 from polewright.functions.recency import recency_weight
 from polewright.functions.values import repeatable_sum
 from polewright.operators.results import positioned
 from polewright.relational.components import connected_components
-from polewright.relational.joins import concatenate, lookup
+from polewright.relational.joins import concatenate, keep_matching, lookup
 from polewright.runtime.scratch import materialize
 
 # The strength of every team when no earlier season has a result: the middle of a usual field.
 DEFAULT_STRENGTH = 10.0
 
 
-def team_totals(results: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Count and sum of the valid positions per team and season.
+def team_totals(results: DataFrame, events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Count and sum of the valid positions at the given events, per team and season.
 
     Every line counts, also repeats and lines without a driver. Lines without a team form a group
     of their own, which has no strength but takes part in the fallback.
     """
-    return positioned(results).groupBy(*scope, F.col("team_name").alias("constructor"), "season").agg(
+    per_event = positioned(results).groupBy(*EVENT, F.col("team_name").alias("constructor")).agg(
         F.count("*").alias("entries"), F.sum("position").alias("position_sum")
     )
+    return add_totals(keep_matching(per_event, events, EVENT), scope)
 
 
-def add_totals(totals: DataFrame) -> DataFrame:
+def add_totals(totals: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add up totals that share their team and season."""
-    return totals.groupBy("constructor", "season").agg(
+    return totals.groupBy(*scope, "constructor", "season").agg(
         F.sum("entries").alias("entries"), F.sum("position_sum").alias("position_sum")
     )
 

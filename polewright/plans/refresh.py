@@ -35,8 +35,8 @@ def merge_amendments(table: MergeTable, amendments: DataFrame) -> None:
 
 def strengths_of(lines: DataFrame, events: DataFrame, settings: FeatureSettings) -> DataFrame:
     """The strength table for versions of result lines, counting those at the given history events."""
-    results = _counted(lines_in_force(lines), events, settings)
-    strengths = team_strengths(team_totals(results), settings.target_season)
+    totals = team_totals(lines_in_force(_of_history(lines, settings)), events)
+    strengths = team_strengths(totals, settings.target_season)
     return strengths.select("constructor", "constructor_strength")
 
 
@@ -48,8 +48,9 @@ def refresh_strengths(
     ``lines`` are the versions that the table was computed from, so refresh it before merging the
     amendments into them. A ruling touches the team that it names and the team that held its line.
     """
-    rulings = materialize(latest_versions(_counted(amended_versions(amendments), events, settings)))
-    lines = qualifying(in_seasons(lines, settings.history_seasons))
+    rulings = latest_versions(amended_versions(_of_history(amendments, settings)))
+    rulings = materialize(keep_matching(rulings, events, EVENT))
+    lines = _of_history(lines, settings)
     contested = materialize(concatenate(keep_matching(lines, rulings, RESULT_LINE), rulings))
     teams = contested.select("team_name").dropna().distinct()
 
@@ -67,7 +68,7 @@ def condensed(history: Selection) -> Selection:
     runs = history.lap_scan.groupBy(*SESSION, "driver", "team", "received_at").agg(
         F.min("lap_seq").alias("lap_seq"), F.min("lap_time_ms").alias("lap_time_ms")
     )
-    return Selection(history.events, materialize(runs), history.result_scan)
+    return Selection(history.events, materialize(runs), history.result_scan.distinct())
 
 
 def without_late_rows(history: Selection) -> Selection:
@@ -110,8 +111,8 @@ def row_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Dat
     return newest.select(*keys, "outcome", "newest.*")
 
 
-def _counted(lines: DataFrame, events: DataFrame, settings: FeatureSettings) -> DataFrame:
-    return keep_matching(qualifying(in_seasons(lines, settings.history_seasons)), events, EVENT)
+def _of_history(lines: DataFrame, settings: FeatureSettings) -> DataFrame:
+    return qualifying(in_seasons(lines, settings.history_seasons))
 
 
 def _first_arrivals(rows: DataFrame) -> DataFrame:

@@ -88,4 +88,5 @@ def config_target_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _team_totals(spark: SparkSession, data_dir: str, seasons: Sequence[int] | None = None) -> DataFrame:
-    return teams.team_totals(select_history(TimingTables.read(spark, data_dir), seasons).results)
+    history = select_history(TimingTables.read(spark, data_dir), seasons)
+    return teams.team_totals(history.result_scan, history.events)

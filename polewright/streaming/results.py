@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,8 +61,8 @@ class LiveTeamStrength(StreamJob):
         return qualifying(results).drop("driver", "received_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        history = select_history(replace(self._tables, results=batch)).where(in_weekends(weekends_of(batch)))
-        totals = team_totals(history.results).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        events = select_history(self._tables).events.where(in_weekends(weekends_of(batch)))
+        totals = team_totals(batch, events).withColumn("batch_id", F.lit(batch_id).cast("long"))
         touched = self._totals.merge(totals, _add_once)
         self._strengths.follow(self._totals, touched, lambda stored: team_strengths(stored, self._target_season))
 
