@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from polewright.columns import ENTRANT, EVENT, GAPS, LABEL, PRACTICE, QUALIFYING
+from polewright.columns import ENTRANT, EVENT, GAPS, LABEL, PRACTICE, QUALIFYING, of_session
 from polewright.functions.values import duration_seconds
-from polewright.operators.laps import attach_practice_gaps, least_time_in, with_driver
+from polewright.operators.laps import attach_practice_gaps, least_time_in
 from polewright.operators.results import valid_results
 from polewright.operators.sessions import Selection, is_session, qualifying
 from polewright.relational.joins import concatenate, keep_matching
@@ -26,9 +26,9 @@ _TAKEN_FROM_FIRST = {"constructor": "first_lap_seq", LABEL: "result_seq"}
 
 
 def lap_entries(laps: DataFrame, practice: Sequence[str] = ()) -> DataFrame:
-    """Partial entries from laps, one per team that a driver's laps name."""
-    named = with_driver(laps).where(is_session(QUALIFYING, *practice))
-    return named.groupBy(*ENTRANT, F.col("team").alias("constructor")).agg(
+    """Partial entries from laps, one per team that a driver's laps name. Laps without a driver stay."""
+    wanted = laps.where(is_session(QUALIFYING, *practice))
+    return wanted.groupBy(*ENTRANT, F.col("team").alias("constructor")).agg(
         F.min(F.when(is_session(QUALIFYING), F.col("lap_seq"))).alias("first_lap_seq"),
         *(least_time_in(kind, "best_ms") for kind in (QUALIFYING, *practice)),
     )
@@ -59,9 +59,9 @@ def labelled(entries: DataFrame) -> DataFrame:
     return with_best_qual_time(entries.where(complete))
 
 
-def join_results(laps: DataFrame, results: DataFrame, practice: Sequence[str] = ()) -> DataFrame:
-    """The drivers with both laps and a result in a qualifying, with their best laps and position."""
-    return labelled(combine_entries(concatenate(lap_entries(laps, practice), result_entries(results))))
+def join_results(from_laps: DataFrame, results: DataFrame) -> DataFrame:
+    """Complete the output of ``lap_entries``: the drivers who also have a result, with their position."""
+    return labelled(combine_entries(concatenate(from_laps, result_entries(results))))
 
 
 def drop_unknown_team(entries: DataFrame) -> DataFrame:
@@ -70,13 +70,29 @@ def drop_unknown_team(entries: DataFrame) -> DataFrame:
 
 def training_rows(history: Selection) -> DataFrame:
     """One labelled row per history event and driver whose first qualifying lap names a team."""
-    entries = drop_unknown_team(join_results(history.lap_scan, history.result_scan, PRACTICE))
-    return attach_practice_gaps(entries, history.lap_scan, history.events).select(
+    from_laps, fastest = _entries_and_fastest_laps(history.lap_scan)
+    entries = drop_unknown_team(join_results(from_laps, history.result_scan))
+    return attach_practice_gaps(entries, fastest, history.events).select(
         *ENTRANT, "constructor", "best_qual_time", *GAPS, LABEL
     )
 
 
 def target_rows(target: Selection) -> DataFrame:
     """One labelled row per target event and driver. Unlike in training, a driver without a team stays."""
-    entries = keep_matching(join_results(target.lap_scan, target.result_scan), target.events, EVENT)
-    return entries.select(*LABELLED_COLUMNS)
+    entries = join_results(lap_entries(target.lap_scan), target.result_scan)
+    return keep_matching(entries, target.events, EVENT).select(*LABELLED_COLUMNS)
+
+
+def _entries_and_fastest_laps(laps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Partial entries and each event's fastest practice laps, from a single pass over the laps.
+
+    Spark shares that pass only while both results ask exactly the same of it. So the null checks
+    that a join would add for one of them are made for both, and the events are filtered on the
+    qualifying columns, which would otherwise be pruned.
+    """
+    from_laps = lap_entries(laps.where(" AND ".join(f"{key} IS NOT NULL" for key in EVENT)), PRACTICE)
+    events = from_laps.groupBy(*EVENT).agg(
+        F.count(F.coalesce("first_lap_seq", "q_best_ms")).alias("qualifiers"),
+        *(F.min(of_session(kind, "best_ms")).alias(of_session(kind, "fastest_ms")) for kind in PRACTICE),
+    )
+    return from_laps, events.where("qualifiers > 0")

@@ -87,15 +87,12 @@ def least_time_in(session_type: str, measure: str) -> Column:
     return F.min(time).alias(of_session(session_type, measure))
 
 
-def attach_practice_gaps(entries: DataFrame, laps: DataFrame, events: DataFrame) -> DataFrame:
+def attach_practice_gaps(entries: DataFrame, fastest: DataFrame, events: DataFrame) -> DataFrame:
     """Keep the entries of ``events`` and turn their best practice laps into gaps to the fastest.
 
-    ``entries`` has ``fp1_best_ms`` and so on. A gap is null if the driver has no timed lap in the
-    session or if ``events`` does not flag the session as loaded.
+    ``entries`` has ``fp1_best_ms`` and so on, and ``fastest`` has each event's ``fp1_fastest_ms``. A gap
+    is null if the driver has no timed lap in the session or if ``events`` does not flag it as loaded.
     """
-    fastest = laps.where(is_session(*PRACTICE)).groupBy(*EVENT).agg(
-        *(least_time_in(kind, "fastest_ms") for kind in PRACTICE)
-    )
     gaps = {
         gap: F.when(
             F.col(of_session(kind, "loaded")),
@@ -108,14 +105,16 @@ def attach_practice_gaps(entries: DataFrame, laps: DataFrame, events: DataFrame)
 
 def practice_gaps(laps: DataFrame, events: DataFrame) -> DataFrame:
     """The three practice gaps side by side, for each driver with a lap in a loaded practice."""
-    entries = with_driver(laps).where(is_session(*PRACTICE)).groupBy(*ENTRANT).agg(
+    laps = laps.where(is_session(*PRACTICE))
+    fastest = laps.groupBy(*EVENT).agg(*(least_time_in(kind, "fastest_ms") for kind in PRACTICE))
+    entries = with_driver(laps).groupBy(*ENTRANT).agg(
         *(least_time_in(kind, "best_ms") for kind in PRACTICE),
         *(F.bool_or(is_session(kind)).alias(of_session(kind, "driven")) for kind in PRACTICE),
     )
     took_part = F.greatest(
         *(F.col(of_session(kind, "driven")) & F.col(of_session(kind, "loaded")) for kind in PRACTICE)
     )
-    return attach_practice_gaps(entries, laps, events).where(took_part).select(*ENTRANT, *GAPS)
+    return attach_practice_gaps(entries, fastest, events).where(took_part).select(*ENTRANT, *GAPS)
 
 
 def teammate_gaps(laps: DataFrame, sessions: DataFrame) -> DataFrame:

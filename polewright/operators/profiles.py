@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from polewright.columns import ACTUAL, EVENT, GAPS, LABEL, PRACTICE, PREDICTED
+from polewright.columns import ACTUAL, EVENT, GAPS, LABEL, PRACTICE, PREDICTED, SESSION
 from polewright.functions.values import six_decimals
 from polewright.operators.metrics import evaluate
 from polewright.relational.joins import concatenate
 from polewright.relational.ranking import with_ranks
+from polewright.runtime.scratch import materialize
 from polewright.runtime.session import frame_of
 
 
@@ -56,9 +57,10 @@ def predictor_metrics(
 
 def practice_predictiveness(rows: DataFrame) -> DataFrame:
     """Per season and practice session: the mean, over events, of its rank correlation with qualifying."""
+    rows = materialize(rows)
     gaps = [F.col(gap).alias(kind) for gap, kind in zip(GAPS, PRACTICE)]
     scored = _as_predictions(rows, EVENT, gaps, "session_type")
-    sessions = evaluate(scored, [*EVENT, "session_type"], ["spearman"]).where(F.isnotnull("spearman"))
+    sessions = evaluate(scored, SESSION, ["spearman"], no_larger_than=scored).where(F.isnotnull("spearman"))
     return sessions.groupBy("season", "session_type").agg(
         F.count("*").alias("events"), F.sum("n").alias("entries"), F.avg("spearman").alias("mean_spearman")
     )

@@ -17,7 +17,7 @@ from polewright.sources.tables import TimingTables, read_table
 def join_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drivers with both laps and a position in any qualifying, with their team and best lap."""
     laps, results = read_table(spark, data_dir, "laps"), read_table(spark, data_dir, "session_results")
-    return entrants.join_results(laps, results).select(*entrants.LABELLED_COLUMNS)
+    return entrants.join_results(entrants.lap_entries(laps), results).select(*entrants.LABELLED_COLUMNS)
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from polewright.features.statistics import attach_training_means
 from polewright.models.boosted import predict
 from polewright.models.parameters import TreeParameters
 from polewright.models.store import Predictor, PredictorStore
+from polewright.operators.laps import with_driver
 from polewright.operators.metrics import evaluate
 from polewright.operators.sessions import (
     in_seasons,
@@ -49,7 +50,7 @@ class LivePredictions(StreamJob):
 
     def prepare(self, laps: DataFrame) -> DataFrame:
         self._predictor = self._predictor or self.predictors.load()
-        wanted = qualifying(laps).where(is_target(self._settings))
+        wanted = with_driver(qualifying(laps)).where(is_target(self._settings))
         return wanted.select(*ENTRANT, "session_type", "lap_seq", "team", "lap_time_ms")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

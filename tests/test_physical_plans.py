@@ -29,7 +29,8 @@ def test_training_rows_read_only_the_needed_seasons_and_columns(plan_of):
 
 
 @pytest.mark.parametrize(
-    "query", [timing.teammate_gaps, timing.approx_distinct_drivers, features.driver_mean_position]
+    "query",
+    [timing.teammate_gaps, timing.approx_distinct_drivers, features.training_rows, features.driver_mean_position],
 )
 def test_laps_are_read_once(plan_of, query):
     assert len(lap_scans(plan_of(query))) == 1
