@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -27,23 +28,36 @@ MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 
-def fit_trees(
-    matrix: DataFrame, parameters: TreeParameters, features: Sequence[str] = FEATURES
-) -> PipelineModel:
-    """Fit qualifying position on all rows of ``matrix``, those with null features included.
+@dataclass(frozen=True)
+class TrainingSet:
+    """Rows laid out for MLlib, on which any number of models can be fitted."""
 
-    Rows are laid out by their keys first. The fit therefore does not depend on how the input was
-    partitioned, and a task that is rerun after a lost executor draws the same sample again.
-    """
-    rows = materialize(matrix.select(F.xxhash64(*ENTRANT).alias("row_key"), *features, LABEL))
-    total, *present = rows.agg(F.count("*"), *map(F.count, features)).first()
-    if not total:
-        raise MissingDataError("There are no training rows to fit a model on")
-
-    vectorizer = _vectorizer(dict(zip(features, present)), total)
-    rows = rows.repartition(_task_count(rows, total), "row_key").sortWithinPartitions(*rows.columns)
-    vectors = checkpoint(vectorizer.transform(rows).select("feature_vector", LABEL))
-    return PipelineModel([*vectorizer.stages, _regressor(parameters).fit(vectors)])
+    vectorizer: PipelineModel
+    vectors: DataFrame
+
+    @classmethod
+    def of(cls, matrix: DataFrame, features: Sequence[str] = FEATURES) -> TrainingSet:
+        """Take all rows of ``matrix``, those with null features included.
+
+        Rows are placed by their keys. A fit therefore does not depend on how the input was
+        partitioned, and a task that is rerun after a lost executor draws the same sample again.
+        """
+        rows = materialize(matrix.select(F.xxhash64(*ENTRANT).alias("row_key"), *features, LABEL))
+        total, *present = rows.agg(F.count("*"), *map(F.count, features)).first()
+        if not total:
+            raise MissingDataError("There are no training rows to fit a model on")
+
+        vectorizer = _vectorizer(dict(zip(features, present)), total)
+        rows = rows.repartition(_task_count(rows, total), "row_key").sortWithinPartitions(*rows.columns)
+        return cls(vectorizer, checkpoint(vectorizer.transform(rows).select("feature_vector", LABEL)))
+
+    def fit(self, parameters: TreeParameters) -> PipelineModel:
+        return PipelineModel([*self.vectorizer.stages, _regressor(parameters).fit(self.vectors)])
+
+
+def fit_trees(matrix: DataFrame, parameters: TreeParameters, features: Sequence[str] = FEATURES) -> PipelineModel:
+    """Fit qualifying position on the given features of ``matrix``."""
+    return TrainingSet.of(matrix, features).fit(parameters)
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:

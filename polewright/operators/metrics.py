@@ -18,6 +18,11 @@ def absolute_error() -> Column:
     return F.abs(F.col(PREDICTED) - F.col(ACTUAL))
 
 
+def mean_error(scored: DataFrame) -> float | None:
+    """The mean absolute error over all rows, as a number."""
+    return scored.agg(F.avg(absolute_error())).first()[0]
+
+
 def evaluate(
     scored: DataFrame,
     groups: Sequence[str] = (),

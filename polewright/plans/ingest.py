@@ -12,6 +12,7 @@ from polewright.operators.sessions import in_weekends, loaded_sessions, weekends
 from polewright.relational.joins import concatenate, keep_matching
 from polewright.runtime.scratch import materialize
 from polewright.sources import feed as downloads
+from polewright.sources.exports import exported_laps, exported_results
 from polewright.sources.merge_table import MergeTable
 from polewright.sources.session_store import SessionStore
 from polewright.sources.tables import TimingTables
@@ -19,16 +20,25 @@ from polewright.sources.tables import TimingTables
 log = logging.getLogger(__name__)
 
 ARCHIVE = "archive"
+EXPORT = "export"
 FEED = "feed"
 
 
 def seed_store(store: SessionStore, tables: TimingTables) -> None:
     """Copy the loaded sessions, with all their rows, into the store. Only the first call does anything."""
-    if ARCHIVE in store.origins():
-        return
-    sessions = materialize(loaded_sessions(tables.loads).join(store.sessions, list(SESSION), "left_anti"))
-    laps, results = (keep_matching(rows, sessions, SESSION) for rows in (tables.laps, tables.results))
-    store.append(ARCHIVE, sessions, laps, results)
+    if ARCHIVE not in store.origins():
+        _store_new(store, ARCHIVE, loaded_sessions(tables.loads), tables.laps, tables.results)
+
+
+def import_exports(store: SessionStore, laps: DataFrame, results: DataFrame, time_unit: str = "ns") -> None:
+    """Store the new sessions among exported laps and results, as ``sources.exports`` describes them."""
+    laps, results = exported_laps(laps, time_unit), exported_results(results)
+    _store_new(store, EXPORT, concatenate(laps, results).select(*SESSION).distinct(), laps, results)
+
+
+def _store_new(store: SessionStore, origin: str, sessions: DataFrame, laps: DataFrame, results: DataFrame) -> None:
+    new = materialize(sessions.join(store.sessions, list(SESSION), "left_anti"))
+    store.append(origin, new, keep_matching(laps, new, SESSION), keep_matching(results, new, SESSION))
 
 
 def ingest_feed(store: SessionStore, feed: DataFrame, stored_elsewhere: DataFrame | None = None) -> int:

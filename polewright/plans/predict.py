@@ -8,7 +8,7 @@ from dataclasses import asdict, dataclass
 from itertools import pairwise
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polewright.columns import ACTUAL, ENTRANT, LABEL, PREDICTED, WEEKEND
@@ -57,10 +57,15 @@ def fit_and_score(features: FeatureSet, parameters: TreeParameters, metrics: Ite
     """Fit on the training side and score the target side, which has no influence on the fit."""
     model = fit_trees(features.training, parameters)
     predictions = materialize(score(model, features.target))
-    training_rows, mean_position = features.training_rows.agg(F.count("*"), F.avg(LABEL)).first()
-    baseline = F.avg(F.abs(F.col(ACTUAL) - mean_position)).alias("baseline_mae")
-    measured = evaluate(predictions, metrics=metrics, extra=[baseline]).withColumnRenamed("n", "target_rows")
-    return Run(model, predictions, Scores(training_rows, **measured.first().asDict()))
+    measured = evaluate(predictions, metrics=metrics, extra=[baseline_error(features, ACTUAL)])
+    measured = measured.withColumnRenamed("n", "target_rows").first().asDict()
+    return Run(model, predictions, Scores(features.training_rows.count(), **measured))
+
+
+def baseline_error(features: FeatureSet, actual: str) -> Column:
+    """Aggregate: the mean absolute error of always guessing the mean training position."""
+    (guess,) = features.training_rows.agg(F.avg(LABEL)).first()
+    return F.avg(F.abs(F.col(actual) - guess)).alias("baseline_mae")
 
 
 def check_outputs(spark: SparkSession, settings: RunSettings) -> None:

@@ -10,16 +10,16 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from polewright.columns import GAPS, PRACTICE
+from polewright.columns import GAPS, LABEL, PRACTICE
 from polewright.errors import MissingDataError
 from polewright.features.entrants import target_rows
 from polewright.features.matrices import FeatureSet, HistorySummary, derive_features
 from polewright.features.point_in_time import PRE_QUALIFYING_FEATURES, pre_qualifying_features
-from polewright.models.boosted import fit_trees, mae_by_tree_count, score
+from polewright.models.boosted import TrainingSet, fit_trees, mae_by_tree_count, score
 from polewright.models.grouped import predict_per_group, side_counts
 from polewright.models.parameters import TreeParameters
 from polewright.operators.intervals import with_prediction_intervals
-from polewright.operators.metrics import evaluate
+from polewright.operators.metrics import mean_error
 from polewright.operators.sessions import (
     in_seasons,
     is_target,
@@ -28,7 +28,7 @@ from polewright.operators.sessions import (
     select_history,
     select_qualifying,
 )
-from polewright.plans.predict import fit_and_score
+from polewright.plans.predict import baseline_error, fit_and_score
 from polewright.relational.joins import concatenate
 from polewright.runtime.scratch import materialize
 from polewright.runtime.session import concurrently, frame_of
@@ -72,12 +72,14 @@ def tune(
     ``chosen`` marks the least error; a tie goes to the shallower and then to the slower model.
     """
     spark = features.training_rows.sparkSession
-    features = replace(features, target_rows=materialize(features.target_rows))
-    validation_rows = _count_validation_rows(features.target_rows)
+    validation = materialize(features.target)
+    shared = {"validation_rows": _count_validation_rows(validation)}
+    training = TrainingSet.of(features.training)
+    shared["baseline_mae"] = validation.agg(baseline_error(features, LABEL)).first()[0]
 
     def trial(choice: Mapping[str, float]) -> dict:
-        scores = fit_and_score(features, replace(parameters, **choice), ["mae"]).scores
-        return {**choice, **asdict(scores), "validation_rows": validation_rows}
+        model = training.fit(replace(parameters, **choice))
+        return {**choice, **shared, "mae": mean_error(score(model, validation))}
 
     grid = [{"max_depth": depth, "learning_rate": rate} for depth, rate in sorted(product(depths, rates))]
     trials = concurrently(spark, trial, grid)
@@ -141,7 +143,7 @@ def practice_ablation(
         return asdict(run.scores) | {
             "variant": variant,
             "observed_gaps": sum(narrowed.rows.agg(*map(F.count, GAPS)).first()),
-            "train_mae": evaluate(score(run.model, features.training), metrics=["mae"]).first()["mae"],
+            "train_mae": mean_error(score(run.model, features.training)),
         }
 
     schema = """

@@ -1,8 +1,8 @@
 """Ready-made queries. Each takes a session and a data folder, and returns a DataFrame.
 
 They apply the library with the settings in ``defaults``. Those that write put their outputs in a
-new folder under ``spark.checkpoint.dir`` unless they are given an ``output_dir``. Beside each module,
-``<module>_sql.py`` states the same results in plain SQL, which the tests compare them with.
+new folder under ``spark.checkpoint.dir`` unless they are given an ``output_dir``. Where results are exact,
+``<module>_sql.py`` states them in plain SQL, which the tests compare them with.
 """
 
 from __future__ import annotations

@@ -72,14 +72,14 @@ def stream_table(
 def check_schemas(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
     """Fail on a missing or mistyped column, which a declared schema would otherwise hide.
 
-    Extra columns are allowed.
+    Extra columns are allowed, and so are timestamps without a time zone, which are read as UTC.
     """
     problems = []
     for name in names:
         stored = dict(spark.read.parquet(table_path(data_dir, name)).dtypes)
         for field in StructType.fromDDL(SCHEMAS[name]):
             declared, found = field.dataType.simpleString(), stored.get(field.name, "missing")
-            if found != declared:
+            if found.removesuffix("_ntz") != declared:
                 problems.append(f"{name}.{field.name} should be {declared} but is {found}")
     if problems:
         raise SchemaError("; ".join(problems))

@@ -15,7 +15,7 @@ from polewright.models.boosted import predict
 from polewright.models.parameters import TreeParameters
 from polewright.models.store import Predictor, PredictorStore
 from polewright.operators.laps import with_driver
-from polewright.operators.metrics import evaluate
+from polewright.operators.metrics import mean_error
 from polewright.operators.sessions import (
     in_seasons,
     in_weekends,
@@ -131,10 +131,7 @@ class Retraining(StreamJob):
         season, first_round = held_out[0]
         history = self._history_before(season, first_round, arrived)
         candidate = Predictor.fit(history, season, self._parameters)
-        saved_mae, candidate_mae = (
-            evaluate(predictor.score(holdout), metrics=["mae"]).first()["mae"]
-            for predictor in (self.predictors.load(), candidate)
-        )
+        saved_mae, candidate_mae = (mean_error(each.score(holdout)) for each in (self.predictors.load(), candidate))
         decision = {
             "batch_id": batch_id,
             "holdout_season": season,
