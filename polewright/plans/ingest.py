@@ -1,4 +1,4 @@
-"""Filling the session store: first from the archive, then with whatever the feed has that is new."""
+"""Filling the session store: from the archive, from the feed or from exports, each time with what is new."""
 
 from __future__ import annotations
 
@@ -19,26 +19,23 @@ from polewright.sources.tables import TimingTables
 
 log = logging.getLogger(__name__)
 
-ARCHIVE = "archive"
-EXPORT = "export"
-FEED = "feed"
 
-
-def seed_store(store: SessionStore, tables: TimingTables) -> None:
-    """Copy the loaded sessions, with all their rows, into the store. Only the first call does anything."""
-    if ARCHIVE not in store.origins():
-        _store_new(store, ARCHIVE, loaded_sessions(tables.loads), tables.laps, tables.results)
+def store_archive(store: SessionStore, tables: TimingTables) -> None:
+    """Copy the loaded sessions that the store lacks into it, with all their rows."""
+    _store_new(store, loaded_sessions(tables.loads), tables.laps, tables.results)
 
 
 def import_exports(store: SessionStore, laps: DataFrame, results: DataFrame, time_unit: str = "ns") -> None:
     """Store the new sessions among exported laps and results, as ``sources.exports`` describes them."""
     laps, results = exported_laps(laps, time_unit), exported_results(results)
-    _store_new(store, EXPORT, concatenate(laps, results).select(*SESSION).distinct(), laps, results)
+    _store_new(store, concatenate(laps, results).select(*SESSION).distinct(), laps, results)
 
 
-def _store_new(store: SessionStore, origin: str, sessions: DataFrame, laps: DataFrame, results: DataFrame) -> None:
+def _store_new(store: SessionStore, sessions: DataFrame, laps: DataFrame, results: DataFrame) -> None:
     new = materialize(sessions.join(store.sessions, list(SESSION), "left_anti"))
-    store.append(origin, new, keep_matching(laps, new, SESSION), keep_matching(results, new, SESSION))
+    if weekends := weekends_of(new):
+        nearby = (rows.where(in_weekends(weekends)) for rows in (laps, results))
+        store.append(new, *(keep_matching(rows, new, SESSION) for rows in nearby))
 
 
 def ingest_feed(store: SessionStore, feed: DataFrame, stored_elsewhere: DataFrame | None = None) -> int:
@@ -56,7 +53,7 @@ def ingest_feed(store: SessionStore, feed: DataFrame, stored_elsewhere: DataFram
     new = materialize(downloads.earliest_per_session(readable).join(known, list(SESSION), "left_anti"))
     added = new.count()
     if added:
-        store.append(FEED, new, downloads.delivered_laps(new), downloads.delivered_results(new))
+        store.append(new, downloads.delivered_laps(new), downloads.delivered_results(new))
     log.info("Stored %d new sessions in %s", added, store.path)
     return added
 

@@ -20,7 +20,7 @@ from polewright.models.parameters import TreeParameters
 from polewright.models.store import Predictor, PredictorStore
 from polewright.operators.metrics import evaluate
 from polewright.operators.sessions import load_history, load_target, skipped_history
-from polewright.plans.ingest import ingest_feed, seed_store
+from polewright.plans.ingest import ingest_feed, store_archive
 from polewright.runtime.files import SharedPath
 from polewright.runtime.scratch import materialize
 from polewright.runtime.session import frame_of
@@ -106,7 +106,7 @@ def run_pipeline(tables: TimingTables, settings: RunSettings) -> Run:
 
 def run_from_feed(tables: TimingTables, feed: DataFrame, store: SessionStore, settings: RunSettings) -> Run:
     """Bring the store up to date, then run the whole job on exactly the stored sessions."""
-    seed_store(store, tables)
+    store_archive(store, tables)
     ingest_feed(store, feed)
     return run_pipeline(store.timing_tables(tables.schedule), settings)
 

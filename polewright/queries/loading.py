@@ -73,6 +73,6 @@ def validate_feed(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def ingest_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the downloaded sessions that the session store lacks, and list what it then holds."""
     store = SessionStore(spark, output_dir or new_folder(spark, "ingest_sessions"))
-    ingest.seed_store(store, TimingTables.read(spark, data_dir))
+    ingest.store_archive(store, TimingTables.read(spark, data_dir))
     ingest.ingest_feed(store, read_table(spark, data_dir, "session_feed"))
     return ingest.store_inventory(store)

@@ -44,7 +44,7 @@ def materialize(rows: DataFrame, folders_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a Parquet table that lasts until the application ends.
 
     Unlike a checkpoint, the table has a measured size, by which Spark decides whether to broadcast
-    it, and its readers can prune columns, and folders by the columns ``folders_by``.
+    it, and its readers can prune columns. ``folders_by`` lets them prune rows too.
     """
     spark = rows.sparkSession
     path = f"{_block_folder.get() or _application_folder(spark)}/{unique_name('table')}"

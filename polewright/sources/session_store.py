@@ -54,10 +54,6 @@ class SessionStore:
     def results(self) -> DataFrame:
         return self._read("results")
 
-    def origins(self) -> list[str]:
-        """Where the finished loads came from."""
-        return self._state()["origins"]
-
     def unfinished_loads(self) -> list[int]:
         """The loads that are running or were stopped. No reader uses their folders."""
         return self._state()["unfinished"]
@@ -68,7 +64,7 @@ class SessionStore:
         loads = loads.to(StructType.fromDDL(SCHEMAS["session_loads"]))
         return TimingTables(schedule, loads, self.laps, self.results)
 
-    def append(self, origin: str, sessions: DataFrame, laps: DataFrame, results: DataFrame) -> None:
+    def append(self, sessions: DataFrame, laps: DataFrame, results: DataFrame) -> None:
         """Add sessions that are not stored yet, with their rows. Absent columns are stored as null."""
         state = self._state()
         load = state["loads"]
@@ -80,14 +76,14 @@ class SessionStore:
 
         self._journal.append(state | {"loads": load + 1, "unfinished": [*state["unfinished"], load]})
         concurrently(self._spark, write, tables)
-        self._journal.append(state | {"loads": load + 1, "origins": sorted({*state["origins"], origin})})
+        self._journal.append(state | {"loads": load + 1})
 
     def _state(self) -> dict[str, Any]:
-        return self._journal.latest() or {"loads": 0, "unfinished": [], "origins": []}
+        return self._journal.latest() or {"loads": 0, "unfinished": []}
 
     def _read(self, name: str) -> DataFrame:
         schema, state = StructType.fromDDL(STORE_SCHEMAS[name]), self._state()
-        if not state["origins"]:
+        if state["loads"] == len(state["unfinished"]):
             return frame_of(self._spark, [], schema)
         stored = self._spark.read.schema(f"{STORE_SCHEMAS[name]}, load int").parquet(f"{self.path}/{name}")
         finished = (F.col("load") < state["loads"]) & ~F.col("load").isin(state["unfinished"])
