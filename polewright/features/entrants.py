@@ -65,6 +65,7 @@ def join_results(from_laps: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def drop_unknown_team(entries: DataFrame) -> DataFrame:
+    """Drop the drivers whose first lap names no team, even if a later one does."""
     return entries.where(F.isnotnull("constructor"))
 
 

@@ -87,6 +87,7 @@ class HistorySummary:
         return tuple(weekend) if weekend else None
 
     def statistics(self, target_season: int) -> Statistics:
+        """Driver and gap means from every season, team strengths from those before the target."""
         by_driver = driver_totals(self.rows, self.scope)
         return Statistics.fit(by_driver, self.team_totals, target_season, self.scope)
 
@@ -95,6 +96,7 @@ class HistorySummary:
 
 
 def summarize_history(tables: TimingTables, settings: FeatureSettings, scope: Sequence[str] = ()) -> HistorySummary:
+    """The summary of the history that the settings ask for, which may be empty."""
     return HistorySummary.of(select_history(tables, settings.history_seasons, settings.practice), scope)
 
 

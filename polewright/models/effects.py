@@ -51,6 +51,11 @@ def driver_team_effects(rows: DataFrame, penalty: float = 5.0, tolerance: float
 
 
 def _team_effects(pairs: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+    """Solve the teams' system. Each vector of the method is a column of one table with a row per team.
+
+    ``effect`` is the solution so far, ``residual`` what it leaves unsolved, and ``trial`` the residual
+    over the matrix's ``diagonal``. Each step moves along ``direction``. An image is the matrix times a vector.
+    """
     n, residual = F.col("n"), F.col("residual")
     share = n / F.col("driver_weight")
     teams = pairs.groupBy("constructor").agg(

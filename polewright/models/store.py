@@ -32,6 +32,7 @@ class Predictor:
         return cls(statistics, fit_trees(statistics.training_matrix(history.rows), parameters))
 
     def score(self, target_rows: DataFrame) -> DataFrame:
+        """Encode target rows with the statistics, and put each prediction beside the actual position."""
         return score(self.model, self.statistics.target_matrix(target_rows))
 
 
@@ -61,6 +62,7 @@ class PredictorStore:
         self._journal.append({"name": name, "notes": notes})
 
     def load(self) -> Predictor:
+        """The current predictor. Its statistics stay in their tables and are joined when it scores."""
         folder = f"{self._path}/{self._current()['name']}"
         statistics = Statistics(*(self._spark.read.parquet(f"{folder}/{part}") for part in _STATISTICS))
         return Predictor(statistics, PipelineModel.load(f"{folder}/model"))

@@ -93,15 +93,18 @@ class Selection:
 
     @property
     def sessions(self) -> DataFrame:
+        """One row per session that takes part."""
         loaded = {kind: F.col(of_session(kind, "loaded")) for kind in SESSION_TYPES}
         return self.events.select(*EVENT, _each_session(loaded))
 
     @property
     def laps(self) -> DataFrame:
+        """Every lap of those sessions, repeats included."""
         return keep_matching(self.lap_scan, self.sessions, SESSION)
 
     @property
     def results(self) -> DataFrame:
+        """Every line of the events' qualifying sheets, repeats included."""
         return keep_matching(self.result_scan, self.events, EVENT)
 
     def where(self, condition: Column) -> Selection:
@@ -174,6 +177,7 @@ def select_qualifying(tables: TimingTables) -> Selection:
 
 
 def is_target(settings: FeatureSettings) -> Column:
+    """A condition for the rows of the target weekend, or of the whole target season."""
     in_season = F.col("season") == settings.target_season
     if settings.target_round is None:
         return in_season

@@ -42,6 +42,7 @@ def parse_deliveries(feed: DataFrame) -> DataFrame:
 
 
 def readable(deliveries: DataFrame) -> DataFrame:
+    """The parsed deliveries without a defect. Copies of a delivery stay."""
     return deliveries.where(F.isnull("defect")).select(*DELIVERY, "laps", "results")
 
 

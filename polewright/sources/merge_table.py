@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from polewright.columns import SESSION_TYPES
 from polewright.errors import MissingDataError
 from polewright.relational.joins import concatenate, drop_matching
 from polewright.runtime.files import Journal, NewFolder, SharedPath
@@ -33,7 +34,13 @@ def by_weekend() -> Column:
     return F.col("season").cast("long") * 100 + F.col("round")
 
 
+def by_weekend_session() -> Column:
+    """A slice per weekend and session type, for tables that change while one session is running."""
+    return by_weekend() * 10 + F.array_position(F.lit(list(SESSION_TYPES)), F.col("session_type"))
+
+
 def by_hash(column: str, slices: int = 256) -> Column:
+    """A fixed number of slices, for a table whose keys have no order in time."""
     return F.pmod(F.xxhash64(column), F.lit(slices))
 
 
@@ -65,12 +72,13 @@ class MergeTable:
             return frame_of(self._spark, [], schema)
         reader = self._spark.read.schema(StructType(list(schema)).add(_SLICE, "long"))
         parts = (
-            reader.parquet(f"{self.path}/{folder}").where(F.col(_SLICE).isin(numbers))
+            reader.parquet(f"{self.path}/{folder}").where(f"{_SLICE} IN ({', '.join(map(str, numbers))})")
             for folder, numbers in wanted.items()
         )
         return concatenate(*parts).drop(_SLICE)
 
     def slices_of(self, rows: DataFrame) -> set[int]:
+        """The slices that the given rows fall into."""
         return {number for (number,) in rows.select(self._slice_by).distinct().collect()}
 
     def replace(self, rows: DataFrame, slices: Collection[int] | None = None) -> None:

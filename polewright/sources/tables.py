@@ -52,6 +52,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table under its declared schema, so that no file is opened to infer one."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

@@ -66,6 +66,8 @@ class StreamJob(ABC):
             return self.result()
 
     def writers(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
+        """The job's streaming queries, not yet started, by the name of their checkpoint."""
+
         def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
             with short_lived_tables(self.spark):
                 self.apply(batch, batch_id)
@@ -74,4 +76,5 @@ class StreamJob(ABC):
         return {"batches": writer.foreachBatch(apply_and_tidy)}
 
     def table(self, name: str, slice_by: Column | None = None) -> MergeTable:
+        """One of the job's tables, sliced by weekend unless told otherwise."""
         return MergeTable(self.spark, f"{self.folder}/{name}", by_weekend() if slice_by is None else slice_by)

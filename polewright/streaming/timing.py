@@ -12,6 +12,7 @@ from polewright.functions.values import gap_seconds
 from polewright.operators.laps import LAP_BLOCK, fastest_laps, lap_blocks, total_lap_blocks, with_driver
 from polewright.relational.joins import lookup
 from polewright.relational.ranking import standing, with_ranks
+from polewright.sources.merge_table import by_weekend_session
 from polewright.sources.tables import SCHEMAS
 from polewright.streaming.job import StreamJob
 
@@ -21,12 +22,12 @@ class TimingBoard(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._blocks = self.table("lap_blocks")
-        self._board = self.table("board")
+        self._blocks = self.table("lap_blocks", by_weekend_session())
+        self._board = self.table("board", by_weekend_session())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        weekends = self._blocks.fold(lap_blocks(batch), _merge_blocks)
-        self._board.follow(self._blocks, weekends, _timing_board)
+        touched = self._blocks.fold(lap_blocks(batch), _merge_blocks)
+        self._board.follow(self._blocks, touched, _timing_board)
 
     def result(self) -> DataFrame:
         return self._board.read()
@@ -66,8 +67,8 @@ class SessionPace(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._parts = self.table("window_parts")
-        self._windows = self.table("windows")
+        self._parts = self.table("window_parts", by_weekend_session())
+        self._windows = self.table("windows", by_weekend_session())
         self._side_table = f"{folder}/set_aside"
 
     def prepare(self, laps: DataFrame) -> DataFrame:
@@ -86,8 +87,8 @@ class SessionPace(StreamJob):
         return parts.withColumn("clock_start", F.col("window.start")).drop("window")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        weekends = self._parts.upsert(batch, self._PART)
-        self._windows.follow(self._parts, weekends, _window_totals)
+        touched = self._parts.upsert(batch, self._PART)
+        self._windows.follow(self._parts, touched, _window_totals)
 
     def writers(self, laps: DataFrame) -> dict[str, DataStreamWriter]:
         set_aside = laps.where(~self._in_time()).writeStream.format("parquet").option("path", self._side_table)
@@ -97,6 +98,7 @@ class SessionPace(StreamJob):
         return self._windows.read()
 
     def set_aside(self) -> DataFrame:
+        """The laps that no window counts, as they arrived."""
         return self.spark.read.schema(SCHEMAS["laps"]).parquet(self._side_table)
 
     def _in_time(self) -> Column:
