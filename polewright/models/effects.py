@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from polewright.columns import LABEL
 from polewright.relational.joins import concatenate, lookup
-from polewright.runtime.scratch import materialize
+from polewright.runtime.scratch import Generations, materialize
 
 MAX_STEPS = 1000
 
@@ -68,8 +68,9 @@ def _team_effects(pairs: DataFrame, penalty: float, tolerance: float) -> DataFra
     links = pairs.where(F.col("teams") > 1).select("driver", "constructor", "n", share.alias("share"))
 
     progress = length = None
+    steps = Generations(pairs.sparkSession)
     for _ in range(MAX_STEPS):
-        teams = materialize(_with_image(teams.withColumn("trial", residual / F.col("diagonal")), links))
+        teams = steps.next(_with_image(teams.withColumn("trial", residual / F.col("diagonal")), links))
         last_progress = progress
         # The matrix is diagonally dominant, so a residual over its row's sum bounds the error.
         progress, curvature, error = teams.agg(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polewright.relational.joins import concatenate, lookup
-from polewright.runtime.scratch import materialize
+from polewright.runtime.scratch import Generations, materialize
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -23,9 +23,9 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
         F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
     )
     links = materialize(links.distinct())
-    stars = links.where(F.col("high") != F.col("low"))
+    stars, passes = links.where(F.col("high") != F.col("low")), Generations(links.sparkSession)
     while not _only_stars(stars):
-        stars = materialize(_small_star(_large_star(stars)))
+        stars = passes.next(_small_star(_large_star(stars)))
 
     ends = links.select(F.explode(F.array("high", "low")).alias("high")).withColumn("low", F.col("high"))
     return concatenate(stars, ends).groupBy(F.col("high").alias("node")).agg(F.min("low").alias("component"))

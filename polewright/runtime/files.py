@@ -51,6 +51,12 @@ class SharedPath:
         finally:
             stream.close()
 
+    def move_to(self, target: SharedPath) -> None:
+        """Give this file or folder a new name, which must not be in use."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"{self} could not be moved to {target}")
+
     def create(self, text: str = "") -> None:
         """Write a new file that appears whole or not at all. Fails if it exists already."""
         draft = SharedPath(self._spark, self._path.getParent().toString()) / unique_name("_draft")

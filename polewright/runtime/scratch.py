@@ -11,6 +11,7 @@ import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _setup = threading.RLock()
 _application_folders: dict[str, NewFolder] = {}
+_materialized: WeakSet[DataFrame] = WeakSet()
 _block_folder: ContextVar[NewFolder | None] = ContextVar("block_folder", default=None)
 
 
@@ -44,12 +46,29 @@ def materialize(rows: DataFrame, folders_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a Parquet table that lasts until the application ends.
 
     Unlike a checkpoint, the table has a measured size, by which Spark decides whether to broadcast
-    it, and its readers can prune columns. ``folders_by`` lets them prune rows too.
+    it, and its readers can prune columns. ``folders_by`` lets them prune rows too. A table that this
+    function returned is not written again.
     """
-    spark = rows.sparkSession
-    path = f"{_block_folder.get() or _application_folder(spark)}/{unique_name('table')}"
-    rows.write.partitionBy(*folders_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    if rows in _materialized and not folders_by:
+        return rows
+    table = _written(rows, f"{_working_folder(rows.sparkSession)}/{unique_name('table')}", folders_by)
+    _materialized.add(table)
+    return table
+
+
+class Generations:
+    """The state of an iteration. Each table is materialized, and the one before it is then removed."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._current: NewFolder | None = None
+
+    def next(self, rows: DataFrame) -> DataFrame:
+        previous, self._current = self._current, NewFolder(self._spark, str(_working_folder(self._spark)), "table")
+        table = _written(rows, str(self._current))
+        if previous:
+            previous.remove()
+        return table
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -70,6 +89,15 @@ def short_lived_tables(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def _written(rows: DataFrame, path: str, folders_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.partitionBy(*folders_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _working_folder(spark: SparkSession) -> NewFolder:
+    return _block_folder.get() or _application_folder(spark)
+
+
 def _application_folder(spark: SparkSession) -> NewFolder:
     with _setup:
         parent = shared_folder(spark)
