@@ -2,49 +2,64 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from statistics import NormalDist
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polewright.columns import EVENT, PREDICTED
 from polewright.operators.metrics import absolute_error
-from polewright.relational.joins import concatenate, lookup
+from polewright.relational.joins import lookup
 from polewright.relational.ranking import with_ranks
 from polewright.runtime.scratch import materialize
+from polewright.runtime.session import shuffle_partitions
 
 TAIL = 0.025
-MANY_EVENTS = 50
 RESAMPLES = 1000
 
+# The chance that a Poisson count with mean 1 is at most 0, 1, 2 and so on, until that is as good as certain.
+_POISSON_STEPS = list(accumulate(1 / (math.e * math.factorial(count)) for count in range(16)))
+
 
 def mae_interval(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per group: ``events``, the exact ``mae``, and its 95% interval ``mae_low`` to ``mae_high``.
 
     Errors at one event go together (rain upsets every tip), so the interval is that of resampling
-    whole events. With few events the resamples are drawn. With many, their distribution tends to
-    a normal one whose spread follows from one more aggregate, in place of a thousand passes.
+    whole events. Each event decides by itself how often it is in each resample (the Poisson bootstrap),
+    so the resamples are summed on the map side and no group is ever brought together. The draws are
+    hashes, so a rerun repeats them. A resample that draws no event is discarded.
     """
-    events = scored.groupBy(*groups, *EVENT).agg(
-        F.count("*").alias("rows"), F.sum(absolute_error()).alias("error")
-    )
+    rows, error = F.col("rows"), F.col("error")
+    events = scored.groupBy(*groups, *EVENT).agg(F.count("*").alias("rows"), F.sum(absolute_error()).alias("error"))
     events = materialize(events)
     totals = events.groupBy(*groups).agg(
-        F.count("*").alias("events"), (F.sum("error") / F.sum("rows")).alias("mae")
-    )
-    many = F.col("events") >= MANY_EVENTS
-    return concatenate(
-        _normal_limit(lookup(events, totals.where(many), groups, "inner"), totals.columns),
-        _drawn_resamples(lookup(events, totals.where(~many), groups, "inner"), totals.columns),
+        F.count("*").alias("events"),
+        (F.sum(error) / F.sum(rows)).alias("mae"),
+        F.min(error / rows).alias("least"),
+        F.max(error / rows).alias("greatest"),
     )
 
+    # A fixed number of tasks, since a small table of events stands for a thousand times as many draws.
+    draws = events.repartition(shuffle_partitions(scored.sparkSession), *EVENT)
+    draws = draws.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(RESAMPLES))))
+    draws = draws.withColumn("chance", F.xxhash64(*EVENT, "resample") / 2.0**64 + 0.5)
+    draws = draws.withColumn("times", sum((F.col("chance") > step).cast("int") for step in _POISSON_STEPS))
+    resampled = F.try_divide(_weighted_sum(error, F.col("times")), F.sum(rows * F.col("times")))
+    bounds = draws.groupBy(*groups, "resample").agg(resampled.alias("resampled")).groupBy(*groups)
+    bounds = bounds.agg(F.percentile("resampled", [TAIL, 1 - TAIL]).alias("bounds"))
+
+    low, high = (F.greatest("least", F.least(F.col("bounds")[side], "greatest")) for side in (0, 1))
+    return lookup(totals, bounds, groups).select(*groups, "events", "mae", low.alias("mae_low"), high.alias("mae_high"))
+
 
 def with_prediction_intervals(predictions: DataFrame, held_out: DataFrame, coverage: float) -> DataFrame:
     """Add ``best_position`` and ``worst_position``, between which a share ``coverage`` of results should lie.
 
     This is split conformal prediction: the margin is an exact quantile of the same model's errors
-    on ``held_out``, rows that it was not fitted on. The bounds are null if those rows are too few.
+    on ``held_out``, rows that it was not fitted on. The bounds are null if those rows are too few,
+    and never better than pole position.
     """
     errors = held_out.groupBy(absolute_error().alias("error")).count()
     rank = F.col("rank")
@@ -52,31 +67,16 @@ def with_prediction_intervals(predictions: DataFrame, held_out: DataFrame, cover
     wide_enough = up_to_here >= F.round(coverage * (up_to_here + rank["after"] + 1), 6)
     ranked = with_ranks(errors, [], {"rank": ["error"]}, weight="count")
     margin = ranked.where(wide_enough).agg(F.min("error").alias("margin"))
+    best, worst = F.col(PREDICTED) - F.col("margin"), F.col(PREDICTED) + F.col("margin")
     return lookup(predictions, margin, []).select(
         *predictions.columns,
-        (F.col(PREDICTED) - F.col("margin")).alias("best_position"),
-        (F.col(PREDICTED) + F.col("margin")).alias("worst_position"),
+        F.when(best < 1, 1.0).otherwise(best).alias("best_position"),
+        F.when(worst < 1, 1.0).otherwise(worst).alias("worst_position"),
     )
 
 
-def _normal_limit(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    excess = F.col("error") - F.col("mae") * F.col("rows")
-    margin = NormalDist().inv_cdf(1 - TAIL) * F.sqrt(F.sum(excess * excess)) / F.sum("rows")
-    return events.groupBy(*keys).agg(
-        F.greatest(F.col("mae") - margin, F.lit(0.0)).alias("mae_low"),
-        (F.col("mae") + margin).alias("mae_high"),
-    )
-
-
-def _drawn_resamples(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every group here has fewer than ``MANY_EVENTS`` rows. Draws are hashes, so a rerun repeats them."""
-    numbered = events.withColumn("number", F.row_number().over(Window.partitionBy(*keys).orderBy(*EVENT)))
-    each_resample = F.explode(F.sequence(F.lit(1), F.lit(RESAMPLES))).alias("resample")
-    draws = numbered.select(*keys, "number", each_resample)
-    draws = draws.withColumn("number", F.pmod(F.xxhash64("resample", "number"), "events") + 1)
-    resampled = lookup(draws, numbered, [*keys, "number"])
-    errors = resampled.groupBy(*keys, "resample").agg((F.sum("error") / F.sum("rows")).alias("resampled_mae"))
-    return errors.groupBy(*keys).agg(
-        F.percentile("resampled_mae", TAIL).alias("mae_low"),
-        F.percentile("resampled_mae", 1 - TAIL).alias("mae_high"),
-    )
+def _weighted_sum(value: Column, times: Column) -> Column:
+    """Aggregate: the sum of ``value * times``, as two sums of whole numbers, which are the same in any order."""
+    coarse = F.rint(value * 2.0**14)
+    fine = F.rint((value * 2.0**14 - coarse) * 2.0**24)
+    return (F.sum(coarse * times) + F.sum(fine * times) / 2.0**24) / 2.0**14
