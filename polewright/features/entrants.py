@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from polewright.columns import ENTRANT, EVENT, GAPS, LABEL, PRACTICE, QUALIFYING, of_session
 from polewright.functions.values import duration_seconds
-from polewright.operators.laps import attach_practice_gaps, least_time_in
+from polewright.operators.laps import attach_practice_gaps, least_time_in, with_event
 from polewright.operators.results import valid_results
 from polewright.operators.sessions import Selection, is_session, qualifying
 from polewright.relational.joins import concatenate, keep_matching
@@ -91,7 +91,7 @@ def _entries_and_fastest_laps(laps: DataFrame) -> tuple[DataFrame, DataFrame]:
     that a join would add for one of them are made for both, and the events are filtered on the
     qualifying columns, which would otherwise be pruned.
     """
-    from_laps = lap_entries(laps.where(" AND ".join(f"{key} IS NOT NULL" for key in EVENT)), PRACTICE)
+    from_laps = lap_entries(with_event(laps), PRACTICE)
     events = from_laps.groupBy(*EVENT).agg(
         F.count(F.coalesce("first_lap_seq", "q_best_ms")).alias("qualifiers"),
         *(F.min(of_session(kind, "best_ms")).alias(of_session(kind, "fastest_ms")) for kind in PRACTICE),

@@ -19,10 +19,23 @@ from polewright.relational.joins import keep_matching, lookup
 LAP_BLOCK = (*SESSION, "driver", "block")
 
 
+def with_event(rows: DataFrame) -> DataFrame:
+    """The null checks that a join on the event adds to one reader of a scan, made for all so that they share it."""
+    return rows.where(" AND ".join(f"{key} IS NOT NULL" for key in EVENT))
+
+
 def with_driver(rows: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("driver"))
 
 
+def _named(entries: DataFrame) -> DataFrame:
+    """``with_driver`` for an aggregate that the fastest laps are taken from too.
+
+    Spark would push a filter down into the scan, and could then no longer share that scan. It leaves a generator.
+    """
+    return entries.withColumn("driver", F.explode(F.when(F.isnotnull("driver"), F.array("driver"))))
+
+
 def driver_laps(laps: DataFrame, drivers: DataFrame) -> DataFrame:
     """Every lap of the drivers named in ``drivers``, with its time in seconds."""
     chosen = keep_matching(with_driver(laps), drivers.select("driver").distinct(), ["driver"])
@@ -75,8 +88,8 @@ def fastest_laps(laps: DataFrame, time: str = "lap_time_ms") -> DataFrame:
 
 def gap_to_fastest(laps: DataFrame) -> DataFrame:
     """Each driver's gap to the fastest lap of every session; null without a timed lap."""
-    bests = with_driver(laps).groupBy(*SESSION, "driver").agg(F.min("lap_time_ms").alias("best_lap_ms"))
-    return lookup(bests, fastest_laps(laps), SESSION).select(
+    bests = laps.groupBy(*SESSION, "driver").agg(F.min("lap_time_ms").alias("best_lap_ms"))
+    return lookup(_named(bests), fastest_laps(bests, "best_lap_ms"), SESSION).select(
         *SESSION, "driver", "fastest_ms", gap_seconds("best_lap_ms", "fastest_ms").alias("gap_seconds")
     )
 
@@ -105,16 +118,15 @@ def attach_practice_gaps(entries: DataFrame, fastest: DataFrame, events: DataFra
 
 def practice_gaps(laps: DataFrame, events: DataFrame) -> DataFrame:
     """The three practice gaps side by side, for each driver with a lap in a loaded practice."""
-    laps = laps.where(is_session(*PRACTICE))
-    fastest = laps.groupBy(*EVENT).agg(*(least_time_in(kind, "fastest_ms") for kind in PRACTICE))
-    entries = with_driver(laps).groupBy(*ENTRANT).agg(
+    entries = with_event(laps).where(is_session(*PRACTICE)).groupBy(*ENTRANT).agg(
         *(least_time_in(kind, "best_ms") for kind in PRACTICE),
         *(F.bool_or(is_session(kind)).alias(of_session(kind, "driven")) for kind in PRACTICE),
     )
-    took_part = F.greatest(
-        *(F.col(of_session(kind, "driven")) & F.col(of_session(kind, "loaded")) for kind in PRACTICE)
-    )
-    return attach_practice_gaps(entries, fastest, events).where(took_part).select(*ENTRANT, *GAPS)
+    driven = {kind: F.col(of_session(kind, "driven")) for kind in PRACTICE}
+    times = {kind: F.when(driven[kind], F.col(of_session(kind, "best_ms"))) for kind in PRACTICE}
+    fastest = entries.groupBy(*EVENT).agg(*(F.min(times[kind]).alias(of_session(kind, "fastest_ms")) for kind in times))
+    took_part = F.greatest(*(driven[kind] & F.col(of_session(kind, "loaded")) for kind in PRACTICE))
+    return attach_practice_gaps(_named(entries), fastest, events).where(took_part).select(*ENTRANT, *GAPS)
 
 
 def teammate_gaps(laps: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -123,11 +135,11 @@ def teammate_gaps(laps: DataFrame, sessions: DataFrame) -> DataFrame:
     A session counts for a team only if at least two of its drivers set a time.
     """
     garage = [*SESSION, "constructor"]
-    entries = session_entries(laps).dropna(subset=["constructor", "best_lap_ms"])
+    entries = session_entries(with_event(laps)).dropna(subset=["constructor", "best_lap_ms"])
     garages = entries.groupBy(*garage).agg(
         F.count("*").alias("cars"), F.min("best_lap_ms").alias("team_best_ms")
     )
-    contested = keep_matching(garages.where(F.col("cars") >= 2), sessions, SESSION)
+    contested = garages.where(F.col("cars") >= 2).join(sessions, list(SESSION), "left_semi")
     gap = gap_millis("best_lap_ms", "team_best_ms")
     return lookup(entries, contested, garage, "inner").groupBy("season", "constructor", "driver").agg(
         F.count("*").alias("events"),

@@ -16,7 +16,7 @@ from polewright.features.entrants import training_rows
 from polewright.features.teams import team_strengths, team_totals
 from polewright.operators.results import amended_versions, latest_versions, lines_in_force, original_versions
 from polewright.operators.sessions import Selection, in_seasons, qualifying
-from polewright.relational.joins import concatenate, drop_matching, keep_matching
+from polewright.relational.joins import concatenate, keep_matching
 from polewright.runtime.scratch import materialize
 from polewright.settings import FeatureSettings
 from polewright.sources.merge_table import MergeTable
@@ -51,10 +51,10 @@ def refresh_strengths(
     rulings = latest_versions(amended_versions(_of_history(amendments, settings)))
     rulings = materialize(keep_matching(rulings, events, EVENT))
     lines = _of_history(lines, settings)
-    contested = materialize(concatenate(keep_matching(lines, rulings, RESULT_LINE), rulings))
+    contested = materialize(concatenate(lines.join(rulings, list(RESULT_LINE), "left_semi"), rulings))
     teams = contested.select("team_name").dropna().distinct()
 
-    uncontested = drop_matching(keep_matching(lines, teams, ["team_name"]), rulings, RESULT_LINE)
+    uncontested = keep_matching(lines.join(rulings, list(RESULT_LINE), "left_anti"), teams, ["team_name"])
     fresh = strengths_of(concatenate(uncontested, latest_versions(contested)), events, settings)
     table.replace_keys(teams.toDF("constructor"), fresh)
 
