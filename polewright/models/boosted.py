@@ -16,14 +16,13 @@ from polewright.columns import ACTUAL, ENTRANT, FEATURES, LABEL, PREDICTED
 from polewright.errors import MissingDataError
 from polewright.models.parameters import TreeParameters
 from polewright.runtime.scratch import checkpoint, materialize
-from polewright.runtime.session import shuffle_partitions
 
 # MLlib's trees take no nulls. This lies beyond every real value, so one split can set it apart.
 MISSING = 1e18
-SPLIT_CANDIDATES = 128
 
 # Every level of every tree is one pass over the rows, so a task should hold enough to be worth
-# starting, and few enough for its cached copy to fit in memory.
+# starting, and few enough for its cached copy to fit in memory. MLlib samples task by task, so the
+# number of tasks follows from the number of rows alone, and the same data gives the same model anywhere.
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 1_000_000
 
@@ -34,6 +33,8 @@ class TrainingSet:
 
     vectorizer: PipelineModel
     vectors: DataFrame
+    rows: int
+    mean_label: float
 
     @classmethod
     def of(cls, matrix: DataFrame, features: Sequence[str] = FEATURES) -> TrainingSet:
@@ -42,14 +43,15 @@ class TrainingSet:
         Rows are placed by their keys. A fit therefore does not depend on how the input was
         partitioned, and a task that is rerun after a lost executor draws the same sample again.
         """
-        rows = materialize(matrix.select(F.xxhash64(*ENTRANT).alias("row_key"), *features, LABEL))
-        total, *present = rows.agg(F.count("*"), *map(F.count, features)).first()
+        rows = materialize(matrix).select(F.xxhash64(*ENTRANT).alias("row_key"), *features, LABEL)
+        total, mean_label, *present = rows.agg(F.count("*"), F.avg(LABEL), *map(F.count, features)).first()
         if not total:
             raise MissingDataError("There are no training rows to fit a model on")
 
         vectorizer = _vectorizer(dict(zip(features, present)), total)
-        rows = rows.repartition(_task_count(rows, total), "row_key").sortWithinPartitions(*rows.columns)
-        return cls(vectorizer, checkpoint(vectorizer.transform(rows).select("feature_vector", LABEL)))
+        rows = rows.repartition(_task_count(total), "row_key").sortWithinPartitions(*rows.columns)
+        vectors = checkpoint(vectorizer.transform(rows).select("feature_vector", LABEL))
+        return cls(vectorizer, vectors, total, mean_label)
 
     def fit(self, parameters: TreeParameters) -> PipelineModel:
         return PipelineModel([*self.vectorizer.stages, _regressor(parameters).fit(self.vectors)])
@@ -94,9 +96,9 @@ def _vectorizer(present: dict[str, int], total: int) -> PipelineModel:
     )
 
 
-def _task_count(rows: DataFrame, total: int) -> int:
-    worthwhile = min(shuffle_partitions(rows.sparkSession), math.ceil(total / MIN_ROWS_PER_TASK))
-    return max(worthwhile, math.ceil(total / MAX_ROWS_PER_TASK))
+def _task_count(total: int) -> int:
+    """Tasks grow in number and in size alike, until they are as large as they may be."""
+    return max(math.ceil(math.sqrt(total / MIN_ROWS_PER_TASK)), math.ceil(total / MAX_ROWS_PER_TASK))
 
 
 def _regressor(parameters: TreeParameters) -> GBTRegressor:
@@ -104,14 +106,14 @@ def _regressor(parameters: TreeParameters) -> GBTRegressor:
         featuresCol="feature_vector",
         labelCol=LABEL,
         predictionCol=PREDICTED,
-        lossType="squared",
+        lossType="absolute" if parameters.absolute else "squared",
         maxIter=parameters.n_estimators,
         maxDepth=parameters.depth,
-        # MLlib fits each tree to the gradient of the squared error, which is twice the residual.
-        stepSize=parameters.learning_rate / 2,
+        # MLlib fits each tree to the gradient of the error, which for squared error is twice the residual.
+        stepSize=parameters.learning_rate / (1 if parameters.absolute else 2),
         minInstancesPerNode=parameters.leaf_rows,
         subsamplingRate=parameters.subsample,
         featureSubsetStrategy=str(float(parameters.colsample_bytree)),
-        maxBins=SPLIT_CANDIDATES,
+        maxBins=parameters.max_bin,
         seed=parameters.random_state,
     )

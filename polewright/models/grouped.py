@@ -1,28 +1,28 @@
-"""One model per group, such as per racing series.
+"""One boosted-tree model per group, such as per racing series, all fitted together.
 
-Most groups have a few hundred rows, and each of those is fitted inside a task, thousands at a
-time. A group that is too large for a task is fitted by the whole cluster. Which way a group goes
-depends on its own size alone, so its predictions never depend on the other groups.
+Every group's tree grows by one level per pass. A pass sums the errors by group, node, feature and bin, picks
+each node's best split and joins it back to move the rows down. So the work is spread by rows and not by groups,
+and one method serves a million small groups and a single huge one.
+
+The learner is that of ``boosted``: the first tree has full weight, and features are drawn for each node. Bins
+and samples come from a group's own rows and all sums are exact, so no other group affects its predictions.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from polewright.columns import ENTRANT, FEATURES, LABEL, PREDICTED
-from polewright.models import small_trees
-from polewright.models.boosted import fit_trees, predict
 from polewright.models.parameters import TreeParameters
-from polewright.relational.joins import concatenate, lookup
-from polewright.runtime.scratch import materialize
-from polewright.runtime.session import concurrently, shuffle_partitions
+from polewright.relational.joins import lookup
+from polewright.relational.ranking import with_ranks
+from polewright.runtime.scratch import Generations
 
-MAX_ROWS_IN_TASK = 50_000
-
-cloudpickle.register_pickle_by_value(small_trees)
+# Errors are summed as whole multiples of this, which makes a sum the same in any order.
+ERROR_UNIT = 2.0**-16
 
 
 def side_counts(both_sides: DataFrame, group: str) -> DataFrame:
@@ -36,47 +36,92 @@ def side_counts(both_sides: DataFrame, group: str) -> DataFrame:
 def predict_per_group(both_sides: DataFrame, group: str, parameters: TreeParameters) -> DataFrame:
     """Fit on each group's ``train`` rows, and return its ``target`` rows with their predictions.
 
-    A group that lacks either side yields nothing. ``both_sides`` is read several times and should
-    be materialized.
+    A group that lacks either side yields nothing. ``both_sides`` has one row per split and entrant. It is
+    read several times and should be materialized.
     """
     counts = side_counts(both_sides, group).where(F.least("training_rows", "target_rows") > 0)
-    fits_in_task = F.col("training_rows") + F.col("target_rows") <= MAX_ROWS_IN_TASK
-    small = lookup(both_sides, counts.where(fits_in_task), [group], "inner")
-    predictions = _predict_in_tasks(small, group, parameters)
-
-    # At most one key per MAX_ROWS_IN_TASK rows, and each stands for a fit of its own.
-    large_keys = [key for (key,) in counts.where(~fits_in_task).select(group).collect()]
-    if not large_keys:
-        return predictions
-    large = materialize(lookup(both_sides, counts.where(~fits_in_task), [group], "inner"), folders_by=[group])
-
-    def predict_on_cluster(key: object) -> DataFrame:
-        rows = large.where(F.col(group).eqNullSafe(key))
-        model = fit_trees(rows.where(F.col("split") == "train"), parameters)
-        return predict(model, rows.where(F.col("split") == "target"))
-
-    return concatenate(predictions, *concurrently(large.sparkSession, predict_on_cluster, large_keys))
-
-
-def _predict_in_tasks(rows: DataFrame, group: str, parameters: TreeParameters) -> DataFrame:
-    options = {
-        "trees": parameters.n_estimators,
-        "depth": parameters.depth,
-        "learning_rate": parameters.learning_rate,
-        "leaf_rows": parameters.leaf_rows,
-        "row_share": parameters.subsample,
-        "feature_share": parameters.colsample_bytree,
-        "seed": parameters.random_state,
-    }
-
-    def predict_group(frame: pd.DataFrame) -> pd.DataFrame:
-        training = frame[frame["split"] == "train"].sort_values(list(ENTRANT))
-        target = frame[frame["split"] == "target"]
-        inputs = (training[list(FEATURES)], training[LABEL], target[list(FEATURES)])
-        predicted = small_trees.fit_and_predict(*(part.to_numpy(float) for part in inputs), **options)
-        return target.assign(**{PREDICTED: predicted})
-
-    schema = rows.withColumn(PREDICTED, F.lit(0.0)).schema.toNullable()
-    # A fixed number of tasks: adaptive execution would merge them by bytes, but the cost is in the fits.
-    spread = rows.repartition(shuffle_partitions(rows.sparkSession), group)
-    return spread.groupBy(group).applyInPandas(predict_group, schema)
+    both_sides = lookup(both_sides, counts, [group], "inner")
+    keys = list(dict.fromkeys([group, "split", *ENTRANT]))
+
+    # Tree and level are columns and not constants, so that every pass runs the same generated code.
+    start = {"tree": F.lit(0), "level": F.lit(1), "node": F.lit(0), PREDICTED: F.lit(0.0)}
+    tables, level = Generations(both_sides.sparkSession), _Level(group, parameters)
+    rows = tables.next(_binned(both_sides, group, keys, parameters.max_bin).withColumns(start))
+    for _ in range(parameters.n_estimators * parameters.depth):
+        rows = tables.next(level.grow(rows))
+    predictions = rows.where(F.col("split") == "target").select(*keys, PREDICTED)
+    return lookup(both_sides, predictions, keys, "inner")
+
+
+def _binned(rows: DataFrame, group: str, keys: list[str], bins: int) -> DataFrame:
+    """The features as the array ``bins``: the quantile of each among the group's training rows. Null comes last."""
+    values = rows.select(
+        *keys,
+        LABEL,
+        (F.col("split") == "train").cast("int").alias("weight"),
+        F.posexplode(F.array(*FEATURES)).alias("feature", "value"),
+    )
+    ranked, rank = with_ranks(values, [group, "feature"], {"rank": ["value"]}, weight="weight"), F.col("rank")
+    quantile = F.floor(rank["before"] * (bins - 1) / (rank["before"] + rank["tied"] + rank["after"] + 1))
+    number = F.when(F.isnull("value"), bins - 1).otherwise(quantile).cast("int")
+    each = (F.max(F.when(F.col("feature") == feature, number)) for feature in range(len(FEATURES)))
+    return ranked.groupBy(*keys, LABEL).agg(F.array(*each).alias("bins"))
+
+
+class _Level:
+    """One pass. Its expressions are built once, since building them takes longer than a small pass runs."""
+
+    def __init__(self, group: str, parameters: TreeParameters) -> None:
+        self._node = [group, "tree", "node"]
+        self._drawn = (F.col("split") == "train") & (_draw(parameters, "tree", *ENTRANT) <= parameters.subsample)
+        is_first, residual = F.col("tree") == 0, F.col(LABEL) - F.col(PREDICTED)
+        error = F.when(~is_first, F.signum(residual)).otherwise(residual) if parameters.absolute else residual
+        self._cell = [F.posexplode("bins").alias("feature", "bin"), F.rint(error / ERROR_UNIT).alias("error")]
+        self._sums = [F.count("*").alias("rows"), F.sum("error").alias("error")]
+
+        # These windows hold one row per bin.
+        up_to_bin = Window.partitionBy(*self._node, "feature").orderBy("bin")
+        all_bins = up_to_bin.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        self._sides = {
+            f"{side}_{measure}": F.sum(measure).over(window)
+            for side, window in (("left", up_to_bin), ("all", all_bins))
+            for measure in ("rows", "error")
+        }
+        self._split = _best_split(parameters)
+
+        split, ends = F.col("best"), F.col("level") == parameters.depth
+        goes_right = F.coalesce(F.col("bins")[split["feature"]] > split["bin"], F.lit(False))
+        leaf = F.when(goes_right, split["right"]).otherwise(F.coalesce(split["left"], "unsplit", F.lit(0.0)))
+        weight = F.when(~ends, 0.0).when(is_first, 1.0).otherwise(parameters.learning_rate)
+        self._moves = {
+            PREDICTED: F.col(PREDICTED) + weight * leaf * ERROR_UNIT,
+            "tree": F.col("tree") + ends.cast("int"),
+            "level": F.when(ends, 1).otherwise(F.col("level") + 1),
+            "node": F.when(ends, 0).otherwise(2 * F.col("node") + goes_right.cast("int")),
+        }
+
+    def grow(self, rows: DataFrame) -> DataFrame:
+        cells = rows.where(self._drawn).select(*self._node, *self._cell)
+        histograms = cells.groupBy(*self._node, "feature", "bin").agg(*self._sums).repartition(*self._node)
+        splits = histograms.withColumns(self._sides).groupBy(*self._node).agg(*self._split)
+        return lookup(rows, splits, self._node).withColumns(self._moves).drop("best", "unsplit")
+
+
+def _draw(parameters: TreeParameters, *columns: Column | str) -> Column:
+    """A repeatable random number from 0 to 1."""
+    return F.xxhash64(F.lit(parameters.random_state), *columns) / 2.0**64 + 0.5
+
+
+def _best_split(parameters: TreeParameters) -> list[Column]:
+    """Aggregates over a node's bins: the ``best`` split, null if none helps, and the mean error ``unsplit``."""
+    left_rows, left_error, rows, error = map(F.col, ("left_rows", "left_error", "all_rows", "all_error"))
+    left, right = left_error / left_rows, F.try_divide(error - left_error, rows - left_rows)
+    gain = (left - right) ** 2 * (left_rows / rows) * (rows - left_rows)
+
+    own_draw = _draw(parameters, "tree", "node", "feature")
+    draws = (_draw(parameters, "tree", "node", F.lit(feature)) for feature in range(len(FEATURES)))
+    drawn_earlier = sum((draw < own_draw).cast("int") for draw in draws)
+    allowed = drawn_earlier < math.ceil(parameters.colsample_bytree * len(FEATURES))
+    allowed &= (F.least(left_rows, rows - left_rows) >= parameters.leaf_rows) & (gain > 0)
+    split = F.struct(gain.alias("gain"), "feature", "bin", left.alias("left"), right.alias("right"))
+    return [F.max(F.when(allowed, split)).alias("best"), F.max(error / rows).alias("unsplit")]

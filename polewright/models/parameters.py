@@ -14,18 +14,21 @@ log = logging.getLogger(__name__)
 # MLlib grows no tree deeper than this.
 DEEPEST = 30
 
+SQUARED_ERROR, ABSOLUTE_ERROR = "reg:squarederror", "reg:absoluteerror"
+
 # Parameters that the trees lack, each with the value at which it would have no effect anyway.
-NEUTRAL_VALUES = {"reg_alpha": 0, "reg_lambda": 0, "objective": "reg:squarederror"}
+NEUTRAL_VALUES = {"reg_alpha": 0, "reg_lambda": 0}
 
 
 @dataclass(frozen=True)
 class TreeParameters:
-    """Squared-error boosting.
+    """Boosting for the least squared or absolute error, as ``objective`` says.
 
-    ``n_estimators`` trees, no deeper than ``max_depth`` (0 for no limit) and with at least
-    ``min_child_weight`` rows per leaf, each correct ``learning_rate`` of the remaining error.
-    ``subsample`` and ``colsample_bytree`` are the shares of rows and features that are drawn,
-    with the seed ``random_state``.
+    There are ``n_estimators`` trees, no deeper than ``max_depth`` (0 for as deep as possible) and with at least
+    ``min_child_weight`` rows per leaf. A feature is cut into at most ``max_bin`` bins. Each tree after the
+    first corrects ``learning_rate`` of the remaining error, or, for absolute error, moves a prediction by up
+    to that many places. ``subsample`` and ``colsample_bytree`` are the shares of rows and features that are
+    drawn, with the seed ``random_state``.
     """
 
     n_estimators: int = 100
@@ -35,26 +38,38 @@ class TreeParameters:
     subsample: float = 1.0
     colsample_bytree: float = 1.0
     random_state: int = 0
+    objective: str = SQUARED_ERROR
+    max_bin: int = 128
 
     def __post_init__(self) -> None:
         in_range = {
             "n_estimators": self.n_estimators >= 1,
             "max_depth": 0 <= self.max_depth <= DEEPEST,
-            "learning_rate": 0 < self.learning_rate <= 2,
+            "learning_rate": 0 < self.learning_rate <= (1 if self.absolute else 2),
             "min_child_weight": self.min_child_weight >= 0,
             "subsample": 0 < self.subsample <= 1,
             "colsample_bytree": 0 < self.colsample_bytree <= 1,
+            "objective": self.objective in (SQUARED_ERROR, ABSOLUTE_ERROR),
+            "max_bin": self.max_bin >= 2,
         }
         if wrong := [f"{name}={getattr(self, name)}" for name, fits in in_range.items() if not fits]:
             raise SettingsError(f"Model parameters are out of range: {', '.join(wrong)}")
 
     @classmethod
     def of(cls, settings: ModelSettings) -> TreeParameters:
-        """The parameters that the settings give. Each one that cannot be honoured is logged."""
-        for name in unsupported_parameters(settings):
+        """The parameters that the settings give. Each one that is not honoured, or only in part, is logged."""
+        unsupported = unsupported_parameters(settings)
+        for name in unsupported:
             log.warning("Model parameter %s=%r is not supported and has no effect", name, settings.params[name])
-        given = {field.name: settings.params.get(field.name) for field in fields(cls)}
-        return cls(**{name: value for name, value in given.items() if value is not None})
+        given = {field.name: settings.params.get(field.name) for field in fields(cls) if field.name not in unsupported}
+        parameters = cls(**{name: value for name, value in given.items() if value is not None})
+        for name, how in parameters.departures().items():
+            log.warning("Model parameter %s=%r is honoured only in part: %s", name, getattr(parameters, name), how)
+        return parameters
+
+    @property
+    def absolute(self) -> bool:
+        return self.objective == ABSOLUTE_ERROR
 
     @property
     def depth(self) -> int:
@@ -64,10 +79,22 @@ class TreeParameters:
     def leaf_rows(self) -> int:
         return max(1, math.ceil(self.min_child_weight))
 
+    def departures(self) -> dict[str, str]:
+        """The parameters that a fit follows otherwise than their names suggest, and how."""
+        cases = [
+            ("max_depth", self.max_depth == 0, f"no tree grows deeper than {DEEPEST}"),
+            ("learning_rate", self.learning_rate != 1, "the first tree has full weight"),
+            ("colsample_bytree", self.colsample_bytree < 1, "features are drawn for each node, not for each tree"),
+            ("objective", self.absolute, "the first tree, which the others correct, is fitted by squared error"),
+        ]
+        return {name: how for name, applies, how in cases if applies}
+
 
 def unsupported_parameters(settings: ModelSettings) -> list[str]:
     """The names of the parameters that are set but that a fit cannot honour."""
     supported = {field.name for field in fields(TreeParameters)}
+    if settings.params.get("objective") not in (SQUARED_ERROR, ABSOLUTE_ERROR):
+        supported.remove("objective")
     return sorted(
         name
         for name, value in settings.params.items()

@@ -50,26 +50,39 @@ class PredictorStore:
     def save(self, predictor: Predictor, **notes: Any) -> None:
         """Make ``predictor`` the current one, with notes that JSON can hold. Earlier ones are kept."""
         name = unique_name("predictor")
-        folder = f"{self._path}/{name}"
+        self._write_statistics(name, predictor.statistics)
+        self._complete(name, predictor.model, notes)
 
-        def write(part: str) -> None:
-            if part == "model":
-                predictor.model.save(f"{folder}/{part}")
-            else:
-                getattr(predictor.statistics, part).write.parquet(f"{folder}/{part}")
-
-        concurrently(self._spark, write, ["model", *_STATISTICS])
-        self._journal.append({"name": name, "notes": notes})
+    def fit(self, history: HistorySummary, target_season: int, parameters: TreeParameters, **notes: Any) -> Predictor:
+        """Fit and save a predictor. Its statistics are computed once: the fit reads their saved tables."""
+        name = unique_name("predictor")
+        self._write_statistics(name, history.statistics(target_season))
+        statistics = self._read_statistics(name)
+        model = fit_trees(statistics.training_matrix(history.rows), parameters)
+        self._complete(name, model, notes)
+        return Predictor(statistics, model)
 
     def load(self) -> Predictor:
         """The current predictor. Its statistics stay in their tables and are joined when it scores."""
-        folder = f"{self._path}/{self._current()['name']}"
-        statistics = Statistics(*(self._spark.read.parquet(f"{folder}/{part}") for part in _STATISTICS))
-        return Predictor(statistics, PipelineModel.load(f"{folder}/model"))
+        name = self._current()["name"]
+        return Predictor(self._read_statistics(name), PipelineModel.load(f"{self._path}/{name}/model"))
 
     def notes(self) -> dict[str, Any]:
         return self._current()["notes"]
 
+    def _write_statistics(self, name: str, statistics: Statistics) -> None:
+        def write(part: str) -> None:
+            getattr(statistics, part).write.parquet(f"{self._path}/{name}/{part}")
+
+        concurrently(self._spark, write, _STATISTICS)
+
+    def _read_statistics(self, name: str) -> Statistics:
+        return Statistics(*(self._spark.read.parquet(f"{self._path}/{name}/{part}") for part in _STATISTICS))
+
+    def _complete(self, name: str, model: PipelineModel, notes: dict[str, Any]) -> None:
+        model.save(f"{self._path}/{name}/model")
+        self._journal.append({"name": name, "notes": notes})
+
     def _current(self) -> dict[str, Any]:
         record = self._journal.latest()
         if record is None:

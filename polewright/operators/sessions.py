@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -176,16 +178,19 @@ def select_qualifying(tables: TimingTables) -> Selection:
     )
 
 
+def target_keys(settings: FeatureSettings) -> dict[str, int]:
+    """The event columns that the settings fix, with their values."""
+    values = (settings.target_series, settings.target_season, settings.target_round)
+    return {column: value for column, value in zip(EVENT, values) if value is not None or column == "season"}
+
+
 def is_target(settings: FeatureSettings) -> Column:
-    """A condition for the rows of the target weekend, or of the whole target season."""
-    in_season = F.col("season") == settings.target_season
-    if settings.target_round is None:
-        return in_season
-    return in_season & (F.col("round") == settings.target_round)
+    """A condition for the rows of the target: a season, or one weekend of it, in one series or in all."""
+    return reduce(and_, (F.col(column) == value for column, value in target_keys(settings).items()))
 
 
 def select_target(tables: TimingTables, settings: FeatureSettings) -> Selection:
-    """The loaded qualifying sessions to predict, in every series."""
+    """The loaded qualifying sessions to predict."""
     return select_qualifying(tables).where(is_target(settings))
 
 
@@ -201,8 +206,8 @@ def load_target(tables: TimingTables, settings: FeatureSettings) -> Selection:
     """The target that the settings ask for. Fails if none of its sessions is loaded."""
     target = select_target(tables, settings)
     if target.events.isEmpty():
-        part = "" if settings.target_round is None else f", round {settings.target_round}"
-        raise MissingDataError(f"No target qualifying is loaded for season {settings.target_season}{part}")
+        named = ", ".join(f"{column} {value}" for column, value in target_keys(settings).items())
+        raise MissingDataError(f"No target qualifying is loaded for {named}")
     return target
 
 
@@ -217,15 +222,33 @@ def skipped_history(tables: TimingTables, settings: FeatureSettings) -> DataFram
     )
 
 
+def failed_sessions(loads: DataFrame) -> DataFrame:
+    """The sessions that were tried and never loaded, with their ``attempts`` and their ``last_error``."""
+    return _failures(loads).join(loaded_sessions(loads), list(SESSION), "left_anti")
+
+
+def error_reason() -> Column:
+    """The first line of ``last_error``, by which errors that differ only in their details are grouped."""
+    return F.substring_index("last_error", "\n", 1).alias("reason")
+
+
+def known_series(tables: TimingTables) -> DataFrame:
+    """Each series that the schedule or the loads name, once."""
+    return concatenate(tables.schedule.select("series_id"), tables.loads.select("series_id")).distinct()
+
+
+def _failures(loads: DataFrame) -> DataFrame:
+    return loads.where(~F.col("loaded")).groupBy(*SESSION).agg(
+        F.count("*").alias("attempts"),
+        F.max_by("error_text", F.struct("attempted_at", "load_id")).alias("last_error"),
+    )
+
+
 def _skipped_sessions(schedule: DataFrame, loads: DataFrame, practice: Sequence[str]) -> DataFrame:
     absent = {kind: F.col("q_loaded") & ~F.col(of_session(kind, "loaded")) for kind in practice}
     absent[QUALIFYING] = ~F.col("q_loaded")
     skipped = event_status(schedule, loads).where("scheduled").select(*EVENT, _each_session(absent))
-    failures = loads.where(~F.col("loaded")).groupBy(*SESSION).agg(
-        F.count("*").alias("attempts"),
-        F.max_by("error_text", F.struct("attempted_at", "load_id")).alias("last_error"),
-    )
-    return skipped.join(failures, list(SESSION), "left").select(
+    return skipped.join(_failures(loads), list(SESSION), "left").select(
         F.when(is_session(QUALIFYING), "event").otherwise("practice").alias("skipped"),
         *SESSION,
         F.zeroifnull("attempts").alias("attempts"),
@@ -234,8 +257,7 @@ def _skipped_sessions(schedule: DataFrame, loads: DataFrame, practice: Sequence[
 
 
 def _skipped_seasons(tables: TimingTables, seasons: Sequence[int]) -> DataFrame:
-    series = concatenate(tables.schedule.select("series_id"), tables.loads.select("series_id")).distinct()
-    expected = series.withColumn("season", F.explode(F.lit(list(season_set(seasons))).cast("array<int>")))
+    expected = known_series(tables).withColumn("season", F.explode(F.lit(list(season_set(seasons))).cast("array<int>")))
     listed = in_seasons(tables.schedule, seasons).select("series_id", "season").distinct()
     return expected.join(listed, ["series_id", "season"], "left_anti").withColumns(
         {"skipped": F.lit("season"), "attempts": F.lit(0).cast("long")}

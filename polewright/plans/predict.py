@@ -11,16 +11,26 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polewright.columns import ACTUAL, ENTRANT, LABEL, PREDICTED, WEEKEND
+from polewright.columns import ACTUAL, ENTRANT, EVENT, LABEL, PREDICTED
 from polewright.errors import SettingsError
 from polewright.features.entrants import target_rows
 from polewright.features.matrices import FeatureSet, HistorySummary, build_features, warn_of_leakage
-from polewright.models.boosted import fit_trees, score
+from polewright.models.boosted import TrainingSet, predict
 from polewright.models.parameters import TreeParameters
 from polewright.models.store import Predictor, PredictorStore
 from polewright.operators.metrics import evaluate
-from polewright.operators.sessions import load_history, load_target, skipped_history
+from polewright.operators.sessions import (
+    error_reason,
+    failed_sessions,
+    is_target,
+    load_history,
+    load_target,
+    qualifying,
+    skipped_history,
+    target_keys,
+)
 from polewright.plans.ingest import ingest_feed, store_archive
+from polewright.relational.joins import concatenate, drop_matching
 from polewright.runtime.files import SharedPath
 from polewright.runtime.scratch import materialize
 from polewright.runtime.session import frame_of
@@ -32,6 +42,8 @@ from polewright.sources.tables import TimingTables
 
 log = logging.getLogger(__name__)
 
+LOGGED_REASONS = 10
+
 
 @dataclass(frozen=True)
 class Scores:
@@ -46,26 +58,30 @@ class Scores:
 
 @dataclass(frozen=True)
 class Run:
-    """A fitted model, its predictions for the target, and their scores."""
+    """A fitted model, the target's features with its predictions, and their scores."""
 
     model: PipelineModel
-    predictions: DataFrame
+    scored: DataFrame
     scores: Scores
 
+    @property
+    def predictions(self) -> DataFrame:
+        return self.scored.select(*ENTRANT, PREDICTED, ACTUAL)
+
 
 def fit_and_score(features: FeatureSet, parameters: TreeParameters, metrics: Iterable[str] = METRICS) -> Run:
     """Fit on the training side and score the target side, which has no influence on the fit."""
-    model = fit_trees(features.training, parameters)
-    predictions = materialize(score(model, features.target))
-    measured = evaluate(predictions, metrics=metrics, extra=[baseline_error(features, ACTUAL)])
+    training = TrainingSet.of(features.training)
+    model = training.fit(parameters)
+    scored = materialize(predict(model, features.target).withColumnRenamed(LABEL, ACTUAL))
+    measured = evaluate(scored.select(PREDICTED, ACTUAL), metrics=metrics, extra=[baseline_error(training, ACTUAL)])
     measured = measured.withColumnRenamed("n", "target_rows").first().asDict()
-    return Run(model, predictions, Scores(features.training_rows.count(), **measured))
+    return Run(model, scored, Scores(training.rows, **measured))
 
 
-def baseline_error(features: FeatureSet, actual: str) -> Column:
+def baseline_error(training: TrainingSet, actual: str) -> Column:
     """Aggregate: the mean absolute error of always guessing the mean training position."""
-    (guess,) = features.training_rows.agg(F.avg(LABEL)).first()
-    return F.avg(F.abs(F.col(actual) - guess)).alias("baseline_mae")
+    return F.avg(F.abs(F.col(actual) - training.mean_label)).alias("baseline_mae")
 
 
 def check_outputs(spark: SparkSession, settings: RunSettings) -> None:
@@ -79,15 +95,16 @@ def check_outputs(spark: SparkSession, settings: RunSettings) -> None:
 
 
 def published_columns(settings: FeatureSettings) -> list[str]:
-    """The columns of the predictions output. It names the weekend only if there can be several."""
-    implied = WEEKEND if settings.target_round is not None else ()
+    """The columns of the predictions output. For one weekend, it leaves out what the settings say already."""
+    implied = target_keys(settings) if settings.target_round is not None else ()
     return [column for column in (*ENTRANT, PREDICTED, ACTUAL) if column not in implied]
 
 
 def publish(run: Run, settings: RunSettings) -> None:
     """Write the sorted predictions and the one row of requested metrics, replacing earlier ones."""
     predictions = run.predictions.select(published_columns(settings.features))
-    write_predictions(predictions, settings.predictions_path, ties=["driver", "series_id"])
+    ties = [key for key in ("driver", *EVENT) if key in predictions.columns]
+    write_predictions(predictions, settings.predictions_path, ties)
     scores = frame_of(predictions.sparkSession, [asdict(run.scores)], "mae double, spearman double")
     write_csv(scores.select(*known_metrics(settings.metrics)), settings.metrics_path)
 
@@ -112,13 +129,19 @@ def run_from_feed(tables: TimingTables, feed: DataFrame, store: SessionStore, se
 
 
 def report_skipped(tables: TimingTables, settings: FeatureSettings) -> DataFrame:
-    """Log how much the history lacks, and return the items with their last errors."""
+    """Log how much the history lacks and the most frequent errors, and return the items with their last errors."""
     skipped = materialize(skipped_history(tables, settings))
     if counts := dict(skipped.groupBy("skipped").count().collect()):
         log.warning(
             "The history skips %d seasons of a series, %d events and %d practice sessions",
             *(counts.get(kind, 0) for kind in ("season", "event", "practice")),
         )
+    targets = failed_sessions(qualifying(tables.loads).where(is_target(settings)))
+    targets = targets.withColumn("skipped", F.lit("target"))
+    reasons = concatenate(targets, skipped).where(F.isnotnull("last_error")).groupBy("skipped", error_reason()).count()
+    in_order = reasons.orderBy(F.col("skipped") != "target", F.desc("count"), "skipped", "reason")
+    for kind, reason, count in in_order.take(LOGGED_REASONS):
+        log.warning("%d skipped (%s) after the error: %s", count, kind, reason)
     return skipped
 
 
@@ -129,14 +152,16 @@ def train_and_save(
     parameters = TreeParameters.of(model)
     warn_of_leakage(settings)
     history = HistorySummary.of(load_history(tables, settings))
-    predictor = Predictor.fit(history, settings.target_season, parameters)
-    store.save(predictor, trained_through=history.last_weekend())
-    return predictor
+    return store.fit(history, settings.target_season, parameters, trained_through=history.last_weekend())
 
 
 def score_with_saved(
     tables: TimingTables, settings: FeatureSettings, store: PredictorStore, output: MergeTable
 ) -> None:
-    """Score the target with the saved predictor alone, and replace its weekends in ``output``."""
+    """Score the target with the saved predictor alone, and replace its events in ``output``."""
     predictions = store.load().score(target_rows(load_target(tables, settings)))
-    output.merge(predictions, lambda stored, new: new)
+    output.merge(predictions, _replace_events)
+
+
+def _replace_events(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return concatenate(drop_matching(stored, new.select(*EVENT).distinct(), EVENT), new)

@@ -75,7 +75,7 @@ def tune(
     validation = materialize(features.target)
     shared = {"validation_rows": _count_validation_rows(validation)}
     training = TrainingSet.of(features.training)
-    shared["baseline_mae"] = validation.agg(baseline_error(features, LABEL)).first()[0]
+    shared["baseline_mae"] = validation.agg(baseline_error(training, LABEL)).first()[0]
 
     def trial(choice: Mapping[str, float]) -> dict:
         model = training.fit(replace(parameters, **choice))

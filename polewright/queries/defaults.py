@@ -1,6 +1,7 @@
 """The settings of the ready-made queries."""
 
 from polewright.columns import PRACTICE
+from polewright.models.parameters import ABSOLUTE_ERROR
 from polewright.settings import FeatureSettings, ModelSettings
 
 # Predict the last qualifying of 2025 from the three seasons before, with all practice on.
@@ -30,5 +31,8 @@ FULL_MODEL = ModelSettings(
     }
 )
 
-# A shorter model, for the jobs that fit many or that refit often.
+# A model that outliers sway less.
+ROBUST_MODEL = FULL_MODEL.with_params(objective=ABSOLUTE_ERROR, max_bin=64)
+
+# A shorter model, for the jobs that fit many or that must start quickly.
 QUICK_MODEL = FULL_MODEL.with_params(n_estimators=20)

@@ -2,30 +2,32 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polewright.columns import ACTUAL, ENTRANT, LABEL, PREDICTED, WEEKEND
-from polewright.features.entrants import training_rows
+from polewright.features.entrants import target_rows, training_rows
 from polewright.features.matrices import FeatureSet, derive_features, training_matrix
 from polewright.models import effects, inspection
 from polewright.models.boosted import fit_trees, predict, score
 from polewright.models.linear import fit_ridge
 from polewright.models.parameters import TreeParameters
 from polewright.models.store import PredictorStore
-from polewright.operators.sessions import select_history
+from polewright.operators.sessions import select_history, select_target
 from polewright.plans import experiments, studies
 from polewright.plans.predict import run_from_feed, run_pipeline, score_with_saved, train_and_save
-from polewright.queries.defaults import FINALE, FULL_MODEL, QUICK_MODEL, VALIDATION, WHOLE_SEASON
+from polewright.queries.defaults import FINALE, FULL_MODEL, QUICK_MODEL, ROBUST_MODEL, VALIDATION, WHOLE_SEASON
 from polewright.runtime.scratch import materialize, new_folder
 from polewright.runtime.session import frame_of
-from polewright.settings import FeatureSettings, RunSettings
+from polewright.settings import METRICS, FeatureSettings, RunSettings
 from polewright.sources.merge_table import MergeTable, by_weekend
 from polewright.sources.session_store import SessionStore
 from polewright.sources.tables import TimingTables, read_table
 
+_ENCODINGS = ("driver_avg_qual_pos", "constructor_strength")
+
 
 def predict_qualifying(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole job: predict the target qualifying, and write predictions and metrics as CSV."""
@@ -33,6 +35,29 @@ def predict_qualifying(spark: SparkSession, data_dir: str, output_dir: str | Non
     return run_pipeline(TimingTables.read(spark, data_dir), settings).predictions.drop(*WEEKEND)
 
 
+def predict_single_event(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, series_id: int | None = None
+) -> DataFrame:
+    """The whole job for the target qualifying of one series, with a model of least absolute error.
+
+    Without ``series_id``, that is the first series that has a driver to predict.
+    """
+    tables = TimingTables.read(spark, data_dir)
+    if series_id is None:
+        (series_id,) = target_rows(select_target(tables, FINALE)).agg(F.min("series_id")).first()
+    settings = _run_settings(output_dir or new_folder(spark, "predict_single_event"))
+    run = run_pipeline(tables, replace(settings, features=replace(FINALE, target_series=series_id), model=ROBUST_MODEL))
+    return run.scored.select(
+        "series_id",
+        "driver",
+        F.lit(run.scores.training_rows).cast("bigint").alias("training_rows"),
+        *_ENCODINGS,
+        PREDICTED,
+        ACTUAL,
+        *(F.lit(getattr(run.scores, metric)).cast("double").alias(metric) for metric in METRICS),
+    )
+
+
 def fetch_and_predict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the newly downloaded sessions, run the whole job on the store, and report its scores."""
     folder = output_dir or new_folder(spark, "fetch_and_predict")
@@ -53,8 +78,7 @@ def score_season(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Save a model with its statistics, then score a whole season from the saved copies alone."""
     folder = output_dir or new_folder(spark, "score_season")
     tables, store = TimingTables.read(spark, data_dir), PredictorStore(spark, f"{folder}/predictor")
-    if not store.exists():
-        train_and_save(tables, WHOLE_SEASON, QUICK_MODEL, store)
+    train_and_save(tables, WHOLE_SEASON, QUICK_MODEL, store)
     predictions = MergeTable(spark, f"{folder}/predictions", by_weekend())
     score_with_saved(tables, WHOLE_SEASON, store, predictions)
     return predictions.read()
@@ -72,8 +96,7 @@ def per_series_models(spark: SparkSession, data_dir: str, output_dir: str | None
     skipped = f"{output_dir or new_folder(spark, 'per_series_models')}/skipped_series.csv"
     tables = TimingTables.read(spark, data_dir)
     rows = studies.predict_per_series(tables, FINALE, TreeParameters.of(QUICK_MODEL), skipped)
-    encodings = ["driver_avg_qual_pos", "constructor_strength"]
-    return rows.select("series_id", "driver", "training_rows", *encodings, PREDICTED, F.col(LABEL).alias(ACTUAL))
+    return rows.select("series_id", "driver", "training_rows", *_ENCODINGS, PREDICTED, F.col(LABEL).alias(ACTUAL))
 
 
 def forecast_before_qualifying(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +108,7 @@ def forecast_before_qualifying(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each target driver's predicted position, with a range that should hold four results in five."""
     tables = TimingTables.read(spark, data_dir)
-    return studies.predict_with_intervals(tables, FINALE, TreeParameters.of(QUICK_MODEL)).drop(*WEEKEND)
+    return studies.predict_with_intervals(tables, FINALE, TreeParameters.of(FULL_MODEL)).drop(*WEEKEND)
 
 
 def linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +157,7 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each target driver's predicted position, split into a base and the six features' contributions."""
     features = _features(spark, data_dir, FINALE)
     training = materialize(features.training)
-    model = fit_trees(training, TreeParameters.of(QUICK_MODEL))
+    model = fit_trees(training, TreeParameters.of(FULL_MODEL))
     return inspection.feature_contributions(model, features.target, training).drop(*WEEKEND)
 
 

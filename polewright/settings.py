@@ -39,12 +39,17 @@ def known_metrics(names: Iterable[str | None] | None) -> tuple[str, ...]:
 
 @dataclass(frozen=True)
 class FeatureSettings:
-    """The history to learn from and the target to score. No ``target_round`` means the whole season."""
+    """The history to learn from and the target to score.
+
+    No ``target_round`` means the whole season, and no ``target_series`` every series. The history is always
+    that of every series.
+    """
 
     history_seasons: tuple[int, ...]
     target_season: int
     target_round: int | None = None
     practice: tuple[str, ...] = ()
+    target_series: int | None = None
 
     def __post_init__(self) -> None:
         if unknown := set(self.practice) - set(PRACTICE):
@@ -97,6 +102,7 @@ class RunSettings:
                     target_season=target["season"],
                     target_round=target["round"],
                     practice=enabled_practice(document.get("features") or {}),
+                    target_series=target.get("series_id"),
                 ),
                 model=ModelSettings(model["type"], model.get("params") or {}),
                 predictions_path=output["predictions_file"],

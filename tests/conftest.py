@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the generated tables, in one folder per size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of generated tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -39,13 +39,21 @@ class TestPredictionJob:
         assert read_output(settings.metrics_path).to_dict("list") == {"mae": [run.scores.mae]}
 
     @pytest.mark.parametrize(
-        "change", [{"target_round": 31}, {"history_seasons": (2011,)}, {"history_seasons": (2020,)}]
+        "change",
+        [{"target_round": 31}, {"target_series": 3}, {"history_seasons": (2011,)}, {"history_seasons": (2020,)}],
     )
     def test_nothing_is_written_if_a_side_is_missing(self, tables, settings, tmp_path, change):
         with pytest.raises(MissingDataError):
             run_pipeline(tables, replace(settings, features=replace(FINALE, **change)))
         assert not list(tmp_path.iterdir())
 
+    def test_the_errors_of_missing_sessions_are_logged_before_failing(self, tables, settings, caplog):
+        never_loaded = replace(FINALE, target_series=3, target_season=2019, target_round=1)
+        with pytest.raises(MissingDataError, match="series_id 3, season 2019, round 1"):
+            run_pipeline(tables, replace(settings, features=never_loaded))
+        assert "1 skipped (target) after the error: a series without a schedule" in caplog.messages
+        assert "1 skipped (event) after the error: latest" in caplog.messages
+
     def test_overlapping_outputs_are_rejected(self, tables, settings):
         with pytest.raises(SettingsError):
             run_pipeline(tables, replace(settings, metrics_path=f"file:{settings.predictions_path}/metrics"))
@@ -130,7 +138,8 @@ def test_metrics_file_holds_only_the_requested_metrics(spark, sample_dir, tmp_pa
     assert written.spearman[sample.AWKWARD] == ""
 
 
-def test_series_without_rows_are_reported(spark, sample_dir, tmp_path):
+def test_series_without_rows_are_reported(spark, sample_dir, settings, tmp_path, monkeypatch):
+    monkeypatch.setattr(prediction, "QUICK_MODEL", settings.model)
     assert prediction.per_series_models(spark, sample_dir, str(tmp_path)).count() == 6
     assert read_output(tmp_path / "skipped_series.csv").values.tolist() == [[3, 0, 0]]
 

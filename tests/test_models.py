@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 from polewright.columns import ENTRANT, FEATURES, PREDICTED
 from polewright.errors import MissingDataError, SettingsError
 from polewright.features.entrants import target_rows
-from polewright.models import grouped, inspection, small_trees
+from polewright.models import boosted, grouped, inspection
 from polewright.models.boosted import fit_trees, mae_by_tree_count, predict, score
 from polewright.models.effects import driver_team_effects
 from polewright.models.linear import fit_ridge
-from polewright.models.parameters import TreeParameters, unsupported_parameters
+from polewright.models.parameters import ABSOLUTE_ERROR, SQUARED_ERROR, TreeParameters, unsupported_parameters
 from polewright.models.store import PredictorStore
 from polewright.operators.sessions import select_target
 from polewright.plans.predict import train_and_save
 from polewright.queries.defaults import FULL_MODEL, WHOLE_SEASON
 from polewright.runtime.files import SharedPath
-from tests.support import Stopped, assert_rows, frame, mae_of, stop_at_call
+from tests.support import Stopped, assert_rows, frame, mae_of, session_conf, stop_at_call
 
 SMALL = TreeParameters(n_estimators=3, max_depth=3, subsample=0.8, colsample_bytree=0.8)
 
@@ -48,7 +48,10 @@ def matrix(spark):
 def test_parameters_that_cannot_be_honoured_are_reported(caplog):
     assert unsupported_parameters(FULL_MODEL.with_params(gamma=2, reg_alpha=0)) == ["gamma", "reg_lambda"]
     assert TreeParameters.of(FULL_MODEL.with_params(max_depth=None)).max_depth == TreeParameters().max_depth
-    assert "reg_alpha" in caplog.text and "reg_lambda" in caplog.text
+    assert all(name in caplog.text for name in ("reg_alpha", "reg_lambda", "learning_rate", "colsample_bytree"))
+    assert "max_depth" not in caplog.text and "objective" not in caplog.text
+    assert TreeParameters.of(FULL_MODEL.with_params(max_depth=0, objective="rank:ndcg")).objective == SQUARED_ERROR
+    assert "max_depth=0" in caplog.text and "rank:ndcg" in caplog.text
 
 
 @pytest.mark.parametrize("change", [{"n_estimators": 0}, {"subsample": 1.5}, {"learning_rate": float("nan")}])
@@ -66,6 +69,29 @@ def test_fit_does_not_depend_on_partitioning(matrix):
     assert_rows(*(score(fit_trees(matrix.repartition(parts), SMALL), matrix) for parts in (1, 5)), tolerance=0)
 
 
+def test_fit_does_not_depend_on_the_sessions_partitions(spark, matrix, monkeypatch):
+    monkeypatch.setattr(boosted, "MIN_ROWS_PER_TASK", 20)
+
+    def scores(partitions):
+        with session_conf(spark, {"spark.sql.shuffle.partitions": partitions}):
+            return score(fit_trees(matrix, replace(SMALL, max_depth=1)), matrix)
+
+    assert_rows(scores("2"), scores("7"), tolerance=0)
+
+
+def test_absolute_error_leads_to_the_median(matrix):
+    skewed = matrix.selectExpr(*ENTRANT, "0D AS a", "if(int(driver) % 10 = 0, 21, 1) AS qual_position")
+    for objective, expected in {SQUARED_ERROR: 3.0, ABSOLUTE_ERROR: 1.0}.items():
+        model = fit_trees(skewed, TreeParameters(n_estimators=6, learning_rate=0.5, objective=objective), ["a"])
+        assert_rows(predict(model, skewed).select(PREDICTED).distinct(), [(expected,)])
+
+
+def test_a_feature_has_no_more_bins_than_asked_for(matrix):
+    rising = matrix.selectExpr(*ENTRANT, "double(driver) AS a", "int(driver) AS qual_position")
+    model = fit_trees(rising, TreeParameters(n_estimators=1, max_bin=3), ["a"])
+    assert predict(model, rising).select(PREDICTED).distinct().count() == 3
+
+
 @pytest.mark.parametrize("fit", [lambda rows: fit_trees(rows, SMALL), fit_ridge], ids=["trees", "ridge"])
 def test_fit_on_one_blank_row_or_on_none(matrix, fit):
     blank = matrix.where("driver = '0'").withColumns({name: F.lit(None).cast("double") for name in FEATURES})
@@ -91,35 +117,33 @@ def test_saved_predictor_scores_like_the_fitted_one(spark, tables, tmp_path):
     assert_rows(PredictorStore(spark, str(tmp_path)).load().score(rows), fitted.score(rows), tolerance=0)
 
 
-def test_small_trees_find_the_best_split():
-    random = np.random.default_rng(2)
-    x, y = random.integers(0, 12, (80, 3)).astype(float), random.normal(size=80)
-    x[::9, 1] = np.nan
-
-    def stump(left):
-        return np.where(left, y[left].mean(), y[~left].mean())
-
-    sides = (x[:, feature] <= value for feature in range(3) for value in range(12))
-    best = min((stump(left) for left in sides if 5 <= left.sum() <= 75), key=lambda fit: ((fit - y) ** 2).sum())
-    options = {"learning_rate": 1, "leaf_rows": 5, "row_share": 1, "feature_share": 1, "seed": -1}
-    np.testing.assert_allclose(small_trees.fit_and_predict(x, y, x, trees=1, depth=1, **options), best)
-
-    y = (x[:, 0] > 5) * (x[:, 2] > 3) + 4.0 * np.isnan(x[:, 1])
-    deep = small_trees.fit_and_predict(x, y, x, trees=1, depth=4, **options | {"leaf_rows": 1})
-    np.testing.assert_allclose(deep, y, atol=1e-12)
+@pytest.mark.parametrize("objective", [SQUARED_ERROR, ABSOLUTE_ERROR])
+def test_each_groups_trees_equal_those_of_the_single_model(spark, objective):
+    rows = spark.range(400).selectExpr(
+        "id % 2 AS series_id",
+        "2024 AS season",
+        "1 AS round",
+        "string(id) AS driver",
+        *(f"double(pmod(hash(id, {number}), 4)) AS {name}" for number, name in enumerate(FEATURES)),
+        "int(fp1_gap * (1 + fp2_gap) + series_id * 3 * best_qual_time + pmod(hash(id), 9)) AS qual_position",
+    )
+    parameters = TreeParameters(n_estimators=3, max_depth=2, min_child_weight=15, objective=objective)
+    both_sides = rows.withColumn("split", F.explode(F.lit(["train", "target"])))
+    together = grouped.predict_per_group(both_sides, "series_id", parameters)
+    for series in ("series_id = 0", "series_id = 1"):
+        alone = predict(fit_trees(rows.where(series), parameters), rows.where(series))
+        assert_rows(*(side.select("driver", PREDICTED) for side in (together.where(series), alone)), tolerance=1e-4)
 
 
-def test_each_group_is_fitted_alone_whatever_its_size(matrix, monkeypatch):
-    monkeypatch.setattr(grouped, "MAX_ROWS_IN_TASK", 200)
+def test_a_groups_predictions_do_not_change_beside_a_far_larger_one(matrix):
     both_sides = matrix.selectExpr("if(int(driver) < 500 OR series_id = 0, 'train', 'target') AS split", "*")
-    parameters = replace(SMALL, learning_rate=1, colsample_bytree=1)
+    enlarged = both_sides.withColumn("round", F.explode(F.expr("sequence(1, if(series_id = 2, 500, 1))")))
+    parameters = replace(SMALL, n_estimators=2, max_depth=2, colsample_bytree=0.5)
 
-    together = grouped.predict_per_group(both_sides, "series_id", parameters)
-    assert_rows(together.groupBy("series_id", "training_rows").count(), [(1, 125, 25), (2, 250, 50)])
-    assert mae_of(together.toPandas(), actual="qual_position") < 0.2
-    for series in ("series_id = 1", "series_id = 2"):
-        alone = grouped.predict_per_group(both_sides.where(series).repartition(3), "series_id", parameters)
-        assert_rows(alone, together.where(series), tolerance=0)
+    together = grouped.predict_per_group(enlarged, "series_id", parameters)
+    assert_rows(together.groupBy("series_id", "training_rows").count(), [(1, 125, 25), (2, 125_000, 25_000)])
+    alone = grouped.predict_per_group(both_sides.where("series_id = 1").repartition(3), "series_id", parameters)
+    assert_rows(alone, together.where("series_id = 1"), tolerance=0)
 
 
 def test_shuffling_moves_every_value_exactly_once(matrix, monkeypatch):

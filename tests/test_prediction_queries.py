@@ -5,8 +5,10 @@ from unittest import mock
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 
 from polewright.columns import ENTRANT, FEATURES, GAPS
+from polewright.models.boosted import TrainingSet
 from polewright.queries import common_sql, features_sql, live, loading_sql, prediction, quality_sql
 from tests import league
 from tests.support import assert_rows, mae_of, read_output, spearman_of, sql_frame
@@ -14,16 +16,33 @@ from tests.support import assert_rows, mae_of, read_output, spearman_of, sql_fra
 ENTRANT, FEATURES, GAPS = list(ENTRANT), list(FEATURES), list(GAPS)
 
 
-@pytest.fixture(scope="module", params=["league", pytest.param("generated", marks=pytest.mark.slow)])
-def data_dir(request, spark, data_root, tmp_path_factory):
-    """A small league with odd rows, which needs no long model, and then the generated tables as they are."""
+@pytest.fixture(scope="module", params=["league", "generated"])
+def data_dir(request, spark, tmp_path_factory):
+    """A small league with odd rows, which needs no long model, and then the generated tables with the full one."""
     if request.param == "generated":
-        yield str(data_root / "sf0.01")
+        yield str(request.getfixturevalue("data_root") / "sf0.01")
     else:
-        with mock.patch.object(prediction, "FULL_MODEL", prediction.QUICK_MODEL):
+        models = ("FULL_MODEL", "ROBUST_MODEL")
+        short = {name: getattr(prediction, name).with_params(n_estimators=20) for name in models}
+        with mock.patch.multiple(prediction, **short):
             yield league.write_tables(tmp_path_factory.mktemp("league"))
 
 
+@pytest.fixture(scope="module", autouse=True)
+def shared_fits():
+    """Queries that fit the same parameters on the same rows, in the same order, share one fit."""
+    fit, models = TrainingSet.fit, {}
+
+    def fit_once(training, parameters):
+        key = parameters, training.vectors.toArrow().to_pandas().to_json(double_precision=15)
+        if key not in models:
+            models[key] = fit(training, parameters).stages[-1]
+        return PipelineModel([*training.vectorizer.stages, models[key]])
+
+    with mock.patch.object(TrainingSet, "fit", fit_once):
+        yield
+
+
 @pytest.fixture(scope="module")
 def training(data_dir):
     return sql_frame(data_dir, features_sql.TRAINING_MATRIX)
@@ -75,6 +94,22 @@ def test_predict_qualifying_beats_the_mean_and_writes_both_outputs(spark, data_d
     assert len(read_output(tmp_path / "skipped.csv")) == len(sql_frame(data_dir, loading_sql.SKIPPED_HISTORY))
 
 
+def test_a_single_event_is_scored_by_a_model_of_every_series(spark, data_dir, training, target, tmp_path):
+    result = prediction.predict_single_event(spark, data_dir, str(tmp_path)).toPandas()
+    both = joined_one_to_one(result, target[target.series_id == target.series_id.min()])
+    assert set(both.training_rows) == {len(training)} and (both.actual_position == both.qual_position).all()
+    for column in ("driver_avg_qual_pos", "constructor_strength"):
+        np.testing.assert_allclose(both[column], both[f"{column}_expected"])
+    assert both.predicted_position.corr(both.driver_avg_qual_pos) > 0
+
+    written = read_output(tmp_path / "predictions.csv")
+    assert list(written) == ["driver", "predicted_position", "actual_position"]
+    assert list(written.predicted_position) == sorted(result.predicted_position)
+    metrics = pytest.approx([mae_of(result), spearman_of(result)])
+    assert read_output(tmp_path / "metrics.csv").values.tolist() == [metrics]
+    assert result[["mae", "spearman"]].values.tolist() == [metrics] * len(result)
+
+
 def test_fetch_and_predict_reports_the_scores_of_its_predictions(spark, data_dir, training, tmp_path):
     (scores,) = prediction.fetch_and_predict(spark, data_dir, str(tmp_path)).collect()
     written = read_output(tmp_path / "predictions.csv")
@@ -120,6 +155,14 @@ def test_prediction_intervals_hold_most_results(spark, data_dir, training, targe
     assert_useful_predictions(result, target, training)
     covered = result.actual_position.between(result.best_position, result.worst_position)
     assert covered.mean() == pytest.approx(0.8, abs=0.1)
+    assert result.best_position.min() == 1
+
+
+def test_intervals_and_explanations_are_of_the_published_predictions(spark, data_dir):
+    columns = ["series_id", "driver", "predicted_position"]
+    published = prediction.predict_qualifying(spark, data_dir).select(columns)
+    for query in (prediction.prediction_intervals, prediction.explain_predictions):
+        assert_rows(query(spark, data_dir).select(columns).distinct(), published, tolerance=0)
 
 
 def test_linear_baseline_is_the_exact_ridge_solution(spark, data_dir, training, target):
