@@ -9,10 +9,21 @@ from polewright.columns import GAPS, PRACTICE, WEEKEND
 from polewright.features.entrants import target_rows
 from polewright.features.matrices import HistorySummary
 from polewright.features.statistics import Statistics, driver_totals
-from polewright.operators.sessions import event_status, select_history, select_qualifying
-from polewright.relational.joins import keep_matching
+from polewright.operators.sessions import (
+    error_reason,
+    event_status,
+    failed_sessions,
+    is_session,
+    known_series,
+    qualifying,
+    select_history,
+    select_qualifying,
+    skipped_history,
+)
+from polewright.relational.joins import concatenate, keep_matching, lookup
+from polewright.relational.ranking import standing, with_ranks
 from polewright.runtime.scratch import materialize
-from polewright.settings import BOOSTED_TREES, METRICS, practice_flag
+from polewright.settings import BOOSTED_TREES, METRICS, FeatureSettings, practice_flag
 from polewright.sources.tables import TimingTables
 
 RUNNABLE = "ok"
@@ -58,6 +69,44 @@ def check_configs(configs: DataFrame, tables: TimingTables) -> DataFrame:
     )
 
 
+def diagnose_configs(configs: DataFrame, tables: TimingTables) -> DataFrame:
+    """Per config, kind of skipped item and first line of its last error: how many ``items`` and ``attempts``.
+
+    ``reason_rank`` orders a config's rows by their items. Items are counted once for all configs, so what
+    meets the configs is bounded by the calendar and the number of different reasons.
+    """
+    (seasons,) = _config_seasons(configs).agg(F.collect_set("season")).first()
+    items = skipped_history(tables, FeatureSettings(tuple(seasons), target_season=0, practice=PRACTICE))
+    counted = _counted_reasons(items, "skipped", "season", "session_type")
+    flags = {kind: practice_flag(kind) for kind in PRACTICE}
+    turned_on = F.greatest(*(is_session(kind) & F.col(flag) for kind, flag in flags.items()))
+    history = counted.join(_config_seasons(configs, *flags.values()), "season")
+    history = history.where((F.col("skipped") != "practice") | turned_on)
+
+    reasons = concatenate(history, _missing_targets(configs, tables)).groupBy("config_id", "skipped", "reason")
+    reasons = reasons.agg(F.sum("items").alias("items"), F.sum("attempts").alias("attempts")).where(F.col("items") > 0)
+    ranked = with_ranks(reasons.withColumn("rarity", -F.col("items")), ["config_id"], {"order": ["rarity"]})
+    return lookup(ranked, check_configs(configs, tables).select("config_id", "status"), ["config_id"]).select(
+        "config_id", "status", "skipped", "reason", "items", "attempts", standing("order").alias("reason_rank")
+    )
+
+
+def _counted_reasons(items: DataFrame, *keys: str) -> DataFrame:
+    return items.groupBy(*keys, error_reason()).agg(F.count("*").alias("items"), F.sum("attempts").alias("attempts"))
+
+
+def _missing_targets(configs: DataFrame, tables: TimingTables) -> DataFrame:
+    """The target sessions that failed, by reason. Those never tried are all series less those that were."""
+    targets, loads = _with_target_weekend(configs).select("config_id", *WEEKEND), qualifying(tables.loads)
+    failed = targets.join(_counted_reasons(failed_sessions(loads), *WEEKEND), list(WEEKEND))
+    tried = loads.groupBy(*WEEKEND).agg(F.count_distinct("series_id").alias("tried"))
+    series = known_series(tables).agg(F.count("*")).scalar()
+    untried = targets.join(tried, list(WEEKEND), "left").select(
+        "config_id", (series - F.zeroifnull("tried")).alias("items"), F.lit(0).alias("attempts")
+    )
+    return concatenate(failed, untried).withColumn("skipped", F.lit("target"))
+
+
 def shared_inputs(configs: DataFrame, tables: TimingTables) -> tuple[HistorySummary, DataFrame]:
     """A summary of every season that some config learns from, and the rows of every target.
 

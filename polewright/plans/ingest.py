@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from polewright.columns import SESSION
 from polewright.operators.sessions import in_weekends, loaded_sessions, weekends_of
-from polewright.relational.joins import concatenate, keep_matching
+from polewright.relational.joins import concatenate, keep_matching, lookup
+from polewright.relational.ranking import with_ranks
 from polewright.runtime.scratch import materialize
 from polewright.sources import feed as downloads
 from polewright.sources.exports import exported_laps, exported_results
@@ -32,6 +33,7 @@ def import_exports(store: SessionStore, laps: DataFrame, results: DataFrame, tim
 
 
 def _store_new(store: SessionStore, sessions: DataFrame, laps: DataFrame, results: DataFrame) -> None:
+    store.recover()
     new = materialize(sessions.join(store.sessions, list(SESSION), "left_anti"))
     if weekends := weekends_of(new):
         nearby = (rows.where(in_weekends(weekends)) for rows in (laps, results))
@@ -46,14 +48,34 @@ def ingest_feed(store: SessionStore, feed: DataFrame, stored_elsewhere: DataFram
     """
     deliveries = materialize(downloads.parse_deliveries(feed))
     quarantine(deliveries, store.quarantine)
+    return _store_deliveries(store, downloads.readable(deliveries), stored_elsewhere)
 
+
+def ingest_in_loads(store: SessionStore, feed: DataFrame, loads: int) -> None:
+    """Like ``ingest_feed``, but in order of arrival and in ``loads`` about equal parts, each stored by itself.
+
+    A long backlog then becomes usable, and safe from a stop, part by part.
+    """
+    arrivals = feed.select("received_at", "delivery_id").distinct()
+    ranked, rank = with_ranks(arrivals, [], {"rank": arrivals.columns}), F.col("rank")
+    part = F.floor(rank["before"] * loads / (rank["before"] + 1 + rank["after"])).alias("part")
+    deliveries = downloads.parse_deliveries(lookup(feed, ranked.select("delivery_id", part), ["delivery_id"]))
+    deliveries = materialize(deliveries, folders_by=["part"])
+    quarantine(deliveries, store.quarantine)
+    for number in range(loads):
+        _store_deliveries(store, downloads.readable(deliveries.where(F.col("part") == number)))
+
+
+def _store_deliveries(store: SessionStore, readable: DataFrame, stored_elsewhere: DataFrame | None = None) -> int:
+    """The deliveries to store are chosen by their headers, and only then are their arrays read."""
+    store.recover()
     known = store.sessions if stored_elsewhere is None else concatenate(store.sessions, stored_elsewhere)
-    readable = downloads.readable(deliveries)
     known = known.where(in_weekends(weekends_of(readable)))
     new = materialize(downloads.earliest_per_session(readable).join(known, list(SESSION), "left_anti"))
     added = new.count()
     if added:
-        store.append(new, downloads.delivered_laps(new), downloads.delivered_results(new))
+        content = materialize(downloads.chosen_deliveries(readable, new))
+        store.append(new, downloads.delivered_laps(content), downloads.delivered_results(content))
     log.info("Stored %d new sessions in %s", added, store.path)
     return added
 
@@ -79,3 +101,20 @@ def store_inventory(store: SessionStore) -> DataFrame:
         F.count("result_seq").alias("result_rows"),
         F.min("lap_time_ms").alias("fastest_ms"),
     )
+
+
+def compact_store(store: SessionStore) -> DataFrame:
+    """Compact the store, and return its inventory as read back, with each season's lap files before and after.
+
+    Each session's number of ``drivers`` and its ``mean_lap_ms`` are added as checksums of its laps.
+    """
+    store.recover()
+    before = materialize(store.season_sizes("laps").select("season", F.col("files").alias("files_before")))
+    store.compact()
+    after = store.season_sizes("laps").select("season", F.col("files").alias("files_after"))
+    checksums = store.laps.groupBy(*SESSION).agg(
+        F.count_distinct("driver").alias("drivers"), F.avg("lap_time_ms").alias("mean_lap_ms")
+    )
+    sessions = store_inventory(store).join(checksums, list(SESSION), "left")
+    sessions = lookup(sessions, before.join(after, "season"), ["season"])
+    return sessions.fillna(0, ["drivers", "files_before", "files_after"])

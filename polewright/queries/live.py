@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from polewright.models.parameters import TreeParameters
 from polewright.operators.sessions import loaded_sessions
 from polewright.plans.predict import train_and_save
-from polewright.queries.defaults import QUICK_MODEL, WHOLE_SEASON
+from polewright.queries.defaults import FULL_MODEL, QUICK_MODEL, WHOLE_SEASON
 from polewright.runtime.scratch import new_folder
+from polewright.settings import ModelSettings
 from polewright.sources.tables import TimingTables, read_table, stream_table
 from polewright.streaming.ingest import FeedIngest
 from polewright.streaming.predictions import LivePredictions, Retraining
@@ -92,11 +93,13 @@ def stream_predictions(
 
 
 def stream_retrain_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    model: ModelSettings = FULL_MODEL,
 ) -> DataFrame:
     """Refit as the season's results arrive, and log whether each candidate replaced the saved model."""
-    tables, folder = TimingTables.read(spark, data_dir), output_dir or new_folder(spark, "retraining")
-    job = Retraining(tables, WHOLE_SEASON, TreeParameters.of(QUICK_MODEL), folder)
-    if not job.predictors.exists():
-        train_and_save(tables, WHOLE_SEASON, QUICK_MODEL, job.predictors)
+    folder = output_dir or new_folder(spark, "retraining")
+    job = Retraining(lambda: TimingTables.read(spark, data_dir), WHOLE_SEASON, TreeParameters.of(model), folder)
     return job.catch_up(stream_table(spark, data_dir, "session_results", files_per_batch))

@@ -9,6 +9,7 @@ from polewright.columns import RESULT_LINE
 from polewright.functions.values import finite_or_null
 from polewright.operators import sessions
 from polewright.plans import ingest
+from polewright.plans.reconcile import reconcile
 from polewright.queries.defaults import FINALE
 from polewright.relational.joins import concatenate
 from polewright.runtime.scratch import materialize, new_folder
@@ -46,7 +47,7 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_feed_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The laps of every readable download as typed rows, in their original order."""
-    deliveries = feed.parse_deliveries(read_table(spark, data_dir, "session_feed").distinct())
+    deliveries = feed.parse_deliveries(feed.without_copies(read_table(spark, data_dir, "session_feed")))
     return feed.delivered_laps(feed.readable(deliveries)).drop("received_at")
 
 
@@ -72,7 +73,28 @@ def validate_feed(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def ingest_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the downloaded sessions that the session store lacks, and list what it then holds."""
-    store = SessionStore(spark, output_dir or new_folder(spark, "ingest_sessions"))
-    ingest.store_archive(store, TimingTables.read(spark, data_dir))
+    store = _store_with_archive(spark, data_dir, output_dir)
     ingest.ingest_feed(store, read_table(spark, data_dir, "session_feed"))
     return ingest.store_inventory(store)
+
+
+def compact_session_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 8
+) -> DataFrame:
+    """Store the downloads load by load, merge the small files that this leaves, and list what the store holds."""
+    store = _store_with_archive(spark, data_dir, output_dir)
+    ingest.ingest_in_loads(store, read_table(spark, data_dir, "session_feed"), loads)
+    return ingest.compact_store(store)
+
+
+def reconcile_session_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The best laps, teams and positions that the store holds, beside those of each session's newest download."""
+    store, downloads = _store_with_archive(spark, data_dir, output_dir), read_table(spark, data_dir, "session_feed")
+    ingest.ingest_feed(store, downloads)
+    return reconcile(store, downloads)
+
+
+def _store_with_archive(spark: SparkSession, data_dir: str, output_dir: str | None) -> SessionStore:
+    store = SessionStore(spark, output_dir or new_folder(spark, "session_store"))
+    ingest.store_archive(store, TimingTables.read(spark, data_dir))
+    return store

@@ -6,7 +6,9 @@ from polewright.queries.common_sql import (
     LOADED_SESSIONS,
     SESSION,
     USABLE_EVENTS,
+    first_valid_lines,
     in_history,
+    session_drivers,
 )
 
 _LOADED_ROWS = f"""(
@@ -111,17 +113,58 @@ DELIVERY_VERDICTS = f"""
            CASE WHEN defect IS NULL THEN json_array_length(document, '$.results')::BIGINT END AS result_rows
     FROM {_VERDICTS}"""
 
-STORE_INVENTORY = f"""
-    WITH accepted AS {ACCEPTED_DELIVERIES},
+_LAP = f"{SESSION}, lap_seq, driver, team, lap_time_ms"
+_LINE = f"{SESSION}, result_seq, driver, position"
+
+_STORE = f"""
+    accepted AS {ACCEPTED_DELIVERIES},
     stored_laps AS (
-        SELECT {SESSION}, lap_time_ms FROM laps JOIN {LOADED_SESSIONS} USING ({SESSION})
-        UNION ALL SELECT {SESSION}, lap_time_ms FROM {delivered_laps("accepted")}),
+        SELECT {_LAP} FROM laps JOIN {LOADED_SESSIONS} USING ({SESSION})
+        UNION ALL SELECT {_LAP} FROM {delivered_laps("accepted")}),
     stored_results AS (
-        SELECT {SESSION} FROM session_results JOIN {LOADED_SESSIONS} USING ({SESSION})
-        UNION ALL SELECT {SESSION} FROM {delivered_results("accepted")})
+        SELECT {_LINE} FROM session_results JOIN {LOADED_SESSIONS} USING ({SESSION})
+        UNION ALL SELECT {_LINE} FROM {delivered_results("accepted")})"""
+
+STORE_INVENTORY = f"""
+    WITH {_STORE}
     SELECT {SESSION}, delivery_id, coalesce(lap_count, 0) AS lap_rows, coalesce(lines, 0) AS result_rows,
            fastest_ms
     FROM (SELECT {SESSION}, delivery_id FROM accepted UNION ALL SELECT *, NULL FROM {LOADED_SESSIONS})
     LEFT JOIN (SELECT {SESSION}, count(*) AS lap_count, min(lap_time_ms) AS fastest_ms
                FROM stored_laps GROUP BY ALL) USING ({SESSION})
     LEFT JOIN (SELECT {SESSION}, count(*) AS lines FROM stored_results GROUP BY ALL) USING ({SESSION})"""
+
+# What compacting reports, but for the numbers of files.
+STORE_CHECKSUMS = f"""
+    WITH {_STORE}
+    SELECT inventory.*, coalesce(named, 0) AS drivers, mean_lap_ms
+    FROM ({STORE_INVENTORY}) AS inventory
+    LEFT JOIN (SELECT {SESSION}, count(DISTINCT driver) AS named, avg(lap_time_ms) AS mean_lap_ms
+               FROM stored_laps GROUP BY ALL) USING ({SESSION})"""
+
+
+def _drivers(laps: str, results: str) -> str:
+    return f"""(
+        SELECT {SESSION}, driver, true AS present, best_lap_ms, constructor, label
+        FROM (SELECT {SESSION}, driver FROM {laps} UNION SELECT {SESSION}, driver FROM {results})
+        LEFT JOIN {session_drivers(laps)} USING ({SESSION}, driver)
+        LEFT JOIN {first_valid_lines(results)} USING ({SESSION}, driver)
+        WHERE driver IS NOT NULL)"""
+
+
+STORED_AGAINST_LATEST = f"""
+    WITH {_STORE},
+    newest AS (
+        FROM {_DELIVERIES} WHERE defect IS NULL
+        QUALIFY row_number() OVER (PARTITION BY {SESSION} ORDER BY received_at DESC, delivery_id DESC) = 1)
+    SELECT {SESSION}, driver, delivery_id,
+           CASE WHEN l.present IS NULL THEN 'only_stored' WHEN s.present IS NULL THEN 'only_latest'
+                WHEN s.best_lap_ms IS DISTINCT FROM l.best_lap_ms OR s.constructor IS DISTINCT FROM l.constructor
+                     OR s.label IS DISTINCT FROM l.label THEN 'changed'
+                ELSE 'same' END AS outcome,
+           s.best_lap_ms AS stored_best_ms, l.best_lap_ms AS latest_best_ms,
+           s.constructor AS stored_team, l.constructor AS latest_team,
+           s.label AS stored_position, l.label AS latest_position
+    FROM {_drivers("stored_laps", "stored_results")} AS s
+    FULL JOIN {_drivers(delivered_laps("newest"), delivered_results("newest"))} AS l USING ({SESSION}, driver)
+    JOIN newest USING ({SESSION})"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from polewright.columns import FEATURES
-from polewright.features.configs import check_configs
+from polewright.features.configs import check_configs, diagnose_configs
 from polewright.features.matrices import derive_features, training_matrix
 from polewright.operators import profiles, quality, sketches
 from polewright.queries.defaults import FINALE, WHOLE_SEASON
@@ -25,6 +25,11 @@ def check_run_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_configs(read_table(spark, data_dir, "run_configs"), TimingTables.read(spark, data_dir))
 
 
+def diagnose_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why sessions are missing for each of the submitted settings, the most frequent errors first."""
+    return diagnose_configs(read_table(spark, data_dir, "run_configs"), TimingTables.read(spark, data_dir))
+
+
 def training_row_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many qualifying entrants each season loses on the way to the training table, and why."""
     return quality.entrant_attrition(TimingTables.read(spark, data_dir))

@@ -47,6 +47,35 @@ CONFIG_CHECKS = f"""
                       bool_or(season = target_season AND round = target_round) AS holds_target
                FROM history GROUP BY ALL) USING (config_id)"""
 
+RUN_DIAGNOSES = f"""
+    WITH series AS (SELECT series_id FROM event_schedule UNION SELECT series_id FROM session_loads),
+    expected AS (
+        SELECT DISTINCT config_id, 'event' AS skipped, {EVENT}, 'Q' AS session_type
+        FROM run_configs JOIN event_schedule ON list_contains(history_seasons, season)
+        UNION ALL
+        SELECT config_id, 'practice', {EVENT}, kind
+        FROM run_configs JOIN {USABLE_EVENTS} ON list_contains(history_seasons, season)
+        JOIN (VALUES ('FP1'), ('FP2'), ('FP3')) AS kinds(kind)
+            ON CASE kind WHEN 'FP1' THEN use_fp1 WHEN 'FP2' THEN use_fp2 ELSE use_fp3 END
+        UNION ALL
+        SELECT config_id, 'target', series_id, target_season, target_round, 'Q' FROM run_configs, series),
+    missing AS (
+        SELECT config_id, skipped, count(load_id) AS tries,
+               first(error_text ORDER BY attempted_at DESC, load_id DESC) AS last_error
+        FROM expected ANTI JOIN {LOADED_SESSIONS} USING ({SESSION}) LEFT JOIN session_loads USING ({SESSION})
+        GROUP BY config_id, skipped, {SESSION}
+        UNION ALL
+        SELECT config_id, 'season', 0, NULL
+        FROM (SELECT config_id, series_id, unnest(list_distinct(history_seasons)) AS season FROM run_configs, series)
+        ANTI JOIN event_schedule USING (series_id, season)),
+    reasons AS (
+        SELECT config_id, skipped, string_split(last_error, chr(10))[1] AS reason,
+               count(*) AS items, sum(tries)::BIGINT AS attempts
+        FROM missing GROUP BY ALL)
+    SELECT config_id, status, skipped, reason, items, attempts,
+           (rank() OVER (PARTITION BY config_id ORDER BY items DESC))::INT AS reason_rank
+    FROM reasons JOIN ({CONFIG_CHECKS}) USING (config_id)"""
+
 ENTRANT_ATTRITION = f"""
     WITH on_sheet AS (
         SELECT {SESSION}, driver, count({POSITION}) AS positions

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from polewright.columns import SESSION
 from polewright.functions.values import parse_lap_time, parse_position
-from polewright.relational.joins import concatenate, lookup
+from polewright.relational.joins import concatenate, keep_matching, lookup
 
 # The two arrays of a payload, and the fields of their elements.
 ELEMENT_SCHEMAS = {
@@ -35,7 +35,8 @@ def parse_deliveries(feed: DataFrame) -> DataFrame:
     ones keep their payload.
     """
     # A generator, so that later filters use the parsed arrays and do not parse again.
-    parsed = feed.select("*", F.inline_outer(F.array(_document(F.col("payload")))))
+    sealed = feed.withColumn("seal", F.sha2("payload", 256))
+    parsed = sealed.select(*feed.columns, F.inline_outer(F.array(_document(F.col("payload"), F.col("seal")))))
     no_session = F.greatest(*(F.isnull(column) for column in SESSION))
     defect = F.when(no_session, "no_session").when(F.isnull("laps"), "malformed")
     return parsed.withColumns({"defect": defect, "payload": F.when(defect.isNotNull(), F.col("payload"))})
@@ -53,10 +54,23 @@ def unreadable(deliveries: DataFrame) -> DataFrame:
 
 
 def earliest_per_session(deliveries: DataFrame) -> DataFrame:
-    """Of readable deliveries, the first that arrived for each session."""
-    content = F.struct("delivery_id", "received_at", "laps", "results")
-    earliest = deliveries.groupBy(*SESSION).agg(F.min_by(content, _arrival()).alias("earliest"))
-    return earliest.select(*SESSION, "earliest.*")
+    """Each session with the ``delivery_id`` that arrived first. No array is read."""
+    return deliveries.groupBy(*SESSION).agg(F.min(_arrival())["delivery_id"].alias("delivery_id"))
+
+
+def latest_per_session(deliveries: DataFrame) -> DataFrame:
+    """Each session with the ``delivery_id`` that arrived last. No array is read."""
+    return deliveries.groupBy(*SESSION).agg(F.max(_arrival())["delivery_id"].alias("delivery_id"))
+
+
+def without_copies(deliveries: DataFrame) -> DataFrame:
+    """Each delivery once. Copies share their id, so nothing else needs to be compared."""
+    return deliveries.dropDuplicates(["delivery_id"])
+
+
+def chosen_deliveries(deliveries: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One copy of each delivery whose id is in ``chosen``."""
+    return without_copies(keep_matching(deliveries, chosen, ["delivery_id"]))
 
 
 def delivered_laps(deliveries: DataFrame) -> DataFrame:
@@ -113,7 +127,7 @@ def _arrival() -> Column:
     return F.struct("received_at", "delivery_id")
 
 
-def _document(payload: Column) -> Column:
+def _document(payload: Column, seal: Column) -> Column:
     """Both arrays of a payload, or null if it lacks either.
 
     One element that is not an object fails the typed parse of its whole array. Such a payload is
@@ -123,25 +137,29 @@ def _document(payload: Column) -> Column:
     def typed_elements(document: Column, name: str) -> Column:
         return F.transform(document[name], lambda text: F.from_json(text, ELEMENT_SCHEMAS[name])).alias(name)
 
-    as_texts = _parse_strictly(payload, dict.fromkeys(ELEMENT_SCHEMAS, "string"))
+    as_texts = _parse_strictly(payload, seal, dict.fromkeys(ELEMENT_SCHEMAS, "string"))
     by_element = F.transform(
         as_texts, lambda document: F.struct(*(typed_elements(document, name) for name in ELEMENT_SCHEMAS))
     )
-    return F.coalesce(F.get(_parse_strictly(payload, ELEMENT_SCHEMAS), 0), F.get(by_element, 0))
+    return F.coalesce(F.get(_parse_strictly(payload, seal, ELEMENT_SCHEMAS), 0), F.get(by_element, 0))
 
 
-def _parse_strictly(payload: Column, elements: dict[str, str]) -> Column:
+def _parse_strictly(payload: Column, seal: Column, elements: dict[str, str]) -> Column:
     """An array that holds the parsed payload, or nothing if it is not one complete document.
 
-    ``from_json`` stops at the end of the first value and overlooks what follows. So the payload is
-    parsed inside an envelope, where the marker after it is reached only if nothing else is in between.
+    ``from_json`` stops at the end of the first value and overlooks what follows. So the payload is parsed
+    as the middle one of three elements, whose neighbours hold its ``seal``. That is its own hash, which no
+    payload can contain, so both are found in their places only if exactly one value lies between them.
     """
     fields = ", ".join(f"{name}: array<{element}>" for name, element in elements.items())
-    envelope = F.concat(F.lit('{"body":['), payload, F.lit(",{}]}"))
-    parsed = F.from_json(envelope, f"body array<struct<{fields}>>, corrupt string", _STRICT_JSON)
+    neighbour = F.concat(F.lit('{"seal":"'), seal, F.lit('"}'))
+    envelope = F.concat(F.lit('{"body":['), neighbour, F.lit(","), payload, F.lit(","), neighbour, F.lit("]}"))
+    parsed = F.from_json(envelope, f"body array<struct<{fields}, seal: string>>, corrupt string", _STRICT_JSON)
 
     def is_complete(result: Column) -> Column:
-        has_arrays = (F.get(result["body"], 0)[name].isNotNull() for name in elements)
-        return result["corrupt"].isNull() & (F.size(result["body"]) == 2) & F.least(*has_arrays)
+        body = result["body"]
+        has_arrays = (F.get(body, 1)[name].isNotNull() for name in elements)
+        sealed = (F.get(body, place)["seal"].eqNullSafe(seal) for place in (0, 2))
+        return result["corrupt"].isNull() & (F.size(body) == 3) & F.least(*has_arrays, *sealed)
 
-    return F.transform(F.filter(F.array(parsed), is_complete), lambda result: result["body"][0])
+    return F.transform(F.filter(F.array(parsed), is_complete), lambda result: result["body"][1].dropFields("seal"))

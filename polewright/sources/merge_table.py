@@ -1,9 +1,9 @@
 """A Parquet table that takes updates, for the jobs that must merge and survive a stop.
 
 Plain Parquet cannot be changed in place, and an overwrite that is interrupted loses data. So a
-change is written to a new folder, and then a journal record says which folder holds each slice of
-the table. Only the slices that a change touches are read and written. A table has one writer at a
-time and any number of readers.
+change is written to a new folder, and then a journal record says which files hold each slice of
+the table. A change opens only the files of the slices that it touches, and writes only those slices.
+A table has one writer at a time and any number of readers.
 """
 
 from __future__ import annotations
@@ -11,13 +11,14 @@ from __future__ import annotations
 import time
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from polewright.columns import SESSION_TYPES
-from polewright.errors import MissingDataError
+from polewright.errors import MissingDataError, SettingsError
 from polewright.relational.joins import concatenate, drop_matching
 from polewright.runtime.files import Journal, NewFolder, SharedPath
 from polewright.runtime.scratch import materialize
@@ -25,29 +26,40 @@ from polewright.runtime.session import frame_of
 
 _SLICE = "table_slice"
 
+Record = dict[str, Any]
+
 # How long a reader may go on using a version of a table after it has been replaced.
 GRACE_SECONDS = 6 * 3600
 
+# Enough for some thousand series. With more, choose a number that leaves a slice a few megabytes.
+SERIES_BUCKETS = 64
+
+# A slice per race weekend, for tables whose weekends are rewritten for all series at once.
+WHOLE_WEEKENDS = "bigint(season) * 100 + round"
 
-def by_weekend() -> Column:
-    """A slice per race weekend. New rows concern the last few weekends, so the rest is left alone."""
-    return F.col("season").cast("long") * 100 + F.col("round")
 
+def by_weekend(series_buckets: int = SERIES_BUCKETS) -> str:
+    """A slice per race weekend and bucket of series. New rows concern few of them, so the rest is left alone."""
+    return f"({WHOLE_WEEKENDS}) * {series_buckets} + {by_hash('series_id', series_buckets)}"
 
-def by_weekend_session() -> Column:
-    """A slice per weekend and session type, for tables that change while one session is running."""
-    return by_weekend() * 10 + F.array_position(F.lit(list(SESSION_TYPES)), F.col("session_type"))
 
+def by_weekend_session(series_buckets: int = SERIES_BUCKETS) -> str:
+    """``by_weekend`` for each session type, for tables that change while one session is running."""
+    return f"({by_weekend(series_buckets)}) * 10 + array_position(array{SESSION_TYPES}, session_type)"
 
-def by_hash(column: str, slices: int = 256) -> Column:
+
+def by_hash(column: str, slices: int = 4096) -> str:
     """A fixed number of slices, for a table whose keys have no order in time."""
-    return F.pmod(F.xxhash64(column), F.lit(slices))
+    return f"pmod(xxhash64({column}), {slices})"
 
 
 class MergeTable:
-    """A table at ``path``, cut into slices by ``slice_by``, a number that takes few distinct values."""
+    """A table at ``path``, cut into slices by ``slice_by``, SQL for a number with a bounded set of values.
+
+    The journal lists each file with the slices that are ``live`` in it, and those that are ``stale``.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, slice_by: Column) -> None:
+    def __init__(self, spark: SparkSession, path: str, slice_by: str) -> None:
         self._spark = spark
         self.path = path
         self._slice_by = slice_by
@@ -60,42 +72,38 @@ class MergeTable:
 
     def read(self, slices: Collection[int] | None = None) -> DataFrame:
         """The table, or some of its slices, as of now. Later changes do not affect the result."""
-        record = self._journal.latest()
+        record = self._latest()
         if record is None:
             raise MissingDataError(f"No table has been written at {self.path}")
-        schema = StructType.fromJson(record["schema"])
-        wanted = defaultdict(list)
-        for number, folder in record["slices"]:
-            if slices is None or number in slices:
-                wanted[folder].append(number)
-        if not wanted:
+        schema, folders = StructType.fromJson(record["schema"]), defaultdict(list)
+        slices = _slices_in(record["files"], "live") if slices is None else set(slices)
+        for file in record["files"]:
+            if not slices.isdisjoint(file["live"]):
+                folders[file["folder"]].append(file)
+        if not folders:
             return frame_of(self._spark, [], schema)
-        reader = self._spark.read.schema(StructType(list(schema)).add(_SLICE, "long"))
-        parts = (
-            reader.parquet(f"{self.path}/{folder}").where(f"{_SLICE} IN ({', '.join(map(str, numbers))})")
-            for folder, numbers in wanted.items()
-        )
-        return concatenate(*parts).drop(_SLICE)
+        return concatenate(*(self._scan(files, slices, schema) for files in folders.values())).drop(_SLICE)
 
     def slices_of(self, rows: DataFrame) -> set[int]:
         """The slices that the given rows fall into."""
-        return {number for (number,) in rows.select(self._slice_by).distinct().collect()}
+        return set(rows.agg(F.collect_set(F.expr(self._slice_by))).first()[0])
 
     def replace(self, rows: DataFrame, slices: Collection[int] | None = None) -> None:
         """Make ``rows`` the content of the given slices, or of the whole table, in one step."""
-        folder = NewFolder(self._spark, self.path, "rows")
-        path = str(folder)
-        rows.withColumn(_SLICE, self._slice_by.cast("long")).sortWithinPartitions(_SLICE).write.parquet(path)
-
-        record = self._journal.latest()
-        kept = dict(record["slices"]) if record and slices is not None else {}
-        if slices is None:
-            slices = self.slices_of(self._spark.read.schema(rows.schema).parquet(path))
-        folders = kept | dict.fromkeys(slices, folder.name)
+        record, folder = self._latest(), NewFolder(self._spark, self.path, "rows")
+        # Rebalancing gathers small slices into few files, splits large ones, and keeps each of the rest in one.
+        sliced = rows.withColumn(_SLICE, F.expr(self._slice_by).cast("long")).hint("rebalance", _SLICE)
+        sliced.sortWithinPartitions(_SLICE).write.parquet(str(folder))
+
+        written = self._spark.read.schema(f"{_SLICE} long").parquet(str(folder))
+        contents = written.groupBy("_metadata.file_name").agg(F.collect_set(_SLICE)).collect()
+        files = [{"folder": folder.name, "name": name, "live": live, "stale": []} for name, live in contents]
+        if record and slices is not None:
+            files += _without_slices(record["files"], set(slices))
         schema = rows.schema.toNullable().jsonValue()
-        self._journal.append({"schema": schema, "slices": sorted(folders.items())})
+        self._journal.append({"schema": schema, "slice_by": self._slice_by, "files": files})
         self._written.append(folder)
-        self._remove_own_old_versions(in_use=set(folders.values()))
+        self._remove_own_old_versions(in_use={file["folder"] for file in files})
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -106,7 +114,7 @@ class MergeTable:
         """
         if not self.exists():
             self.replace(combine(changes.limit(0), changes))
-            return {number for number, _ in self._journal.latest()["slices"]}
+            return _slices_in(self._latest()["files"], "live")
         changes = materialize(changes)
         slices = self.slices_of(changes)
         if slices:
@@ -138,11 +146,26 @@ class MergeTable:
 
         A writer removes only the versions that it wrote itself, never those of an earlier run.
         """
-        record = self._journal.latest()
-        used = {folder for _, folder in record["slices"]} if record else set()
+        record = self._latest()
+        used = {file["folder"] for file in record["files"]} if record else set()
         names = SharedPath(self._spark, self.path).names()
         return [f"{self.path}/{name}" for name in names if name.startswith("rows-") and name not in used]
 
+    def _latest(self) -> Record | None:
+        record = self._journal.latest()
+        if record and record.get("slice_by") != self._slice_by:
+            raise SettingsError(f"{self.path} is sliced by {record.get('slice_by')}, not by {self._slice_by}")
+        return record
+
+    def _scan(self, files: list[Record], slices: set[int], schema: StructType) -> DataFrame:
+        """The given slices of files that were written together. They are sorted, so Parquet skips the other pages."""
+        paths = (f"{self.path}/{file['folder']}/{file['name']}" for file in files)
+        rows = self._spark.read.schema(StructType(list(schema)).add(_SLICE, "long")).parquet(*paths)
+        live = _slices_in(files, "live")
+        wanted, others = live & slices, (live - slices) | _slices_in(files, "stale")
+        test, numbers = ("IN", wanted) if len(wanted) < len(others) else ("NOT IN", others)
+        return rows.where(f"{_SLICE} {test} ({', '.join(f'{number}L' for number in numbers)})") if others else rows
+
     def _remove_own_old_versions(self, in_use: set[str]) -> None:
         now = time.monotonic()
         for folder in [folder for folder in self._written if folder.name not in in_use]:
@@ -150,3 +173,16 @@ class MergeTable:
                 folder.remove()
                 self._written.remove(folder)
                 del self._replaced_at[folder.name]
+
+
+def _slices_in(files: list[Record], state: str) -> set[int]:
+    return {number for file in files for number in file[state]}
+
+
+def _without_slices(files: list[Record], slices: set[int]) -> list[Record]:
+    """The files that still hold a live slice once ``slices`` have gone stale in them."""
+    return [
+        file | {"live": sorted(set(file["live"]) - slices), "stale": [*file["stale"], *(slices & set(file["live"]))]}
+        for file in files
+        if not slices.issuperset(file["live"])
+    ]

@@ -1,19 +1,22 @@
 """The store of downloaded sessions: the tables ``sessions``, ``laps`` and ``results``.
 
-Each is plain Parquet with one folder per season, and within it one folder per load. A journal
-notes when a load starts and when it has written all three tables, and readers see only finished
-loads. So a session is either stored whole or not at all, wherever a job stops.
+Each is plain Parquet with one folder per season, and within it one folder per load. A load is written
+outside the tables first. A journal record then lists the renames that publish it, so that the next writer can
+finish them after a stop. So the tables' folders hold only whole loads, each once, and ``SessionStore`` also
+hides a load while it is being published.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from polewright.runtime.files import Journal
+from polewright.columns import RESULT_LINE, SESSION
+from polewright.runtime.files import Journal, SharedPath, unique_name
 from polewright.runtime.session import concurrently, frame_of
 from polewright.sources.merge_table import MergeTable
 from polewright.sources.tables import SCHEMAS, SESSION_FIELDS, TimingTables
@@ -24,13 +27,19 @@ STORE_SCHEMAS = {
     "laps": f"{SCHEMAS['laps']}, delivery_id bigint",
     "results": f"{SCHEMAS['session_results']}, delivery_id bigint",
 }
+ROWS_PER_FILE = 1_000_000
 
+_KEYS = {"sessions": SESSION, "laps": (*SESSION, "lap_seq"), "results": RESULT_LINE}
 _SECONDS_PER_WEEK = 7 * 24 * 3600
 
+# ``loads`` counts the published loads, and ``compacted`` gives, per table and season, the load that replaced
+# all earlier ones. A state with ``moves`` is followed by the state ``then`` once they are made.
+State = dict[str, Any]
+
 
 def quarantine_table(spark: SparkSession, path: str) -> MergeTable:
     """A table for unreadable deliveries, sliced by the week in which they arrived."""
-    return MergeTable(spark, path, F.floor(F.unix_seconds("received_at") / _SECONDS_PER_WEEK))
+    return MergeTable(spark, path, f"floor(unix_seconds(received_at) / {_SECONDS_PER_WEEK})")
 
 
 class SessionStore:
@@ -40,6 +49,7 @@ class SessionStore:
         self.path = path
         self.quarantine = quarantine_table(spark, f"{path}/quarantine")
         self._spark = spark
+        self._root = SharedPath(spark, path)
         self._journal = Journal(spark, f"{path}/_journal")
 
     @property
@@ -54,37 +64,96 @@ class SessionStore:
     def results(self) -> DataFrame:
         return self._read("results")
 
-    def unfinished_loads(self) -> list[int]:
-        """The loads that are running or were stopped. No reader uses their folders."""
-        return self._state()["unfinished"]
-
     def timing_tables(self, schedule: DataFrame) -> TimingTables:
         """The store as input of the feature job: exactly the stored sessions count as loaded."""
         loads = self.sessions.withColumn("loaded", F.lit(True))
         loads = loads.to(StructType.fromDDL(SCHEMAS["session_loads"]))
         return TimingTables(schedule, loads, self.laps, self.results)
 
+    def season_sizes(self, name: str) -> DataFrame:
+        """Per season of a table: its ``rows`` and the number of ``files`` that hold them."""
+        files = self._read(name).groupBy("season", F.input_file_name()).count()
+        return files.groupBy("season").agg(F.sum("count").alias("rows"), F.count("*").alias("files"))
+
+    def recover(self) -> None:
+        """Finish what a stopped writer had committed. A writer does this before it looks at what is stored."""
+        while "moves" in (state := self._state()):
+            for source, target in state["moves"]:
+                if (self._root / source).exists():
+                    (self._root / source).move_to(self._root / target)
+            self._journal.append(state["then"])
+
     def append(self, sessions: DataFrame, laps: DataFrame, results: DataFrame) -> None:
         """Add sessions that are not stored yet, with their rows. Absent columns are stored as null."""
+        self.recover()
         state = self._state()
-        load = state["loads"]
-        tables = {"sessions": sessions, "laps": laps, "results": results}
-
-        def write(name: str) -> None:
-            rows = tables[name].to(StructType.fromDDL(STORE_SCHEMAS[name])).withColumn("load", F.lit(load))
-            rows.write.mode("append").partitionBy("season", "load").parquet(f"{self.path}/{name}")
-
-        self._journal.append(state | {"loads": load + 1, "unfinished": [*state["unfinished"], load]})
-        concurrently(self._spark, write, tables)
-        self._journal.append(state | {"loads": load + 1})
-
-    def _state(self) -> dict[str, Any]:
-        return self._journal.latest() or {"loads": 0, "unfinished": []}
+        moves = self._stage({"laps": laps, "results": results, "sessions": sessions}, state["loads"])
+        self._journal.append(state | {"moves": moves, "then": state | {"loads": state["loads"] + 1}})
+        self.recover()
+
+    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> None:
+        """Rewrite each season of a table that has more than one file per ``rows_per_file`` rows, rounded up.
+
+        The loads that this replaces are kept under ``_replaced``. A query that was reading them must start again.
+        """
+        self.recover()
+        state, plans = self._state(), {}
+        for name, sizes in zip(_KEYS, concurrently(self._spark, lambda name: self.season_sizes(name).collect(), _KEYS)):
+            needed = {size.season: -(-size.rows // rows_per_file) for size in sizes}
+            if crowded := {size.season: needed[size.season] for size in sizes if size.files > needed[size.season]}:
+                plans[name] = crowded
+        if not plans:
+            return
+
+        load, folders = state["loads"], [f"{name}/season={season}" for name in plans for season in plans[name]]
+        publish = self._stage({name: self._in_files(name, files) for name, files in plans.items()}, load)
+        old = [f"{folder}/{part}" for folder in folders for part in self._partitions(folder, "load")]
+        after = {"loads": load + 1, "compacted": state["compacted"] | dict.fromkeys(folders, load)}
+        set_aside = after | {"moves": [(path, f"_replaced/by-{load}/{path}") for path in old], "then": after}
+        self._journal.append(state | {"moves": publish, "then": set_aside})
+        self.recover()
+
+    def unused_folders(self) -> list[str]:
+        """Staging folders and replaced loads, for a retention job to remove while no writer runs."""
+        if "moves" in self._state():
+            return []
+        parents = (self._root / "_staging", self._root / "_replaced")
+        return [f"{parent}/{name}" for parent in parents for name in parent.names()]
+
+    def _state(self) -> State:
+        return {"loads": 0, "compacted": {}} | (self._journal.latest() or {})
+
+    def _partitions(self, folder: str, column: str) -> list[str]:
+        return [name for name in (self._root / folder).names() if name.startswith(f"{column}=")]
+
+    def _stage(self, tables: Mapping[str, DataFrame], load: int) -> list[tuple[str, str]]:
+        """Write the tables where no reader looks, and return the renames that make them the given load."""
+        staging = f"_staging/{unique_name('load')}"
+
+        def write(name: str) -> list[tuple[str, str]]:
+            folder = f"{staging}/{name}"
+            rows = tables[name].to(StructType.fromDDL(STORE_SCHEMAS[name]))
+            rows.write.partitionBy("season").parquet(f"{self.path}/{folder}")
+            seasons = self._partitions(folder, "season")
+            return [(f"{folder}/{season}", f"{name}/{season}/load={load}") for season in seasons]
+
+        return [move for moves in concurrently(self._spark, write, tables) for move in moves]
+
+    def _in_files(self, name: str, files: Mapping[int, int]) -> DataFrame:
+        """The rows of the given seasons, in at most the given number of partitions each. Large sessions spread."""
+        counts = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))
+        file = F.pmod(F.xxhash64(*_KEYS[name]), counts[F.col("season")])
+        rows = self._read(name).where(F.col("season").isin(*files)).repartition(sum(files.values()), "season", file)
+        return rows.sortWithinPartitions("season", "round", "session_type", "series_id")
 
     def _read(self, name: str) -> DataFrame:
         schema, state = StructType.fromDDL(STORE_SCHEMAS[name]), self._state()
-        if state["loads"] == len(state["unfinished"]):
+        if not (self._root / name).exists():
             return frame_of(self._spark, [], schema)
+        current = [f"load < {state['loads']}"]
+        for folder, load in state["compacted"].items():
+            table, is_season = folder.split("/")
+            if table == name:
+                current.append(f"NOT ({is_season} AND load < {load})")
         stored = self._spark.read.schema(f"{STORE_SCHEMAS[name]}, load int").parquet(f"{self.path}/{name}")
-        finished = (F.col("load") < state["loads"]) & ~F.col("load").isin(state["unfinished"])
-        return stored.where(finished).select(*schema.names)
+        return stored.where(" AND ".join(current)).select(*schema.names)

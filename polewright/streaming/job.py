@@ -1,22 +1,33 @@
 """What the streaming jobs have in common.
 
 Most of them may drop no row for being late, so no watermark could ever clear their state. They keep
-it in tables that are sliced by race weekend instead: a batch reads and rewrites only the weekends
-that it concerns, and the past costs nothing. Every change is atomic and can be applied twice, which
+it in tables that are sliced by race weekend and bucket of series instead: a batch reads and rewrites
+only the slices that it concerns. Every change is atomic and can be applied twice, which
 together with Spark's checkpoint means that a restart neither loses nor repeats a row.
 """
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from polewright.errors import MissingDataError
 from polewright.runtime.scratch import short_lived_tables
 from polewright.runtime.session import frame_of
-from polewright.sources.merge_table import MergeTable, by_weekend
+from polewright.sources.merge_table import SERIES_BUCKETS, MergeTable, by_weekend
+
+log = logging.getLogger(__name__)
+
+# The session setting for the number of buckets. A job's folder must be reopened with the same number.
+BUCKETS_SETTING = "spark.polewright.seriesBuckets"
+
+
+def rows_dropped_as_late(query: StreamingQuery) -> int:
+    """How many rows, or partial aggregates of rows, fell behind the watermark in the query's recent batches."""
+    return sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
 
 
 class StreamJob(ABC):
@@ -27,6 +38,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self.series_buckets = int(spark.conf.get(BUCKETS_SETTING, str(SERIES_BUCKETS)))
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """Turn the input streams into the one stream whose batches ``apply`` receives."""
@@ -55,6 +67,8 @@ class StreamJob(ABC):
         try:
             for query in queries:
                 query.awaitTermination()
+                if dropped := rows_dropped_as_late(query):
+                    log.warning("%d groups of rows came behind the watermark and are not counted", dropped)
         finally:
             for query in queries:
                 query.stop()
@@ -75,6 +89,6 @@ class StreamJob(ABC):
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode)
         return {"batches": writer.foreachBatch(apply_and_tidy)}
 
-    def table(self, name: str, slice_by: Column | None = None) -> MergeTable:
+    def table(self, name: str, slice_by: str | None = None) -> MergeTable:
         """One of the job's tables, sliced by weekend unless told otherwise."""
-        return MergeTable(self.spark, f"{self.folder}/{name}", by_weekend() if slice_by is None else slice_by)
+        return MergeTable(self.spark, f"{self.folder}/{name}", slice_by or by_weekend(self.series_buckets))

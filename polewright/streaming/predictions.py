@@ -2,37 +2,45 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polewright.columns import ENTRANT, PREDICTED
-from polewright.features.entrants import combine_entries, lap_entries, target_rows, with_best_qual_time
+from polewright.features.entrants import combine_entries, lap_entries, target_rows, training_rows, with_best_qual_time
 from polewright.features.matrices import HistorySummary
 from polewright.features.statistics import attach_training_means
+from polewright.features.teams import add_totals, team_totals
 from polewright.models.boosted import predict
 from polewright.models.parameters import TreeParameters
 from polewright.models.store import Predictor, PredictorStore
 from polewright.operators.laps import with_driver
 from polewright.operators.metrics import mean_error
 from polewright.operators.sessions import (
-    in_seasons,
+    Selection,
     in_weekends,
     is_target,
+    load_history,
     qualifying,
     select_history,
     select_qualifying,
     weekends_of,
 )
 from polewright.relational.joins import concatenate
-from polewright.runtime.files import Journal
 from polewright.runtime.scratch import materialize
 from polewright.runtime.session import frame_of
 from polewright.settings import FeatureSettings
+from polewright.sources.merge_table import WHOLE_WEEKENDS
 from polewright.sources.tables import TimingTables
 from polewright.streaming.job import StreamJob
 
+log = logging.getLogger(__name__)
+
+Weekend = tuple[int, int]
+
 
 class LivePredictions(StreamJob):
     """A prediction for every driver with a lap in a target qualifying, updated with each further lap."""
@@ -68,10 +76,13 @@ class LivePredictions(StreamJob):
 class Retraining(StreamJob):
     """Refits as results arrive, and replaces the saved predictor only by one that does better.
 
-    The results of the history seasons are taken from ``tables``; those of the target season and
-    later come from the stream. After each batch the newest weekends are held out, a candidate is
-    fitted on everything before them, and both predictors are scored on them. Weekends that the
-    saved predictor was trained on are never held out, so neither side has seen the answers.
+    The history seasons are summarized once, into tables of training rows and team totals. The results of
+    the target season and later come from the stream. A batch adds its weekends to those tables, with the
+    schedule, loads and laps as they are then, and reads no laps of the history.
+
+    The newest weekends are then held out, a candidate is fitted on everything before them, and both
+    predictors are scored on them. Weekends that the saved predictor was trained on are never held out, so
+    neither side has seen the answers.
     """
 
     DECISION_SCHEMA = """
@@ -80,28 +91,32 @@ class Retraining(StreamJob):
 
     def __init__(
         self,
-        tables: TimingTables,
+        read_tables: Callable[[], TimingTables],
         settings: FeatureSettings,
         parameters: TreeParameters,
         folder: str,
         holdout_weekends: int = 3,
     ) -> None:
-        """Save a first predictor in ``predictors`` before the first start."""
+        """In a new folder, this summarizes the history and saves a first predictor."""
+        tables = read_tables()
         super().__init__(tables.spark, folder)
         self.predictors = PredictorStore(self.spark, f"{folder}/predictor")
-        self._tables = tables
+        self._read_tables = read_tables
         self._settings = settings
         self._parameters = parameters
         self._holdout_weekends = holdout_weekends
         self._arrived = self.table("results")
-        self._decisions = Journal(self.spark, f"{folder}/decisions")
+        self._rows = self.table("training_rows", WHOLE_WEEKENDS)
+        self._totals = self.table("team_totals", WHOLE_WEEKENDS)
+        self._decisions = self.table("decisions", "batch_id DIV 1000")
+        if not self.predictors.exists():
+            self._start_from_history(tables)
 
     def prepare(self, results: DataFrame) -> DataFrame:
         return qualifying(results).where(F.col("season") >= self._settings.target_season)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        last = self._decisions.latest()
-        if (last and last["batch_id"] == batch_id) or batch.isEmpty():
+        if batch.isEmpty() or not self.result().where(F.col("batch_id") == batch_id).isEmpty():
             return
         # A stop between saving a candidate and logging that leaves the decision with the candidate.
         decision = self.predictors.notes().get("decision")
@@ -110,26 +125,53 @@ class Retraining(StreamJob):
                 batch.withColumn("batch_id", F.lit(batch_id).cast("long")),
                 lambda stored, new: concatenate(stored.where(F.col("batch_id") != batch_id), new),
             )
-            decision = self._challenge(batch_id)
+            tables = replace(self._read_tables(), results=self._arrived.read().drop("batch_id"))
+            decision = self._challenge(tables, self._summarize(tables, weekends_of(batch)), batch_id)
         if decision:
-            self._decisions.append(decision)
+            self._decisions.upsert(frame_of(self.spark, [decision], self.DECISION_SCHEMA), ["batch_id"])
 
     def result(self) -> DataFrame:
         """One row per comparison. The held-out weekends start at ``holdout_season`` and ``holdout_round``."""
-        return frame_of(self.spark, self._decisions.records(), self.DECISION_SCHEMA)
-
-    def _challenge(self, batch_id: int) -> dict | None:
-        arrived = self._arrived.read().drop("batch_id")
-        recent = select_qualifying(replace(self._tables, results=arrived))
+        if not self._decisions.exists():
+            return frame_of(self.spark, [], self.DECISION_SCHEMA)
+        return self._decisions.read().orderBy("batch_id")
+
+    def _start_from_history(self, tables: TimingTables) -> None:
+        season = self._settings.target_season
+        seasons = tuple(earlier for earlier in self._settings.history_seasons if earlier < season)
+        self._store_summary(load_history(tables, replace(self._settings, history_seasons=seasons)))
+        history = self._history_before(season, 0)
+        self.predictors.fit(history, season, self._parameters, trained_through=history.last_weekend())
+
+    def _store_summary(self, history: Selection, slices: set[int] | None = None) -> None:
+        self._rows.replace(training_rows(history), slices)
+        self._totals.replace(team_totals(history.result_scan, history.events, ["round"]), slices)
+
+    def _summarize(self, tables: TimingTables, in_batch: list[Weekend]) -> list[Weekend]:
+        """Bring the tables up to date, and return the streamed weekends that have training rows.
+
+        Laps may come after their results, so the newest weekends and those still without rows are done again.
+        """
+        streamed, done = weekends_of(tables.results), weekends_of(self._rows.read())
+        recent = [weekend for weekend in streamed if weekend in done][-self._holdout_weekends :]
+        due = in_weekends({*in_batch, *recent, *set(streamed).difference(done)})
+        history = select_history(tables, practice=self._settings.practice).where(due)
+        self._store_summary(history, self._rows.slices_of(history.result_scan))
+
+        done = weekends_of(self._rows.read())
+        if waiting := [weekend for weekend in streamed if weekend not in done]:
+            log.warning("The results of the weekends %s have no scheduled, loaded qualifying with laps yet", waiting)
+        return [weekend for weekend in streamed if weekend in done]
+
+    def _challenge(self, tables: TimingTables, weekends: list[Weekend], batch_id: int) -> dict | None:
         trained_through = tuple(self.predictors.notes()["trained_through"])
-        unseen = [weekend for weekend in weekends_of(recent.results) if weekend > trained_through]
-        held_out = unseen[-self._holdout_weekends :]
-        holdout = materialize(target_rows(recent.where(in_weekends(held_out))))
-        if holdout.isEmpty():
+        held_out = [weekend for weekend in weekends if weekend > trained_through][-self._holdout_weekends :]
+        if not held_out:
             return None
+        holdout = materialize(target_rows(select_qualifying(tables).where(in_weekends(held_out))))
 
         season, first_round = held_out[0]
-        history = self._history_before(season, first_round, arrived)
+        history = self._history_before(season, first_round)
         candidate = Predictor.fit(history, season, self._parameters)
         saved_mae, candidate_mae = (mean_error(each.score(holdout)) for each in (self.predictors.load(), candidate))
         decision = {
@@ -146,10 +188,6 @@ class Retraining(StreamJob):
             self.predictors.save(candidate, trained_through=history.last_weekend(), decision=decision)
         return decision
 
-    def _history_before(self, season: int, first_round: int, arrived: DataFrame) -> HistorySummary:
-        settings = self._settings
-        archived = [earlier for earlier in settings.history_seasons if earlier < settings.target_season]
-        tables = replace(self._tables, results=concatenate(in_seasons(self._tables.results, archived), arrived))
-        seasons = [*archived, *range(settings.target_season, season + 1)]
-        before = (F.col("season") < season) | (F.col("round") < first_round)
-        return HistorySummary.of(select_history(tables, seasons, settings.practice).where(before))
+    def _history_before(self, season: int, first_round: int) -> HistorySummary:
+        before = (F.col("season") < season) | ((F.col("season") == season) & (F.col("round") < first_round))
+        return HistorySummary(self._rows.read().where(before), add_totals(self._totals.read().where(before)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polewright.columns import ACTUAL, ENTRANT, LABEL, PREDICTED, WEEKEND
+from polewright.columns import ACTUAL, ENTRANT, EVENT, LABEL, PREDICTED, WEEKEND
 from polewright.features.entrants import LABELLED_COLUMNS, combine_entries, labelled, result_entries
 from polewright.features.teams import team_strengths, team_totals
 from polewright.operators.forecasts import TIP, finite_tips
@@ -111,11 +111,15 @@ class ForecastErrors(StreamJob):
         return concatenate(finite_tips(forecasts), result_entries(results).withColumnRenamed(LABEL, ACTUAL))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        weekends = self._positions.fold(batch, _merge_positions)
-        self._errors.follow(self._positions, weekends, _weekend_errors)
+        touched = self._positions.fold(batch, _merge_positions)
+        self._errors.follow(self._positions, touched, _event_errors)
 
     def result(self) -> DataFrame:
-        return self._errors.read()
+        return self._errors.read().groupBy(*WEEKEND, "forecaster").agg(
+            F.sum("scored").alias("scored"),
+            F.sum("pending").alias("pending"),
+            F.try_divide(F.sum("error"), F.sum("scored")).alias("mae"),
+        )
 
 
 def _merge_positions(positions: DataFrame) -> DataFrame:
@@ -126,11 +130,11 @@ def _merge_positions(positions: DataFrame) -> DataFrame:
     )
 
 
-def _weekend_errors(positions: DataFrame) -> DataFrame:
+def _event_errors(positions: DataFrame) -> DataFrame:
     tips = positions.where(F.isnotnull("forecaster")).select(*TIP, PREDICTED)
     actual = positions.where(F.isnull("forecaster")).select(*ENTRANT, ACTUAL)
-    return lookup(tips, actual, ENTRANT).groupBy(*WEEKEND, "forecaster").agg(
+    return lookup(tips, actual, ENTRANT).groupBy(*EVENT, "forecaster").agg(
         F.count(ACTUAL).alias("scored"),
         F.count_if(F.isnull(ACTUAL)).alias("pending"),
-        F.avg(absolute_error()).alias("mae"),
+        F.sum(absolute_error()).alias("error"),
     )

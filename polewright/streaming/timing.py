@@ -22,8 +22,8 @@ class TimingBoard(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._blocks = self.table("lap_blocks", by_weekend_session())
-        self._board = self.table("board", by_weekend_session())
+        self._blocks = self.table("lap_blocks", by_weekend_session(self.series_buckets))
+        self._board = self.table("board", by_weekend_session(self.series_buckets))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         touched = self._blocks.fold(lap_blocks(batch), _merge_blocks)
@@ -67,8 +67,8 @@ class SessionPace(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._parts = self.table("window_parts", by_weekend_session())
-        self._windows = self.table("windows", by_weekend_session())
+        self._parts = self.table("window_parts", by_weekend_session(self.series_buckets))
+        self._windows = self.table("windows", by_weekend_session(self.series_buckets))
         self._side_table = f"{folder}/set_aside"
 
     def prepare(self, laps: DataFrame) -> DataFrame:

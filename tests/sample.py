@@ -101,7 +101,7 @@ LOADED = [
 FAILED = [
     ((1, 2023, 1, "FP2"), 1, "timed out"),
     ((1, 2023, 1, "FP2"), 1, None),
-    ((1, 2024, 2, "Q"), 5, "latest"),
+    ((1, 2024, 2, "Q"), 5, "latest\nwith a trace"),
     ((1, 2024, 2, "Q"), 2, "earlier"),
     ((2, 2024, 1, "Q"), 9, "after a success"),
     ((3, 2019, 1, "Q"), 1, "a series without a schedule"),
@@ -228,6 +228,9 @@ FEED = [
                 f"{_WHOLE} trailing",
                 f"{_WHOLE}]}}",
                 f"{_WHOLE},{_WHOLE}",
+                '{"laps":[],"results":[]},{}]} <html>502</html>',
+                '{"laps":[],"results":[]},{}],"x":[1',
+                '{}],"body":[{},{"laps":[],"results":[]}',
             ],
             20,
         )
@@ -318,4 +321,7 @@ def write_tables(folder, **replacements):
 def add_file(folder, name, rows):
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"{len(list(table.iterdir())):04d}.parquet")
+    file = table / f"{len(list(table.iterdir())):04d}.parquet"
+    # A running stream must not see the file before it is whole.
+    pq.write_table(arrow_table(name, rows), table / "_draft")
+    (table / "_draft").rename(file)

@@ -30,7 +30,14 @@ def test_training_rows_read_only_the_needed_seasons_and_columns(plan_of):
 
 @pytest.mark.parametrize(
     "query",
-    [timing.teammate_gaps, timing.approx_distinct_drivers, features.training_rows, features.driver_mean_position],
+    [
+        timing.gap_to_fastest,
+        timing.practice_gaps,
+        timing.teammate_gaps,
+        timing.approx_distinct_drivers,
+        features.training_rows,
+        features.driver_mean_position,
+    ],
 )
 def test_laps_are_read_once(plan_of, query):
     assert len(lap_scans(plan_of(query))) == 1
@@ -50,3 +57,7 @@ def test_laps_are_read_once(plan_of, query):
 )
 def test_no_cross_join_forced_broadcast_window_or_python(plan_of, query):
     assert not re.search("Cartesian|Broadcast|Window|Python", plan_of(query))
+
+
+def test_copies_of_a_delivery_are_found_by_their_id(plan_of):
+    assert re.findall(r"hashpartitioning\((\w+)#\w+, \d+\)", plan_of(loading.parse_feed_laps)) == ["delivery_id"]

@@ -31,6 +31,7 @@ STATEMENTS = {
     loading.union_session_results: loading_sql.STORED_AND_DELIVERED_RESULTS,
     loading.validate_feed: loading_sql.DELIVERY_VERDICTS,
     loading.ingest_sessions: loading_sql.STORE_INVENTORY,
+    loading.reconcile_session_store: loading_sql.STORED_AGAINST_LATEST,
     timing.best_lap: timing_sql.BEST_LAPS,
     timing.first_team: timing_sql.FIRST_TEAMS,
     timing.valid_results: timing_sql.VALID_RESULTS,
@@ -69,6 +70,7 @@ STATEMENTS = {
     upkeep.refresh_training_rows: upkeep_sql.LATE_ROW_CHANGES,
     quality.validate_timing_rows: quality_sql.TIMING_ROW_COUNTS,
     quality.check_run_configs: quality_sql.CONFIG_CHECKS,
+    quality.diagnose_runs: quality_sql.RUN_DIAGNOSES,
     quality.training_row_attrition: quality_sql.ENTRANT_ATTRITION,
     quality.team_name_mismatches: quality_sql.TEAM_NAME_MISMATCHES,
     quality.deleted_lap_impact: quality_sql.DELETED_LAP_IMPACT,

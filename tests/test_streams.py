@@ -2,19 +2,25 @@
 
 import os
 import random
+from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from polewright.models.parameters import TreeParameters
 from polewright.models.store import PredictorStore
 from polewright.queries import features_sql, live, live_sql
-from polewright.queries.defaults import FULL_MODEL
+from polewright.queries.defaults import FULL_MODEL, WHOLE_SEASON
 from polewright.runtime.files import SharedPath
+from polewright.sources.merge_table import MergeTable, by_weekend_session
 from polewright.sources.session_store import SessionStore
+from polewright.sources.tables import TimingTables, stream_table
+from polewright.streaming.predictions import Retraining
 from polewright.streaming.timing import SessionPace
 from tests import sample
-from tests.support import assert_matches_sql, assert_rows, rows_of, stop_at_call
+from tests.support import assert_matches_sql, assert_rows, rows_of, session_conf, stop_at_call
 
 ANY_ORDER = {
     live.stream_gap_to_fastest: (["laps"], live_sql.TIMING_BOARD),
@@ -28,6 +34,7 @@ ARRIVAL_ORDER = {
     live.stream_session_pace: (["laps"], live_sql.SESSION_PACE),
 }
 STREAMS = ANY_ORDER | ARRIVAL_ORDER
+TWO_TREES = FULL_MODEL.with_params(n_estimators=2, min_child_weight=1)
 ARRIVAL = {"session_feed": lambda row: (row[5], row[0]), "laps": lambda row: row[-1]}
 
 
@@ -45,7 +52,7 @@ def waiting_for(folder, names, **tables):
 
 @pytest.fixture
 def two_trees(monkeypatch):
-    monkeypatch.setattr(live, "QUICK_MODEL", FULL_MODEL.with_params(n_estimators=2, min_child_weight=1))
+    monkeypatch.setattr(live, "QUICK_MODEL", TWO_TREES)
 
 
 @pytest.mark.parametrize("query", STREAMS)
@@ -103,10 +110,36 @@ def test_lap_stamped_in_the_future_makes_no_other_lap_late(spark, tmp_path):
     assert_matches_sql(SessionPace(spark, output).set_aside(), tmp_path, too_late)
 
 
+def test_laps_behind_the_watermark_are_reported(spark, tmp_path, caplog):
+    for hours in (500, 600, 0):
+        lap = (1, 2025, 1, "Q", hours, "AAA", "Red", 80000, False, None, sample.at(hours), sample.at(hours))
+        sample.add_file(tmp_path, "laps", [lap])
+        assert "behind the watermark" not in caplog.text
+        live.stream_session_pace(spark, str(tmp_path), str(tmp_path / "output"))
+    assert "behind the watermark" in caplog.text
+
+
+def test_one_late_lap_reads_and_rewrites_only_its_bucket_of_series(spark, tmp_path):
+    entries, output = [("AAA", "Red", 80000), ("BBB", "Blue", 81000)], tmp_path / "output"
+    laps = [lap for series in range(640) for lap in sample.laps((series, 2025, 1, "Q"), *entries)]
+    sample.add_file(tmp_path, "laps", laps)
+    # As in a large table, the slices are spread over several files.
+    with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        live.stream_gap_to_fastest(spark, str(tmp_path), str(output))
+    blocks, before = MergeTable(spark, f"{output}/lap_blocks", by_weekend_session()), set(output.glob("*/rows-*"))
+    touched = blocks.slices_of(blocks.read().where("series_id = 7"))
+    assert len(blocks.read(touched).inputFiles()) == 1 < len(blocks.read().inputFiles())
+
+    sample.add_file(tmp_path, "laps", sample.laps((7, 2025, 1, "Q"), ("BBB", "Blue", 79000), first_seq=3))
+    assert_matches_sql(live.stream_gap_to_fastest(spark, str(tmp_path), str(output)), tmp_path, live_sql.TIMING_BOARD)
+    rewritten = [pq.read_table(folder).num_rows for folder in set(output.glob("*/rows-*")) - before]
+    assert len(rewritten) == 2 and max(rewritten) < 50
+
+
 def test_ingest_sets_unreadable_deliveries_aside(spark, sample_dir, tmp_path):
     live.stream_ingest_sessions(spark, sample_dir, str(tmp_path))
     set_aside = SessionStore(spark, str(tmp_path)).quarantine.read()
-    assert sorted(row.delivery_id for row in set_aside.collect()) == [4, 6, 11, *range(20, 35)]
+    assert sorted(row.delivery_id for row in set_aside.collect()) == [4, 6, 11, *range(20, 38)]
 
 
 def test_predictions_follow_the_laps_with_one_model(spark, sample_dir, tmp_path, two_trees):
@@ -130,33 +163,55 @@ class TestRetraining:
         lines = [(driver, "Team", float(place)) for place, driver in enumerate(order, 1)]
         return [line for number in rounds for line in sample.sheet((1, season, number, "Q"), *lines)]
 
-    @pytest.fixture
-    def data(self, tmp_path, two_trees):
+    def tables(self, sessions):
         entries = [(driver, "Team", 80000) for driver in self.DRIVERS]
-        return sample.write_tables(
-            tmp_path / "data",
-            event_schedule=[(*session[:3], None, None, None) for session in self.SESSIONS],
-            session_loads=[(n, *session, True, sample.at(), None) for n, session in enumerate(self.SESSIONS)],
-            laps=[lap for session in self.SESSIONS for lap in sample.laps(session, *entries)],
-            session_results=self.sheets(2024, range(1, 5), self.DRIVERS),
-        )
-
-    def test_only_a_better_candidate_replaces_the_saved_model(self, spark, data, tmp_path):
+        return {
+            "event_schedule": [(*session[:3], None, None, None) for session in sessions],
+            "session_loads": [(self.SESSIONS.index(each), *each, True, sample.at(), None) for each in sessions],
+            "laps": [lap for session in sessions for lap in sample.laps(session, *entries)],
+        }
+
+    def write_tables(self, folder, sessions):
+        history = self.sheets(2024, range(1, 5), self.DRIVERS)
+        return sample.write_tables(folder, **self.tables(sessions), session_results=history)
+
+    def test_a_running_job_sees_new_weekends_and_needs_no_archived_laps(self, spark, tmp_path, caplog):
+        data = self.write_tables(tmp_path / "data", self.SESSIONS[:4])
+        read_tables = partial(TimingTables.read, spark, data)
+        job = Retraining(read_tables, WHOLE_SEASON, TreeParameters.of(TWO_TREES), f"{tmp_path}/job")
+        Path(data, "laps.parquet", "0000.parquet").unlink()
+        (query,) = job.start(stream_table(spark, data, "session_results"), every="1 second")
+        try:
+            sample.add_file(data, "session_results", self.sheets(2025, [1], self.DRIVERS))
+            query.processAllAvailable()
+            assert job.result().isEmpty() and "[(2025, 1)] have no" in caplog.text
+
+            for name, rows in self.tables(self.SESSIONS[20:26]).items():
+                sample.add_file(data, name, rows)
+            sample.add_file(data, "session_results", self.sheets(2025, range(2, 7), self.DRIVERS))
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert_rows(job.result().select("holdout_round", "training_rows", "holdout_rows"), [(4, 28, 12)])
+
+    def test_only_a_better_candidate_replaces_the_saved_model(self, spark, tmp_path):
+        data = self.write_tables(tmp_path / "data", self.SESSIONS)
         output = str(tmp_path / "output")
-        assert live.stream_retrain_model(spark, data, output).count() == 0
+        retrain = partial(live.stream_retrain_model, spark, data, output, model=TWO_TREES)
+        assert retrain().count() == 0
 
         # A few upsets, and then the old order again: the candidate has learned the upsets.
         upsets = self.sheets(2025, range(1, 4), self.DRIVERS[::-1])
         sample.add_file(data, "session_results", upsets + self.sheets(2025, range(4, 7), self.DRIVERS))
-        (kept,) = live.stream_retrain_model(spark, data, output).collect()
+        (kept,) = retrain().collect()
         assert (kept.holdout_round, kept.training_rows, kept.holdout_rows, kept.replaced) == (4, 28, 12, False)
         assert PredictorStore(spark, f"{output}/predictor").notes()["trained_through"] == [2024, 4]
 
         # The order turns for good. The job stops after saving the candidate and before logging that.
         sample.add_file(data, "session_results", self.sheets(2025, range(7, 21), self.DRIVERS[::-1]))
-        with stop_at_call(SharedPath, "create", number=3), pytest.raises(StreamingQueryException):
-            live.stream_retrain_model(spark, data, output)
-        first, replaced = live.stream_retrain_model(spark, data, output).collect()
+        with stop_at_call(SharedPath, "create", number=5), pytest.raises(StreamingQueryException):
+            retrain()
+        first, replaced = retrain().collect()
         assert first == kept
         assert replaced.replaced and replaced.candidate_mae < replaced.saved_mae
         assert PredictorStore(spark, f"{output}/predictor").notes()["trained_through"] == [2025, 17]
