@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from polewright.relational.joins import drop_matching, lookup
+from polewright.llm.selection import without_ids
+from polewright.relational.joins import lookup
 from polewright.runtime.scratch import materialize
 
 TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[\p{Sc}%°]|\p{N}++"
@@ -90,7 +91,7 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matc
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows, unchanged, of the documents that hold no item."""
     contaminated = materialize(benchmark_matches(documents, benchmark, matching).select("doc_id").distinct())
-    return drop_matching(documents, contaminated, ["doc_id"])
+    return without_ids(documents, contaminated)
 
 
 def _placeholder(token: Column, word: Column) -> Column:

@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from polewright.llm.bag_minhash import Bags, band_keys
 from polewright.llm.batches import flattened, list_array, map_texts
+from polewright.llm.selection import with_ids, without_ids
 from polewright.llm.skew import salted_join, with_group_summary
 from polewright.relational.components import connected_components
-from polewright.relational.joins import drop_matching, keep_matching, lookup
+from polewright.relational.joins import lookup
 from polewright.runtime.scratch import materialize
 
 # A document weighs this much more than its shingles, which also bounds the number of documents in a block.
@@ -73,10 +74,8 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
     sketches = materialize(texts.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*"))
 
     members = _bucket_members(sketches)
-    candidates = keep_matching(texts, materialize(members.select("doc_id").distinct()), ["doc_id"])
-    bags = materialize(
-        candidates.dropDuplicates(["doc_id"]).select("doc_id", map_texts("text", similarity.bag, "array<bigint>").alias("bag"))
-    )
+    candidates = with_ids(texts, materialize(members.select("doc_id").distinct())).dropDuplicates(["doc_id"])
+    bags = materialize(candidates.select("doc_id", map_texts("text", similarity.bag, "array<bigint>").alias("bag")))
     classes = _components(_links_to_pivots(members, bags, similarity))
     unsettled = _unsettled_members(members, classes, bags, similarity)
 
@@ -93,10 +92,10 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     classes = near_duplicate_classes(documents, similarity)
     is_first = F.col("doc_id") == F.col("class_id")
     affected = materialize(classes.where(~is_first | (F.col("n_rows") > 1)).select("doc_id", is_first.alias("stays")))
-    untouched, repeated = drop_matching(documents, affected, ["doc_id"]), affected.where("stays")
+    untouched, repeated = without_ids(documents, affected), affected.where("stays")
     if repeated.isEmpty():
         return untouched
-    return untouched.union(keep_matching(documents, repeated, ["doc_id"]).dropDuplicates(["doc_id"]))
+    return untouched.union(with_ids(documents, repeated).dropDuplicates(["doc_id"]))
 
 
 def _components(links: DataFrame) -> DataFrame:

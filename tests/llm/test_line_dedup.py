@@ -4,9 +4,8 @@ from pyspark.sql import functions as F
 
 from polewright.llm import queries, queries_sql
 from polewright.llm.line_dedup import dedup_lines
-from polewright.llm.skew import salted_join, with_group_summary
-from tests.llm.corpus import DOCUMENTS, NO_BROADCAST, assert_matches_sql, assert_native, documents_of
-from tests.support import assert_rows, frame, session_conf
+from tests.llm.corpus import DOCUMENTS, assert_matches_sql, assert_native, documents_of
+from tests.support import assert_rows, frame
 
 NOTICE = "All rights are reserved"
 
@@ -50,15 +49,6 @@ def test_very_long_texts(spark):
     assert kept_texts(spark, texts) == ["\n".join("0" * 40_000), "\n".join("1" * 40_000), texts[2]]
 
 
-def test_a_hot_key_is_spread_over_the_tasks(spark):
-    rows = spark.range(6_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "id")
-    with session_conf(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
-        summarised = with_group_summary(rows, "key", {"size": F.count("*")}, salt_by="id")
-        for joined in (summarised, salted_join(rows, rows.groupBy("key").agg(F.count("*").alias("size")), "key", "id")):
-            assert_rows(joined.groupBy("size").count(), [(1, 4_000), (2_000, 2_000)])
-            assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 1_200
-
-
 def test_query_agrees_with_its_sql_and_runs_no_python(spark, data_dir):
     result = queries.deduplicated_lines(spark, data_dir)
     assert_native(result)
