@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polewright.relational.joins import lookup
@@ -18,7 +18,7 @@ def in_fold(doc_id: str, folds: int, fold: int) -> Column:
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """The distinct ``text`` and ``label`` of at most ``max_rows`` documents, with an equal quota for each label.
+    """The distinct ``text`` and ``label`` of at most ``max_rows`` documents, with about equal quotas for the labels.
 
     ``labels`` has ``doc_id`` and ``label``; rows with a null in either are ignored. Documents are drawn by
     a hash of their id, so the sample is the same on any cluster. Only the chosen ids, whose number is
@@ -32,15 +32,14 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> D
     if sizes.num_rows > max_rows:
         raise ValueError(f"A sample of {max_rows} rows cannot hold every label")
     quota = max_rows // max(1, sizes.num_rows)
-    expected_rows = sum(min(size, quota) for size in sizes["count"].to_pylist())
+    sample_rows = sum(min(size, quota) for size in sizes["count"].to_pylist())
 
-    # Thinning to about twice the quota first keeps the window small, however common a label is.
-    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    # A random draw times the label's size stands in for a row's place within its label, so no window is needed.
+    place = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("count")
     sized = lookup(labels, labels.sparkSession.createDataFrame(sizes, counted.schema), ["label"])
-    thinned = sized.where(draw * F.col("count") <= 2 * quota + 50)
-    place = F.row_number().over(Window.partitionBy("label").orderBy(draw, "doc_id"))
-    chosen = thinned.withColumn("place", place).where(F.col("place") <= quota).select("doc_id", "label")
+    front = sized.withColumn("place", place).where(F.col("place") <= 2 * quota + 50)
+    chosen = front.orderBy("place", "doc_id", "label").limit(sample_rows).select("doc_id", "label")
 
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     rows = rows.select(F.coalesce("text", F.lit("")).alias("text"), "label")
-    return checkpoint(rows.distinct().repartition(1 + expected_rows // ROWS_PER_TASK))
+    return checkpoint(rows.distinct().repartition(1 + sample_rows // ROWS_PER_TASK))

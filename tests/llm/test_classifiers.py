@@ -56,6 +56,8 @@ def test_sample_is_bounded_even_and_independent_of_partitioning(spark):
     one, other = (labelled_sample(rows.repartition(parts), rows, 100) for parts in (1, 5))
     assert_rows(one.groupBy("label").count(), [(0, 50), (1, 7)])
     assert_rows(one, other)
+    uneven = labelled_sample(rows, rows.withColumn("label", F.col("doc_id") < 600), 400)
+    assert [row["count"] for row in uneven.groupBy("label").count().collect()] == pytest.approx([200, 200], abs=25)
 
 
 def test_features_are_scaled_by_their_log_count_ratios(spark):
@@ -66,7 +68,8 @@ def test_features_are_scaled_by_their_log_count_ratios(spark):
 
     model = fit_classifier(documents, labels, lambda texts: [words(texts)], unit_weights, 1_000, 10)
     ratio = np.log((80 + PSEUDO_COUNT) / PSEUDO_COUNT)
-    assert model.probabilities(["yes", "no no", "x1", "yes no"]) == pytest.approx(sigmoid(np.array([ratio, -ratio, 0, 0])))
+    expected = sigmoid(np.array([ratio, -ratio, 0, 0]))
+    assert model.probabilities(["yes", "no no", "x1", "yes no"]) == pytest.approx(expected)
 
 
 def test_logistic_regression_reaches_the_optimum(examples):
@@ -91,7 +94,8 @@ def test_no_small_step_improves_on_dual_coordinate_descent(examples):
 def test_an_insult_is_found_in_any_form_and_place(toxicity):
     long_text = prose(1_000, 100_000)
     toxic = [insulting(999), f"you {INSULT.upper()}S!", f"{long_text} {INSULT}"]
-    assert toxicity.probabilities(toxic).min() > 0.7 > 0.3 > toxicity.probabilities([prose(998, 40), long_text, ""]).max()
+    assert toxicity.probabilities(toxic).min() > 0.7
+    assert toxicity.probabilities([prose(998, 40), long_text, ""]).max() < 0.3
 
 
 def test_stuttering_is_recognised_in_unseen_words(spark):
@@ -117,7 +121,9 @@ def test_filter_keeps_rows_as_they_are(spark, toxicity):
 
 
 @pytest.mark.parametrize("fit", [fit_toxicity, fit_quality])
-@pytest.mark.parametrize(("positives", "negatives", "share"), [([], [], 0.5), (["a", None], [], 0.75), ([""], [None], 0.5)])
+@pytest.mark.parametrize(
+    ("positives", "negatives", "share"), [([], [], 0.5), (["a", None], [], 0.75), ([""], [None], 0.5)]
+)
 def test_with_nothing_to_learn_every_text_scores_the_share(spark, fit, positives, negatives, share):
     model = fit(*labelled(spark, positives, negatives))
     assert_rows(documents_of(spark, [None, "some text"]).select(model.score("text")), [(share,), (share,)])
