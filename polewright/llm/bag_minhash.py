@@ -32,9 +32,10 @@ class Bags:
         found = words(texts)
         parts = list(found.ngrams((shingle_words,)))
         shingles = _by_text([part.values for part in parts], [part.owners for part in parts], len(texts))
+        word_lists = _by_text([found.values], [found.owners], len(texts))
         bags = [
             np.sort(own_shingles) if len(own_shingles) else _digest(own_words.tobytes() or text.encode())
-            for text, own_shingles, own_words in zip(texts, shingles, _by_text([found.values], [found.owners], len(texts)))
+            for text, own_shingles, own_words in zip(texts, shingles, word_lists)
         ]
         elements, owners = np.concatenate(bags), np.repeat(np.arange(len(bags)), [len(bag) for bag in bags])
         starts = run_starts(elements, owners)

@@ -75,7 +75,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, matching: Matc
 
     texts = _tokenized(documents.where(F.col("doc_id").isNotNull()).select("doc_id", "text"))
     texts = texts.withColumn("width", F.explode(F.lit(sorted(widths)).cast("array<int>")))
-    windows = _windows(texts).select("doc_id", "hash", F.col("start").alias("found_at"), _window("words").alias("found"))
+    found = F.col("start").alias("found_at"), _window("words").alias("found")
+    windows = _windows(texts).select("doc_id", "hash", *found)
     return _covered_items(_alignments(windows.join(patterns, "hash")), matching)
 
 
@@ -84,7 +85,7 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matc
     found = benchmark_matches(documents, benchmark, matching).groupBy("doc_id")
     found = found.agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
     return lookup(documents.select("doc_id"), found, ["doc_id"]).select(
-        "doc_id", F.col("item_ids").isNotNull().alias("contaminated"), F.coalesce("item_ids", F.array()).alias("item_ids")
+        "doc_id", F.isnotnull("item_ids").alias("contaminated"), F.coalesce("item_ids", F.array()).alias("item_ids")
     )
 
 
@@ -131,7 +132,8 @@ def _windows(rows: DataFrame) -> DataFrame:
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     items = _tokenized(benchmark.select("item_id", "text", F.xxhash64("text").alias("wording")))
-    items = items.withColumns({"item_tokens": F.size("words"), "width": F.least(F.size("words"), F.lit(matching.window))})
+    length = F.size("words")
+    items = items.withColumns({"item_tokens": length, "width": F.least(length, F.lit(matching.window))})
     windows = _windows(items.where(F.col("item_tokens") >= matching.min_item_tokens))
     # A window that is mostly slots would match any table of numbers or list of names.
     specific = 2 * F.size(F.filter(_window("view"), _is_slot)) <= F.col("width") + 2

@@ -104,7 +104,8 @@ def _components(links: DataFrame) -> DataFrame:
 
 
 def _merged(rows: DataFrame, components: DataFrame) -> DataFrame:
-    return lookup(rows, components, ["class_id"]).withColumn("class_id", F.coalesce("merged", "class_id")).drop("merged")
+    rows = lookup(rows, components, ["class_id"])
+    return rows.withColumn("class_id", F.coalesce("merged", "class_id")).drop("merged")
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
@@ -113,8 +114,8 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     A member's ``rank`` grows with the sizes of all its buckets. It is highest for the original among edited
     copies, and for the text with least of its own among those that quote a passage.
     """
-    originals = sketches.groupBy("fingerprint").agg(
-        F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("buckets").alias("buckets")
+    originals = sketches.groupBy("fingerprint", "size").agg(
+        F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")
     )
     entries = originals.select("doc_id", "size", F.explode("buckets").alias("bucket"))
     shared = with_group_summary(entries, "bucket", {"members": F.count("*")}, "doc_id", keep=F.col("members") > 1)
@@ -125,10 +126,11 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
 def _links_to_pivots(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
     led = with_group_summary(members, "bucket", {"pivot": F.max("rank")}, salt_by="doc_id")
     sizes = F.col("rank.size") + F.col("pivot.size")
-    possible = (F.col("doc_id") != F.col("pivot.doc_id")) & similarity.reached(F.least("rank.size", "pivot.size"), sizes)
-    pairs = materialize(led.where(possible).select(F.col("doc_id").alias("one"), F.col("pivot.doc_id").alias("other")).distinct())
+    led = led.where(similarity.reached(F.least("rank.size", "pivot.size"), sizes))
+    pairs = materialize(led.select("doc_id", "pivot.doc_id").toDF("one", "other").where("one != other").distinct())
 
-    pairs = salted_join(pairs, bags.toDF("other", "other_bag"), "other", salt_by="one").join(bags.toDF("one", "bag"), "one")
+    pairs = salted_join(pairs, bags.toDF("other", "other_bag"), "other", salt_by="one")
+    pairs = pairs.join(bags.toDF("one", "bag"), "one")
     overlap = F.size(F.array_intersect("bag", "other_bag"))
     return pairs.where(similarity.reached(overlap, F.size("bag") + F.size("other_bag"))).select("one", "other")
 

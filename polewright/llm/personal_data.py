@@ -138,9 +138,13 @@ RECOGNIZERS = (
     ),
     Recognizer("phone", matches(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone, 0.7, _PHONE_WORDS),
     Recognizer("iban", account_numbers, passes_mod_97, 0.8, "account bank compte cuenta iban konto transfer"),
-    Recognizer("ipv6", matches(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}\b"), _is_ipv6, 0.6, _ADDRESS_WORDS),
+    Recognizer(
+        "ipv6", matches(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}\b"), _is_ipv6, 0.6, _ADDRESS_WORDS
+    ),
     Recognizer("ssn", matches(r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"), _is_ssn, 0.4, "security social ssn"),
-    Recognizer("local_phone", matches(r"(?<![\w+])\(?[0-9]{2,5}\)?(?:[ ./-][0-9]{2,8}){1,4}\b"), _is_phone, 0.3, _PHONE_WORDS),
+    Recognizer(
+        "local_phone", matches(r"(?<![\w+])\(?[0-9]{2,5}\)?(?:[ ./-][0-9]{2,8}){1,4}\b"), _is_phone, 0.3, _PHONE_WORDS
+    ),
     Recognizer(
         "secret",
         matches(r"""(?:[=:]|Bearer) ?["']?([A-Za-z0-9_+-][A-Za-z0-9_+/-]{15,})""", group=1),
@@ -182,7 +186,9 @@ def personal_data(
     return map_texts(text, spans_of, SPANS_TYPE)
 
 
-def redacted(text: Column | str, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE) -> Column:
+def redacted(
+    text: Column | str, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
+) -> Column:
     """The text with ``<KIND>`` in place of each span. Overlapping spans give one mark, and null gives empty text."""
 
     def redact(one: str) -> str:

@@ -11,7 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from polewright.llm.batches import flattened
@@ -28,7 +28,7 @@ def quantized(embeddings: DataFrame, id_column: str, vector_column: str, scale:
 
     A vector that is null, or holds a null or non-finite component, is left out.
     """
-    vectors = embeddings.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
+    vectors = embeddings.select(id_column, F.col(vector_column).cast("array<double>")).toDF("id", "vector")
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     return vectors.where(finite).select(
         "id",
@@ -62,11 +62,12 @@ def top_k(
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search(block, shard, k, skip_own_id)
 
-    def grouped(rows: DataFrame, shard: Column, block: Column):
-        cells = rows.withColumns({"shard": shard}).withColumns({"block": block})
+    def grouped(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
+        cells = rows.withColumn("shard", shard).withColumn("block", block)
         return cells.repartition(tasks, "shard", "block").groupBy("shard", "block")
 
-    cells = grouped(queries, _each_of(shards), _one_of(blocks)).cogroup(grouped(corpus, _one_of(shards), _each_of(blocks)))
+    asked = grouped(queries, _each_of(shards), _one_of(blocks))
+    cells = asked.cogroup(grouped(corpus, _one_of(shards), _each_of(blocks)))
     best = cells.applyInArrow(search, "query_id bigint, id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return best.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)

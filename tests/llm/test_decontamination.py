@@ -40,7 +40,8 @@ CASES = [
 def test_copies_and_consistent_changes_are_found(spark, broadcast_bytes):
     documents = documents_of(spark, [f"{prose(n, 30)} {text} {prose(-n, 30)}" for n, (text, _) in enumerate(CASES)])
     with session_conf(spark, NO_BROADCAST):
-        found = benchmark_matches(documents, frame(spark, [(7, QUESTION)], ITEMS), Matching(broadcast_bytes=broadcast_bytes))
+        items = frame(spark, [(7, QUESTION)], ITEMS)
+        found = benchmark_matches(documents, items, Matching(broadcast_bytes=broadcast_bytes))
         assert ("BroadcastHashJoin" in final_plan(found)) == bool(broadcast_bytes)
     expected = [(doc_id, 7, changed) for doc_id, (_, changed) in enumerate(CASES) if changed is not None]
     assert_rows(found.select("doc_id", "item_id", "reparameterised"), expected)
@@ -55,7 +56,8 @@ def test_short_items_match_whole_and_rows_of_numbers_only_literally(spark):
 
 def test_odd_rows(spark):
     clean = [(1, None), (2, ""), (3, "fine"), (3, "fine"), (None, QUESTION), (4, "1," * 200_000)]
-    dirty = [(5, QUESTION), (5, QUESTION), (6, f"{prose(1, 200_000)} {CHANGED}"), (7, prose(2, 20)), (8, QUESTION * 300)]
+    long_text = f"{prose(1, 200_000)} {CHANGED}"
+    dirty = [(5, QUESTION), (5, QUESTION), (6, long_text), (7, prose(2, 20)), (8, QUESTION * 300)]
     extra = {name: F.lit("x") for name in ("item_id", "words", "start", "hash")}
     documents = frame(spark, clean + dirty, DOCUMENTS).withColumns(extra)
     items = frame(spark, [(1, QUESTION), (1, QUESTION), (2, None), (3, ""), (None, prose(2, 20))], ITEMS)

@@ -40,14 +40,20 @@ def edited(text, seed, edits):
 
 
 def bags_of(*weight_lists):
-    rows = [(owner, n + 1, weight) for owner, weights in enumerate(weight_lists) for n, weight in enumerate(weights) if weight]
+    rows = [(bag, n, weight) for bag, weights in enumerate(weight_lists) for n, weight in enumerate(weights) if weight]
     owners, elements, weights = map(np.array, zip(*rows))
     return Bags(mix(elements.astype(np.uint64)), weights, owners)
 
 
 @pytest.mark.parametrize(
     ("one", "other"),
-    [([1], [2]), ([5], [7]), ([3, 20, 0, 1], [30, 7, 4, 1]), ([1_000_000, 1], [700_000, 9]), ([1] * 900, [0] * 100 + [1] * 800)],
+    [
+        ([1], [2]),
+        ([5], [7]),
+        ([3, 20, 0, 1], [30, 7, 4, 1]),
+        ([1_000_000, 1], [700_000, 9]),
+        ([1] * 900, [0] * 100 + [1] * 800),
+    ],
 )
 def test_signatures_agree_as_often_as_the_weighted_jaccard_similarity(one, other):
     first, second = bags_of(one, other).signatures(20_000)

@@ -46,7 +46,8 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, folder):
         assert docs.dtypes == documents.dtypes, name
         assert {row.doc_id for row in docs.collect()} == remaining, name
 
-    assert_rows(docs.where("doc_id <= 100 OR doc_id = 302"), documents.where("doc_id <= 100 OR doc_id = 302").distinct())
+    untouched = "doc_id <= 100 OR doc_id = 302"
+    assert_rows(docs.where(untouched), documents.where(untouched).distinct())
     assert_rows(docs.where("doc_id = 300"), [(300, prose(300, 60), None, "web", len(prose(300, 60)))])
 
 

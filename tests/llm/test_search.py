@@ -93,4 +93,5 @@ def test_scores_never_overflow_silently():
 
 
 def test_query_agrees_with_its_sql(spark, data_dir):
-    assert_matches_sql(queries.nearest_embeddings(spark, data_dir), data_dir, "embeddings", queries_sql.NEAREST_EMBEDDINGS)
+    result = queries.nearest_embeddings(spark, data_dir)
+    assert_matches_sql(result, data_dir, "embeddings", queries_sql.NEAREST_EMBEDDINGS)

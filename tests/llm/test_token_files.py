@@ -103,7 +103,8 @@ def test_written_files_hold_exactly_the_ids_and_count_back(spark, tmp_path):
     expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
     documents = documents_of(spark, texts).withColumn("ids", F.lit(0)).coalesce(1)
-    write_token_files(documents, Encoding.from_file(tokenizer_file(BYTES), end_id, specials_as_text=True), f"{tmp_path}/t")
+    encoding = Encoding.from_file(tokenizer_file(BYTES), end_id, specials_as_text=True)
+    write_token_files(documents, encoding, f"{tmp_path}/t")
     (file,) = tmp_path.glob("t/part-*")
     assert np.fromfile(file, "<u2").tolist() == [token for ids in expected for token in (*ids, end_id)]
     rows = sorted(counted(spark, tmp_path / "t", end_id, block_tokens=1_000))
