@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -17,6 +17,16 @@ from polewright.llm.ngrams import run_starts
 
 CHUNK_BYTES = 1 << 17
 ROW_BYTES = 256
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 22
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session sets a size of its own.
+
+    A batch is held several times over outside the JVM's heap, where an executor has little room.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def slices(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
@@ -33,6 +43,7 @@ def decoded(texts: pa.Array) -> list[str]:
 
 def map_texts(text: Column | str, function: Callable[[list[str]], Sequence], result_type: str) -> Column:
     """A column of what ``function`` returns for each of the texts that it is given."""
+    use_small_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from polewright.llm.batches import use_small_batches
 from polewright.relational.joins import lookup
 from polewright.runtime.scratch import checkpoint
 
@@ -26,6 +27,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> D
     """
     if not 0 < max_rows <= MAX_SAMPLE_ROWS:
         raise ValueError(f"A sample holds 1 to {MAX_SAMPLE_ROWS} rows, not {max_rows}")
+    use_small_batches(documents.sparkSession)
     labels = labels.select("doc_id", "label").dropna().distinct()
     counted = labels.groupBy("label").count()
     sizes = counted.limit(max_rows + 1).toArrow()

@@ -11,13 +11,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
-from polewright.llm.batches import decoded, flattened, list_array, slices
+from polewright.llm.batches import decoded, flattened, list_array, slices, use_small_batches
 
-WORD_CHUNK_BYTES = 1 << 22
+WORD_CHUNK_BYTES = 6 << 20
 REMEMBERED_WORDS = 750_000
 WORDS_PER_CALL = 200
 _PROBE = "It's  two\twords,\nand 12 more. "
@@ -80,6 +80,7 @@ class Encoding:
                 for _, ids, lengths in encode(texts):
                     yield id_bytes(ids, lengths, dtype)
 
+        use_small_batches(SparkSession.active())
         return F.arrow_udf(tokenize, "binary")(text)
 
 
@@ -122,7 +123,10 @@ class _WordMemory:
 
     def _places(self, distinct: pa.Array) -> np.ndarray:
         """Where each word is in the memory, after adding those that were not."""
-        places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
+        # The memory is looked up among these words, and not they in it, which keeps the hash table small.
+        matches = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._words) + np.arange(len(unknown))
         new_words = distinct.take(unknown)
