@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -13,16 +14,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import AddedToken, Tokenizer, pre_tokenizers
 
 from polewright.llm.batches import decoded, flattened, list_array, slices, use_small_batches
 
 WORD_CHUNK_BYTES = 6 << 20
 REMEMBERED_WORDS = 750_000
-WORDS_PER_CALL = 200
+WORDS_PER_CALL = 100
 _PROBE = "It's  two\twords,\nand 12 more. "
 
+# Most words are plain: letters of Latin-1, perhaps followed by one mark of punctuation.
+_LETTERS, _MARKS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100)))), ".,;:!?"
+_PLAIN_WORD = f"^[{_LETTERS}]+[{_MARKS}]?$"
+
 Encoded = tuple[np.ndarray, np.ndarray]
+WordTokenizer = Callable[[pa.Array], pa.ListArray]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -107,14 +113,13 @@ class _WordMemory:
     """Tokenizes texts word by word, and remembers the ids of a bounded number of words."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        # No word holds a line feed, so a token of its own for it marks where each word's ids end.
-        tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-        self._tokenizer, self._boundary = tokenizer, tokenizer.token_to_id("\n")
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+        self._tokenize_any = _word_tokenizer(tokenizer)
+        self._tokenize_plain = _plain_word_tokenizer(tokenizer, self._tokenize_any)
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> Encoded:
         split = pc.ascii_split_whitespace(texts.fill_null(""))
-        words = split.flatten().cast(pa.binary()).dictionary_encode()
+        words = split.flatten().cast(pa.string()).dictionary_encode()
         places = self._places(words.dictionary)
         ids, word_lengths = flattened(self._ids.take(places).take(words.indices))
         # Common words come early, so those that were met first are the ones worth keeping.
@@ -127,16 +132,39 @@ class _WordMemory:
         matches = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
         places = np.full(len(distinct), -1)
         places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
-        unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._words) + np.arange(len(unknown))
-        new_words = distinct.take(unknown)
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, self._tokenize(new_words.to_numpy(zero_copy_only=False))])
+        plain = pc.match_substring_regex(distinct, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        for tokenize, suited in ((self._tokenize_plain, plain), (self._tokenize_any, ~plain)):
+            unknown = np.flatnonzero(suited & (places < 0))
+            places[unknown] = len(self._words) + np.arange(len(unknown))
+            self._words = pa.concat_arrays([self._words, distinct.take(unknown)])
+            self._ids = pa.concat_arrays([self._ids, tokenize(distinct.take(unknown))])
         return places
 
-    def _tokenize(self, words: np.ndarray) -> pa.ListArray:
-        lines = (b"\n".join(words[start : start + WORDS_PER_CALL]) for start in range(0, len(words), WORDS_PER_CALL))
-        lists = (_encode(self._tokenizer, [line.decode(errors="replace") + "\n"])[0] for line in lines)
+
+def _word_tokenizer(tokenizer: Tokenizer, normalize: Callable[[str], str] = str) -> WordTokenizer:
+    """Tokenizes many words in one call. No word holds a line feed, so a token for it marks where each one ends."""
+    tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+
+    def tokenize(words: pa.Array) -> pa.ListArray:
+        raw = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        lines = (b"\n".join(raw[start : start + WORDS_PER_CALL]) for start in range(0, len(raw), WORDS_PER_CALL))
+        lists = (_encode(tokenizer, [normalize(line.decode(errors="replace")) + "\n"])[0] for line in lines)
         ids = np.fromiter(chain.from_iterable(lists), np.uint32)
-        is_boundary = ids == self._boundary
+        is_boundary = ids == tokenizer.token_to_id("\n")
         return list_array(ids[~is_boundary], np.diff(np.flatnonzero(is_boundary), prepend=-1) - 1)
+
+    return tokenize
+
+
+def _plain_word_tokenizer(tokenizer: Tokenizer, tokenize_any: WordTokenizer) -> WordTokenizer:
+    """For plain words, the model without the tokenizer's regular expressions, which take half of its time.
+
+    That suits a byte-level tokenizer that lower-cases and sets punctuation apart. It is used only if it gives the
+    same ids for every letter and mark.
+    """
+    light = Tokenizer(tokenizer.model)
+    steps = [pre_tokenizers.Punctuation(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+    light.pre_tokenizer = pre_tokenizers.Sequence(steps)
+    tokenize = _word_tokenizer(light, str.lower)
+    probe = pa.array([f"{letter}Ab{letter}{mark}" for letter in _LETTERS for mark in ("", *_MARKS)])
+    return tokenize if tokenize(probe) == tokenize_any(probe) else tokenize_any

@@ -55,6 +55,21 @@ def test_word_by_word_gives_the_ids_of_the_whole_text(both_ways, texts):
     assert encoded(encode, texts) == expected
 
 
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.from_regex(tokens._PLAIN_WORD, fullmatch=True), min_size=1))
+def test_plain_words_get_the_ids_of_the_full_tokenizer(both_ways, words):
+    encode, tokenizer = both_ways
+    assert encoded(encode, words) == [tokenizer.encode(word, add_special_tokens=False).ids + [END] for word in words]
+
+
+def test_a_tokenizer_that_keeps_case_takes_no_short_cut(tmp_path):
+    tokenizer = Tokenizer.from_file(tokenizer_file(WORDS))
+    tokenizer.normalizer = None
+    tokenizer.save(f"{tmp_path}/cased.json")
+    fast, plain = (Encoding.from_file(f"{tmp_path}/cased.json", END, by_word=flag).encoder() for flag in (True, False))
+    assert encoded(fast, ["Mixed Case, here."]) == encoded(plain, ["Mixed Case, here."])
+
+
 def test_a_full_word_memory_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 20)
     monkeypatch.setattr(tokens, "WORD_CHUNK_BYTES", 2_000)
