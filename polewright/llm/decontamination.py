@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from polewright.llm.selection import without_ids
+from polewright.llm.selection import possibly_among, without_ids
 from polewright.relational.joins import lookup
 from polewright.runtime.scratch import materialize
 
@@ -49,8 +49,8 @@ class Matching:
 
     Matching windows of ``window`` tokens must cover ``min_tokens`` of the item's tokens, or ``min_share`` of
     them. An item shorter than a window is matched whole, unless it has fewer than ``min_item_tokens`` and so
-    would match ordinary prose. Up to ``broadcast_bytes`` of benchmark windows are broadcast; more are joined
-    by a shuffle, with the same result.
+    would match ordinary prose. Up to ``broadcast_bytes`` of benchmark windows are broadcast. More are joined
+    by a shuffle, with the same result, after a bitmap of their hashes has ruled out most windows of the corpus.
     """
 
     window: int = 8
@@ -70,14 +70,15 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, matching: Matc
     patterns = materialize(_item_windows(benchmark, matching))
     row_bytes = 200 + 2 * F.octet_length(F.array_join("expected", " ")) + 32 * F.size("expected")
     widths, size = patterns.agg(F.collect_set(F.size("expected")), F.zeroifnull(F.sum(row_bytes))).first()
-    if size <= matching.broadcast_bytes:
-        patterns = F.broadcast(patterns)
 
     texts = _tokenized(documents.where(F.col("doc_id").isNotNull()).select("doc_id", "text"))
-    texts = texts.withColumn("width", F.explode(F.lit(sorted(widths)).cast("array<int>")))
+    windows = _windows(texts.withColumn("width", F.explode(F.lit(sorted(widths)).cast("array<int>"))))
+    if size <= matching.broadcast_bytes:
+        patterns = F.broadcast(patterns)
+    else:
+        windows = possibly_among(windows, patterns, "hash")
     found = F.col("start").alias("found_at"), _window("words").alias("found")
-    windows = _windows(texts).select("doc_id", "hash", *found)
-    return _covered_items(_alignments(windows.join(patterns, "hash")), matching)
+    return _covered_items(_alignments(windows.select("doc_id", "hash", *found).join(patterns, "hash")), matching)
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:

@@ -18,21 +18,26 @@ BITMAP_WORDS = 1 << 20
 
 def with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is among the distinct ``ids``, which are read twice and should be materialized."""
-    return keep_matching(_by_bitmap(documents, ids, "left_semi"), ids, ["doc_id"])
+    return keep_matching(possibly_among(documents, ids, "doc_id"), ids, ["doc_id"])
 
 
 def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The other rows. ``documents`` is scanned twice, which costs far less than shuffling it."""
-    doubtful = _by_bitmap(documents, ids, "left_semi")
-    return _by_bitmap(documents, ids, "left_anti").union(drop_matching(doubtful, ids, ["doc_id"]))
+    doubtful = possibly_among(documents, ids, "doc_id")
+    return _by_bitmap(documents, ids, "doc_id", "left_anti").union(drop_matching(doubtful, ids, ["doc_id"]))
 
 
-def _place() -> tuple[Column, Column]:
-    hashed = "xxhash64(bigint(doc_id))"
+def possibly_among(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """All rows whose whole-number ``key`` is in ``table``, and a few others. The rows are not shuffled."""
+    return _by_bitmap(rows, table, key, "left_semi")
+
+
+def _place(key: str) -> tuple[Column, Column]:
+    hashed = f"xxhash64(bigint({key}))"
     return F.expr(f"pmod({hashed} >> 6, {BITMAP_WORDS})"), F.expr(f"shiftleft(1L, int({hashed} & 63))")
 
 
-def _by_bitmap(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    word, bit = _place()
-    bitmap = ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    return documents.join(F.broadcast(bitmap), (bitmap["word"] == word) & (bitmap["bits"].bitwiseAND(bit) != 0), how)
+def _by_bitmap(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+    word, bit = _place(key)
+    bitmap = table.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return rows.join(F.broadcast(bitmap), (bitmap["word"] == word) & (bitmap["bits"].bitwiseAND(bit) != 0), how)

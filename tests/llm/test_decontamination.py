@@ -42,11 +42,22 @@ def test_copies_and_consistent_changes_are_found(spark, broadcast_bytes):
     with session_conf(spark, NO_BROADCAST):
         items = frame(spark, [(7, QUESTION)], ITEMS)
         found = benchmark_matches(documents, items, Matching(broadcast_bytes=broadcast_bytes))
-        assert ("BroadcastHashJoin" in final_plan(found)) == bool(broadcast_bytes)
+        broadcast_joins = set(re.findall(r"BroadcastHashJoin .*, (\w+), Build", final_plan(found)))
+        assert broadcast_joins == {"Inner" if broadcast_bytes else "LeftSemi"}
     expected = [(doc_id, 7, changed) for doc_id, (_, changed) in enumerate(CASES) if changed is not None]
     assert_rows(found.select("doc_id", "item_id", "reparameterised"), expected)
 
 
+def test_a_benchmark_too_large_to_broadcast_shuffles_few_windows(spark, capsys):
+    documents = documents_of(spark, [f"{prose(1, 5_000)} {QUESTION}", prose(2, 5_000)])
+    with session_conf(spark, NO_BROADCAST):
+        found = benchmark_matches(documents, frame(spark, [(7, QUESTION)], ITEMS), Matching(broadcast_bytes=0))
+        assert [row.doc_id for row in found.collect()] == [0]
+    found.explain("formatted")
+    shuffled_rows = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert 0 < max(map(float, shuffled_rows)) < 100
+
+
 def test_short_items_match_whole_and_rows_of_numbers_only_literally(spark):
     items = [(1, "why is the sky green"), (2, "the sky"), (3, "1 2 3 4 5 6 7 8 9")]
     texts = ["So, why is the sky green?", "why is the sky blue", "9 8 7 6 5 4 3 2 1", "1, 2, 3, 4, 5, 6, 7, 8, 9"]
