@@ -32,6 +32,11 @@ class SharedPath:
         """The absolute form, with its scheme, in which two spellings of one path are equal."""
         return self._fs.makeQualified(self._path).toString()
 
+    def split(self) -> tuple[str, str]:
+        """The folder that holds this path, and its name there."""
+        path = self._fs.makeQualified(self._path)
+        return path.getParent().toString(), path.getName()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

@@ -1,4 +1,8 @@
-"""CSV outputs. Each is a folder of part files with a header, which a rerun replaces."""
+"""CSV outputs. Each is a folder of part files with a header, which a rerun replaces.
+
+An output is written aside and takes its place by a rename, so a run that fails leaves the earlier one whole.
+The earlier one is not deleted: it is kept in the folder ``_replaced`` beside the output, which readers skip.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +17,7 @@ from polewright.columns import PREDICTED
 from polewright.errors import SettingsError
 from polewright.relational.joins import lookup
 from polewright.relational.ranking import with_ranks
-from polewright.runtime.files import SharedPath, unique_name
+from polewright.runtime.files import NewFolder, SharedPath, unique_name
 from polewright.runtime.scratch import materialize
 
 # RFC 4180 quoting, with white space and line breaks inside values left as they are.
@@ -27,11 +31,12 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+REPLACED = "_replaced"
 _WRITTEN_BY_SPARK = re.compile(r"part-.*\.csv|_SUCCESS|_temporary")
 
 
 def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Fail unless ``path`` is free or holds only an earlier CSV output, so that a typo destroys nothing."""
+    """Fail unless ``path`` is free or holds only an earlier CSV output, so that a typo displaces nothing."""
     target = SharedPath(spark, path)
     if target.is_file() or not all(map(_WRITTEN_BY_SPARK.fullmatch, target.names())):
         raise SettingsError(f"{path} holds something other than an earlier output; choose another path")
@@ -46,7 +51,17 @@ def write_csv(rows: DataFrame, path: str) -> None:
     elif len(rows.columns) == 1:
         # A lone null would make a blank line, which no reader counts as a row.
         rows = rows.select(F.col(rows.columns[0]).cast("string")).fillna("")
-    rows.write.mode("overwrite").options(**options).csv(path)
+
+    target = SharedPath(rows.sparkSession, path)
+    parent, name = target.split()
+    draft = NewFolder(rows.sparkSession, parent, "_draft")
+    try:
+        rows.write.options(**options).csv(str(draft / "rows"))
+        if target.exists():
+            target.move_to(SharedPath(rows.sparkSession, parent) / REPLACED / unique_name(name))
+        (draft / "rows").move_to(target)
+    finally:
+        draft.remove()
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
