@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from polewright.llm.bag_minhash import Bags, band_keys
 from polewright.llm.batches import flattened, list_array, map_texts
-from polewright.llm.selection import with_ids, without_ids
-from polewright.llm.skew import salted_join, with_group_summary
+from polewright.llm.selection import possibly_among, with_ids, without_ids
+from polewright.llm.skew import with_group_summary, with_rare_group_summary
 from polewright.relational.components import connected_components
 from polewright.relational.joins import lookup
 from polewright.runtime.scratch import materialize
@@ -31,6 +31,8 @@ from polewright.runtime.scratch import materialize
 # A document weighs this much more than its shingles, which also bounds the number of documents in a block.
 DOCUMENT_WEIGHT = 200
 SLAB_COLUMNS = 2_048
+# A pivot's bag is sent once for every so many members of its buckets, and at most so many times.
+MEMBERS_PER_COPY, MAX_COPIES = 512, 1 << 16
 
 
 @dataclass(frozen=True)
@@ -74,9 +76,10 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
     sketches = materialize(texts.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*"))
 
     members = _bucket_members(sketches)
-    candidates = with_ids(texts, materialize(members.select("doc_id").distinct())).dropDuplicates(["doc_id"])
-    bags = materialize(candidates.select("doc_id", map_texts("text", similarity.bag, "array<bigint>").alias("bag")))
-    classes = _components(_links_to_pivots(members, bags, similarity))
+    checks = _pivot_checks(members, similarity)
+    candidates = possibly_among(texts, checks, "doc_id").dropDuplicates(["doc_id"]).join(checks, "doc_id")
+    bags = materialize(candidates.withColumn("bag", map_texts("text", similarity.bag, "array<bigint>")).drop("text"))
+    classes = materialize(_components(_links_to_pivots(bags, similarity)))
     unsettled = _unsettled_members(members, classes, bags, similarity)
 
     documents = sketches.groupBy("doc_id", "fingerprint").agg(F.count("*").alias("n_rows"))
@@ -100,7 +103,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 def _components(links: DataFrame) -> DataFrame:
     components = connected_components(links, "one", "other")
-    return materialize(components.select(F.col("node").alias("class_id"), F.col("component").alias("merged")))
+    return components.select(F.col("node").alias("class_id"), F.col("component").alias("merged"))
 
 
 def _merged(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -117,22 +120,41 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     originals = sketches.groupBy("fingerprint", "size").agg(
         F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")
     )
-    entries = originals.select("doc_id", "size", F.explode("buckets").alias("bucket"))
-    shared = with_group_summary(entries, "bucket", {"members": F.count("*")}, "doc_id", keep=F.col("members") > 1)
+    entries = materialize(originals.drop("fingerprint")).select("doc_id", "size", F.explode("buckets").alias("bucket"))
+    shared = with_rare_group_summary(entries, "bucket", {"members": F.count("*")}, "doc_id", keep=F.col("members") > 1)
     company = F.sum("members").over(Window.partitionBy("doc_id"))
     return materialize(shared.withColumn("rank", F.struct(company.alias("company"), "doc_id", "size")).drop("size"))
 
 
-def _links_to_pivots(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
+def _pivot_checks(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per member: the copies of ``pivots`` that it is checked against, and how many ``copies`` of its own are needed.
+
+    A member has at most one pivot for each band. Both columns travel with the text, so that a bag is shuffled only
+    to where it is compared.
+    """
     led = with_group_summary(members, "bucket", {"pivot": F.max("rank")}, salt_by="doc_id")
     sizes = F.col("rank.size") + F.col("pivot.size")
-    led = led.where(similarity.reached(F.least("rank.size", "pivot.size"), sizes))
-    pairs = materialize(led.select("doc_id", "pivot.doc_id").toDF("one", "other").where("one != other").distinct())
+    is_pivot, most_overlap = F.col("doc_id") == F.col("pivot.doc_id"), F.least("rank.size", "pivot.size")
+    copies = F.least(F.ceil(F.col("pivot.company") / MEMBERS_PER_COPY), F.lit(MAX_COPIES))
+    copy = F.struct(F.col("pivot.doc_id").alias("pivot"), F.pmod(F.xxhash64("doc_id"), copies).alias("copy"))
+    checks = led.groupBy("doc_id").agg(
+        F.collect_set(F.when(~is_pivot & similarity.reached(most_overlap, sizes), copy)).alias("pivots"),
+        F.max(F.when(is_pivot, copies)).alias("copies"),
+    )
+    return materialize(checks)
+
+
+def _links_to_pivots(bags: DataFrame, similarity: Similarity) -> DataFrame:
+    copies = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
+    pivots = bags.select("doc_id", copies, "bag").toDF("pivot", "copy", "pivot_bag")
+    pairs = bags.select("doc_id", "bag", F.inline("pivots")).join(pivots, ["pivot", "copy"])
+    near = similarity.reached(F.size(F.array_intersect("bag", "pivot_bag")), F.size("bag") + F.size("pivot_bag"))
+    return pairs.where(near).select("doc_id", "pivot").toDF("one", "other")
+
 
-    pairs = salted_join(pairs, bags.toDF("other", "other_bag"), "other", salt_by="one")
-    pairs = pairs.join(bags.toDF("one", "bag"), "one")
-    overlap = F.size(F.array_intersect("bag", "other_bag"))
-    return pairs.where(similarity.reached(overlap, F.size("bag") + F.size("other_bag"))).select("one", "other")
+def _bags_for(rows: DataFrame, bags: DataFrame) -> DataFrame:
+    """The bags that a join with ``rows`` needs. Most of the others are ruled out before they are shuffled."""
+    return possibly_among(bags.select("doc_id", "bag"), rows, "doc_id")
 
 
 def _spanning_classes(rows: DataFrame, key: str, **summary: Column) -> DataFrame:
@@ -146,7 +168,7 @@ def _unsettled_members(members: DataFrame, classes: DataFrame, bags: DataFrame,
     members = _merged(members.where(F.col("members") > 2).withColumn("class_id", F.col("doc_id")), classes)
     members = materialize(_spanning_classes(members, "bucket"))
 
-    documents = members.select("doc_id", "class_id").distinct().join(bags, "doc_id")
+    documents = members.select("doc_id", "class_id").distinct().join(_bags_for(members, bags), "doc_id")
     shingles = documents.select("doc_id", "class_id", F.explode_outer("bag").alias("shingle"))
     shared = _spanning_classes(shingles, "shingle").groupBy("doc_id").agg(F.count("*").alias("shared"))
     # At best, another text consists of just the shingles that this one shares with other classes.
@@ -160,18 +182,19 @@ def _links_between_blocks(members: DataFrame, bags: DataFrame, similarity: Simil
     A document is in one block for all its buckets, so two blocks meet once however many bands they share. The
     class that leads a bucket gets blocks of its own, which need not meet each other.
     """
-    members = materialize(_spanning_classes(members, "bucket", lead=F.max_by("class_id", "rank")))
+    members = _spanning_classes(members, "bucket", lead=F.max_by("class_id", "rank"))
     home = F.max_by("lead", F.struct("members", "lead"))
     documents = members.groupBy("doc_id", "class_id", "rank.size").agg(
-        F.xxhash64(home, home == F.col("class_id")).alias("pool")
+        F.xxhash64(home, home == F.col("class_id")).alias("pool"),
+        F.collect_list(F.struct("bucket", (F.col("class_id") != F.col("lead")).alias("outsider"))).alias("buckets"),
     )
     blocks = F.ceil(F.sum(F.col("size") + DOCUMENT_WEIGHT) / similarity.block_shingles)
     documents = with_group_summary(documents, "pool", {"blocks": blocks}, salt_by="doc_id")
     block = F.xxhash64("pool", F.pmod(F.xxhash64("doc_id"), "blocks"))
-    documents = materialize(documents.select("doc_id", "class_id", block.alias("block")))
+    documents = materialize(documents.select("doc_id", "class_id", "buckets", block.alias("block")))
 
-    present = members.join(documents.drop("class_id"), "doc_id").groupBy("bucket", "block")
-    present = present.agg(F.bool_or(F.col("class_id") != F.col("lead")).alias("outsiders"))
+    present = documents.select("block", F.inline("buckets")).groupBy("bucket", "block")
+    present = present.agg(F.bool_or("outsider").alias("outsiders"))
     meetings = present.where("outsiders").select("bucket", F.col("block").alias("visitor")).join(present, "bucket")
     meetings = meetings.select(F.least("block", "visitor").alias("left"), F.greatest("block", "visitor").alias("right"))
     seats = meetings.distinct().withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
@@ -180,7 +203,7 @@ def _links_between_blocks(members: DataFrame, bags: DataFrame, similarity: Simil
         left, right = (rows.filter(pc.equal(rows["block"], rows[side])) for side in ("left", "right"))
         return _joining_links(left, right, similarity)
 
-    seated = documents.join(bags, "doc_id").join(seats, "block")
+    seated = documents.drop("buckets").join(_bags_for(documents, bags), "doc_id").join(seats, "block")
     return seated.groupBy("left", "right").applyInArrow(link, "one bigint, other bigint")
 
 

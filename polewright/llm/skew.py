@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from polewright.llm.selection import possibly_among
+from polewright.runtime.scratch import materialize
+
 SALTS = 64
 
 
@@ -21,22 +24,27 @@ def with_group_summary(
     Unlike a window, this never brings a group together: the aggregates are combined on the map side.
     """
     rows = _salted(rows, salt_by)
-    groups = rows.groupBy(key).agg(_salts_in_use(), *(column.alias(name) for name, column in summary.items()))
+    groups = _summarised(rows, key, summary)
     return _joined(rows, groups if keep is None else groups.where(keep), key)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, salt_by: str) -> DataFrame:
-    """The inner join of ``rows`` with ``table``, which has one row per key."""
+def with_rare_group_summary(
+    rows: DataFrame, key: str, summary: dict[str, Column], salt_by: str, keep: Column
+) -> DataFrame:
+    """The same for a whole-number key of which few groups are kept. Most rows of the others are not shuffled."""
     rows = _salted(rows, salt_by)
-    return _joined(rows, rows.groupBy(key).agg(_salts_in_use()).join(table, key), key)
+    groups = materialize(_summarised(rows, key, summary).where(keep))
+    return _joined(possibly_among(rows, groups, key), groups, key)
 
 
 def _salted(rows: DataFrame, salt_by: str) -> DataFrame:
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(SALTS)).cast("int"))
+    # Unlike a remainder, this is never null. The join then filters neither side, and both share earlier shuffles.
+    return rows.withColumn("_salt", F.xxhash64(salt_by).bitwiseAND(SALTS - 1).cast("int"))
 
 
-def _salts_in_use() -> Column:
-    return F.bit_or(F.expr("shiftleft(1L, _salt)")).alias("_salts")
+def _summarised(rows: DataFrame, key: str, summary: dict[str, Column]) -> DataFrame:
+    salts = F.bit_or(F.expr("shiftleft(1L, _salt)")).alias("_salts")
+    return rows.groupBy(key).agg(salts, *(column.alias(name) for name, column in summary.items()))
 
 
 def _joined(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:

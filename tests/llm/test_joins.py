@@ -4,18 +4,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from polewright.llm import selection
-from polewright.llm.skew import salted_join, with_group_summary
+from polewright.llm.skew import with_group_summary, with_rare_group_summary
 from tests.llm.corpus import NO_BROADCAST
 from tests.support import assert_rows, session_conf
 
 
-def test_a_hot_key_is_spread_over_the_tasks(spark):
-    rows = spark.range(6_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "id")
+@pytest.mark.parametrize("summarise", [with_group_summary, with_rare_group_summary])
+def test_a_hot_key_is_spread_over_the_tasks(spark, summarise):
+    rows = spark.range(6_002).selectExpr("if(id >= 6000, -2, if(id % 3 = 0, -1, id)) AS key", "id")
     with session_conf(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
-        summarised = with_group_summary(rows, "key", {"size": F.count("*")}, salt_by="id")
-        for joined in (summarised, salted_join(rows, rows.groupBy("key").agg(F.count("*").alias("size")), "key", "id")):
-            assert_rows(joined.groupBy("size").count(), [(1, 4_000), (2_000, 2_000)])
-            assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 1_200
+        joined = summarise(rows, "key", {"size": F.count("*")}, salt_by="id", keep=F.col("size") != 2)
+        assert_rows(joined.groupBy("size").count(), [(1, 4_000), (2_000, 2_000)])
+        assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 1_200
 
 
 @pytest.mark.parametrize("words", [1, 4, selection.BITMAP_WORDS])
