@@ -1,7 +1,7 @@
 """Linear text classifiers over n-gram indicators that are scaled by naive Bayes log-count ratios.
 
 The method is that of Wang and Manning, "Baselines and Bigrams" (2012). Spark counts the n-grams of a
-bounded sample, keeps those that tell the classes apart and turns the sample into sparse rows. Only those
+bounded sample, keeps all that tell the classes apart and turns the sample into sparse rows. Only those
 rows reach the solver, and the fitted model scores a corpus without a shuffle.
 """
 
@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from polewright.llm.batches import decoded, flattened, list_array, map_texts, slices
+from polewright.llm.batches import decoded, list_array, map_texts, slices
+from polewright.llm.examples import AnyExamples, examples_of
 from polewright.llm.ngrams import Units, buckets, run_starts
-from polewright.llm.sampling import labelled_sample
+from polewright.llm.sampling import labelled_sample, without_near_copies
 from polewright.relational.joins import keep_matching
 
 BUCKET_BITS = 22
@@ -27,33 +28,13 @@ SIGNIFICANT = 10.83
 PSEUDO_COUNT = 2.0
 
 Extractor = Callable[[list[str]], Iterable[Units]]
+Solver = Callable[[AnyExamples], tuple[np.ndarray, float]]
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0.0, -margins))
 
 
-@dataclass(frozen=True)
-class Examples:
-    """A sparse matrix, ordered by row, with a label of 0 or 1 for each row."""
-
-    rows: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
-    labels: np.ndarray
-    width: int
-
-    def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], len(self.labels))
-
-    def balance(self) -> np.ndarray:
-        """Row weights with a mean of 1 under which both classes weigh the same."""
-        return len(self.labels) / (2 * np.bincount(self.labels)[self.labels])
-
-
-Solver = Callable[[Examples], tuple[np.ndarray, float]]
-
-
 class Vocabulary:
     """The hash buckets of the n-grams that a model looks at. Feature i is the i-th of them."""
 
@@ -97,28 +78,25 @@ class LinearClassifier:
 
 
 def fit_classifier(
-    documents: DataFrame, labels: DataFrame, extract: Extractor, solve: Solver, max_rows: int, max_features: int
+    documents: DataFrame, labels: DataFrame, extract: Extractor, solve: Solver, max_rows: int
 ) -> LinearClassifier:
-    """Fit on at most ``max_rows`` documents and ``max_features`` n-grams.
+    """Fit on every significant n-gram of at most ``max_rows`` documents. Near copies with one label count once.
 
     ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1, and those of unknown documents, are
     ignored. Without examples of both classes, or without any n-gram that tells them apart, every text
     scores the smoothed share of label 1.
     """
     labels = labels.select("doc_id", F.col("label").cast("int")).where(F.col("label").isin(0, 1))
-    sample = labelled_sample(documents, keep_matching(labels, documents, ["doc_id"]), max_rows)
-    chosen = _telling_buckets(sample, extract).orderBy(F.desc("evidence"), "bucket").limit(max_features).toArrow()
+    sample = without_near_copies(labelled_sample(documents, keep_matching(labels, documents, ["doc_id"]), max_rows))
+    chosen = _telling_buckets(sample, extract).toArrow().sort_by("bucket")
     vocabulary, ratios = Vocabulary(extract, chosen["bucket"].to_numpy()), chosen["ratio"].to_numpy()
 
     features = map_texts("text", vocabulary.feature_lists, "array<int>").alias("features")
-    table = sample.select(F.xxhash64("text", "label").alias("order"), "label", features).toArrow().sort_by("order")
-    columns, lengths = flattened(table["features"])
-    classes = table["label"].to_numpy()
+    examples = examples_of(sample.select(F.xxhash64("text", "label").alias("key"), "label", features), ratios)
     if not len(ratios):
-        negatives, positives = np.bincount(classes, minlength=2) + 1
+        negatives, positives = np.bincount(examples.labels, minlength=2) + 1
         return LinearClassifier(vocabulary, ratios, float(np.log(positives / negatives)))
-    rows = np.repeat(np.arange(len(classes), dtype=np.int32), lengths)
-    weights, bias = solve(Examples(rows, columns, ratios[columns], classes, len(ratios)))
+    weights, bias = solve(examples)
     return LinearClassifier(vocabulary, weights * ratios, bias)
 
 
@@ -147,7 +125,7 @@ def _telling_buckets(sample: DataFrame, extract: Extractor) -> DataFrame:
             yield pa.record_batch({"first": [number * len(part) // 2], "counts": [part.tobytes()], "totals": [totals]})
 
     parts = sample.mapInArrow(count, "first bigint, counts binary, totals array<bigint>")
-    return parts.groupBy("first").applyInArrow(_compare_classes, "bucket bigint, ratio double, evidence double")
+    return parts.groupBy("first").applyInArrow(_compare_classes, "bucket bigint, ratio double")
 
 
 def _compare_classes(parts: pa.Table) -> pa.Table:
@@ -158,5 +136,5 @@ def _compare_classes(parts: pa.Table) -> pa.Table:
     evidence = 2 * (counts * np.log(np.maximum(counts, 1) / (counts.sum(axis=0) * shares))).sum(axis=0)
     # Pseudo-counts in proportion to the classes leave a rare n-gram neutral, however unequal the classes are.
     rates = np.log(counts / shares + PSEUDO_COUNT)
-    table = pa.table({"bucket": parts["first"][0].as_py() + seen, "ratio": rates[1] - rates[0], "evidence": evidence})
+    table = pa.table({"bucket": parts["first"][0].as_py() + seen, "ratio": rates[1] - rates[0]})
     return table.filter(evidence >= SIGNIFICANT)

@@ -12,7 +12,8 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from polewright.llm.naive_bayes import Examples, LinearClassifier, fit_classifier
+from polewright.llm.examples import AnyExamples
+from polewright.llm.naive_bayes import LinearClassifier, fit_classifier
 from polewright.llm.ngrams import DIGIT, SYMBOL, Units, characters, hash_runs, mix
 
 # A text on the edge of the margin scores 0.01 or 0.99, and one on the boundary 0.5.
@@ -20,14 +21,14 @@ LOG_ODDS_PER_MARGIN = float(np.log(99))
 
 
 def fit_quality(
-    documents: DataFrame, labels: DataFrame, *, cost: float = 0.05, max_rows: int = 20_000, max_features: int = 4_096
+    documents: DataFrame, labels: DataFrame, *, cost: float = 0.05, max_rows: int = 20_000
 ) -> LinearClassifier:
     """Learn from the documents whose ``label`` is 1 (good) or 0, of which at most ``max_rows`` are drawn.
 
-    Null labels are ignored, a null text is empty, repeated rows count once and other columns are not
-    read. With nothing to learn from, every text scores the smoothed share of good labels.
+    Null labels are ignored, a null text is empty, repeated rows and near copies count once and other columns
+    are not read. With nothing to learn from, every text scores the smoothed share of good labels.
     """
-    return fit_classifier(documents, labels, token_ngrams, partial(_log_odds, cost=cost), max_rows, max_features)
+    return fit_classifier(documents, labels, token_ngrams, partial(_log_odds, cost=cost), max_rows)
 
 
 def token_ngrams(texts: list[str]) -> Iterator[Units]:
@@ -48,7 +49,7 @@ def token_ngrams(texts: list[str]) -> Iterator[Units]:
 
 
 def dual_coordinate_descent(
-    examples: Examples, cost: float, tolerance: float = 0.01, max_passes: int = 200
+    examples: AnyExamples, cost: float, tolerance: float = 0.01, max_passes: int = 200
 ) -> tuple[np.ndarray, float]:
     """Weights and bias for the least ``cost`` times the class-balanced hinge loss plus half their squares.
 
@@ -57,8 +58,7 @@ def dual_coordinate_descent(
     """
     count = len(examples.labels)
     signs, limits = 2.0 * examples.labels - 1, cost * examples.balance()
-    offsets = np.searchsorted(examples.rows, np.arange(count + 1))
-    squared_norms = np.bincount(examples.rows, examples.values**2, count) + 1.0
+    squared_norms = examples.mapped(np.square).times(np.ones(examples.width)) + 1.0
     duals, weights, bias = np.zeros(count), np.zeros(examples.width), 0.0
     random = np.random.default_rng(0)
 
@@ -67,9 +67,7 @@ def dual_coordinate_descent(
         unsettled = ((slopes < -tolerance) & (duals < limits)) | ((slopes > tolerance) & (duals > 0))
         if not unsettled.any():
             break
-        for row in random.permutation(np.flatnonzero(unsettled)):
-            entries = slice(offsets[row], offsets[row + 1])
-            columns, values = examples.columns[entries], examples.values[entries]
+        for row, columns, values in examples.visit(random.permutation(np.flatnonzero(unsettled))):
             slope = signs[row] * (weights[columns] @ values + bias) - 1
             dual = min(max(duals[row] - slope / squared_norms[row], 0.0), limits[row])
             change, duals[row] = (dual - duals[row]) * signs[row], dual
@@ -78,6 +76,6 @@ def dual_coordinate_descent(
     return weights, float(bias)
 
 
-def _log_odds(examples: Examples, cost: float) -> tuple[np.ndarray, float]:
+def _log_odds(examples: AnyExamples, cost: float) -> tuple[np.ndarray, float]:
     weights, bias = dual_coordinate_descent(examples, cost)
     return LOG_ODDS_PER_MARGIN * weights, LOG_ODDS_PER_MARGIN * bias

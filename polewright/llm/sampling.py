@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polewright.llm.batches import use_small_batches
+from polewright.llm.near_dedup import near_duplicate_classes
 from polewright.relational.joins import lookup
 from polewright.runtime.scratch import checkpoint
 
@@ -45,3 +46,14 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> D
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     rows = rows.select(F.coalesce("text", F.lit("")).alias("text"), "label")
     return checkpoint(rows.distinct().repartition(1 + sample_rows // ROWS_PER_TASK))
+
+
+def without_near_copies(sample: DataFrame) -> DataFrame:
+    """One row of a ``labelled_sample`` for each class of near duplicates and each label that occurs in it.
+
+    Copies are no independent evidence: counted one by one, they make every n-gram of their text look significant.
+    """
+    rows = sample.withColumn("doc_id", F.xxhash64("text", "label"))
+    classes = near_duplicate_classes(rows).join(F.broadcast(rows.select("doc_id", "label")), "doc_id")
+    kept = classes.groupBy("class_id", "label").agg(F.min("doc_id").alias("doc_id"))
+    return checkpoint(rows.join(F.broadcast(kept), "doc_id", "left_semi").drop("doc_id"))

@@ -11,7 +11,8 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from polewright.llm.naive_bayes import Examples, LinearClassifier, fit_classifier, sigmoid
+from polewright.llm.examples import AnyExamples
+from polewright.llm.naive_bayes import LinearClassifier, fit_classifier, sigmoid
 from polewright.llm.ngrams import DIGIT, Units, spelling
 
 TOXIC_FROM = 0.7
@@ -24,15 +25,14 @@ def fit_toxicity(
     orders: Sequence[int] = (4, 6, 8),
     penalty: float = 5.0,
     max_rows: int = 20_000,
-    max_features: int = 16_384,
 ) -> LinearClassifier:
     """Learn from the documents whose ``label`` is 1 (toxic) or 0, of which at most ``max_rows`` are drawn.
 
-    Null labels are ignored, a null text is empty, repeated rows count once and other columns are not
-    read. With nothing to learn from, every text scores the smoothed share of toxic labels.
+    Null labels are ignored, a null text is empty, repeated rows and near copies count once and other columns
+    are not read. With nothing to learn from, every text scores the smoothed share of toxic labels.
     """
     extract, solve = partial(character_ngrams, orders=orders), partial(logistic_regression, penalty=penalty)
-    return fit_classifier(documents, labels, extract, solve, max_rows, max_features)
+    return fit_classifier(documents, labels, extract, solve, max_rows)
 
 
 def drop_toxic(documents: DataFrame, model: LinearClassifier, threshold: float = TOXIC_FROM) -> DataFrame:
@@ -44,20 +44,19 @@ def character_ngrams(texts: list[str], orders: Sequence[int]) -> Iterator[Units]
     return spelling(texts, DIGIT).ngrams(orders)
 
 
-def logistic_regression(examples: Examples, penalty: float, steps: int = 400) -> tuple[np.ndarray, float]:
+def logistic_regression(examples: AnyExamples, penalty: float, steps: int = 400) -> tuple[np.ndarray, float]:
     """Weights and bias for the least class-balanced log loss plus ``penalty / 2`` times the squared weights.
 
     Accelerated gradient descent, with a step for each weight from a diagonal bound on the curvature.
     """
-    rows, columns, values, balance = examples.rows, examples.columns, examples.values, examples.balance()
-    row_bounds = balance * (np.bincount(rows, np.abs(values), len(balance)) + 1) / 4
-    curvature = np.bincount(columns, np.abs(values) * row_bounds[rows], examples.width) + penalty
-    curvature = np.append(curvature, row_bounds.sum())
+    magnitudes, balance = examples.mapped(np.abs), examples.balance()
+    row_bounds = balance * (magnitudes.times(np.ones(examples.width)) + 1) / 4
+    curvature = np.append(magnitudes.column_sums(row_bounds) + penalty, row_bounds.sum())
 
     current = ahead = np.zeros(examples.width + 1)
     for step in range(steps):
         errors = balance * (sigmoid(examples.times(ahead) + ahead[-1]) - examples.labels)
-        slopes = np.bincount(columns, values * errors[rows], examples.width) + penalty * ahead[:-1]
+        slopes = examples.column_sums(errors) + penalty * ahead[:-1]
         previous, current = current, ahead - np.append(slopes, errors.sum()) / curvature
         ahead = current + step / (step + 3) * (current - previous)
     return current[:-1], float(current[-1])

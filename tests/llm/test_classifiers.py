@@ -1,13 +1,16 @@
 """Toxicity and quality: the sample, the solvers, odd rows and held-out accuracy."""
 
 import zlib
+from functools import partial
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from polewright.llm import queries
-from polewright.llm.naive_bayes import PSEUDO_COUNT, Examples, fit_classifier, sigmoid
+from polewright.llm.examples import DistributedExamples, Examples, examples_of
+from polewright.llm.naive_bayes import PSEUDO_COUNT, fit_classifier, sigmoid
 from polewright.llm.ngrams import words
 from polewright.llm.quality import dual_coordinate_descent, fit_quality
 from polewright.llm.sampling import labelled_sample
@@ -28,6 +31,12 @@ def stuttering(seed):
     return " ".join(word for word in prose(seed, 8).split() for _ in range(5))
 
 
+def near_copies(text, count):
+    # Edits that are made up for the test: each copy has one word of its own.
+    parts = text.split(" ")
+    return [" ".join([*parts[:place], f"edit{place}", *parts[place:]]) for place in range(count)]
+
+
 def labelled(spark, positives, negatives):
     labels = [1] * len(positives) + [0] * len(negatives)
     return documents_of(spark, positives + negatives), frame(spark, list(enumerate(labels)), LABELS)
@@ -66,7 +75,7 @@ def test_features_are_scaled_by_their_log_count_ratios(spark):
     def unit_weights(examples):
         return np.ones(examples.width), 0.0
 
-    model = fit_classifier(documents, labels, lambda texts: [words(texts)], unit_weights, 1_000, 10)
+    model = fit_classifier(documents, labels, lambda texts: [words(texts)], unit_weights, 1_000)
     ratio = np.log((80 + PSEUDO_COUNT) / PSEUDO_COUNT)
     expected = sigmoid(np.array([ratio, -ratio, 0, 0]))
     assert model.probabilities(["yes", "no no", "x1", "yes no"]) == pytest.approx(expected)
@@ -91,6 +100,54 @@ def test_no_small_step_improves_on_dual_coordinate_descent(examples):
     assert objective(best) <= min(objective(best + step) for step in steps)
 
 
+@pytest.mark.parametrize(
+    "solve",
+    [partial(logistic_regression, penalty=2.0, steps=3), partial(dual_coordinate_descent, cost=0.3, max_passes=2)],
+)
+def test_rows_that_outgrow_the_driver_give_the_same_model(spark, examples, monkeypatch, solve):
+    matrix, sparse = examples
+    rows = [(-key, int(sparse.labels[key]), np.flatnonzero(row).tolist()) for key, row in enumerate(matrix)]
+    table, scales = frame(spark, rows, "key bigint, label int, features array<int>").repartition(3), matrix.sum(axis=0)
+    held = examples_of(table, scales)
+    monkeypatch.setattr("polewright.llm.examples.DRIVER_ENTRIES", 150)
+    distributed = examples_of(table, scales)
+    assert isinstance(held, Examples) and isinstance(distributed, DistributedExamples)
+    np.testing.assert_allclose(np.append(*solve(distributed)), np.append(*solve(held)), atol=1e-12)
+
+
+@pytest.mark.parametrize("fit", [fit_toxicity, fit_quality])
+def test_a_much_quoted_passage_displaces_no_rarer_word(spark, fit):
+    quoting = [f"{prose(0, 3_000)} {prose(seed, 1_000)}" for seed in range(500, 540)]
+    positives = [*quoting, *(insulting(seed) for seed in range(1, 21))]
+    model = fit(*labelled(spark, positives, [prose(seed, 1_000) for seed in range(100, 300)]))
+    plain, insult = model.probabilities(["x" * len(INSULT), INSULT])
+    assert insult > plain
+
+
+@pytest.mark.parametrize("fit", [fit_toxicity, fit_quality])
+def test_near_copies_count_once_for_each_label(spark, fit):
+    copies = near_copies(prose(0, 500), 43)
+    model = fit(*labelled(spark, copies[:40], [*copies[40:], prose(1, 500)]))
+    assert model.probabilities([copies[0]]) == pytest.approx([2 / 5])
+
+
+def test_recall_holds_in_every_language_beside_a_group_of_near_copies(spark, data_root):
+    rows = stored(data_root / "sf0.1", "documents").merge(stored(data_root / "sf0.1", "labels"))
+    held_out = rows.doc_id.map(lambda doc_id: zlib.crc32(b"%d" % doc_id) % 3 == 1)
+    training, unseen = rows[~held_out], rows[held_out]
+    original = min(training[training.toxic == 1].text, key=lambda text: abs(len(text) - 12_000))
+    copies = pd.DataFrame({"doc_id": range(-100, 0), "text": near_copies(original, 100), "toxic": 1})
+
+    def flagged_shares(labelled_rows):
+        table = spark.createDataFrame(labelled_rows[["doc_id", "text", "toxic"]]).withColumnRenamed("toxic", "label")
+        scores = fit_toxicity(table, table).probabilities(list(unseen.text))
+        return unseen.assign(flagged=scores >= 0.7).groupby(["toxic", "lang"]).flagged.mean()
+
+    alone, beside = flagged_shares(training), flagged_shares(pd.concat([training, copies]))
+    assert beside.to_dict() == pytest.approx(alone.to_dict(), abs=0.03)
+    assert beside[1].min() > 0.5 and beside[0].max() < 0.01
+
+
 def test_an_insult_is_found_in_any_form_and_place(toxicity):
     long_text = prose(1_000, 100_000)
     toxic = [insulting(999), f"you {INSULT.upper()}S!", f"{long_text} {INSULT}"]
