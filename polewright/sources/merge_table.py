@@ -1,15 +1,14 @@
 """A Parquet table that takes updates, for the jobs that must merge and survive a stop.
 
 Plain Parquet cannot be changed in place, and an overwrite that is interrupted loses data. So a
-change is written to a new folder, and then a journal record says which files hold each slice of
-the table. A change opens only the files of the slices that it touches, and writes only those slices.
+change is written to a new folder, and then a journal record says which folder holds each slice of
+the table. A change opens only the partitions of the slices that it touches, and writes only those slices.
 A table has one writer at a time and any number of readers.
 """
 
 from __future__ import annotations
 
 import time
-from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from typing import Any
 
@@ -24,7 +23,10 @@ from polewright.runtime.files import Journal, NewFolder, SharedPath
 from polewright.runtime.scratch import materialize
 from polewright.runtime.session import frame_of
 
-_SLICE = "table_slice"
+_SLICE, _GROUP = "table_slice", "slice_group"
+
+# The partitions of a folder. Few, so that a small table has few files, and a prime, so that slices spread evenly.
+_GROUPS = 17
 
 Record = dict[str, Any]
 
@@ -56,7 +58,7 @@ def by_hash(column: str, slices: int = 4096) -> str:
 class MergeTable:
     """A table at ``path``, cut into slices by ``slice_by``, SQL for a number with a bounded set of values.
 
-    The journal lists each file with the slices that are ``live`` in it, and those that are ``stale``.
+    The journal lists each folder with the ``slices`` that it holds, and those that were ``replaced`` since.
     """
 
     def __init__(self, spark: SparkSession, path: str, slice_by: str) -> None:
@@ -75,14 +77,10 @@ class MergeTable:
         record = self._latest()
         if record is None:
             raise MissingDataError(f"No table has been written at {self.path}")
-        schema, folders = StructType.fromJson(record["schema"]), defaultdict(list)
-        slices = _slices_in(record["files"], "live") if slices is None else set(slices)
-        for file in record["files"]:
-            if not slices.isdisjoint(file["live"]):
-                folders[file["folder"]].append(file)
-        if not folders:
-            return frame_of(self._spark, [], schema)
-        return concatenate(*(self._scan(files, slices, schema) for files in folders.values())).drop(_SLICE)
+        schema, folders = StructType.fromJson(record["schema"]), record["folders"]
+        slices = _slices_in(folders) if slices is None else set(slices)
+        scans = [self._scan(folder, slices, schema) for folder in folders if not slices.isdisjoint(folder["slices"])]
+        return concatenate(*scans).drop(_SLICE, _GROUP) if scans else frame_of(self._spark, [], schema)
 
     def slices_of(self, rows: DataFrame) -> set[int]:
         """The slices that the given rows fall into."""
@@ -91,19 +89,19 @@ class MergeTable:
     def replace(self, rows: DataFrame, slices: Collection[int] | None = None) -> None:
         """Make ``rows`` the content of the given slices, or of the whole table, in one step."""
         record, folder = self._latest(), NewFolder(self._spark, self.path, "rows")
-        # Rebalancing gathers small slices into few files, splits large ones, and keeps each of the rest in one.
-        sliced = rows.withColumn(_SLICE, F.expr(self._slice_by).cast("long")).hint("rebalance", _SLICE)
-        sliced.sortWithinPartitions(_SLICE).write.parquet(str(folder))
+        sliced = rows.withColumn(_SLICE, F.expr(self._slice_by).cast("long"))
+        # Rebalancing keeps a small partition in one file, and splits a large one.
+        grouped = sliced.withColumn(_GROUP, F.pmod(_SLICE, F.lit(_GROUPS))).hint("rebalance", _GROUP)
+        grouped.sortWithinPartitions(_GROUP, _SLICE).write.partitionBy(_GROUP).parquet(str(folder))
 
-        written = self._spark.read.schema(f"{_SLICE} long").parquet(str(folder))
-        contents = written.groupBy("_metadata.file_name").agg(F.collect_set(_SLICE)).collect()
-        files = [{"folder": folder.name, "name": name, "live": live, "stale": []} for name, live in contents]
+        written = self._spark.read.schema(f"{_SLICE} long").parquet(str(folder)).agg(F.collect_set(_SLICE)).first()[0]
+        folders = [{"name": folder.name, "slices": sorted(written), "replaced": []}] if written else []
         if record and slices is not None:
-            files += _without_slices(record["files"], set(slices))
+            folders += _without_slices(record["folders"], set(slices))
         schema = rows.schema.toNullable().jsonValue()
-        self._journal.append({"schema": schema, "slice_by": self._slice_by, "files": files})
+        self._journal.append({"schema": schema, "slice_by": self._slice_by, "folders": folders})
         self._written.append(folder)
-        self._remove_own_old_versions(in_use={file["folder"] for file in files})
+        self._remove_own_old_versions(in_use={folder["name"] for folder in folders})
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -114,7 +112,7 @@ class MergeTable:
         """
         if not self.exists():
             self.replace(combine(changes.limit(0), changes))
-            return _slices_in(self._latest()["files"], "live")
+            return _slices_in(self._latest()["folders"])
         changes = materialize(changes)
         slices = self.slices_of(changes)
         if slices:
@@ -147,7 +145,7 @@ class MergeTable:
         A writer removes only the versions that it wrote itself, never those of an earlier run.
         """
         record = self._latest()
-        used = {file["folder"] for file in record["files"]} if record else set()
+        used = {folder["name"] for folder in record["folders"]} if record else set()
         names = SharedPath(self._spark, self.path).names()
         return [f"{self.path}/{name}" for name in names if name.startswith("rows-") and name not in used]
 
@@ -155,14 +153,18 @@ class MergeTable:
         record = self._journal.latest()
         if record and record.get("slice_by") != self._slice_by:
             raise SettingsError(f"{self.path} is sliced by {record.get('slice_by')}, not by {self._slice_by}")
+        if record and "folders" not in record:
+            raise SettingsError(f"{self.path} was written in an earlier layout and must be rebuilt")
         return record
 
-    def _scan(self, files: list[Record], slices: set[int], schema: StructType) -> DataFrame:
-        """The given slices of files that were written together. They are sorted, so Parquet skips the other pages."""
-        paths = (f"{self.path}/{file['folder']}/{file['name']}" for file in files)
-        rows = self._spark.read.schema(StructType(list(schema)).add(_SLICE, "long")).parquet(*paths)
-        live = _slices_in(files, "live")
-        wanted, others = live & slices, (live - slices) | _slices_in(files, "stale")
+    def _scan(self, folder: Record, slices: set[int], schema: StructType) -> DataFrame:
+        """The given slices of a folder. Its partitions are sorted, so Parquet skips the pages of other slices."""
+        path, held = f"{self.path}/{folder['name']}", set(folder["slices"])
+        wanted, others = held & slices, (held - slices) | set(folder["replaced"])
+        # Naming the partitions spares Spark a listing of the others.
+        partitions = sorted({f"{path}/{_GROUP}={number % _GROUPS}" for number in wanted})
+        stored = StructType(list(schema)).add(_SLICE, "long").add(_GROUP, "long")
+        rows = self._spark.read.schema(stored).option("basePath", path).parquet(*partitions)
         test, numbers = ("IN", wanted) if len(wanted) < len(others) else ("NOT IN", others)
         return rows.where(f"{_SLICE} {test} ({', '.join(f'{number}L' for number in numbers)})") if others else rows
 
@@ -175,14 +177,14 @@ class MergeTable:
                 del self._replaced_at[folder.name]
 
 
-def _slices_in(files: list[Record], state: str) -> set[int]:
-    return {number for file in files for number in file[state]}
+def _slices_in(folders: list[Record]) -> set[int]:
+    return {number for folder in folders for number in folder["slices"]}
 
 
-def _without_slices(files: list[Record], slices: set[int]) -> list[Record]:
-    """The files that still hold a live slice once ``slices`` have gone stale in them."""
+def _without_slices(folders: list[Record], slices: set[int]) -> list[Record]:
+    """The folders that still hold a slice once ``slices`` have been replaced."""
     return [
-        file | {"live": sorted(set(file["live"]) - slices), "stale": [*file["stale"], *(slices & set(file["live"]))]}
-        for file in files
-        if not slices.issuperset(file["live"])
+        folder | {"slices": sorted(held - slices), "replaced": [*folder["replaced"], *(held & slices)]}
+        for folder in folders
+        if (held := set(folder["slices"])) - slices
     ]
