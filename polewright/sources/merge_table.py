@@ -4,6 +4,9 @@ Plain Parquet cannot be changed in place, and an overwrite that is interrupted l
 change is written to a new folder, and then a journal record says which folder holds each slice of
 the table. A change opens only the partitions of the slices that it touches, and writes only those slices.
 A table has one writer at a time and any number of readers.
+
+A reader scans each folder that still holds a slice. To keep those few, a change now and then takes the rows of the
+smallest folders along into its own. That is part of the same write and the same record, so it is just as atomic.
 """
 
 from __future__ import annotations
@@ -28,6 +31,11 @@ _SLICE, _GROUP = "table_slice", "slice_group"
 # The partitions of a folder. Few, so that a small table has few files, and a prime, so that slices spread evenly.
 _GROUPS = 17
 
+# The most folders that a version of a table is made of, and so the most scans in a reader's plan.
+MAX_FOLDERS = 8
+# Once folders must be folded, the next smallest is taken along too unless it has over this many times their slices.
+_FOLD_RATIO = 2
+
 Record = dict[str, Any]
 
 # How long a reader may go on using a version of a table after it has been replaced.
@@ -89,17 +97,20 @@ class MergeTable:
     def replace(self, rows: DataFrame, slices: Collection[int] | None = None) -> None:
         """Make ``rows`` the content of the given slices, or of the whole table, in one step."""
         record, folder = self._latest(), NewFolder(self._spark, self.path, "rows")
-        sliced = rows.withColumn(_SLICE, F.expr(self._slice_by).cast("long"))
+        schema, kept, folded = rows.schema.toNullable(), [], []
+        if record and slices is not None:
+            kept, folded = _kept_and_folded(_without_slices(record["folders"], set(slices)), len(slices))
+        sliced = concatenate(
+            rows.withColumn(_SLICE, F.expr(self._slice_by).cast("long")),
+            *(self._scan(old, set(old["slices"]), schema).drop(_GROUP) for old in folded),
+        )
         # Rebalancing keeps a small partition in one file, and splits a large one.
         grouped = sliced.withColumn(_GROUP, F.pmod(_SLICE, F.lit(_GROUPS))).hint("rebalance", _GROUP)
         grouped.sortWithinPartitions(_GROUP, _SLICE).write.partitionBy(_GROUP).parquet(str(folder))
 
         written = self._spark.read.schema(f"{_SLICE} long").parquet(str(folder)).agg(F.collect_set(_SLICE)).first()[0]
-        folders = [{"name": folder.name, "slices": sorted(written), "replaced": []}] if written else []
-        if record and slices is not None:
-            folders += _without_slices(record["folders"], set(slices))
-        schema = rows.schema.toNullable().jsonValue()
-        self._journal.append({"schema": schema, "slice_by": self._slice_by, "folders": folders})
+        folders = [{"name": folder.name, "slices": sorted(written), "replaced": []}, *kept] if written else kept
+        self._journal.append({"schema": schema.jsonValue(), "slice_by": self._slice_by, "folders": folders})
         self._written.append(folder)
         self._remove_own_old_versions(in_use={folder["name"] for folder in folders})
 
@@ -188,3 +199,20 @@ def _without_slices(folders: list[Record], slices: set[int]) -> list[Record]:
         for folder in folders
         if (held := set(folder["slices"])) - slices
     ]
+
+
+def _kept_and_folded(folders: list[Record], new_slices: int) -> tuple[list[Record], list[Record]]:
+    """The folders that stay beside a new one of ``new_slices`` slices, and those that are rewritten into it.
+
+    A folder that has lost most of its slices is always folded, so readers never pass over more replaced slices
+    than they read. Otherwise folders of like size go together, so their sizes grow geometrically and a slice is
+    rewritten only a logarithmic number of times.
+    """
+    folded = [folder for folder in folders if len(folder["replaced"]) > len(folder["slices"])]
+    kept = sorted((folder for folder in folders if folder not in folded), key=lambda folder: -len(folder["slices"]))
+    if len(kept) >= MAX_FOLDERS:
+        size = new_slices + len(_slices_in(folded))
+        while len(kept) >= MAX_FOLDERS or (kept and len(kept[-1]["slices"]) <= _FOLD_RATIO * size):
+            size += len(kept[-1]["slices"])
+            folded.append(kept.pop())
+    return kept, folded

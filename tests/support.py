@@ -77,9 +77,9 @@ def spearman_of(frame):
     return ranks.corr().iloc[0, 1] if (ranks.nunique() > 1).all() else None
 
 
-def read_output(folder):
-    """A CSV output as a pandas frame, read without Spark, its files in name order."""
-    parts = sorted(Path(folder).glob("part-*.csv"))
+def read_output(path):
+    """A CSV output as a pandas frame, read without Spark: a plain file, or a folder's files in name order."""
+    parts = [path] if Path(path).is_file() else sorted(Path(path).glob("part-*.csv"))
     options = {"keep_default_na": False, "float_precision": "round_trip"}
     return pd.concat([pd.read_csv(part, **options) for part in parts], ignore_index=True)
 
@@ -120,6 +120,10 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def file_scans(rows):
+    return rows._jdf.queryExecution().executedPlan().toString().count("FileScan")
+
+
 def _columns(table):
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
