@@ -12,7 +12,13 @@ import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import (
+    QueryProgressEvent,
+    QueryStartedEvent,
+    QueryTerminatedEvent,
+    StreamingQueryProgress,
+)
 
 from polewright.errors import MissingDataError
 from polewright.runtime.scratch import short_lived_tables
@@ -25,9 +31,28 @@ log = logging.getLogger(__name__)
 BUCKETS_SETTING = "spark.polewright.seriesBuckets"
 
 
-def rows_dropped_as_late(query: StreamingQuery) -> int:
-    """How many rows, or partial aggregates of rows, fell behind the watermark in the query's recent batches."""
-    return sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+def warn_of_late_rows(batch: StreamingQueryProgress) -> None:
+    """Log how many rows, or partial aggregates of rows, fell behind the watermark in a batch."""
+    if dropped := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+        log.warning("%d groups of rows came behind the watermark and are not counted", dropped)
+
+
+class _LateRowWatch(StreamingQueryListener):
+    """Warns of late rows for as long as one query runs."""
+
+    def __init__(self, spark: SparkSession, query: StreamingQuery) -> None:
+        self._streams, self._run_id = spark.streams, query.runId
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        pass
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        if str(event.progress.runId) == self._run_id:
+            warn_of_late_rows(event.progress)
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        if str(event.runId) == self._run_id:
+            self._streams.removeListener(self)
 
 
 class StreamJob(ABC):
@@ -56,10 +81,14 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Process new input at an interval such as ``"30 seconds"``, or else only what is there now."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return [
+        queries = [
             writer.option("checkpointLocation", f"{self.folder}/_checkpoints/{name}").trigger(**trigger).start()
             for name, writer in self.writers(*streams).items()
         ]
+        if every:
+            for query in queries:
+                self.spark.streams.addListener(_LateRowWatch(self.spark, query))
+        return queries
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process all input that is there now, stop, and return the result."""
@@ -67,8 +96,8 @@ class StreamJob(ABC):
         try:
             for query in queries:
                 query.awaitTermination()
-                if dropped := rows_dropped_as_late(query):
-                    log.warning("%d groups of rows came behind the watermark and are not counted", dropped)
+                for batch in query.recentProgress:
+                    warn_of_late_rows(batch)
         finally:
             for query in queries:
                 query.stop()

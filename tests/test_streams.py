@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from functools import partial
 from pathlib import Path
 
@@ -14,13 +15,14 @@ from polewright.models.store import PredictorStore
 from polewright.queries import features_sql, live, live_sql
 from polewright.queries.defaults import FULL_MODEL, WHOLE_SEASON
 from polewright.runtime.files import SharedPath
+from polewright.sources import merge_table
 from polewright.sources.merge_table import MergeTable, by_weekend_session
 from polewright.sources.session_store import SessionStore
 from polewright.sources.tables import TimingTables, stream_table
 from polewright.streaming.predictions import Retraining
 from polewright.streaming.timing import SessionPace
 from tests import sample
-from tests.support import assert_matches_sql, assert_rows, rows_of, session_conf, stop_at_call
+from tests.support import assert_matches_sql, assert_rows, file_scans, rows_of, session_conf, stop_at_call
 
 ANY_ORDER = {
     live.stream_gap_to_fastest: (["laps"], live_sql.TIMING_BOARD),
@@ -56,7 +58,9 @@ def two_trees(monkeypatch):
 
 
 @pytest.mark.parametrize("query", STREAMS)
-def test_table_is_current_after_each_batch_and_survives_stops(spark, tmp_path, query):
+def test_table_is_current_after_each_batch_and_survives_stops(spark, tmp_path, monkeypatch, query):
+    # So low a limit that the tables are folded within these few batches.
+    monkeypatch.setattr(merge_table, "MAX_FOLDERS", 2)
     names, statement = STREAMS[query]
     data, output = waiting_for(tmp_path / "data", names), tmp_path / "output"
 
@@ -119,6 +123,32 @@ def test_laps_behind_the_watermark_are_reported(spark, tmp_path, caplog):
     assert "behind the watermark" in caplog.text
 
 
+def test_a_running_job_reports_laps_behind_the_watermark_too(spark, tmp_path, caplog):
+    sample.add_file(tmp_path, "laps", [])
+    job = SessionPace(spark, str(tmp_path / "output"))
+    queries = job.start(stream_table(spark, str(tmp_path), "laps"), every="100 milliseconds")
+    try:
+        for hours in (500, 600, 0):
+            lap = (1, 2025, 1, "Q", hours, "AAA", "Red", 80000, False, None, sample.at(hours), sample.at(hours))
+            sample.add_file(tmp_path, "laps", [lap])
+            queries[0].processAllAvailable()
+        deadline = time.monotonic() + 60
+        while "behind the watermark" not in caplog.text and time.monotonic() < deadline:
+            time.sleep(0.1)
+    finally:
+        for query in queries:
+            query.stop()
+    assert "behind the watermark" in caplog.text
+
+
+def test_a_board_that_has_followed_many_weekends_is_read_in_few_scans(spark, tmp_path):
+    for number in range(1, merge_table.MAX_FOLDERS + 3):
+        sample.add_file(tmp_path, "laps", sample.laps((1, 2025, number, "Q"), ("AAA", "Red", 80000 + number)))
+    board = live.stream_gap_to_fastest(spark, str(tmp_path), files_per_batch=1)
+    assert file_scans(board) == 2
+    assert_matches_sql(board, tmp_path, live_sql.TIMING_BOARD)
+
+
 def test_one_late_lap_reads_and_rewrites_only_its_bucket_of_series(spark, tmp_path):
     entries, output = [("AAA", "Red", 80000), ("BBB", "Blue", 81000)], tmp_path / "output"
     laps = [lap for series in range(640) for lap in sample.laps((series, 2025, 1, "Q"), *entries)]
