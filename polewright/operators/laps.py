@@ -14,7 +14,8 @@ from polewright.columns import ENTRANT, EVENT, GAPS, PRACTICE, SESSION, of_sessi
 from polewright.functions.lap_sets import count_bits, sequence_bits, sequence_block
 from polewright.functions.values import duration_seconds, gap_millis, gap_seconds
 from polewright.operators.sessions import is_session
-from polewright.relational.joins import keep_matching, lookup
+from polewright.relational.joins import lookup
+from polewright.relational.salting import salted_semi_join
 
 LAP_BLOCK = (*SESSION, "driver", "block")
 
@@ -38,7 +39,7 @@ def _named(entries: DataFrame) -> DataFrame:
 
 def driver_laps(laps: DataFrame, drivers: DataFrame) -> DataFrame:
     """Every lap of the drivers named in ``drivers``, with its time in seconds."""
-    chosen = keep_matching(with_driver(laps), drivers.select("driver").distinct(), ["driver"])
+    chosen = salted_semi_join(with_driver(laps), drivers.select("driver").distinct(), ["driver"])
     return chosen.select(
         *SESSION, "lap_seq", "driver", "team", duration_seconds("lap_time_ms").alias("lap_seconds")
     )

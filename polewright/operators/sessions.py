@@ -15,6 +15,7 @@ from polewright.columns import EVENT, QUALIFYING, SESSION, SESSION_TYPES, WEEKEN
 from polewright.errors import MissingDataError
 from polewright.functions.values import finite_or_null
 from polewright.relational.joins import concatenate, keep_matching
+from polewright.relational.salting import salted_semi_join
 from polewright.settings import FeatureSettings, season_set
 from polewright.sources.tables import TimingTables
 
@@ -102,12 +103,12 @@ class Selection:
     @property
     def laps(self) -> DataFrame:
         """Every lap of those sessions, repeats included."""
-        return keep_matching(self.lap_scan, self.sessions, SESSION)
+        return salted_semi_join(self.lap_scan, self.sessions, SESSION)
 
     @property
     def results(self) -> DataFrame:
         """Every line of the events' qualifying sheets, repeats included."""
-        return keep_matching(self.result_scan, self.events, EVENT)
+        return salted_semi_join(self.result_scan, self.events, EVENT)
 
     def where(self, condition: Column) -> Selection:
         """Narrow the selection by a condition on the event columns."""
@@ -116,7 +117,8 @@ class Selection:
     def only(self, events: DataFrame) -> Selection:
         """Narrow the selection to a few distinct events, reading nothing but their weekends."""
         nearby = self.where(in_weekends(weekends_of(events)))
-        return Selection(*(keep_matching(rows, events, EVENT) for rows in nearby._parts()))
+        scans = (salted_semi_join(scan, events, EVENT) for scan in (nearby.lap_scan, nearby.result_scan))
+        return Selection(keep_matching(nearby.events, events, EVENT), *scans)
 
     def row_counts(self) -> DataFrame:
         """Per event, its number of results and of laps in each session; null for an absent session."""
