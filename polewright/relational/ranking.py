@@ -52,6 +52,22 @@ def with_ranks(
     return _rank_in_windows(ordinary, groups, orders, size).unionByName(ranked)
 
 
+def with_row_numbers(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add the column ``name``, which numbers all rows from 1 in the given order. Tied rows get consecutive numbers.
+
+    Ranges of the order are sorted side by side, and only their sizes, one per shuffle partition, are broadcast.
+    ``rows`` is also read to choose the ranges, so it should be cheap to compute.
+    """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    placed = materialize(in_order.withColumns(places))
+    ranges = placed.groupBy("_range").agg(F.count("*").alias("_size"), F.max("_id").alias("_last_id"))
+    last_number = F.sum("_size").over(Window.orderBy("_range"))
+    offsets = ranges.select("_range", (last_number - F.col("_last_id")).alias("_offset"))
+    numbered = placed.join(F.broadcast(offsets), "_range").withColumn(name, F.col("_id") + F.col("_offset"))
+    return numbered.drop("_range", "_id", "_offset")
+
+
 def standing(rank: str) -> Column:
     """1 plus the number of rows that sort first, so that ties share a standing."""
     return (F.col(rank)["before"] + 1).cast("int")

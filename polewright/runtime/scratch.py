@@ -42,6 +42,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(purpose)}"
 
 
+def working_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path for files that are needed no longer than materialized tables are."""
+    return f"{_working_folder(spark)}/{unique_name(purpose)}"
+
+
 def materialize(rows: DataFrame, folders_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a Parquet table that lasts until the application ends.
 
@@ -51,7 +56,7 @@ def materialize(rows: DataFrame, folders_by: Sequence[str] = ()) -> DataFrame:
     """
     if rows in _materialized and not folders_by:
         return rows
-    table = _written(rows, f"{_working_folder(rows.sparkSession)}/{unique_name('table')}", folders_by)
+    table = _written(rows, working_path(rows.sparkSession, "table"), folders_by)
     _materialized.add(table)
     return table
 

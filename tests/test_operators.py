@@ -102,6 +102,22 @@ def test_prediction_interval_takes_the_conformal_quantile(spark, errors, margin)
     assert_rows(with_prediction_intervals(frame(spark, [(1, 20.0)], SCORED), held_out, 0.8), [(1, 20.0, *bounds)])
 
 
+def test_no_interval_reaches_beyond_pole_position(spark):
+    held_out = frame(spark, [(10, 13.0)] * 9, SCORED)
+    intervals = with_prediction_intervals(frame(spark, [(1, 2.5), (1, -4.0), (1, 4.5)], SCORED), held_out, 0.8)
+    assert_rows(intervals, [(1, 2.5, 1.0, 5.5), (1, -4.0, 1.0, 1.0), (1, 4.5, 1.5, 7.5)])
+
+
+def test_row_numbers_run_through_all_ranges(spark):
+    rows = spark.range(3_000).selectExpr("id % 700 AS value")
+    with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = ranking.with_row_numbers(rows, [F.desc("value")], "number")
+    assert len(numbered.inputFiles()) > 1
+    in_order = sorted((number % 700 for number in range(3_000)), reverse=True)
+    assert_rows(numbered.select("number", "value"), list(enumerate(in_order, 1)))
+    assert ranking.with_row_numbers(rows.limit(0), ["value"], "number").isEmpty()
+
+
 def test_components_of_a_long_chain_a_hub_and_loose_ends(spark, monkeypatch):
     chain = random.Random(5).sample(range(1000), 1000)
     links = [*zip(chain, chain[1:]), *((2500, spoke) for spoke in range(2000, 3000)), (7000, 7000), (8000, None)]
