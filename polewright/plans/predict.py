@@ -35,7 +35,8 @@ from polewright.runtime.files import SharedPath
 from polewright.runtime.scratch import materialize
 from polewright.runtime.session import frame_of
 from polewright.settings import METRICS, FeatureSettings, ModelSettings, RunSettings, known_metrics
-from polewright.sources.csv_files import check_replaceable, write_csv, write_predictions
+from polewright.sources.csv_files import check_replaceable, write_csv, write_csv_file, write_predictions
+from polewright.sources.event_files import EventFiles
 from polewright.sources.merge_table import MergeTable
 from polewright.sources.session_store import SessionStore
 from polewright.sources.tables import TimingTables
@@ -86,12 +87,21 @@ def baseline_error(training: TrainingSet, actual: str) -> Column:
 
 def check_outputs(spark: SparkSession, settings: RunSettings) -> None:
     """Fail early if writing one output would destroy another, or something that is no output."""
-    paths = [path for path in (settings.predictions_path, settings.metrics_path, settings.skipped_path) if path]
+    if settings.event_folder:
+        event_files(spark, settings).check()
+    outputs = [settings.event_folder] if settings.event_folder else [settings.predictions_path, settings.metrics_path]
+    paths = [path for path in (*outputs, settings.skipped_path) if path]
     for outer, inner in pairwise(sorted(f"{SharedPath(spark, path).qualified()}/" for path in paths)):
         if inner.startswith(outer):
             raise SettingsError(f"The outputs {outer} and {inner} overlap")
     for path in paths:
-        check_replaceable(spark, path)
+        if path != settings.event_folder:
+            check_replaceable(spark, path)
+
+
+def event_files(spark: SparkSession, settings: RunSettings) -> EventFiles:
+    """The outputs of a run whose settings name an ``event_folder``."""
+    return EventFiles(spark, settings.event_folder, settings.predictions_path, settings.metrics_path)
 
 
 def published_columns(settings: FeatureSettings) -> list[str]:
@@ -101,12 +111,21 @@ def published_columns(settings: FeatureSettings) -> list[str]:
 
 
 def publish(run: Run, settings: RunSettings) -> None:
-    """Write the sorted predictions and the one row of requested metrics, replacing earlier ones."""
+    """Write the sorted predictions and the requested metrics in the form that the settings ask for."""
+    spark, metrics = run.scored.sparkSession, known_metrics(settings.metrics)
+    if settings.event_folder:
+        by_event = evaluate(run.predictions, EVENT, metrics, no_larger_than=run.scored)
+        event_files(spark, settings).write(run.predictions, by_event.select(*EVENT, *metrics))
+        return
     predictions = run.predictions.select(published_columns(settings.features))
     ties = [key for key in ("driver", *EVENT) if key in predictions.columns]
-    write_predictions(predictions, settings.predictions_path, ties)
-    scores = frame_of(predictions.sparkSession, [asdict(run.scores)], "mae double, spearman double")
-    write_csv(scores.select(*known_metrics(settings.metrics)), settings.metrics_path)
+    scores = frame_of(spark, [asdict(run.scores)], "mae double, spearman double").select(*metrics)
+    if settings.single_files:
+        write_csv_file(predictions, settings.predictions_path, [PREDICTED, *ties])
+        write_csv_file(scores, settings.metrics_path)
+    else:
+        write_predictions(predictions, settings.predictions_path, ties)
+        write_csv(scores, settings.metrics_path)
 
 
 def run_pipeline(tables: TimingTables, settings: RunSettings) -> Run:

@@ -7,7 +7,7 @@ from dataclasses import asdict, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polewright.columns import ACTUAL, ENTRANT, LABEL, PREDICTED, WEEKEND
+from polewright.columns import ACTUAL, ENTRANT, EVENT, LABEL, PREDICTED, WEEKEND
 from polewright.features.entrants import target_rows, training_rows
 from polewright.features.matrices import FeatureSet, derive_features, training_matrix
 from polewright.models import effects, inspection
@@ -17,8 +17,9 @@ from polewright.models.parameters import TreeParameters
 from polewright.models.store import PredictorStore
 from polewright.operators.sessions import select_history, select_target
 from polewright.plans import experiments, studies
-from polewright.plans.predict import run_from_feed, run_pipeline, score_with_saved, train_and_save
+from polewright.plans.predict import event_files, run_from_feed, run_pipeline, score_with_saved, train_and_save
 from polewright.queries.defaults import FINALE, FULL_MODEL, QUICK_MODEL, ROBUST_MODEL, VALIDATION, WHOLE_SEASON
+from polewright.relational.joins import keep_matching
 from polewright.runtime.scratch import materialize, new_folder
 from polewright.runtime.session import frame_of
 from polewright.settings import METRICS, FeatureSettings, RunSettings
@@ -40,13 +41,14 @@ def predict_single_event(
 ) -> DataFrame:
     """The whole job for the target qualifying of one series, with a model of least absolute error.
 
-    Without ``series_id``, that is the first series that has a driver to predict.
+    Without ``series_id``, that is the first series that has a driver to predict. Both outputs are plain files.
     """
     tables = TimingTables.read(spark, data_dir)
     if series_id is None:
         (series_id,) = target_rows(select_target(tables, FINALE)).agg(F.min("series_id")).first()
     settings = _run_settings(output_dir or new_folder(spark, "predict_single_event"))
-    run = run_pipeline(tables, replace(settings, features=replace(FINALE, target_series=series_id), model=ROBUST_MODEL))
+    one_event = replace(FINALE, target_series=series_id)
+    run = run_pipeline(tables, replace(settings, features=one_event, model=ROBUST_MODEL, single_files=True))
     return run.scored.select(
         "series_id",
         "driver",
@@ -58,6 +60,20 @@ def predict_single_event(
     )
 
 
+def publish_event_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    predictions_name: str = "predictions.csv",
+    metrics_name: str = "metrics.csv",
+) -> DataFrame:
+    """The whole job, delivered as two plain CSV files for each target event, and returned as they read back."""
+    folder = output_dir or new_folder(spark, "publish_event_files")
+    settings = RunSettings(FINALE, FULL_MODEL, predictions_name, metrics_name, event_folder=folder)
+    run = run_pipeline(TimingTables.read(spark, data_dir), settings)
+    return keep_matching(event_files(spark, settings).read(), run.scored.select(*EVENT).distinct(), EVENT)
+
+
 def fetch_and_predict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the newly downloaded sessions, run the whole job on the store, and report its scores."""
     folder = output_dir or new_folder(spark, "fetch_and_predict")

@@ -56,6 +56,13 @@ class SharedPath:
         finally:
             stream.close()
 
+    def first_line(self, most_bytes: int = 1_024) -> str:
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readNBytes(most_bytes)).decode("utf-8", "replace").partition("\n")[0]
+        finally:
+            stream.close()
+
     def move_to(self, target: SharedPath) -> None:
         """Give this file or folder a new name, which must not be in use."""
         self._fs.mkdirs(target._path.getParent())

@@ -81,6 +81,10 @@ class ModelSettings:
 class RunSettings:
     """Everything that one prediction run needs besides its tables.
 
+    Each output is a folder of CSV files. With ``single_files`` the predictions and the metrics are one plain file
+    each, for which the target must be one event. With ``event_folder`` every target event gets two such files in a
+    folder of its own below that one, and the two paths are their names.
+
     With ``skipped_path``, the run also lists the seasons, events and sessions that it had to skip.
     """
 
@@ -90,6 +94,15 @@ class RunSettings:
     metrics_path: str
     metrics: tuple[str, ...] = METRICS
     skipped_path: str | None = None
+    single_files: bool = False
+    event_folder: str | None = None
+
+    def __post_init__(self) -> None:
+        one_event = self.features.target_series is not None and self.features.target_round is not None
+        if self.single_files and not (one_event or self.event_folder):
+            raise SettingsError("Single files hold one event; name its series and round, or an event_folder")
+        if self.event_folder and not known_metrics(self.metrics):
+            raise SettingsError(f"The files of an event need at least one of the metrics {METRICS}")
 
     @classmethod
     def from_mapping(cls, document: Mapping[str, Any]) -> RunSettings:
@@ -109,6 +122,8 @@ class RunSettings:
                 metrics_path=output["metrics_file"],
                 metrics=known_metrics(document["evaluation"]["metrics"]),
                 skipped_path=output.get("skipped_file"),
+                single_files=bool(output.get("single_files")),
+                event_folder=output.get("event_folder"),
             )
         except KeyError as missing:
             raise SettingsError(f"The settings lack the key {missing}") from missing

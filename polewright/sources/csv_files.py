@@ -1,4 +1,4 @@
-"""CSV outputs. Each is a folder of part files with a header, which a rerun replaces.
+"""CSV outputs with a header, which a rerun replaces: a folder of part files, or for few rows one plain file.
 
 An output is written aside and takes its place by a rename, so a run that fails leaves the earlier one whole.
 The earlier one is not deleted: it is kept in the folder ``_replaced`` beside the output, which readers skip.
@@ -7,18 +7,19 @@ The earlier one is not deleted: it is kept in the folder ``_replaced`` beside th
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from polewright.columns import PREDICTED
+from polewright.columns import ACTUAL, ENTRANT, PREDICTED
 from polewright.errors import SettingsError
 from polewright.relational.joins import lookup
 from polewright.relational.ranking import with_ranks
 from polewright.runtime.files import NewFolder, SharedPath, unique_name
 from polewright.runtime.scratch import materialize
+from polewright.settings import METRICS
 
 # RFC 4180 quoting, with white space and line breaks inside values left as they are.
 _DIALECT = {
@@ -33,42 +34,67 @@ _DIALECT = {
 
 REPLACED = "_replaced"
 _WRITTEN_BY_SPARK = re.compile(r"part-.*\.csv|_SUCCESS|_temporary")
+_PLAIN_FILE_COLUMNS = {*ENTRANT, PREDICTED, ACTUAL, *METRICS, ""}
 
 
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Fail unless ``path`` is free or holds only an earlier CSV output, so that a typo displaces nothing."""
     target = SharedPath(spark, path)
-    if target.is_file() or not all(map(_WRITTEN_BY_SPARK.fullmatch, target.names())):
+    if target.is_file():
+        earlier_output = _PLAIN_FILE_COLUMNS.issuperset(target.first_line().split(","))
+    else:
+        earlier_output = all(map(_WRITTEN_BY_SPARK.fullmatch, target.names()))
+    if not earlier_output:
         raise SettingsError(f"{path} holds something other than an earlier output; choose another path")
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write with a header and no index. Null is an empty field, and empty text is ``""``."""
-    check_replaceable(rows.sparkSession, path)
-    options = dict(_DIALECT)
-    if not rows.columns:
+    """Write a folder of files with a header and no index. Null is an empty field, and empty text is ``""``."""
+    _publish(rows, path, lambda folder: folder)
+
+
+def write_csv_file(rows: DataFrame, path: str, order: Sequence[str] = ()) -> None:
+    """Write one plain file. It passes through one task, so this is for one event's predictions or a row of metrics."""
+    rows = rows.repartition(1)
+    _publish(rows.sortWithinPartitions(*order) if order else rows, path, only_part)
+
+
+def write_parts(rows: DataFrame, folder: SharedPath, folders_by: Sequence[str] = ()) -> None:
+    """Write a new folder, with one file for each partition and each value of ``folders_by`` in it."""
+    options, columns = dict(_DIALECT, maxRecordsPerFile=0), [name for name in rows.columns if name not in folders_by]
+    if not columns:
         rows, options["header"] = rows.select(F.lit("")).limit(0), False
-    elif len(rows.columns) == 1:
+    elif len(columns) == 1:
         # A lone null would make a blank line, which no reader counts as a row.
-        rows = rows.select(F.col(rows.columns[0]).cast("string")).fillna("")
+        rows = rows.withColumn(columns[0], F.coalesce(F.col(columns[0]).cast("string"), F.lit("")))
+    rows.write.options(**options).partitionBy(*folders_by).csv(str(folder))
 
+
+def only_part(folder: SharedPath) -> SharedPath:
+    (name,) = (name for name in folder.names() if name.startswith("part-"))
+    return folder / name
+
+
+def _publish(rows: DataFrame, path: str, output_in: Callable[[SharedPath], SharedPath]) -> None:
+    check_replaceable(rows.sparkSession, path)
     target = SharedPath(rows.sparkSession, path)
     parent, name = target.split()
     draft = NewFolder(rows.sparkSession, parent, "_draft")
     try:
-        rows.write.options(**options).csv(str(draft / "rows"))
+        write_parts(rows, draft / "rows")
+        output = output_in(draft / "rows")
         if target.exists():
             target.move_to(SharedPath(rows.sparkSession, parent) / REPLACED / unique_name(name))
-        (draft / "rows").move_to(target)
+        output.move_to(target)
     finally:
         draft.remove()
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """Read back what ``write_csv`` wrote. Fails if the header or a value does not fit the schema."""
+def read_csv(spark: SparkSession, path: str, schema: str | StructType, names: str = "*") -> DataFrame:
+    """Read back the files whose names match ``names``. Fails if the header or a value does not fit the schema."""
     # Spark also reads "" as null, unless it is told that null is spelt in a way that never occurs.
     strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "nullValue": unique_name("null")}
-    return spark.read.schema(schema).options(**_DIALECT, **strict).csv(path)
+    return spark.read.schema(schema).options(**_DIALECT, **strict).csv(path, pathGlobFilter=names)
 
 
 def read_csv_in_order(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:

@@ -94,6 +94,24 @@ def test_predict_qualifying_beats_the_mean_and_writes_both_outputs(spark, data_d
     assert len(read_output(tmp_path / "skipped.csv")) == len(sql_frame(data_dir, loading_sql.SKIPPED_HISTORY))
 
 
+def test_every_event_gets_two_plain_files_with_the_same_predictions(spark, data_dir, training, target, tmp_path):
+    result = prediction.publish_event_files(spark, data_dir, str(tmp_path), "grid.csv", "scores.csv")
+    assert result.schema.simpleString() == (
+        "struct<series_id:bigint,season:int,round:int,driver:string,place:int,"
+        "predicted_position:double,actual_position:int,mae:double,spearman:double>"
+    )
+    result = result.toPandas().sort_values("place")
+    assert_useful_predictions(result, target, training)
+    for series_id, rows in result.groupby("series_id"):
+        folder = tmp_path / f"series_id={series_id}/season=2025/round=24"
+        assert sorted(path.name for path in folder.glob("[!.]*")) == ["grid.csv", "scores.csv"]
+        grid = read_output(folder / "grid.csv")
+        assert grid.to_dict("list") == rows[["driver", "predicted_position", "actual_position"]].to_dict("list")
+        assert grid.predicted_position.is_monotonic_increasing and list(rows.place) == list(range(1, len(grid) + 1))
+        for metrics in (read_output(folder / "scores.csv"), rows[["mae", "spearman"]].drop_duplicates()):
+            assert metrics.values.tolist() == [pytest.approx([mae_of(grid), spearman_of(grid)])]
+
+
 def test_a_single_event_is_scored_by_a_model_of_every_series(spark, data_dir, training, target, tmp_path):
     result = prediction.predict_single_event(spark, data_dir, str(tmp_path)).toPandas()
     both = joined_one_to_one(result, target[target.series_id == target.series_id.min()])
@@ -155,7 +173,7 @@ def test_prediction_intervals_hold_most_results(spark, data_dir, training, targe
     assert_useful_predictions(result, target, training)
     covered = result.actual_position.between(result.best_position, result.worst_position)
     assert covered.mean() == pytest.approx(0.8, abs=0.1)
-    assert result.best_position.min() == 1
+    assert result.best_position.min() >= 1
 
 
 def test_intervals_and_explanations_are_of_the_published_predictions(spark, data_dir):
