@@ -64,3 +64,19 @@ def flattened(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
     """The values of all lists end to end, and the length of each list. A null list is empty."""
     values, lengths = pc.list_flatten(lists), pc.list_value_length(lists).fill_null(0)
     return values.to_numpy(zero_copy_only=False), lengths.to_numpy(zero_copy_only=False)
+
+
+def binary_array(content: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """The bytes ``content``, cut into consecutive values of the given lengths."""
+    offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(content)])
+
+
+def joined_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts or binary values end to end, and the length of each. Null is empty."""
+    values = values.cast(pa.large_binary()).fill_null(b"")
+    if isinstance(values, pa.ChunkedArray):
+        values = values.combine_chunks()
+    _, offsets, content = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], np.diff(offsets)
