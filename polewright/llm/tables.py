@@ -11,6 +11,7 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
     "embeddings": "vec_id bigint, embedding array<float>",
+    "pages": "page_id bigint, url string, html string",
 }
 
 
