@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from polewright.llm.clustering import integer_vectors, k_means
 from polewright.llm.decontamination import flag_contaminated
 from polewright.llm.language import fit_languages
 from polewright.llm.line_dedup import dedup_lines
@@ -13,11 +14,15 @@ from polewright.llm.near_dedup import near_duplicate_classes
 from polewright.llm.packing import cut_pieces, pack
 from polewright.llm.personal_data import personal_data
 from polewright.llm.quality import fit_quality
+from polewright.llm.resampling import fit_importance, resample
 from polewright.llm.sampling import in_fold
 from polewright.llm.search import quantized, top_k
 from polewright.llm.tables import read_table
 from polewright.llm.tokens import Encoding, tokenizer_file
 from polewright.llm.toxicity import TOXIC_FROM, fit_toxicity
+from polewright.llm.warc_reader import read_warc, resolve_revisits
+from polewright.llm.warc_writer import PAGE_FIELD, payload_digest, write_warc
+from polewright.runtime.scratch import materialize, working_path
 
 GOOD_FROM = 0.3
 # The number of folds, and the one that is held out.
@@ -25,6 +30,8 @@ TOXICITY_FOLD, LANGUAGE_FOLD, QUALITY_FOLD = (3, 1), (4, 2), (5, 0)
 QUERY_STRIDE, NEIGHBOURS = 50, 5
 COUNTED_KINDS = ("email", "ip", "card", "phone")
 TOKENIZER, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 1, 4_096
+DIMENSIONS, CLUSTERS, CLUSTER_ROUNDS, CLUSTER_SEED = 64, 40, 5, 2
+DRAWN_PERCENT, DRAW_SEED = 25, 7
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +101,48 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster of forty and its squared distance, with the inertia and a digest of the centroid."""
+    vectors = integer_vectors(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", DIMENSIONS)
+    clustering = k_means(vectors, CLUSTERS, CLUSTER_ROUNDS, CLUSTER_SEED)
+    clusters = clustering.clusters().select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        clustering.assignments.agg(F.sum("distance")).scalar().alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    placed = clustering.assignments.join(F.broadcast(clusters), "cluster")
+    return placed.select(F.col("id").alias("vec_id"), "cluster", "distance", *clusters.columns[1:])
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark, and its rank if it is in the quarter that is drawn by that."""
+    documents = read_table(spark, data_dir, "documents")
+    importance = fit_importance(documents, read_table(spark, data_dir, "benchmark"))
+    return resample(documents, importance, DRAWN_PERCENT, seed=DRAW_SEED).drop("n_words")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page as it reads back from WARC archives: its payload's size and digest, and the page that it revisits."""
+    folder = working_path(spark, "archives")
+    write_warc(read_table(spark, data_dir, "pages"), folder)
+    records = read_warc(spark, folder).select(
+        F.col("fields")[PAGE_FIELD.lower()].cast("bigint").alias("page_id"),
+        F.length("payload").cast("bigint").alias("payload_bytes"),
+        F.sha1("payload").alias("sha1"),
+        "record_type",
+        "record_id",
+        "refers_to",
+    )
+    return resolve_revisits(materialize(records), ["page_id", "payload_bytes", "sha1"]).select(
+        "page_id",
+        "original.payload_bytes",
+        payload_digest("original.sha1").alias("payload_digest"),
+        "record_type",
+        F.when(F.col("record_type") == "revisit", F.col("original.page_id")).alias("refers_to"),
+    )
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> LinearClassifier:
     """The model behind ``toxicity_scores``."""
     labels = _training_labels(spark, data_dir, "toxic", TOXICITY_FOLD)

@@ -49,3 +49,17 @@ SELECT
 FROM judged
 GROUP BY doc_id
 """
+
+ARCHIVED_PAGES = """
+WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
+grouped AS (SELECT *, sha1(payload) AS digits, max(page_id) OVER (PARTITION BY payload) AS original FROM payloads)
+SELECT
+    page_id,
+    strlen(payload) AS payload_bytes,
+    array_to_string(list_transform(range(32), lambda place: 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+        1 + (('0x' || substr(digits, 1 + place // 8 * 10, 10))::BIGINT >> (35 - place % 8 * 5)) % 32
+    ]), '') AS payload_digest,
+    if(page_id = original, 'response', 'revisit') AS record_type,
+    nullif(original, page_id) AS refers_to
+FROM grouped
+"""

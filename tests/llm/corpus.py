@@ -2,6 +2,7 @@
 
 import random
 import re
+import uuid
 from pathlib import Path
 
 import duckdb
@@ -29,6 +30,13 @@ def stored(data_dir, name):
     return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pandas()
 
 
+def mounted(spark, folder):
+    """A path to a local folder that only Spark's file systems can open."""
+    table = uuid.uuid4().hex
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./mount", Path(folder).as_uri())
+    return f"viewfs://{table}/mount"
+
+
 def assert_matches_sql(result, data_dir, table, statement):
     connection = duckdb.connect()
     connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{data_dir}/{table}.parquet')")
