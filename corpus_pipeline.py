@@ -3,6 +3,7 @@
 Every stage takes a session, the documents that the stage before it kept, and the data folder. Its result is
 written as Parquet under ``spark.checkpoint.dir`` and read back, so a lost executor costs only its running tasks.
 All stages but the last return the columns of ``documents``, and drop any others. No rows in give no rows out.
+Every stage judges a very long text whole, and only the last cuts it, into pieces of a sequence's length.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from polewright.llm.batches import use_small_batches
 from polewright.llm.decontamination import drop_contaminated
 from polewright.llm.line_dedup import dedup_lines
 from polewright.llm.near_dedup import drop_near_duplicates
@@ -40,6 +42,7 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of the first document in each group of near duplicates. Null and empty texts are one group."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs.select(*COLUMNS))
 
 
@@ -50,6 +53,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's tokens in sequences of 4,096. A null or empty text takes one place, for its end id."""
+    use_small_batches(spark)
     return packing_plan(docs)
 
 

@@ -17,6 +17,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 6
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -26,6 +27,8 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A batch for Python is held several times over outside the JVM's heap, where an executor has little room.
+    ARROW_BATCH_BYTES: "4m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
