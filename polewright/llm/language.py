@@ -4,6 +4,8 @@ Every language has a Bloom filter of the n-grams that are typical of it. All fil
 functions and are stored transposed, one bit per language in each cell, so the AND of a few cells names every
 language that contains an n-gram. A text goes to the language with the most hits, once the hits that each
 filter gives by chance are taken off.
+
+Spark sets the bits, and only the cells reach the driver. Every typical n-gram is entered, however many there are.
 """
 
 from __future__ import annotations
@@ -17,11 +19,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from polewright.llm.batches import decoded, map_texts, slices
+from polewright.llm.batches import decoded, list_array, map_texts, slices
 from polewright.llm.ngrams import MARK, Units, buckets, spelling
 from polewright.llm.sampling import labelled_sample
 from polewright.relational.joins import lookup
 from polewright.runtime.scratch import materialize
+from polewright.runtime.session import frame_of
 
 UNDETERMINED = "und"
 PROBES = 2
@@ -42,22 +45,24 @@ class LanguageFilters:
     false_positive_rates: np.ndarray
 
     @classmethod
-    def of(cls, profiles: dict[str, np.ndarray], orders: Sequence[int]) -> LanguageFilters:
-        """Filters for the given n-gram hashes of each language, sized for the language that has most."""
-        languages = sorted(profiles)
-        bits = (CELLS_PER_NGRAM * max([1, *map(len, profiles.values())])).bit_length()
-        cells, rates = np.zeros(((len(languages) + 7) // 8, 1 << bits), np.uint8), []
-        for number, language in enumerate(languages):
-            places = np.unique([buckets(profiles[language], bits, probe) for probe in range(PROBES)])
-            cells[number // 8, places] |= 1 << number % 8
-            rates.append((len(places) / (1 << bits)) ** PROBES)
-        return cls(languages, orders, cells, np.array(rates))
+    def of(cls, profiles: DataFrame, orders: Sequence[int], max_bytes: int) -> LanguageFilters:
+        """Filters for distinct rows of ``label`` and ``ngram``, sized for the language that has most."""
+        sizes = dict(profiles.groupBy("label").count().collect())
+        languages, planes = sorted(sizes), (len(sizes) + 7) // 8
+        wanted_bits = (CELLS_PER_NGRAM * max(sizes.values(), default=1)).bit_length()
+        bits = max(3, min(wanted_bits, (max_bytes // max(planes, 1)).bit_length() - 1))
+
+        words, (places, values) = np.zeros(planes << bits - 3, "<i8"), _set_words(profiles, languages, bits).columns
+        words[places.to_numpy()] = values.to_numpy()
+        cells = words.view(np.uint8).reshape(planes, 1 << bits)
+        filled = [np.count_nonzero(cells[number // 8] & 1 << number % 8) for number in range(len(languages))]
+        return cls(languages, orders, cells, (np.array(filled) / (1 << bits)) ** PROBES)
 
     def identify(self, text: Column | str) -> Column:
         """A struct of ``language`` and ``score``, the estimated share of the text's n-grams that are typical of it.
 
         Ties go to the first language in alphabetical order. A text that is null or has no letter is
-        ``und`` with score 0, and so is every text if no language was learned.
+        ``und`` with score 0, and so is every text if no language was learned. A very long text is read whole.
         """
         return map_texts(text, self.best_languages, "language string, score double")
 
@@ -80,16 +85,19 @@ class LanguageFilters:
                 tally += np.bincount(grams.owners << 8 | masks, minlength=tally.size).reshape(tally.shape)
         hits = np.hstack([tally @ _BITS_OF_BYTE for tally in tallies])[:, : len(self.languages)]
         observed = hits / np.maximum(tallies[0].sum(axis=1, keepdims=True), 1)
-        return np.clip((observed - self.false_positive_rates) / (1 - self.false_positive_rates), 0, 1)
+        # A filter that is full hits everything, and so tells nothing.
+        beyond_chance = np.maximum(1 - self.false_positive_rates, np.finfo(float).eps)
+        return np.clip((observed - self.false_positive_rates) / beyond_chance, 0, 1)
 
 
 def fit_languages(
-    documents: DataFrame, *, orders: Sequence[int] = (3, 5), max_rows: int = 10_000, max_ngrams: int = 1_000_000
+    documents: DataFrame, *, orders: Sequence[int] = (3, 5), max_rows: int = 10_000, max_bytes: int = 64 << 20
 ) -> LanguageFilters:
     """Learn from ``text`` and ``lang`` of at most ``max_rows`` documents, an equal quota for each language.
 
-    The filters hold the ``max_ngrams`` most frequent of the typical n-grams. Rows with a null ``lang`` and
-    texts without letters teach nothing, repeated rows count once and other columns are not read.
+    The filters take at most ``max_bytes``, which every task holds. Where that is little for their n-grams, they
+    still hold them all, and have more false positives to correct for. Rows with a null ``lang``, texts without
+    letters and an empty table teach nothing. Repeated rows count once and other columns are not read.
     """
     sample = labelled_sample(documents, documents.select("doc_id", F.col("lang").alias("label")), max_rows)
     counts = materialize(_ngram_counts(sample, orders))
@@ -97,10 +105,23 @@ def fit_languages(
     rates = lookup(counts, totals, ["label"]).withColumn("rate", F.col("uses") / F.col("total"))
     # The window of an n-gram has at most one row per language.
     typical = F.col("rate") >= TYPICAL_SHARE * F.max("rate").over(Window.partitionBy("ngram"))
-    entries = rates.withColumn("typical", typical).where("typical").orderBy(F.desc("rate"), "ngram", "label")
-    table = entries.limit(max_ngrams).select("label", "ngram").toArrow()
-    profiles = {label: rows["ngram"].to_numpy().view(np.uint64) for label, rows in _by_label(table)}
-    return LanguageFilters.of(profiles, orders)
+    profiles = rates.withColumn("typical", typical).where("typical").select("label", "ngram")
+    return LanguageFilters.of(materialize(profiles), orders, max_bytes)
+
+
+def _set_words(profiles: DataFrame, languages: Sequence[str], bits: int) -> pa.Table:
+    """The place and the value of every run of eight cells in which a bit is set."""
+
+    def cells_of(ngrams: pa.Array) -> pa.Array:
+        cells = np.column_stack([buckets(ngrams.to_numpy().view(np.uint64), bits, probe) for probe in range(PROBES)])
+        return list_array(cells.ravel(), np.full(len(ngrams), PROBES))
+
+    # There are no more languages than rows in the sample.
+    numbers = ({"label": label, "number": number} for number, label in enumerate(languages))
+    rows = profiles.join(F.broadcast(frame_of(profiles.sparkSession, numbers, "label string, number bigint")), "label")
+    rows = rows.select("number", F.explode(F.arrow_udf(cells_of, "array<bigint>")("ngram")).alias("cell"))
+    word = F.expr(f"int((number DIV 8 * {1 << bits} + cell) DIV 8) AS word")
+    return rows.groupBy(word).agg(F.bit_or(F.expr("shiftleft(1L, int(cell % 8 * 8 + number % 8))"))).toArrow()
 
 
 def _letter_ngrams(texts: list[str], orders: Sequence[int]) -> Iterator[Units]:

@@ -1,8 +1,11 @@
 """Language filters: their bits, the correction for false positives, odd rows and held-out accuracy."""
 
 import random
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,15 +30,70 @@ def identified(spark, filters, texts):
     return [tuple(row[0]) for row in documents_of(spark, texts).select(filters.identify("text")).collect()]
 
 
-def test_corrected_shares_estimate_those_of_exact_sets():
+def filters_of(spark, profiles, max_bytes):
+    labels = np.repeat(list(profiles), [len(ngrams) for ngrams in profiles.values()])
+    table = pa.table({"label": labels, "ngram": np.concatenate(list(profiles.values())).view(np.int64)})
+    return LanguageFilters.of(spark.createDataFrame(table), [5], max_bytes)
+
+
+def test_corrected_shares_estimate_those_of_exact_sets(spark):
     profiles = {f"l{number:02}": np.unique(ngrams_of(prose(number, 400 * (1 + number)))) for number in range(11)}
-    filters, text = LanguageFilters.of(profiles, [5]), f"{prose(3, 1_000)} {prose(99, 4_000)}"
+    filters, text = filters_of(spark, profiles, 1 << 26), f"{prose(3, 1_000)} {prose(99, 4_000)}"
     exact = [np.isin(ngrams_of(text), profiles[language]).mean() for language in filters.languages]
     assert filters.false_positive_rates.max() > 0.012
     assert filters.shares([text])[0] == pytest.approx(exact, abs=0.008)
     assert filters.shares([prose(10, 50)])[0, 10] == pytest.approx(1)
 
 
+def test_small_filters_lose_no_ngram_and_a_full_one_claims_no_text(spark):
+    profiles = {"large": np.unique(ngrams_of(prose(1, 4_000))), "small": np.unique(ngrams_of(prose(2, 3)))}
+    filters, text = filters_of(spark, profiles, 1 << 15), prose(3, 6_000)
+    assert filters.cells.nbytes == 1 << 15 and filters.false_positive_rates[0] > 0.3
+    assert filters.shares([prose(1, 4_000)])[0, 0] == pytest.approx(1)
+    assert filters.shares([text])[0, 0] == pytest.approx(np.isin(ngrams_of(text), profiles["large"]).mean(), abs=0.03)
+    assert filters_of(spark, profiles, 512).shares([prose(2, 3)]).tolist() == [[0, 1]]
+
+
+def test_fit_and_predictions_agree_with_plain_sets(spark):
+    def plain_ngrams(text):
+        spelled = f" {' '.join(re.findall('[a-z]+', text.lower()))} "
+        return [spelled[start : start + n] for n in (3, 5) for start in range(len(spelled) - n + 1)]
+
+    def dialect(language, seed, length):
+        return prose(seed, length, SYLLABLES[3 * language : 3 * language + 12] + SYLLABLES[:2] * language)
+
+    rows, uses = [(n, dialect(n % 4, n, 40 + 60 * (n % 4)), str(n % 4)) for n in range(60)], defaultdict(Counter)
+    for _, text, language in rows:
+        uses[language].update(plain_ngrams(text))
+    rates = [{gram: n / own.total() for gram, n in own.items()} for _, own in sorted(uses.items())]
+    typical = [{g for g, rate in own.items() if 4 * rate >= max(other.get(g, 0) for other in rates)} for own in rates]
+
+    texts = [f"{dialect(n % 4, -n, 900)} {dialect(n % 3, -n, 300)}" for n in range(100, 112)]
+    exact = np.array([[np.mean([gram in own for gram in plain_ngrams(text)]) for own in typical] for text in texts])
+    filters = fit_languages(frame(spark, rows, LABELLED))
+    assert filters.shares(texts) == pytest.approx(exact, abs=0.03)
+    assert [language for language, _ in identified(spark, filters, texts)] == list(map(str, exact.argmax(axis=1)))
+
+
+def test_millions_of_ngrams_crowd_out_no_language(spark):
+    # Two languages with large alphabets, made up for the test. The second uses each of its words only once.
+    def lexicon(seed, count):
+        draw = random.Random(seed)
+        return ["".join(chr(0x4E00 + draw.randrange(3_000)) for _ in range(6)) for _ in range(count)]
+
+    lexicons, draw = {"common": lexicon(1, 110_000), "rare": lexicon(2, 130_000)}, random.Random(0)
+    texts = [(" ".join(words[n::50]), name) for name, words in lexicons.items() for n in range(50)]
+    texts += [(invented("plain", n), "plain") for n in range(50)]
+    filters = fit_languages(frame(spark, [(n, *row) for n, row in enumerate(texts)], LABELLED))
+    assert filters.cells.size > 8_000_000
+
+    unseen = [(" ".join(draw.sample(words, 8)), name) for name, words in lexicons.items() for _ in range(100)]
+    unseen += [(invented("plain", -n, 10), "plain") for n in range(100, 200)]
+    found = filters.best_languages([text for text, _ in unseen])
+    assert [language for language, _ in found] == [name for _, name in unseen]
+    assert min(score for _, score in found) > 0.6
+
+
 def test_more_languages_than_fit_a_byte_and_one_far_larger(spark):
     languages = [f"l{number}" for number in range(20)]
     labels = languages * 5 + ["l0"] * 1_000
