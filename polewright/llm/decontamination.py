@@ -1,84 +1,46 @@
 """Finding benchmark items in documents, also where their numbers, names or units were changed.
 
-Texts are reduced to tokens, and to templates in which numbers, names and units are typed placeholders.
-Windows of both are hashed and joined with those of the benchmark. Template windows that line up count only if
-their slots are consistent: one value of the item is one value in the document throughout, and different people
-stay different. Everything is a built-in Spark function, and only matching windows are shuffled.
+1. The windows of each document's words and template are hash-joined with the benchmark's index. A hit proposes one
+   way of laying an item along the document. A window has a bounded number of hits, however many items share it.
+2. Only the documents with a proposal are read again, and the stretch under each is compared with its item token by
+   token. A template counts only if its slots are consistent: a name or unit of the item is one value in the
+   document throughout, and different people stay different. A number that disagrees costs only its own place.
+3. The ways of laying one item along a document are pooled, since every word that a copy adds or omits starts a new one.
+
+Everything is a built-in Spark function.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from polewright.llm.benchmark_index import LEAD_BYTES, BenchmarkIndex, Matching
 from polewright.llm.selection import possibly_among, without_ids
+from polewright.llm.templates import NAME, NUMBER, TOKEN, UNIT, chosen_view, hash_of, is_slot, tokenized, windows
 from polewright.relational.joins import lookup
+from polewright.relational.salting import salted_lookup
 from polewright.runtime.scratch import materialize
 
-TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[\p{Sc}%°]|\p{N}++"
-NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
-
-# English number words.
-NUMBER_WORDS = """
-    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
-    eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen
-""".split()
-# Units of money, length, mass, volume, time, speed and temperature.
-UNITS = """
-    $ € £ ¥ % ° percent cent cents dollar dollars euro euros
-    mm cm m km meter meters metre metres centimeter centimeters kilometer kilometers kilometre kilometres
-    inch inches ft foot feet yard yards mile miles
-    mg g kg gram grams kilogram kilograms oz ounce ounces lb lbs pound pounds ton tons
-    ml liter liters litre litres cup cups gallon gallons
-    second seconds minute minutes hour hours day days week weeks month months year years
-    mph kph degree degrees celsius fahrenheit
-""".split()
-# Words that often start a sentence or a question, and so are capitalised without being names.
-OPENERS = """
-    a after all an and as at because before but by calculate can compute did do does each every find for from given he
-    her his how i if in is it its let my no not now of on or our she so solve some suppose that the their then there
-    these they this to we what when where which while who why with you your
-""".split()
-
-
-@dataclass(frozen=True)
-class Matching:
-    """How much of an item a document must hold.
-
-    Matching windows of ``window`` tokens must cover ``min_tokens`` of the item's tokens, or ``min_share`` of
-    them. An item shorter than a window is matched whole, unless it has fewer than ``min_item_tokens`` and so
-    would match ordinary prose. Up to ``broadcast_bytes`` of benchmark windows are broadcast. More are joined
-    by a shuffle, with the same result, after a bitmap of their hashes has ruled out most windows of the corpus.
-    """
-
-    window: int = 8
-    min_tokens: int = 13
-    min_share: float = 0.7
-    min_item_tokens: int = 4
-    broadcast_bytes: int = 64 << 20
+# What ends a line, a sentence or a quotation.
+_BREAK = '[\\n\\r.!?:"“”«»。！？：「」]'
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row per document and item found in it: ``doc_id``, ``item_id``, ``item_tokens``, ``matched_tokens``
     and ``reparameterised``, which is true if a matched slot holds another value than in the item.
 
-    Case, punctuation and spacing do not matter. Null and empty texts match nothing, on either side. Repeated
-    rows count once, documents with a null id are left out and other columns are not read.
+    Items with the same words, or the same template, are reported as the least of their ids. Case, punctuation
+    and spacing do not matter. Texts of any length are searched whole, and null and empty ones match nothing, on
+    either side. Repeated rows count once, documents with a null id are left out and other columns are not read.
+    If either table is empty, there are no matches.
     """
-    patterns = materialize(_item_windows(benchmark, matching))
-    row_bytes = 200 + 2 * F.octet_length(F.array_join("expected", " ")) + 32 * F.size("expected")
-    widths, size = patterns.agg(F.collect_set(F.size("expected")), F.zeroifnull(F.sum(row_bytes))).first()
-
-    texts = _tokenized(documents.where(F.col("doc_id").isNotNull()).select("doc_id", "text"))
-    windows = _windows(texts.withColumn("width", F.explode(F.lit(sorted(widths)).cast("array<int>"))))
-    if size <= matching.broadcast_bytes:
-        patterns = F.broadcast(patterns)
-    else:
-        windows = possibly_among(windows, patterns, "hash")
-    found = F.col("start").alias("found_at"), _window("words").alias("found")
-    return _covered_items(_alignments(windows.select("doc_id", "hash", *found).join(patterns, "hash")), matching)
+    index = BenchmarkIndex.of(benchmark, matching)
+    texts = documents.where(F.isnotnull("doc_id")).select("doc_id", "text")
+    stretches = materialize(_stretches(texts, materialize(proposals(texts, index))))
+    return _pooled(_compared(salted_lookup(stretches, index.patterns, ["pattern"], "inner")), matching)
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -96,81 +58,105 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matc
     return without_ids(documents, contaminated)
 
 
-def _placeholder(token: Column, word: Column) -> Column:
-    return (
-        F.when(word.between("0", ":") | word.isin(NUMBER_WORDS), NUMBER)
-        .when(word.isin(UNITS), UNIT)
-        .when((token != word) & ~word.isin(OPENERS), NAME)
-        .otherwise(word)
-    )
-
-
-def _is_slot(token: Column) -> Column:
-    return token.isin(NUMBER, NAME, UNIT)
-
-
-def _tokenized(rows: DataFrame) -> DataFrame:
-    """``text`` replaced by its lower-cased ``words`` and its ``template``, which correspond place by place."""
-    rows = rows.withColumn("tokens", F.regexp_extract_all("text", F.lit(TOKEN), 0))
-    rows = rows.withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
-    return rows.withColumn("template", F.zip_with("tokens", "words", _placeholder)).drop("text", "tokens")
+def proposals(texts: DataFrame, index: BenchmarkIndex) -> DataFrame:
+    """Per document that has any: its ``proposals``, each a lead and the ``shift``, in tokens, to the item's start."""
+    forms = F.array_sort(F.collect_set(F.struct("is_template", "width")))
+    forms, lead_count = index.leads.agg(forms, F.zeroifnull(F.sum(F.size("leads")))).first()
+    each_form = F.array(*(F.struct(F.lit(form.is_template), F.lit(form.width)) for form in forms))
+    views = tokenized(texts).select("*", F.inline(each_form.cast("array<struct<is_template boolean, width int>>")))
+    found = windows(views.withColumn("view", chosen_view())).selectExpr("doc_id", "is_template", "hash", "start AS at")
 
+    leads = index.leads.select("hash", "leads")
+    if lead_count * LEAD_BYTES <= index.matching.broadcast_bytes:
+        hits = found.join(F.broadcast(leads), "hash")
+    else:
+        hits = salted_lookup(materialize(possibly_among(found, leads, "hash")), leads, ["hash"], "inner")
+    proposal = F.struct((F.col("at") - F.col("start")).alias("shift"), "length", "is_template", "brief", "pattern")
+    return hits.select("*", F.inline("leads")).groupBy("doc_id").agg(F.collect_set(proposal).alias("proposals"))
+
+
+def _stretches(texts: DataFrame, proposed: DataFrame) -> DataFrame:
+    """For each proposal: the ``pattern`` to compare, and the ``found_words`` and ``found_view`` that lie under it."""
+    rows = tokenized(possibly_among(texts, proposed, "doc_id").dropDuplicates(["doc_id"]).join(proposed, "doc_id"))
+    gaps = F.split(F.concat(F.lit("\n"), "text", F.lit("\n")), TOKEN)
+    rows = rows.withColumn("gaps", F.when(F.array_contains("proposals.brief", True), gaps))
+    rows = rows.select("doc_id", "words", "template", "gaps", F.inline("proposals"))
+
+    shift, length = F.col("shift"), F.col("length")
+    stands_alone = F.get("gaps", shift).rlike(_BREAK) & F.get("gaps", shift + length).rlike(_BREAK)
+
+    def stretch(tokens: Column) -> Column:
+        missing = F.greatest(-shift, F.lit(0))
+        before_the_text = F.array_repeat(F.lit(None).cast("string"), missing)
+        return F.concat(before_the_text, F.slice(tokens, shift + missing + 1, length - missing))
+
+    rows = rows.where(~F.col("brief") | stands_alone)
+    rows = rows.withColumns({"found_words": stretch(F.col("words")), "found_view": stretch(chosen_view())})
+    pattern = F.coalesce("pattern", hash_of("found_view")).alias("pattern")
+    return rows.select("doc_id", pattern, "found_words", "found_view").distinct()
+
+
+def _compared(pairs: DataFrame) -> DataFrame:
+    """Each stretch with the item's positions, from 1, that count as ``matched``: none if its slots are inconsistent."""
+    at = F.try_element_at
+    unequal = F.filter(F.sequence(F.lit(1), F.size("view") + 1), lambda p: ~_same(at("view", p), at("found_view", p)))
+    pairs = pairs.withColumn("breaks", unequal)
+
+    def run_between(before: Column, after: Column) -> Column:
+        return F.when(after - before > F.col("width"), F.sequence(before + 1, after - 1))
+
+    runs = F.zip_with(F.array_prepend("breaks", 0), "breaks", run_between)
+    pairs = pairs.withColumn("covered", F.flatten(F.array_compact(runs)))
+
+    def different(kinds: list[str], *arrays: str) -> Column:
+        slots = F.filter("covered", lambda p: at("view", p).isin(kinds))
+        values = F.transform(slots, lambda p: F.concat_ws(" ", *(at(array, p).cast("string") for array in arrays)))
+        return F.size(F.array_distinct(values))
+
+    def disagrees(p: Column) -> Column:
+        first = at("binding", p)
+        both_numbers = (at("view", p) == NUMBER) & _same(at("found_view", first), F.lit(NUMBER))
+        return both_numbers & (at("found_words", p) != at("found_words", first))
+
+    one_value_each = different([NAME, UNIT], "binding") == different([NAME, UNIT], "binding", "found_words")
+    people_differ = different([NAME], "binding") == different([NAME], "found_words")
+    pairs = pairs.withColumn("covered", F.when(one_value_each & people_differ, F.col("covered")).otherwise(F.array()))
+    return pairs.withColumns(
+        {
+            "matched": F.filter("covered", lambda p: ~disagrees(p)),
+            "whole": F.size("covered") == F.size("view"),
+            "changed": F.exists("covered", lambda p: at("found_words", p) != at("words", p)),
+        }
+    )
 
-def _window(tokens: str) -> Column:
-    return F.slice(tokens, F.col("start"), F.col("width"))
 
+def _pooled(stretches: DataFrame, matching: Matching) -> DataFrame:
+    def pooled(select: Callable[[Column], Column]) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.collect_set(select(F.col("matched"))))))
 
-def _windows(rows: DataFrame) -> DataFrame:
-    """The ``start`` and ``hash`` of every window of the template, and of the words.
+    def enough(count: str, words: int, total: str) -> Column:
+        return F.col(count) >= F.least(words * F.col("tokens_per_word"), matching.min_share * F.col(total))
 
-    Names are known by their capitals, so only the words can match a copy whose case was changed.
-    """
-    rows = rows.withColumn("view", F.explode(F.array("words", "template")))
-    count = F.size("view") - F.col("width") + 1
-    rows = rows.withColumn("start", F.explode(F.when(count > 0, F.sequence(F.lit(1), count))))
-    return rows.withColumn("hash", F.xxhash64(_window("view")))
-
-
-def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    items = _tokenized(benchmark.select("item_id", "text", F.xxhash64("text").alias("wording")))
-    length = F.size("words")
-    items = items.withColumns({"item_tokens": length, "width": F.least(length, F.lit(matching.window))})
-    windows = _windows(items.where(F.col("item_tokens") >= matching.min_item_tokens))
-    # A window that is mostly slots would match any table of numbers or list of names.
-    specific = 2 * F.size(F.filter(_window("view"), _is_slot)) <= F.col("width") + 2
-    columns = _window("words").alias("expected"), _window("template").alias("kinds")
-    return windows.where(specific).select("hash", "item_id", "wording", "item_tokens", "start", *columns).distinct()
-
-
-def _alignments(hits: DataFrame) -> DataFrame:
-    """For each way of laying an item along a document: the item's positions that count as matched."""
-    positions = F.sequence("start", F.col("start") + F.size("expected") - 1)
-    slots = F.filter(F.arrays_zip("kinds", "expected", "found"), lambda slot: _is_slot(slot["kinds"]))
-    shift = F.col("found_at") - F.col("start")
-    aligned = hits.groupBy("doc_id", "item_id", "wording", "item_tokens", shift.alias("shift")).agg(
-        _union(positions).alias("templated"),
-        _union(F.when(F.col("found") == F.col("expected"), positions)).alias("verbatim"),
-        _union(slots).alias("slots"),
+    sizes = F.size("view").alias("item_tokens"), F.size("own").alias("own_tokens")
+    patterns = stretches.groupBy("doc_id", "item_id", "pattern", "is_template", "tokens_per_word", *sizes).agg(
+        pooled(lambda matched: matched).alias("matched_tokens"),
+        pooled(lambda matched: F.array_intersect(matched, "own")).alias("matched_own"),
+        pooled(lambda matched: F.filter(matched, lambda p: ~is_slot(F.element_at("view", p)))).alias("literal"),
+        F.bool_or("whole").alias("whole"),
+        F.bool_or("changed").alias("changed"),
     )
-    names = F.filter("slots", lambda slot: slot["kinds"] == NAME)["found"]
-    consistent = _all_differ(F.col("slots.expected")) & _all_differ(names)
-    changed = F.exists("slots", lambda slot: slot["found"] != slot["expected"])
-    matched = F.when(consistent, F.col("templated")).otherwise(F.col("verbatim"))
-    return aligned.withColumns({"matched": matched, "reparameterised": consistent & changed})
-
-
-def _covered_items(alignments: DataFrame, matching: Matching) -> DataFrame:
-    """Alignments are pooled, since every word that a copy adds or omits starts a new one."""
-    items = alignments.groupBy("doc_id", "item_id", "wording", "item_tokens").agg(
-        F.size(_union(F.col("matched"))).alias("matched_tokens"), F.bool_or("reparameterised").alias("reparameterised")
+    in_part = (
+        enough("matched_tokens", matching.min_words, "item_tokens")
+        & enough("matched_own", matching.min_own_words, "own_tokens")
+        & (~F.col("is_template") | (F.col("literal") >= matching.min_literal_words * F.col("tokens_per_word")))
+    )
+    return patterns.where(F.col("whole") | in_part).groupBy("doc_id", "item_id").agg(
+        F.max("item_tokens").alias("item_tokens"),
+        F.max("matched_tokens").alias("matched_tokens"),
+        F.bool_or("changed").alias("reparameterised"),
     )
-    needed = F.least(F.lit(matching.min_tokens), matching.min_share * F.col("item_tokens"))
-    return items.where(F.col("matched_tokens") >= needed).drop("wording")
-
-
-def _union(arrays: Column) -> Column:
-    return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
 
-def _all_differ(values: Column) -> Column:
-    return F.size(F.array_distinct(values)) == F.size(values)
+def _same(one: Column, other: Column) -> Column:
+    """Whether both tokens exist and are equal."""
+    return F.coalesce(one == other, F.lit(False))

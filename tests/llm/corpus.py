@@ -3,11 +3,14 @@
 import random
 import re
 import uuid
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow.parquet as pq
 
+from polewright.runtime import scratch
 from tests.support import assert_rows, frame
 
 DOCUMENTS = "doc_id bigint, text string"
@@ -48,3 +51,20 @@ def assert_matches_sql(result, data_dir, table, statement):
 def assert_native(rows):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|InPandas|InArrow|Cartesian|NestedLoop", plan)
+
+
+def shuffled(rows):
+    """The rows and the bytes of each shuffle in the plan, once it has run."""
+    rows.collect()
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    stages = re.findall(r"ShuffleQueryStage .*sizeInBytes=([\d.]+) (\w+), rowCount=([\d.E+]+)", plan)
+    return [(float(count), float(size) * 1024 ** ["B", "KiB", "MiB"].index(unit)) for size, unit, count in stages]
+
+
+@contextmanager
+def written_tables():
+    """The list of the plans that are materialized inside the block."""
+    plans = []
+    with mock.patch.object(scratch, "_written", wraps=scratch._written) as written:
+        yield plans
+    plans += [call.args[0] for call in written.call_args_list]

@@ -1,13 +1,25 @@
 """Benchmark items in documents. The questions are made up for the test."""
 
+import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from polewright.llm import queries
-from polewright.llm.decontamination import Matching, benchmark_matches, drop_contaminated, flag_contaminated
-from tests.llm.corpus import DOCUMENTS, NO_BROADCAST, assert_native, documents_of, prose, stored
+from polewright.llm.benchmark_index import BenchmarkIndex, Matching
+from polewright.llm.decontamination import benchmark_matches, drop_contaminated, flag_contaminated, proposals
+from tests.llm.corpus import (
+    DOCUMENTS,
+    NO_BROADCAST,
+    assert_native,
+    documents_of,
+    prose,
+    shuffled,
+    stored,
+    written_tables,
+)
 from tests.support import assert_rows, final_plan, frame, session_conf
 
 ITEMS = "item_id bigint, text string"
@@ -36,26 +48,163 @@ CASES = [
 ]
 
 
+def found_items(spark, items, texts):
+    flags = flag_contaminated(documents_of(spark, texts), frame(spark, list(enumerate(items)), ITEMS))
+    return [row.item_ids for row in flags.orderBy("doc_id").collect()]
+
+
+def plain_matches(items, texts):
+    """Every item laid along every text in every way, for words, capitalised names, numbers and the units km and kg."""
+
+    def views(text):
+        tokens = text.split()
+        kinds = ["#" if t.isdigit() else "$" if t in ("km", "kg") else "@" if t.istitle() else t for t in tokens]
+        return tuple(map(str.lower, tokens)), tuple(kinds)
+
+    def windows(view):
+        return [view[start : start + 8] for start in range(max(1, len(view) - 7))]
+
+    def slots(tokens):
+        return sum(token in "#$@" for token in tokens)
+
+    patterns = {}
+    for item_id, (words, template) in enumerate(map(views, items)):
+        patterns.setdefault((0, words, ()), item_id)
+        if 0 < slots(template) <= len(words) - 6:
+            names = [words[p : p + 1 + (kind == "#")] if kind in "#$@" else p for p, kind in enumerate(template)]
+            patterns.setdefault((1, template, tuple(map(names.index, names))), item_id)
+    uses = Counter((kind, window) for kind, view in {key[:2] for key in patterns} for window in windows(view))
+
+    matches = set()
+    for (kind, view, binding), item_id in patterns.items():
+        width = min(8, len(view))
+        telling = {n for n, run in enumerate(windows(view)) if uses[kind, run] <= 8 and 2 * slots(run) <= width + 2}
+        own = set(range(len(view))) - {n + p for n in set(range(len(view) - width + 1)) - telling for p in range(width)}
+        for doc_id, found in enumerate(map(views, texts)):
+            by_shift, matched, whole = defaultdict(set), set(), False
+            for start, run in enumerate(windows(view)):
+                for at in range(len(found[kind])):
+                    if found[kind][at : at + width] == run:
+                        by_shift[at - start].add(start)
+            for shift, starts in by_shift.items():
+                covered = {start + p for start in starts for p in range(width)}
+                value = {at - shift: word for at, word in enumerate(found[0])}
+                bound = {(view[p], binding[p], value[p]) for p in covered if view[p] in "$@"}
+                people = [word for slot, _, word in bound if slot == "@"]
+                if len(bound) > len({variable for _, variable, _ in bound}) or len(people) > len(set(people)):
+                    continue
+                whole |= len(covered) == len(view)
+                if own and starts & telling:
+                    firsts = {p: value.get(binding[p], "") for p in covered if view[p] == "#"}
+                    matched |= covered - {p for p, first in firsts.items() if first.isdigit() and first != value[p]}
+            enough = len(matched) >= min(13, 0.7 * len(view)) and len(matched & own) >= min(5, 0.7 * len(own))
+            if whole or enough and (not kind or len(matched) - slots(view[p] for p in matched) >= 6):
+                matches.add((doc_id, item_id))
+    return sorted(matches)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
 def test_copies_and_consistent_changes_are_found(spark, broadcast_bytes):
     documents = documents_of(spark, [f"{prose(n, 30)} {text} {prose(-n, 30)}" for n, (text, _) in enumerate(CASES)])
+    items, matching = frame(spark, [(7, QUESTION)], ITEMS), Matching(broadcast_bytes=broadcast_bytes)
     with session_conf(spark, NO_BROADCAST):
-        items = frame(spark, [(7, QUESTION)], ITEMS)
-        found = benchmark_matches(documents, items, Matching(broadcast_bytes=broadcast_bytes))
-        broadcast_joins = set(re.findall(r"BroadcastHashJoin .*, (\w+), Build", final_plan(found)))
-        assert broadcast_joins == {"Inner" if broadcast_bytes else "LeftSemi"}
+        found = benchmark_matches(documents, items, matching)
+        plan = final_plan(proposals(documents, BenchmarkIndex.of(items, matching)))
+        assert ("Inner" in re.findall(r"BroadcastHashJoin .*, (\w+), Build", plan)) == bool(broadcast_bytes)
     expected = [(doc_id, 7, changed) for doc_id, (_, changed) in enumerate(CASES) if changed is not None]
     assert_rows(found.select("doc_id", "item_id", "reparameterised"), expected)
 
 
-def test_a_benchmark_too_large_to_broadcast_shuffles_few_windows(spark, capsys):
+def test_random_items_and_changes_agree_with_trying_every_place(spark):
+    draw, fillers = random.Random(0), [["Ann", "Bob", "Cy", "Di"], ["km", "kg"], ["1", "2", "3"]]
+
+    def phrase(length):
+        return [draw.choice(draw.choice([*fillers, *[["ba", "de", "fi", "go", "ku"]] * 6])) for _ in range(length)]
+
+    def varied(tokens):
+        swaps = {old: new for values in fillers for old, new in zip(values, draw.sample(values, len(values)))}
+        tokens = [swaps.get(token, token) for token in tokens] if draw.random() < 0.6 else list(tokens)
+        for _ in range(draw.choice([0, 0, 1, 2])):
+            place = draw.randrange(len(tokens))
+            alike = [[draw.choice(values)] for values in fillers if tokens[place] in values]
+            tokens[place : place + 1] = alike[0] if alike else phrase(draw.randrange(3))
+        return tokens[draw.choice([0, 0, 3, 9]) : len(tokens) - draw.choice([0, 0, 2, 6])]
+
+    shared = [phrase(12) for _ in range(3)]
+    items = [draw.choice([[], [], *shared]) + phrase(draw.choice([4, 7, 12, 25])) for _ in range(60)]
+    items += [one + other for one in shared for other in shared] + [varied(item * 2) + phrase(4) for item in items[:10]]
+    texts = [phrase(draw.randrange(9)) + varied(draw.choice(items)) + phrase(draw.randrange(9)) for _ in range(400)]
+    items, texts = ([" ".join(tokens) for tokens in rows] for rows in (items + items[:3], texts))
+
+    expected = plain_matches(items, texts)
+    assert 100 < len(dict(expected)) < 300
+    found = benchmark_matches(documents_of(spark, texts), frame(spark, list(enumerate(items)), ITEMS))
+    assert_rows(found.select("doc_id", "item_id"), expected)
+
+
+@pytest.mark.parametrize("count", [3, 100])
+def test_an_instruction_that_the_items_share_is_not_an_item(spark, count):
+    instruction = "Answer the following question with care and then explain each step of your reasoning in plain words:"
+    items = [f"{instruction} {prose(n, 6 + n % 9)}" for n in range(count)]
+    quoting = [f"{instruction} {prose(n, 2)} {prose(-n - 1_000, 30)}" for n in range(count)]
+    assert found_items(spark, items, quoting + items) == [[]] * count + [[n] for n in range(count)]
+
+
+def test_a_phrase_in_every_item_and_document_costs_rows_in_proportion(spark):
+    count, phrase = 1_000, prose("phrase", 11)
+    items = [(n, f"{prose(n, 10)} {phrase} {prose(n + count, 10)}") for n in range(count)]
+    texts = [f"{prose(n + 2 * count, 5)} {phrase} {prose(n + 3 * count, 5)}" for n in range(count)]
+    with written_tables() as tables:
+        found = benchmark_matches(documents_of(spark, [*texts, items[77][1]]), frame(spark, items, ITEMS))
+    assert_rows(found.select("doc_id", "item_id"), [(count, 77)])
+    assert max(rows for table in (*tables[-2:], found) for rows, _ in shuffled(table)) < 8 * count
+
+
+def test_items_of_one_template_are_one_match_and_not_all_pairs(spark):
+    names = [prose(n, 3).replace(" ", "").title() for n in range(300)]
+    items = [TEMPLATE.format(name, n, "miles", "Bob", name, "miles", "Bob") for n, name in enumerate(names)]
+    assert found_items(spark, items, [CHANGED, items[200], items[200].lower()]) == [[0], [0, 200], [200]]
+
+
+def test_a_benchmark_too_large_to_broadcast_shuffles_few_windows(spark):
     documents = documents_of(spark, [f"{prose(1, 5_000)} {QUESTION}", prose(2, 5_000)])
     with session_conf(spark, NO_BROADCAST):
-        found = benchmark_matches(documents, frame(spark, [(7, QUESTION)], ITEMS), Matching(broadcast_bytes=0))
+        index = BenchmarkIndex.of(frame(spark, [(7, QUESTION)], ITEMS), Matching(broadcast_bytes=0))
+        found = proposals(documents, index)
         assert [row.doc_id for row in found.collect()] == [0]
-    found.explain("formatted")
-    shuffled_rows = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", capsys.readouterr().out)
-    assert 0 < max(map(float, shuffled_rows)) < 100
+    assert 0 < max(shuffled(found))[0] < 100
+
+
+def test_a_template_needs_literal_words_and_equal_numbers_may_part(spark):
+    fruit = "Mia buys {} apples and {} pears at the market, then gives half of the fruit to her brother. How many stay?"
+    coins = "Tom has {} coins and Ann has {} coins. How many do they have together?"
+    items = ["Paris, London and Rome", fruit.format(3, 3), coins.format(4, 4)]
+    texts = [
+        "Yesterday we met John Smith and Mary at the station",
+        "We saw Paris, London and Rome.",
+        fruit.format(5, 8),
+        fruit.format(5, 5),
+        coins.format(5, 8),
+    ]
+    assert found_items(spark, items, texts) == [[], [0], [1], [1], [2]]
+
+
+def test_scripts_without_spaces(spark):
+    problem = "小明有{}个苹果，他给了小红{}个，又从商店买回来一些，现在一共有十个，请问他买了几个苹果？"
+    thai = "แม่ค้าขายมะม่วงไปครึ่งหนึ่งแล้วเหลืออยู่ในตะกร้ากี่ผล"
+    texts = [f"今天的作业是{problem.format(7, 2)}请认真完成", problem.format(12, 5), f"ก่อน{thai}หลัง"]
+    texts += ["他说又从商店买回来一些，现在一共有三箱", thai[:20]]
+    assert found_items(spark, [problem.format(7, 2), thai], texts) == [[0], [0], [1], [], []]
+
+
+def test_the_briefest_items_match_where_they_stand_alone_and_none_is_dropped_unreported(spark, caplog):
+    items = ["the sky", "Why? Because.", "42", "Define photosynthesis briefly", "?!", None, "THE SKY"]
+    texts = ["look at the sky", "Q: The sky\nA: 42", "why because", "now define photosynthesis briefly ok", "?!"]
+    assert found_items(spark, items, texts) == [[], [0, 2], [1], [3], []]
+    assert "2 benchmark items hold no word" in caplog.text
+    report = BenchmarkIndex.of(frame(spark, list(enumerate(items)), ITEMS)).report()
+    searches = [("alone", 0), ("alone", 1), ("alone", 2), ("windows", 3), ("none", None), ("none", None), ("alone", 0)]
+    assert_rows(report.select("item_id", "search", "reported_as"), [(n, *row) for n, row in enumerate(searches)])
 
 
 def test_short_items_match_whole_and_rows_of_numbers_only_literally(spark):
@@ -85,6 +234,8 @@ def test_query_flags_the_documents_that_share_thirteen_words_and_runs_no_python(
 
     leaked = set().union(*map(runs, stored(data_dir, "benchmark").text))
     expected = [(row.doc_id, bool(leaked & runs(row.text))) for row in stored(data_dir, "documents").itertuples()]
-    result = queries.contaminated_documents(spark, data_dir)
-    assert_native(result)
+    with written_tables() as tables:
+        result = queries.contaminated_documents(spark, data_dir)
+    for plan in (*tables, result):
+        assert_native(plan)
     assert_rows(result.select("doc_id", "contaminated"), expected)
