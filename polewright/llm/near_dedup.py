@@ -5,9 +5,11 @@ a band of their BagMinHash signatures, and a link is made only after their exact
 No bucket is capped, and none is expanded into its pairs:
 
 1. Each member of a bucket is checked against the bucket's most central member. This settles groups of copies.
-2. Where a bucket still spans several classes, members that share too few shingles with all other classes
-   together are set aside, since they can have no further link. This settles passages that many texts quote.
-3. The rest are compared in blocks of bounded size, which return only links that join two classes.
+2. Where a bucket still spans several classes, its members pass a prefix filter (Xiao et al., "Efficient Similarity
+   Joins for Near Duplicate Detection", 2008): two texts can be near only if they share one of their rarest shingles.
+   This settles passages that many texts quote, and forms that many texts fill in differently.
+3. The rest are dealt into blocks of bounded size. A text is sent only to the blocks that share such a shingle with it,
+   so the work follows the number of real candidates. Two blocks return only links that join two classes.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from polewright.llm.bag_minhash import Bags, band_keys
 from polewright.llm.batches import flattened, list_array, map_texts
 from polewright.llm.selection import possibly_among, with_ids, without_ids
-from polewright.llm.skew import with_group_summary, with_rare_group_summary
+from polewright.llm.skew import with_each_match, with_group_summary, with_rare_group_summary
 from polewright.relational.components import connected_components
 from polewright.relational.joins import lookup
 from polewright.runtime.scratch import materialize
@@ -53,6 +55,10 @@ class Similarity:
         """Whether two bags are near duplicates, given their overlap and the sum of their sizes."""
         return overlap / (sizes - overlap) >= self.threshold
 
+    def largest_partner(self, overlap: Column, size: Column) -> Column:
+        """No bag that is larger can be a near duplicate of one of ``size`` with no more than this overlap."""
+        return F.floor(overlap / self.threshold + overlap - size + 1e-6)
+
     def sketch(self, texts: list[str]) -> pa.StructArray:
         bags = Bags.of_shingles(texts, self.shingle_words)
         keys = band_keys(bags.signatures(self.bands * self.band_rows), self.bands)
@@ -69,7 +75,8 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
 
     A class is what chains of links connect, and its id is its least ``doc_id``. Words are runs of letters and
     digits, in lower case. Texts shorter than a shingle match only texts of the same words, and texts without
-    words only the same text, null being empty. Rows with a null id are left out, and other columns are not read.
+    words only the same text, null being empty. A very long text is compared whole. Rows with a null id are left
+    out, other columns are not read and an empty table gives no rows.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), "text").where(F.col("doc_id").isNotNull())
     sketch = map_texts("text", similarity.sketch, "fingerprint binary, size bigint, buckets array<bigint>")
@@ -80,13 +87,14 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
     candidates = possibly_among(texts, checks, "doc_id").dropDuplicates(["doc_id"]).join(checks, "doc_id")
     bags = materialize(candidates.withColumn("bag", map_texts("text", similarity.bag, "array<bigint>")).drop("text"))
     classes = materialize(_components(_links_to_pivots(bags, similarity)))
-    unsettled = _unsettled_members(members, classes, bags, similarity)
+    prefixes = materialize(_shared_prefixes(_unsettled(members, classes), bags, similarity))
 
     documents = sketches.groupBy("doc_id", "fingerprint").agg(F.count("*").alias("n_rows"))
     documents = with_group_summary(documents, "fingerprint", {"class_id": F.min("doc_id")}, salt_by="doc_id")
     documents = _merged(documents, classes)
-    if not unsettled.isEmpty():
-        documents = _merged(documents, _components(_links_between_blocks(unsettled, bags, similarity)))
+    if not prefixes.isEmpty():
+        seats = materialize(_seats(prefixes, similarity))
+        documents = _merged(documents, _components(_links_between_blocks(seats, bags, similarity)))
     return documents.groupBy("doc_id").agg(F.min("class_id").alias("class_id"), F.sum("n_rows").alias("n_rows"))
 
 
@@ -163,47 +171,68 @@ def _spanning_classes(rows: DataFrame, key: str, **summary: Column) -> DataFrame
     return with_group_summary(rows, key, summary, salt_by="doc_id", keep=F.col("mixed")).drop("mixed")
 
 
-def _unsettled_members(members: DataFrame, classes: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that might still have a link to another class. A bucket of two has had its one pair checked."""
-    members = _merged(members.where(F.col("members") > 2).withColumn("class_id", F.col("doc_id")), classes)
-    members = materialize(_spanning_classes(members, "bucket"))
+def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The documents that share a bucket with another class. A bucket of two has had its one pair checked."""
+    classes = with_group_summary(classes, "merged", {"class_size": F.count("*")}, salt_by="class_id")
+    members = members.where(F.col("members") > 2).select("doc_id", "bucket", F.col("doc_id").alias("class_id"))
+    spanning = _spanning_classes(materialize(_merged(members, classes)), "bucket")
+    return materialize(spanning.select("doc_id", "class_id", "class_size").distinct())
+
+
+def _shared_prefixes(documents: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each document's shingles that could be the rarest which it has in common with a near duplicate of another class.
+
+    Their overlap then lies within that shingle and the more frequent ones, which must be enough for both sizes.
+    A document is an ``outsider`` for a shingle unless its class is the largest that has the shingle here.
+    """
+    shingles = documents.join(_bags_for(documents, bags), "doc_id").withColumn("size", F.size("bag"))
+    shingles = shingles.select(*documents.columns, "size", F.explode_outer("bag").alias("shingle"))
+    shared = _spanning_classes(shingles, "shingle", holders=F.count("*"))
+
+    frequent_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")
+    places = {"most_overlap": F.row_number().over(frequent_first), "commonest": F.first("shingle").over(frequent_first)}
+    overlap, size = F.col("most_overlap"), F.col("size")
+    prefixes = shared.withColumns(places).where(similarity.reached(overlap, overlap + size))
+    prefixes = materialize(prefixes.withColumn("reach", similarity.largest_partner(overlap, size)))
 
-    documents = members.select("doc_id", "class_id").distinct().join(_bags_for(members, bags), "doc_id")
-    shingles = documents.select("doc_id", "class_id", F.explode_outer("bag").alias("shingle"))
-    shared = _spanning_classes(shingles, "shingle").groupBy("doc_id").agg(F.count("*").alias("shared"))
-    # At best, another text consists of just the shingles that this one shares with other classes.
-    possible = similarity.reached(F.col("shared"), F.col("shared") + F.col("rank.size"))
-    return materialize(members.join(shared, "doc_id").where(possible).drop("shared"))
+    lead = F.max_by("class_id", F.struct("class_size", "class_id"))
+    met = _spanning_classes(prefixes, "shingle", least_size=F.min("size"), most_reach=F.max("reach"), lead=lead)
+    met = met.where("least_size <= reach AND size <= most_reach")
+    return met.selectExpr("doc_id", "class_id", "size", "commonest", "shingle", "class_id <> lead AS outsider")
 
 
-def _links_between_blocks(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between classes, from every two blocks that share a bucket in which they hold different classes.
+def _seats(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """A row for each document, in its ``block``, and each ``other`` block that may hold a near duplicate of it.
 
-    A document is in one block for all its buckets, so two blocks meet once however many bands they share. The
-    class that leads a bucket gets blocks of its own, which need not meet each other.
+    Documents with the same commonest shingle are dealt to the same few blocks, and outsiders to blocks of their
+    own. Others need to meet only outsiders, so a very large class is never compared with itself.
     """
-    members = _spanning_classes(members, "bucket", lead=F.max_by("class_id", "rank"))
-    home = F.max_by("lead", F.struct("members", "lead"))
-    documents = members.groupBy("doc_id", "class_id", "rank.size").agg(
-        F.xxhash64(home, home == F.col("class_id")).alias("pool"),
-        F.collect_list(F.struct("bucket", (F.col("class_id") != F.col("lead")).alias("outsider"))).alias("buckets"),
+    documents = prefixes.groupBy("doc_id", "class_id", "size", "commonest").agg(
+        F.xxhash64("commonest", F.bool_or("outsider")).alias("pool"),
+        F.collect_list(F.struct("shingle", "outsider")).alias("prefix"),
     )
     blocks = F.ceil(F.sum(F.col("size") + DOCUMENT_WEIGHT) / similarity.block_shingles)
     documents = with_group_summary(documents, "pool", {"blocks": blocks}, salt_by="doc_id")
-    block = F.xxhash64("pool", F.pmod(F.xxhash64("doc_id"), "blocks"))
-    documents = materialize(documents.select("doc_id", "class_id", "buckets", block.alias("block")))
+    block = F.xxhash64("pool", F.pmod(F.xxhash64("doc_id"), "blocks")).alias("block")
+    entries = materialize(documents.select("doc_id", "class_id", block, F.inline("prefix")))
+
+    # A block is sought by the outsiders of each of its shingles, and by the others where it holds an outsider.
+    sought_by = entries.withColumn("outsider", F.explode(F.array(F.lit(True), ~F.col("outsider"))))
+    need = F.xxhash64("shingle", "outsider").alias("need")
+    hosts = sought_by.select(need, F.col("block").alias("other")).distinct()
+    guests = entries.select("doc_id", "class_id", "block", need)
+    return with_each_match(guests, hosts, "need", salt_by="block").drop("need").distinct()
+
 
-    present = documents.select("block", F.inline("buckets")).groupBy("bucket", "block")
-    present = present.agg(F.bool_or("outsider").alias("outsiders"))
-    meetings = present.where("outsiders").select("bucket", F.col("block").alias("visitor")).join(present, "bucket")
-    meetings = meetings.select(F.least("block", "visitor").alias("left"), F.greatest("block", "visitor").alias("right"))
-    seats = meetings.distinct().withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
+def _links_between_blocks(seats: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links between classes. Two blocks meet once, however many shingles they share."""
 
     def link(rows: pa.Table) -> pa.Table:
         left, right = (rows.filter(pc.equal(rows["block"], rows[side])) for side in ("left", "right"))
         return _joining_links(left, right, similarity)
 
-    seated = documents.drop("buckets").join(_bags_for(documents, bags), "doc_id").join(seats, "block")
+    meeting = {"left": F.least("block", "other"), "right": F.greatest("block", "other")}
+    seated = seats.join(_bags_for(seats, bags), "doc_id").withColumns(meeting)
     return seated.groupBy("left", "right").applyInArrow(link, "one bigint, other bigint")
 
 

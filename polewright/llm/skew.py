@@ -1,4 +1,4 @@
-"""Salted many-to-one joins, for keys of which one may hold a large share of all rows.
+"""Salted joins, for keys of which one may hold a large share of all rows.
 
 The rows of a key are spread by a hash of another column. Each key notes in one bit mask which salts its rows
 have, and what they need is sent to just those, so a rare key costs no more than in a plain join. Adaptive
@@ -37,6 +37,12 @@ def with_rare_group_summary(
     return _joined(possibly_among(rows, groups, key), groups, key)
 
 
+def with_each_match(rows: DataFrame, table: DataFrame, key: str, salt_by: str) -> DataFrame:
+    """The inner join with a ``table`` that may have several rows for a key, though far fewer than ``rows`` has."""
+    rows = _salted(rows, salt_by)
+    return _joined(rows, table.join(_summarised(rows, key, {}), key), key)
+
+
 def _salted(rows: DataFrame, salt_by: str) -> DataFrame:
     # Unlike a remainder, this is never null. The join then filters neither side, and both share earlier shuffles.
     return rows.withColumn("_salt", F.xxhash64(salt_by).bitwiseAND(SALTS - 1).cast("int"))

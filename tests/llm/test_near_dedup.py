@@ -99,6 +99,19 @@ def test_large_groups_and_a_common_passage_need_no_blocks(spark):
     assert_rows(classes, [(doc_id, 0 if doc_id < 1_000 else doc_id, 1) for doc_id in range(1_500)])
 
 
+def test_a_form_without_an_original_is_compared_only_where_rare_shingles_meet(spark):
+    # Any two of these forms have a similarity of about 0.75, so they fill the same buckets and no pivot settles them.
+    body = prose(1, 124)
+    forms = [f"{body} {prose(1_000 + n, 20)}" for n in range(900)]
+    # These are near to one form each. Sharing nothing but one wide band with it, they are left to the blocks.
+    twins = [f"{body} {prose(1_000 + n, 8)} {prose(5_000 + n, 12)}" for n in range(0, 900, 30)]
+    similarity = replace(Similarity(), bands=12, band_rows=1, block_shingles=2_000)
+    with mock.patch.object(near_dedup, "_links_between_blocks", wraps=near_dedup._links_between_blocks) as compared:
+        classes = near_duplicate_classes(documents_of(spark, forms + twins), similarity)
+    assert_rows(classes.select("doc_id", "class_id"), list(enumerate([*range(900), *range(0, 900, 30)])))
+    assert 0 < compared.call_args.args[0].count() <= 4 * len(twins)
+
+
 def test_odd_rows(spark):
     long_text = prose(1, 300_000)
     kept = [(1, None), (3, "?!"), (4, "!?"), (5, "Two words"), (7, "two other words"), (8, long_text), (None, "?!")]
