@@ -1,9 +1,10 @@
 """Flat token files: writing them, and counting the tokens of each document in files that have no index.
 
-Such a file is nothing but ids of one width, with an end-of-document id after each document. To count, the
-files are cut into blocks that are searched side by side. A block knows the length of every document that ends
-in it but for the first, whose start is found by a prefix scan over the blocks' last separators. Only one row
-per block is shuffled.
+Such a file is nothing but ids of one width, with an end-of-document id after each document. Spark reads the files
+in splits, and their blocks are searched side by side for that id's bytes. A block does not know where in its file it
+lies, so two prefix scans stitch the blocks together. The first adds up sizes, which tells the finds that are whole
+ids and mends the ids that a block's edge cuts. The second carries the last separator and the number of documents
+forward. Only places are shuffled, never tokens.
 """
 
 from __future__ import annotations
@@ -12,119 +13,160 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from polewright.llm.raw_files import BYTE_ORDER_MARK, list_files, read_pieces, split_contents, write_parts
 from polewright.llm.tokens import Encoding
-from polewright.runtime.scratch import materialize
-from polewright.runtime.session import shuffle_partitions
+from polewright.relational.joins import concatenate, lookup
+from polewright.runtime.scratch import materialize, shared_folder
+from polewright.runtime.session import frame_of
 
+# A block of so many ``bytes`` that starts at ``first`` in its ``split``. Places are counted from the split's start.
+_BLOCK = "split bigint, first bigint, bytes bigint, finds array<bigint>, edges array<struct<place: bigint, value: int>>"
 
-def write_token_files(documents: DataFrame, encoding: Encoding, path: str, dtype: str = "<u2") -> None:
+
+def write_token_files(documents: DataFrame, encoding: Encoding, path: str, dtype: str = "<u2") -> DataFrame:
     """Write one file per partition of ``documents``, in row order, to a folder that must not exist yet.
 
-    Every row is written, also a repeated one; a null or empty text gives the end id alone. The encoding must
+    Every row is written whole, also a repeated one; a null or empty text gives the end id alone. The encoding must
     give its end id for no text, or readers will take such a text for two documents.
+
+    The files name no documents, so the result has the ``shard`` and ``position`` of each ``doc_id``. It reads the ids
+    anew, for which ``documents`` must be a scan or a checkpoint, whose rows always come in the same order.
     """
-    width = np.dtype(dtype).itemsize
-    rows = documents.select(encoding.token_bytes("text", dtype).alias("ids"))
-    bodies = rows.select(F.col("ids").substr(F.lit(1), F.length("ids") - width).cast("string"))
-    # The text writer copies bytes as they are and ends each row with a separator, which here is the end id.
-    separator = np.array(encoding.end_id, dtype).tobytes().decode("latin-1")
-    bodies.write.options(encoding="ISO-8859-1", lineSep=separator, compression="none").text(path)
-
-
-def count_tokens(
-    spark: SparkSession,
-    path: str,
-    end_id: int,
-    *,
-    dtype: str = "<u2",
-    block_tokens: int = 1 << 22,
-    scan_blocks: int = 4_096,
-) -> DataFrame:
-    """One row per document in the files at ``path``, which Spark lists and PyArrow reads by range.
+    shared_folder(documents.sparkSession)
+    position = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    places = documents.select("doc_id", F.spark_partition_id().alias("shard"), position.alias("position"))
+    # The splits of a small table follow the number of executors, so both scans are planned at the same moment.
+    places = places.checkpoint(eager=False)
+    ids = documents.select(encoding.token_bytes("text", dtype).alias("ids"))
+    write_parts(ids, np.array(encoding.end_id, dtype).tobytes(), path)
+    return places
+
+
+def count_tokens(spark: SparkSession, path: str, end_id: int, *, dtype: str = "<u2") -> DataFrame:
+    """One row per document in the files at or below ``path``, on any file system that Spark can read.
 
     ``position`` numbers the documents of a ``file`` from 0, ``start`` is the number of ids before the
     document, and ``n_tokens`` leaves out the end id, so two end ids in a row hold a document of 0 tokens.
-    Ids after a file's last end id are a document with ``terminated`` false. An empty file has no
-    documents, and one whose size is no multiple of the id's width is an error.
+    Ids after a file's last end id are a document with ``terminated`` false. An empty file or folder has no
+    documents, and a file whose size is no multiple of the id's width is an error.
 
-    A task holds ``block_tokens`` ids at a time. The prefix scan works on runs of ``scan_blocks`` blocks and
-    then on the runs' totals, so that a very large file does not pass through one task.
+    Files are split by ``spark.sql.files.maxPartitionBytes``. A task holds one Arrow batch at a time, or at most one
+    document if that is longer.
     """
-    found = materialize(_search(_blocks(spark, path, np.dtype(dtype).itemsize, block_tokens), end_id, dtype))
-    before = _prefix_scan(found.drop("separators"), scan_blocks)
-    blocks = found.select("file", "block", "tail", "separators").join(before, ["file", "block"])
-
-    ends = F.concat("separators", F.array_compact(F.array("tail")))
-    rows = blocks.select("*", F.posexplode(ends).alias("index", "end"))
-    start = F.coalesce(F.get("separators", F.col("index") - 1), "previous_separator", F.lit(-1)) + 1
-    return rows.select(
+    separator = np.array(end_id, dtype).tobytes()
+    files = materialize(_files(spark, path, len(separator)))
+    blocks = materialize(_placed(materialize(_search(spark, path, separator)), files, separator))
+    ends = _prefix_scan(materialize(_document_ends(blocks, files, separator))).join(files, "file_id")
+
+    rows = ends.select("*", F.posexplode("ends").alias("index", "end"))
+    start = F.coalesce(F.get("ends", F.col("index") - 1), "previous_end", F.lit(-1)) + 1
+    return rows.where(start < F.col("tokens")).select(
         "file",
         (F.col("documents_before") + F.col("index")).alias("position"),
         start.alias("start"),
         (F.col("end") - start).alias("n_tokens"),
-        (F.col("index") < F.size("separators")).alias("terminated"),
+        (F.col("end") < F.col("tokens")).alias("terminated"),
     )
 
 
-def _blocks(spark: SparkSession, path: str, width: int, block_tokens: int) -> DataFrame:
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    whole = F.col("length") % width == 0
-    tokens = F.when(whole, F.expr(f"length DIV {width}")).otherwise(
-        F.raise_error(F.concat("path", F.lit(f" does not hold whole ids of {width} bytes")))
-    )
-    files = files.where(F.col("length") > 0).select(F.col("_metadata.file_path").alias("file"), tokens.alias("tokens"))
-    blocks = files.withColumn("block", F.explode(F.sequence(F.lit(0), F.expr(f"(tokens - 1) DIV {block_tokens}"))))
-    first = F.col("block") * block_tokens
-    blocks = blocks.withColumns({"first": first, "stop": F.least(first + block_tokens, "tokens")})
-    # A fixed number of tasks: adaptive execution would merge these tiny rows, each of which is a long read.
-    return blocks.repartition(shuffle_partitions(spark))
+def document_token_counts(places: DataFrame, path: str, end_id: int, *, dtype: str = "<u2") -> DataFrame:
+    """For each row that ``write_token_files`` returned: ``doc_id``, ``n_tokens`` and where in the files it lies.
+
+    A null or empty text has 0 tokens, a null id stays null, repeated rows get a count each and no rows give none.
+    It is an error if the files hold more or fewer documents than ``places`` names.
+    """
+    counts = count_tokens(places.sparkSession, path, end_id, dtype=dtype)
+    counts = counts.withColumn("shard", F.regexp_extract("file", r"/part-(\d+)-[^/]*$", 1).try_cast("int"))
+    both = counts.join(places.withColumn("named", F.lit(True)), ["shard", "position"], "full")
+    n_tokens = F.coalesce(F.when(F.col("named"), F.col("n_tokens")), F.raise_error("The files and documents differ"))
+    return both.select("doc_id", n_tokens.alias("n_tokens"), "shard", "position", "start")
 
 
-def _search(blocks: DataFrame, end_id: int, dtype: str) -> DataFrame:
-    """Per block: the places of its ``separators``, and as ``tail`` the file's end if ids run up to it."""
-    width = np.dtype(dtype).itemsize
+def _files(spark: SparkSession, path: str, width: int) -> DataFrame:
+    cut_short = F.raise_error(F.concat("file", F.lit(f" does not hold whole ids of {width} bytes")))
+    tokens = F.when(F.col("size") % width == 0, F.expr(f"size DIV {width}")).otherwise(cut_short)
+    return list_files(spark, path).withColumns({"file_id": F.xxhash64("file"), "tokens": tokens})
+
+
+def _searched(content: np.ndarray, separator: bytes, split: int, first: int) -> dict:
+    """A block with the places at which the separator's bytes occur, and the bytes that may belong to a cut id."""
+    reach = len(separator) - 1
+    finds = np.flatnonzero(content[: max(0, len(content) - reach)] == separator[0])
+    for distance in range(1, len(separator)):
+        finds = finds[content[finds + distance] == separator[distance]]
+    near_edges = {*range(len(content))[:reach], *range(len(content))[::-1][:reach]}
+    edges = [(first + place, int(content[place])) for place in near_edges]
+    return {"split": split, "first": first, "bytes": len(content), "finds": first + finds, "edges": edges}
+
+
+def _search(spark: SparkSession, path: str, separator: bytes) -> DataFrame:
+    schema = StructType.fromDDL(f"file_id bigint, {_BLOCK}")
+    arrow_schema = to_arrow_schema(schema)
+    # Any byte of the separator bounds the pieces by the documents. High bytes are the rarer, and so cost fewer rows.
+    cut = max(separator)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (row for batch in batches for row in batch.to_pylist()):
-            store, name = FileSystem.from_uri(block["file"].replace("s3a://", "s3://", 1))
-            with store.open_input_file(name) as file:
-                content = file.read_at((block["stop"] - block["first"]) * width, block["first"] * width)
-            is_end = np.frombuffer(content, dtype) == end_id
-            separators = block["first"] + np.flatnonzero(is_end)
-            open_ended = block["stop"] == block["tokens"] and not is_end[-1]
-            yield pa.record_batch(
-                {
-                    "file": [block["file"]],
-                    "block": [block["block"]],
-                    "separators": [separators],
-                    "documents": [len(separators)],
-                    "last_separator": pa.array(separators[-1:].tolist() or [None], pa.int64()),
-                    "tail": pa.array([block["tokens"] if open_ended else None], pa.int64()),
-                }
-            )
-
-    schema = "file string, block bigint, separators array<bigint>, documents bigint, last_separator bigint, tail bigint"
-    return blocks.mapInArrow(search, schema)
-
-
-def _prefix_scan(blocks: DataFrame, scan_blocks: int) -> DataFrame:
-    """Per block: the number of documents that end before it in its file, and the last separator before it."""
-    blocks = blocks.withColumn("run", F.expr(f"block DIV {scan_blocks}"))
-    earlier_runs = Window.partitionBy("file").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_blocks = Window.partitionBy("file", "run").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    count, last = F.sum("documents"), F.max("last_separator")
-
-    runs = blocks.groupBy("file", "run").agg(count.alias("documents"), last.alias("last_separator"))
-    carried = runs.select(
-        "file", "run", count.over(earlier_runs).alias("carried_count"), last.over(earlier_runs).alias("carried_last")
-    )
-    return blocks.join(carried, ["file", "run"]).select(
-        "file",
-        "block",
-        (F.zeroifnull(count.over(earlier_blocks)) + F.zeroifnull("carried_count")).alias("documents_before"),
-        F.coalesce(last.over(earlier_blocks), "carried_last").alias("previous_separator"),
+        for split, blocks in split_contents(batches, cut):
+            first = 0
+            for content in blocks:
+                block = _searched(content, separator, split.start, first)
+                yield pa.RecordBatch.from_pylist([{"file_id": split.file, **block}], arrow_schema)
+                first += len(content)
+
+    # A path beside every piece could outweigh the pieces.
+    return read_pieces(spark, path, cut).withColumn("file", F.xxhash64("file")).mapInArrow(search, schema)
+
+
+def _placed(blocks: DataFrame, files: DataFrame, separator: bytes) -> DataFrame:
+    """The blocks with the ``offset`` of their split in its file. A dropped byte order mark is put back as a block."""
+    read = blocks.groupBy("file_id").agg(F.sum("bytes").alias("read"))
+    marked = files.join(read, "file_id", "left").where(F.zeroifnull("read") < F.col("size")).select("file_id")
+    mark = frame_of(files.sparkSession, [_searched(np.frombuffer(BYTE_ORDER_MARK, np.uint8), separator, -1, 0)], _BLOCK)
+    blocks = concatenate(blocks, lookup(marked, mark, []))
+
+    splits = blocks.groupBy("file_id", "split").agg(F.sum("bytes").alias("bytes"))
+    offset = F.zeroifnull(F.sum("bytes").over(_earlier("file_id", by="split")))
+    return blocks.join(splits.select("file_id", "split", offset.alias("offset")), ["file_id", "split"])
+
+
+def _document_ends(blocks: DataFrame, files: DataFrame, separator: bytes) -> DataFrame:
+    """Runs of ``ends``, counted in ids: the separators in a block, one that an edge cuts, or the end of a file."""
+    width = len(separator)
+    whole = F.expr(f"transform(filter(finds, at -> (offset + at) % {width} = 0), at -> (offset + at) DIV {width})")
+    inside = blocks.select("file_id", "split", whole.alias("ends")).where(F.size("ends") > 0)
+
+    edges = blocks.select("file_id", "split", "offset", F.expr("offset + first AS block"), F.inline("edges"))
+    expected = F.lit(list(separator))[F.expr(f"int((offset + place) % {width})")]
+    ids = edges.where(F.col("value") == expected).groupBy("file_id", F.expr(f"(offset + place) DIV {width} AS id"))
+    ids = ids.agg(F.max("split").alias("split"), F.expr(f"count(*) = {width} AND min(block) < max(block) AS mended"))
+    across = ids.where("mended").select("file_id", "split", F.array("id").alias("ends"))
+
+    return concatenate(inside, across, files.selectExpr("file_id", "size AS split", "array(tokens) AS ends"))
+
+
+def _prefix_scan(runs: DataFrame) -> DataFrame:
+    """Each run with the number of documents that end before it in its file, and the last such end.
+
+    The scan is within each split and then over the splits' totals, so a very large file passes through no one task.
+    """
+    runs = runs.withColumns({"documents": F.size("ends"), "last": F.element_at("ends", -1)})
+    count, last = F.sum("documents"), F.max("last")
+    earlier_splits, earlier_runs = _earlier("file_id", by="split"), _earlier("file_id", "split", by="last")
+
+    splits = runs.groupBy("file_id", "split").agg(count.alias("documents"), last.alias("last"))
+    carried = count.over(earlier_splits).alias("carried_count"), last.over(earlier_splits).alias("carried_last")
+    return runs.join(splits.select("file_id", "split", *carried), ["file_id", "split"]).select(
+        "file_id",
+        "ends",
+        (F.zeroifnull(count.over(earlier_runs)) + F.zeroifnull("carried_count")).alias("documents_before"),
+        F.coalesce(last.over(earlier_runs), "carried_last").alias("previous_end"),
     )
+
+
+def _earlier(*groups: str, by: str) -> WindowSpec:
+    return Window.partitionBy(*groups).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)

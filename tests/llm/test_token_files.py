@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from polewright.llm import tokens
-from polewright.llm.token_files import count_tokens, write_token_files
+from polewright.llm.token_files import count_tokens, document_token_counts, write_token_files
 from polewright.llm.tokens import Encoding, id_bytes, tokenizer_file
-from tests.llm.corpus import documents_of, prose
-from tests.support import assert_rows
+from tests.llm.corpus import DOCUMENTS, documents_of, mounted, prose, stored
+from tests.support import assert_rows, frame, session_conf
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 END = 7
@@ -26,10 +26,10 @@ def encoded(encode, texts):
     return [row.tolist() for _, ids, lengths in parts for row in np.split(ids, np.cumsum(lengths)[:-1])]
 
 
-def documents_by_loop(name, ids):
+def documents_by_loop(name, ids, end_id=END):
     rows, start = [], 0
     for place, token in enumerate(ids):
-        if token == END:
+        if token == end_id:
             rows.append((name, len(rows), start, place - start, True))
             start = place + 1
     return rows + [(name, len(rows), start, len(ids) - start, False)] * (start < len(ids))
@@ -40,6 +40,12 @@ def counted(spark, folder, end_id=END, **options):
     return [(unquote(row.file.rpartition("/")[2]), *row[1:]) for row in rows]
 
 
+def cut_into(spark, splits, pieces_per_block):
+    settings = {"files.minPartitionNum": splits, "files.openCostInBytes": 1}
+    settings["execution.arrow.maxRecordsPerBatch"] = pieces_per_block
+    return session_conf(spark, {f"spark.sql.{name}": value for name, value in settings.items()})
+
+
 @pytest.fixture(scope="module")
 def both_ways():
     path = tokenizer_file(WORDS)
@@ -88,8 +94,10 @@ def test_ids_must_fit_their_type():
         id_bytes(np.array([70_000]), np.array([1]), "<u2")
 
 
-@pytest.mark.parametrize(("dtype", "block_tokens", "scan_blocks"), [("<u2", 1, 5), ("<u2", 7, 2), (">u4", 10_000, 9)])
-def test_scan_agrees_with_a_loop_however_files_are_cut(spark, tmp_path, dtype, block_tokens, scan_blocks):
+@pytest.mark.parametrize(
+    ("dtype", "splits", "pieces"), [("<u2", 23, 1), ("<u2", 6, 7), (">u4", 1, 10_000), ("<u4", 11, 2)]
+)
+def test_scan_agrees_with_a_loop_however_files_are_cut(spark, tmp_path, dtype, splits, pieces):
     files = {
         "random.bin": np.random.default_rng(0).integers(0, 12, 400).tolist(),
         "long documents 100%.bin": [1] * 90 + [END] + [2] * 120,
@@ -101,10 +109,26 @@ def test_scan_agrees_with_a_loop_however_files_are_cut(spark, tmp_path, dtype, b
     }
     for name, ids in files.items():
         np.array(ids, dtype).tofile(tmp_path / name)
-    rows = counted(spark, tmp_path, dtype=dtype, block_tokens=block_tokens, scan_blocks=scan_blocks)
+    with cut_into(spark, splits, pieces):
+        rows = counted(spark, mounted(spark, tmp_path), dtype=dtype)
     assert_rows(rows, [row for name, ids in files.items() for row in documents_by_loop(name, ids)])
 
 
+@pytest.mark.parametrize(
+    ("dtype", "end_id"), [("<u4", 0), ("<u2", 0xFFFF), ("<u2", 0xBBEF), ("<u2", 0x0ABF), ("u1", 13)]
+)
+def test_end_ids_and_files_whose_bytes_mean_something_in_text(spark, tmp_path, dtype, end_id):
+    draw = np.random.default_rng(0)
+    content = draw.choice(np.frombuffer(b"\0\0\0\0\0\xff\xff\xff\r\n\xef\xbb\xbf", np.uint8), 400).tobytes()
+    files = {"plain": content + bytes(8), "marked": b"\xef\xbb\xbf\n" + content, "short": b"\xef\xbb\xbf\0"}
+    for name, data in files.items():
+        (tmp_path / name).write_bytes(data)
+    with cut_into(spark, 9, 1):
+        rows = counted(spark, tmp_path, end_id, dtype=dtype)
+    ids = {name: np.frombuffer(data, dtype) for name, data in files.items()}
+    assert_rows(rows, [row for name in files for row in documents_by_loop(name, ids[name], end_id)])
+
+
 def test_a_file_cut_within_an_id_is_an_error(spark, tmp_path):
     (tmp_path / "cut.bin").write_bytes(b"\1\0\2")
     with pytest.raises(PySparkException, match="whole ids"):
@@ -122,10 +146,25 @@ def test_written_files_hold_exactly_the_ids_and_count_back(spark, tmp_path):
     write_token_files(documents, encoding, f"{tmp_path}/t")
     (file,) = tmp_path.glob("t/part-*")
     assert np.fromfile(file, "<u2").tolist() == [token for ids in expected for token in (*ids, end_id)]
-    rows = sorted(counted(spark, tmp_path / "t", end_id, block_tokens=1_000))
+    rows = sorted(counted(spark, tmp_path / "t", end_id))
     assert [row[3] for row in rows] == [len(ids) for ids in expected]
 
 
+def test_counts_reach_the_right_documents_from_many_files(spark, data_dir, tmp_path):
+    rows = list(stored(data_dir, "documents")[["doc_id", "text"]].itertuples(index=False))
+    rows += [(-1, None), (-2, ""), (None, "no id"), (-3, "twice"), (-3, "twice"), (-4, prose(4, 100_000))]
+    frame(spark, rows, DOCUMENTS).repartition(5).withColumn("shard", F.lit("x")).write.parquet(f"{tmp_path}/documents")
+    path, end_id, folder = tokenizer_file(WORDS), 49_407, f"{mounted(spark, tmp_path)}/ids"
+    encoding = Encoding.from_file(path, end_id, by_word=True)
+    with cut_into(spark, 12, 500):
+        places = write_token_files(spark.read.parquet(f"{tmp_path}/documents"), encoding, folder)
+        counts = document_token_counts(places, folder, end_id).select("doc_id", "n_tokens")
+    encoded_texts = Tokenizer.from_file(path).encode_batch([text or "" for _, text in rows], add_special_tokens=False)
+    assert_rows(counts, [(doc_id, len(own.ids)) for (doc_id, _), own in zip(rows, encoded_texts)])
+    with pytest.raises(PySparkException, match="differ"):
+        document_token_counts(places.where("position > 0"), folder, end_id).collect()
+
+
 def test_no_documents_give_no_counts(spark, tmp_path):
-    write_token_files(documents_of(spark, []), Encoding.from_file(tokenizer_file(WORDS), END), f"{tmp_path}/t")
-    assert counted(spark, tmp_path / "t") == []
+    places = write_token_files(documents_of(spark, []), Encoding.from_file(tokenizer_file(WORDS), END), f"{tmp_path}/t")
+    assert document_token_counts(places, f"{tmp_path}/t", END).isEmpty()
