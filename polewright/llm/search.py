@@ -1,40 +1,42 @@
 """Exact top-k search by inner product, with the MaxScore method of Turtle and Flood (1995).
 
-Vectors are sparse: an ``id``, its ``terms`` and their integer ``weights``, which may be negative. The corpus is
-dealt into shards and the queries into blocks, both of bounded size. A task builds the inverted index of a shard
-and answers a block of queries from it, and the shards' best are merged.
+A vector is an ``id`` and integer ``weights``, which may be negative. A sparse one names their ``terms``; in a table
+without that column, weight i is that of term i. Vectors are packed into as few bytes as their numbers need. The
+corpus is dealt into slices and the queries into blocks, both sized in bytes, and a task answers one block from one
+slice. It indexes the slice a shard at a time, and what a query has found so far is its threshold in the next shard.
+The slices' best are then merged.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from polewright.llm.batches import flattened
-from polewright.llm.ngrams import run_starts
+from polewright.llm.ngrams import places_in_runs, run_starts
+from polewright.llm.vectors import is_finite, packed, unpack, whole_numbers
 from polewright.runtime.scratch import materialize
 from polewright.runtime.session import shuffle_partitions
 
+# What a task holds for each vector beside its numbers, and for each of a query's best rows.
+ROW_BYTES = 16
+
 _EVERY = slice(None)
-_NO_THRESHOLD = np.iinfo(np.int64).min
+_NO_SCORE = np.iinfo(np.int64).min // 2
 
 
 def quantized(embeddings: DataFrame, id_column: str, vector_column: str, scale: int = 256) -> DataFrame:
-    """Dense vectors as sparse ones: term i has the weight ``floor(scale * x)`` of component i.
+    """Embeddings as vectors in which term i has the weight ``floor(scale * x)`` of component i.
 
     A vector that is null, or holds a null or non-finite component, is left out.
     """
-    vectors = embeddings.select(id_column, F.col(vector_column).cast("array<double>")).toDF("id", "vector")
-    finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    return vectors.where(finite).select(
-        "id",
-        F.transform("vector", lambda _, index: index).alias("terms"),
-        F.transform("vector", lambda x: F.floor(x * scale)).alias("weights"),
-    )
+    vectors = embeddings.select(id_column, vector_column).toDF("id", "vector").where(is_finite("vector"))
+    return vectors.select("id", whole_numbers("vector", scale).alias("weights"))
 
 
 def top_k(
@@ -43,39 +45,50 @@ def top_k(
     k: int,
     *,
     skip_own_id: bool = False,
-    shard_rows: int = 16_384,
-    block_rows: int = 4_096,
+    part_bytes: int = 64 << 20,
+    shard_bytes: int = 1 << 20,
 ) -> DataFrame:
     """Each query's ``k`` best corpus rows, or all if there are fewer: ``query_id``, ``rank``, ``id`` and ``score``.
 
     Ties go to the smaller id. Every row is a candidate; one that shares no term with the query scores 0, as does
-    an empty vector. Rows with a null id, null terms or null weights take no part, repeated rows count once and
-    other columns are not read. A score that might not fit 64 bits is an error.
+    an empty vector. Rows with a null id, or a null among or for their terms or weights, take no part. Repeated rows
+    count once, other columns are not read, and if either table is empty there are no rows. A score that might not
+    fit 64 bits is an error.
+
+    A task holds about ``part_bytes`` of queries and as much of the corpus, and indexes ``shard_bytes`` at a time.
+    The corpus is shuffled once for each block of queries, and the queries once for each slice of the corpus.
     """
     queries, corpus = _vectors(queries), _vectors(corpus)
-    tasks = shuffle_partitions(corpus.sparkSession)
-    shards = 1 + corpus.count() // shard_rows
-    # With few shards, smaller blocks keep the cluster busy. They stay large enough to repay building the index.
-    query_count = queries.count()
-    blocks = 1 + max(query_count // block_rows, min(tasks // shards, query_count // 256))
+    corpus_bytes, blocks = _bytes_of(corpus, ROW_BYTES), 1 + _bytes_of(queries, (1 + k) * ROW_BYTES) // part_bytes
+    # Smaller slices keep an idle cluster busy, as long as they repay the fixed cost of a query.
+    spare_tasks = min(shuffle_partitions(corpus.sparkSession) // blocks, 4 * corpus_bytes // shard_bytes)
+    slices = max(1 + corpus_bytes // part_bytes, spare_tasks)
 
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search(block, shard, k, skip_own_id)
+    def search(block: pa.Table, corpus_slice: pa.Table) -> pa.Table:
+        return _search(block, corpus_slice, k, skip_own_id, shard_bytes)
 
-    def grouped(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
-        cells = rows.withColumn("shard", shard).withColumn("block", block)
-        return cells.repartition(tasks, "shard", "block").groupBy("shard", "block")
+    def grouped(rows: DataFrame, corpus_slice: Column, block: Column) -> GroupedData:
+        cells = rows.withColumn("slice", corpus_slice).withColumn("block", block)
+        cells = cells.select(*rows.columns, (F.col("slice") * blocks + F.col("block")).alias("cell"))
+        return cells.repartitionById(slices * blocks, "cell").groupBy("cell")
 
-    asked = grouped(queries, _each_of(shards), _one_of(blocks))
-    cells = asked.cogroup(grouped(corpus, _one_of(shards), _each_of(blocks)))
+    asked = grouped(queries, _each_of(slices), _one_of(blocks))
+    cells = asked.cogroup(grouped(corpus, _one_of(slices), _each_of(blocks)))
     best = cells.applyInArrow(search, "query_id bigint, id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return best.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
 
 
 def _vectors(rows: DataFrame) -> DataFrame:
-    columns = (F.col("id").cast("bigint"), *(F.col(name).cast("array<bigint>") for name in ("terms", "weights")))
-    return materialize(rows.select(*columns).dropna().distinct())
+    arrays = [name for name in ("terms", "weights") if name in rows.columns]
+    whole = " AND ".join(["id IS NOT NULL", *(f"forall({name}, number -> number IS NOT NULL)" for name in arrays)])
+    columns = (F.col("id").cast("bigint"), *(packed(F.col(name)).alias(name) for name in arrays))
+    return materialize(rows.where(whole).select(*columns).distinct())
+
+
+def _bytes_of(vectors: DataFrame, row_bytes: int) -> int:
+    sizes = (F.length(f"{name}.bytes") for name in vectors.columns[1:])
+    return vectors.agg(F.zeroifnull(F.sum(sum(sizes, F.lit(row_bytes))))).first()[0]
 
 
 def _one_of(parts: int) -> Column:
@@ -107,8 +120,32 @@ class _Postings:
         return np.where(self.rows[places] == rows, self.weights[places], 0)
 
 
+def _shards(vectors: pa.Table, shard_bytes: int) -> Iterator[pa.Table]:
+    ends = np.cumsum(pc.binary_length(pc.struct_field(vectors["weights"], "bytes")).to_numpy() + 1)
+    for start, stop in pairwise([*run_starts(ends // shard_bytes).tolist(), len(vectors)]):
+        yield vectors[start:stop]
+
+
+def _entries(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The terms and the weights of all vectors end to end, and the length of each vector."""
+    weights, lengths = unpack(vectors["weights"])
+    if "terms" not in vectors.column_names:
+        return places_in_runs(lengths), weights, lengths
+    terms, term_counts = unpack(vectors["terms"])
+    if (term_counts != lengths).any():
+        raise ValueError("A vector needs as many terms as weights")
+    return terms, weights, lengths
+
+
+def _each_query(block: pa.Table, shard_bytes: int) -> Iterator[Iterator[tuple[int, int]]]:
+    for part in _shards(block, shard_bytes):
+        terms, weights, lengths = _entries(part)
+        for start, stop in pairwise([0, *np.cumsum(lengths).tolist()]):
+            yield zip(terms[start:stop].tolist(), weights[start:stop].tolist())
+
+
 def _inverted_index(shard: pa.Table) -> dict[int, _Postings]:
-    (terms, lengths), (weights, _) = flattened(shard["terms"]), flattened(shard["weights"])
+    terms, weights, lengths = _entries(shard)
     order = np.argsort(terms, kind="stable")
     terms, rows = terms[order], np.repeat(np.arange(len(shard)), lengths)[order]
     entries = run_starts(terms, rows)
@@ -119,20 +156,25 @@ def _inverted_index(shard: pa.Table) -> dict[int, _Postings]:
     }
 
 
-def _search(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
-    shard = shard.sort_by("id")
-    ids, index, found = shard["id"].to_numpy(), _inverted_index(shard), [np.empty((3, 0), np.int64)]
-    for query in block.select(["id", "terms", "weights"]).to_pylist():
-        pairs = zip(query["terms"], query["weights"], strict=True)
-        terms = [(index[term], weight) for term, weight in pairs if weight and term in index]
-        rows, scores = _max_score(terms, len(ids), k + skip_own_id)
-        best = np.stack([np.full(len(rows), query["id"]), ids[rows], scores])
-        found.append(best[:, best[1] != query["id"]][:, :k] if skip_own_id else best)
-    return pa.table(list(np.hstack(found)), names=["query_id", "id", "score"])
+def _search(block: pa.Table, corpus: pa.Table, k: int, skip_own_id: bool, shard_bytes: int) -> pa.Table:
+    query_ids, shape = block["id"].to_numpy(), (len(block), min(k, len(corpus)))
+    best_ids, best_scores = np.zeros(shape, np.int64), np.full(shape, _NO_SCORE)
+    for shard in _shards(corpus.sort_by("id"), shard_bytes):
+        ids, index = shard["id"].to_numpy(), _inverted_index(shard)
+        for query, pairs in enumerate(_each_query(block, shard_bytes)):
+            terms = [(index[term], weight) for term, weight in pairs if weight and term in index]
+            # Later shards have larger ids, so their rows must beat what was found and not just equal it.
+            rows, scores = _max_score(terms, len(ids), k + skip_own_id, int(best_scores[query, -1]) + 1)
+            allowed = ids[rows] != query_ids[query] if skip_own_id else _EVERY
+            scores = np.append(best_scores[query], scores[allowed])
+            order = np.argsort(-scores, kind="stable")[: shape[1]]
+            best_ids[query], best_scores[query] = np.append(best_ids[query], ids[rows[allowed]])[order], scores[order]
+    found = np.nonzero(best_scores > _NO_SCORE)
+    return pa.table({"query_id": query_ids[found[0]], "id": best_ids[found], "score": best_scores[found]})
 
 
-def _max_score(terms: list[tuple[_Postings, int]], size: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` best rows of a shard of ``size`` rows, and their scores.
+def _max_score(terms: list[tuple[_Postings, int]], size: int, k: int, threshold: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` best of a shard's ``size`` rows that score ``threshold`` or more, and their scores.
 
     Terms are taken by falling bound. They are essential, and their postings traversed, until the bounds of the
     rest add up to less than a score that ``k`` rows are known to reach. The rest are only probed, for the rows
@@ -142,7 +184,7 @@ def _max_score(terms: list[tuple[_Postings, int]], size: int, k: int) -> tuple[n
         raise OverflowError("The weights are too large for scores of 64 bits")
     terms = sorted(terms, key=lambda term: term[0].bound(term[1]), reverse=True)
     remaining = sum(postings.bound(weight) for postings, weight in terms)
-    scores, threshold, essential = np.zeros(size, np.int64), _NO_THRESHOLD, 0
+    scores, essential = np.zeros(size, np.int64), 0
     raise_below = remaining // 2
 
     while essential < len(terms) and remaining >= threshold:

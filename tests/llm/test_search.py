@@ -3,13 +3,16 @@
 import random
 from unittest import mock
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from polewright.llm import queries, queries_sql, search
+from polewright.llm.batches import flattened
 from polewright.llm.search import quantized, top_k
-from tests.llm.corpus import assert_matches_sql
+from polewright.llm.vectors import pack
+from tests.llm.corpus import assert_matches_sql, shuffled
 from tests.support import assert_rows, frame
 
 VECTORS = "id bigint, terms array<bigint>, weights array<bigint>"
@@ -35,7 +38,8 @@ def random_vectors(count, vocabulary, lengths, weights):
 
 
 def as_table(vectors):
-    return pa.table(dict(zip(["id", "terms", "weights"], map(list, zip(*vectors)))))
+    ids, terms, weights = map(pa.array, zip(*vectors))
+    return pa.table({"id": ids, "terms": pack(*flattened(terms)), "weights": pack(*flattened(weights))})
 
 
 @pytest.mark.parametrize(
@@ -47,7 +51,7 @@ def as_table(vectors):
 def test_agrees_with_brute_force_across_shards_and_blocks(spark, vocabulary, lengths, weights, skip_own_id):
     corpus = random_vectors(400, vocabulary, lengths, weights)
     asked, rows = (frame(spark, vectors, VECTORS) for vectors in (corpus[::10], corpus))
-    found = top_k(asked, rows, 4, skip_own_id=skip_own_id, shard_rows=150, block_rows=15)
+    found = top_k(asked, rows, 4, skip_own_id=skip_own_id, part_bytes=2_500, shard_bytes=100)
     assert_rows(found, brute_force(corpus[::10], corpus, 4, skip_own_id))
 
 
@@ -60,11 +64,28 @@ def test_a_weak_common_term_is_probed_for_few_rows_only():
         return probe(postings, rows)
 
     with mock.patch.object(search._Postings, "probe", noting):
-        found = search._search(as_table([query]), as_table(corpus), 3, False)
+        found = search._search(as_table([query]), as_table(corpus), 3, False, shard_bytes=1 << 20)
     assert found["id"].to_pylist() == [row[2] for row in brute_force([query], corpus, 3)]
     assert 0 < max(probed) <= 10
 
 
+def test_dense_vectors_are_shuffled_once_in_about_a_byte_per_weight(spark):
+    matrix = np.random.default_rng(0).integers(-128, 128, (20_000, 64))
+    corpus = spark.createDataFrame(pa.table({"id": range(len(matrix)), "weights": list(matrix)}))
+    found = top_k(corpus.where("id < 50"), corpus, 3, shard_bytes=100_000)
+    scores = matrix[:50] @ matrix.T
+    best = np.argsort(-scores, kind="stable")[:, :3].tolist()
+    assert_rows(found, [(n, rank, row, int(scores[n, row])) for n in range(50) for rank, row in enumerate(best[n], 1)])
+    rows, size = max(shuffled(found))
+    assert rows == len(matrix) and size < rows * (64 + 64)
+
+
+def test_sparse_queries_meet_a_dense_corpus_and_nulls_take_no_part(spark):
+    corpus = frame(spark, [(1, [5, 0, 1]), (2, [1, 1, 70_000]), (3, [9, None, 9])], "id bigint, weights array<int>")
+    asked = frame(spark, [(7, [2, 9], [3, 1]), (8, [None], [1]), (9, None, [1])], VECTORS)
+    assert_rows(top_k(asked, corpus, 5), [(7, 1, 2, 210_000), (7, 2, 1, 3)])
+
+
 def test_odd_vectors(spark):
     rows = [
         (0, [1.0, -0.001]),
@@ -89,7 +110,7 @@ def test_odd_vectors(spark):
 def test_scores_never_overflow_silently():
     huge = as_table([(0, [0], [2**40])])
     with pytest.raises(OverflowError):
-        search._search(huge, huge, 1, False)
+        search._search(huge, huge, 1, False, shard_bytes=1 << 20)
 
 
 def test_query_agrees_with_its_sql(spark, data_dir):
