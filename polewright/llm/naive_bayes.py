@@ -19,7 +19,6 @@ from polewright.llm.batches import decoded, list_array, map_texts, slices
 from polewright.llm.examples import AnyExamples, examples_of
 from polewright.llm.ngrams import Units, buckets, run_starts
 from polewright.llm.sampling import labelled_sample, without_near_copies
-from polewright.relational.joins import keep_matching
 
 BUCKET_BITS = 22
 COUNT_SLICES = 64
@@ -87,7 +86,7 @@ def fit_classifier(
     scores the smoothed share of label 1.
     """
     labels = labels.select("doc_id", F.col("label").cast("int")).where(F.col("label").isin(0, 1))
-    sample = without_near_copies(labelled_sample(documents, keep_matching(labels, documents, ["doc_id"]), max_rows))
+    sample = labelled_sample(documents, without_near_copies(documents, labels), max_rows)
     chosen = _telling_buckets(sample, extract).toArrow().sort_by("bucket")
     vocabulary, ratios = Vocabulary(extract, chosen["bucket"].to_numpy()), chosen["ratio"].to_numpy()
 

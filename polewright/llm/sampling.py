@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from polewright.llm.batches import use_small_batches
-from polewright.llm.near_dedup import near_duplicate_classes
+from polewright.llm.bag_minhash import Bags, band_keys
+from polewright.llm.batches import list_array, map_texts
+from polewright.llm.selection import possibly_among
 from polewright.relational.joins import lookup
-from polewright.runtime.scratch import checkpoint
+from polewright.runtime.scratch import checkpoint, materialize
 
 MAX_SAMPLE_ROWS = 1_000_000
 ROWS_PER_TASK = 1_500
+# Texts whose shingles have a similarity of 0.8 share one of these bands 99 times in 100, and at 0.3 once in 100.
+SHINGLE_WORDS, BANDS, BAND_ROWS = 5, 16, 6
 
 
 def in_fold(doc_id: str, folds: int, fold: int) -> Column:
@@ -28,7 +33,6 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> D
     """
     if not 0 < max_rows <= MAX_SAMPLE_ROWS:
         raise ValueError(f"A sample holds 1 to {MAX_SAMPLE_ROWS} rows, not {max_rows}")
-    use_small_batches(documents.sparkSession)
     labels = labels.select("doc_id", "label").dropna().distinct()
     counted = labels.groupBy("label").count()
     sizes = counted.limit(max_rows + 1).toArrow()
@@ -48,12 +52,20 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> D
     return checkpoint(rows.distinct().repartition(1 + sample_rows // ROWS_PER_TASK))
 
 
-def without_near_copies(sample: DataFrame) -> DataFrame:
-    """One row of a ``labelled_sample`` for each class of near duplicates and each label that occurs in it.
+def without_near_copies(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``label`` of each document that shares no MinHash band with an earlier one of its label.
 
-    Copies are no independent evidence: counted one by one, they make every n-gram of their text look significant.
+    Copies are no independent evidence. Counted one by one, they would use up their label's part of a sample and make
+    every n-gram of their text look significant. Only band keys are shuffled, and only into aggregates.
     """
-    rows = sample.withColumn("doc_id", F.xxhash64("text", "label"))
-    classes = near_duplicate_classes(rows).join(F.broadcast(rows.select("doc_id", "label")), "doc_id")
-    kept = classes.groupBy("class_id", "label").agg(F.min("doc_id").alias("doc_id"))
-    return checkpoint(rows.join(F.broadcast(kept), "doc_id", "left_semi").drop("doc_id"))
+
+    def bands_of(texts: list[str]) -> pa.ListArray:
+        keys = band_keys(Bags.of_shingles(texts, SHINGLE_WORDS).signatures(BANDS * BAND_ROWS), BANDS)
+        return list_array(keys.ravel(), np.full(len(texts), BANDS))
+
+    labels = labels.select("doc_id", "label").distinct()
+    texts = possibly_among(documents.select("doc_id", "text"), labels, "doc_id")
+    banded = texts.select("doc_id", map_texts("text", bands_of, "array<bigint>").alias("bands"))
+    entries = lookup(banded, labels, ["doc_id"], "inner").withColumn("band", F.explode_outer("bands"))
+    firsts = entries.groupBy("label", "band").agg(F.min("doc_id").alias("doc_id"))
+    return materialize(firsts.groupBy("doc_id", "label").count().where(F.col("count") >= BANDS).drop("count"))

@@ -5,6 +5,7 @@ Character n-grams also find a slur inside a compound, an inflection or a misspel
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -16,6 +17,7 @@ from polewright.llm.naive_bayes import LinearClassifier, fit_classifier, sigmoid
 from polewright.llm.ngrams import DIGIT, Units, spelling
 
 TOXIC_FROM = 0.7
+REMEMBERED_STEPS = 8
 
 
 def fit_toxicity(
@@ -44,19 +46,52 @@ def character_ngrams(texts: list[str], orders: Sequence[int]) -> Iterator[Units]
     return spelling(texts, DIGIT).ngrams(orders)
 
 
-def logistic_regression(examples: AnyExamples, penalty: float, steps: int = 400) -> tuple[np.ndarray, float]:
+def logistic_regression(
+    examples: AnyExamples, penalty: float, tolerance: float = 1e-6, max_steps: int = 400
+) -> tuple[np.ndarray, float]:
     """Weights and bias for the least class-balanced log loss plus ``penalty / 2`` times the squared weights.
 
-    Accelerated gradient descent, with a step for each weight from a diagonal bound on the curvature.
+    This is L-BFGS, which stops once the gradient has shrunk to ``tolerance`` times its first length. A step reads
+    the examples twice: its length is chosen from the margins alone.
     """
-    magnitudes, balance = examples.mapped(np.abs), examples.balance()
-    row_bounds = balance * (magnitudes.times(np.ones(examples.width)) + 1) / 4
-    curvature = np.append(magnitudes.column_sums(row_bounds) + penalty, row_bounds.sum())
-
-    current = ahead = np.zeros(examples.width + 1)
-    for step in range(steps):
-        errors = balance * (sigmoid(examples.times(ahead) + ahead[-1]) - examples.labels)
-        slopes = examples.column_sums(errors) + penalty * ahead[:-1]
-        previous, current = current, ahead - np.append(slopes, errors.sum()) / curvature
-        ahead = current + step / (step + 3) * (current - previous)
-    return current[:-1], float(current[-1])
+    balance, signs = examples.balance(), 2.0 * examples.labels - 1
+    penalties = np.append(np.full(examples.width, penalty), 0)
+
+    def loss(model: np.ndarray, margins: np.ndarray) -> float:
+        return balance @ np.logaddexp(0, -signs * margins) + penalties @ model**2 / 2
+
+    def gradient(model: np.ndarray, margins: np.ndarray) -> np.ndarray:
+        errors = balance * (sigmoid(margins) - examples.labels)
+        return np.append(examples.column_sums(errors), errors.sum()) + penalties * model
+
+    model, margins, history = np.zeros(len(penalties)), np.zeros(len(signs)), deque(maxlen=REMEMBERED_STEPS)
+    slopes = gradient(model, margins)
+    small_enough = tolerance * np.linalg.norm(slopes)
+    for _ in range(max_steps):
+        if np.linalg.norm(slopes) <= small_enough:
+            break
+        step = -_over_curvature(slopes, history)
+        moves, before = examples.times(step) + step[-1], loss(model, margins)
+        while loss(model + step, margins + moves) > before + slopes @ step / 10_000:
+            step, moves = step / 2, moves / 2
+        model, margins, earlier_slopes = model + step, margins + moves, slopes
+        slopes = gradient(model, margins)
+        if step @ (slopes - earlier_slopes) <= 0:
+            break
+        history.append((step, slopes - earlier_slopes))
+    return model[:-1], float(model[-1])
+
+
+def _over_curvature(slopes: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The gradient divided by the curvature that recent steps, and the changes of gradient over them, have shown."""
+    if not history:
+        return slopes / np.linalg.norm(slopes)
+    shares = []
+    for step, change in reversed(history):
+        shares.append(step @ slopes / (step @ change))
+        slopes = slopes - shares[-1] * change
+    step, change = history[-1]
+    slopes = slopes * (step @ change) / (change @ change)
+    for step, change in history:
+        slopes = slopes + step * (shares.pop() - change @ slopes / (step @ change))
+    return slopes

@@ -1,7 +1,11 @@
 """Toxicity and quality: the sample, the solvers, odd rows and held-out accuracy."""
 
+import random
+import re
 import zlib
+from collections import Counter
 from functools import partial
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -10,10 +14,10 @@ from pyspark.sql import functions as F
 
 from polewright.llm import queries
 from polewright.llm.examples import DistributedExamples, Examples, examples_of
-from polewright.llm.naive_bayes import PSEUDO_COUNT, fit_classifier, sigmoid
+from polewright.llm.naive_bayes import PSEUDO_COUNT, SIGNIFICANT, fit_classifier, sigmoid
 from polewright.llm.ngrams import words
-from polewright.llm.quality import dual_coordinate_descent, fit_quality
-from polewright.llm.sampling import labelled_sample
+from polewright.llm.quality import LOG_ODDS_PER_MARGIN, dual_coordinate_descent, fit_quality
+from polewright.llm.sampling import labelled_sample, without_near_copies
 from polewright.llm.toxicity import drop_toxic, fit_toxicity, logistic_regression
 from tests.llm.corpus import documents_of, prose, stored
 from tests.support import assert_rows, frame
@@ -52,6 +56,16 @@ def toxicity(insults):
     return fit_toxicity(*insults)
 
 
+@pytest.fixture(scope="module")
+def stutters(spark):
+    return labelled(spark, [prose(n, 40) for n in range(150)], [stuttering(n) for n in range(200, 240)])
+
+
+@pytest.fixture(scope="module")
+def quality(stutters):
+    return fit_quality(*stutters)
+
+
 @pytest.fixture(scope="module")
 def examples():
     random = np.random.default_rng(0)
@@ -60,6 +74,66 @@ def examples():
     return matrix, Examples(*matrix.nonzero(), matrix[matrix.nonzero()], labels, 9)
 
 
+def plain_matrices(tables, unseen, ngrams_of):
+    """The scaled indicators of the training texts and of others, with a last column of ones; labels and weights."""
+    rows = tables[0].toPandas().merge(tables[1].toPandas())
+    counts = [Counter(gram for text in rows.text[rows.label == label] for gram in ngrams_of(text)) for label in (0, 1)]
+    shares, ratios = np.array([own.total() for own in counts]) / sum(own.total() for own in counts), {}
+    for gram in counts[0] | counts[1]:
+        seen = np.array([own[gram] for own in counts])
+        if 2 * sum(n * np.log(n / (seen.sum() * share)) for n, share in zip(seen, shares) if n) >= SIGNIFICANT:
+            ratios[gram] = np.diff(np.log(seen / shares + PSEUDO_COUNT))[0]
+
+    def matrix(texts):
+        return np.array([[ratio * (g in own) for g, ratio in ratios.items()] + [1] for own in map(ngrams_of, texts)])
+
+    labels = rows.label.to_numpy()
+    return matrix(rows.text), matrix(unseen), labels, len(labels) / (2 * np.bincount(labels)[labels])
+
+
+def scores_in_spark(spark, model, texts):
+    return [score for (score,) in documents_of(spark, texts).select(model.score("text")).collect()]
+
+
+def test_toxicity_scores_equal_those_of_a_plain_fit(spark, insults, toxicity):
+    def ngrams_of(text):
+        return {f" {text} "[start : start + n] for n in (4, 6, 8) for start in range(len(text) + 3 - n)}
+
+    unseen = [f"{prose(900 + length, 30)} {INSULT[:length]}" for length in range(1, 10)]
+    training, others, labels, balance = plain_matrices(insults, unseen, ngrams_of)
+    model, penalty = np.zeros(training.shape[1]), np.diag([5.0] * (training.shape[1] - 1) + [0])
+    for _ in range(30):
+        chances = sigmoid(training @ model)
+        curvature = training.T * (balance * chances * (1 - chances)) @ training + penalty
+        model -= np.linalg.solve(curvature, training.T @ (balance * (chances - labels)) + penalty @ model)
+    assert scores_in_spark(spark, toxicity, unseen) == pytest.approx(sigmoid(others @ model), abs=0.01)
+
+
+def test_quality_scores_equal_those_of_a_plain_fit(spark, stutters, quality):
+    def ngrams_of(text):
+        tokens = text.split()
+        shapes = [(len(token) >= 5, token == before) for token, before in zip(tokens, [None, *tokens])]
+        runs = [(tokens, 1), (tokens, 2), (shapes, 1), (shapes, 2), (shapes, 3)]
+        return {tuple(units[start : start + n]) for units, n in runs for start in range(len(units) - n + 1)}
+
+    draw = random.Random(0)
+    unseen = [" ".join(w for w in prose(n, 9).split() for _ in range(draw.choice([1, 1, 1, 2, 3]))) for n in range(12)]
+    training, others, labels, balance = plain_matrices(stutters, unseen, ngrams_of)
+    signed, duals = training * (2 * labels[:, None] - 1), np.zeros(len(labels))
+    kernel = signed @ signed.T
+    step = 1 / np.linalg.eigvalsh(kernel)[-1]
+    for _ in range(50_000):
+        duals = np.clip(duals + step * (1 - kernel @ duals), 0, 0.05 * balance)
+    expected = sigmoid(LOG_ODDS_PER_MARGIN * others @ (duals @ signed))
+    assert scores_in_spark(spark, quality, unseen) == pytest.approx(expected, abs=0.03)
+
+
+def test_a_large_group_of_copies_takes_one_place_in_the_sample(spark):
+    documents, labels = labelled(spark, near_copies(prose(0, 500), 400) + [prose(n, 30) for n in range(1, 20)], ["a"])
+    sample = labelled_sample(documents, without_near_copies(documents, labels), 40).where("label = 1")
+    assert sample.count() == 20 and sample.where("length(text) > 1000").count() == 1
+
+
 def test_sample_is_bounded_even_and_independent_of_partitioning(spark):
     rows = spark.range(3_000).selectExpr("id AS doc_id", "string(id) AS text", "int(id < 7) AS label")
     one, other = (labelled_sample(rows.repartition(parts), rows, 100) for parts in (1, 5))
@@ -83,7 +157,9 @@ def test_features_are_scaled_by_their_log_count_ratios(spark):
 
 def test_logistic_regression_reaches_the_optimum(examples):
     matrix, sparse = examples
-    weights, bias = logistic_regression(sparse, penalty=2.0)
+    with mock.patch.object(Examples, "times", autospec=True, side_effect=Examples.times) as passes:
+        weights, bias = logistic_regression(sparse, penalty=2.0)
+    assert passes.call_count < 30
     errors = sparse.balance() * (sigmoid(matrix @ weights + bias) - sparse.labels)
     np.testing.assert_allclose([*(errors @ matrix + 2.0 * weights), errors.sum()], 0, atol=1e-4)
 
@@ -102,7 +178,7 @@ def test_no_small_step_improves_on_dual_coordinate_descent(examples):
 
 @pytest.mark.parametrize(
     "solve",
-    [partial(logistic_regression, penalty=2.0, steps=3), partial(dual_coordinate_descent, cost=0.3, max_passes=2)],
+    [partial(logistic_regression, penalty=2.0, max_steps=3), partial(dual_coordinate_descent, cost=0.3, max_passes=2)],
 )
 def test_rows_that_outgrow_the_driver_give_the_same_model(spark, examples, monkeypatch, solve):
     matrix, sparse = examples
@@ -148,26 +224,29 @@ def test_recall_holds_in_every_language_beside_a_group_of_near_copies(spark, dat
     assert beside[1].min() > 0.5 and beside[0].max() < 0.01
 
 
-def test_an_insult_is_found_in_any_form_and_place(toxicity):
+def test_an_insult_is_found_in_any_form_and_place(spark, toxicity):
     long_text = prose(1_000, 100_000)
     toxic = [insulting(999), f"you {INSULT.upper()}S!", f"{long_text} {INSULT}"]
-    assert toxicity.probabilities(toxic).min() > 0.7
-    assert toxicity.probabilities([prose(998, 40), long_text, ""]).max() < 0.3
+    assert min(scores_in_spark(spark, toxicity, toxic)) > 0.7
+    assert max(scores_in_spark(spark, toxicity, [prose(998, 40), long_text, ""])) < 0.3
 
 
-def test_stuttering_is_recognised_in_unseen_words(spark):
-    model = fit_quality(*labelled(spark, [prose(n, 40) for n in range(150)], [stuttering(n) for n in range(200, 240)]))
-    scores = model.probabilities([prose(999, 40), prose(998, 50_000), stuttering(997), "uh " * 9 + "whatever " * 9, ""])
+def test_stuttering_is_recognised_in_unseen_words(spark, quality):
+    texts = [prose(999, 40), prose(998, 50_000), stuttering(997), "uh " * 9 + "whatever " * 9, ""]
+    scores = np.array(scores_in_spark(spark, quality, texts))
     assert scores[:2].min() > 0.7 > 0.3 > scores[2:4].max()
     assert 0 <= scores[4] <= 1
 
 
-def test_odd_training_rows_change_nothing(spark, insults, toxicity):
-    documents, labels = insults
+@pytest.mark.parametrize(
+    ("fit", "tables", "fitted"), [(fit_toxicity, "insults", "toxicity"), (fit_quality, "stutters", "quality")]
+)
+def test_odd_training_rows_change_nothing(spark, request, fit, tables, fitted):
+    (documents, labels), plain = map(request.getfixturevalue, (tables, fitted))
     odd_labels = frame(spark, [(None, 1), (3, None), (4, 7), (10_000, 1)], LABELS)
     documents = documents.union(documents).withColumns({"label": F.lit("x"), "count": F.lit(0)}).repartition(5)
-    model = fit_toxicity(documents, labels.union(labels).union(odd_labels).withColumn("text", F.lit(1)))
-    assert (model.weights.tolist(), model.bias) == (toxicity.weights.tolist(), toxicity.bias)
+    model = fit(documents, labels.union(labels).union(odd_labels).withColumn("text", F.lit(1)))
+    assert (model.weights.tolist(), model.bias) == (plain.weights.tolist(), plain.bias)
 
 
 def test_filter_keeps_rows_as_they_are(spark, toxicity):
