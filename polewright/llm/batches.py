@@ -14,19 +14,19 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from polewright.llm.ngrams import run_starts
+from polewright.runtime.session import ARROW_BATCH_BYTES, RECOMMENDED_CONF
 
 CHUNK_BYTES = 1 << 17
 ROW_BYTES = 256
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 22
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Have Spark hand texts to Python a few megabytes at a time, unless the session sets a size of its own.
+    """Give a session that ``start_session`` did not make the recommended size of Arrow batches, unless it has its own.
 
-    A batch is held several times over outside the JVM's heap, where an executor has little room.
+    The ready-made jobs call this. No operator changes its session.
     """
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, RECOMMENDED_CONF[ARROW_BATCH_BYTES])
 
 
 def slices(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
@@ -43,7 +43,6 @@ def decoded(texts: pa.Array) -> list[str]:
 
 def map_texts(text: Column | str, function: Callable[[list[str]], Sequence], result_type: str) -> Column:
     """A column of what ``function`` returns for each of the texts that it is given."""
-    use_small_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 

@@ -34,6 +34,7 @@ def dedup_lines(documents: DataFrame, min_documents: int = 3, min_length: int =
     A null or empty text is one empty line and comes out empty, as does a text that loses every line. Repeated
     rows count as one document and get the same result. A row with a null id is no document: it is not counted
     and loses nothing. Other columns pass through; those named ``n_lines`` or ``n_dropped`` are replaced.
+    Texts and lines of any length are taken whole, and an empty table gives no rows.
     """
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
     keys = documents.where(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(lines).alias("position", "line"))

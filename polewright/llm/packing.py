@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from polewright.llm.batches import use_small_batches
 from polewright.llm.bin_packing import best_fit_decreasing, lower_bound
 from polewright.llm.ngrams import places_in_runs
 from polewright.llm.tokens import Encoding, id_bytes
@@ -51,7 +50,6 @@ def cut_pieces(documents: DataFrame, encoding: Encoding, capacity: int) -> DataF
                     }
                 )
 
-    use_small_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from polewright.llm.batches import use_small_batches
 from polewright.llm.clustering import integer_vectors, k_means
 from polewright.llm.decontamination import flag_contaminated
 from polewright.llm.language import fit_languages
@@ -36,20 +37,20 @@ DRAWN_PERCENT, DRAW_SEED = 25, 7
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth embedding with all the others, in whole numbers."""
-    vectors = quantized(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    vectors = quantized(_input(spark, data_dir, "embeddings"), "vec_id", "embedding")
     best = top_k(vectors.where(F.col("id") % QUERY_STRIDE == 0), vectors, NEIGHBOURS, skip_own_id=True)
     return best.withColumnRenamed("id", "vec_id")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses because others have them too, and a digest of the text that stays."""
-    kept = dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    kept = dedup_lines(_input(spark, data_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's personal data: counts and a digest of the four main kinds, and the spans of all kinds."""
-    found = read_table(spark, data_dir, "documents").select("doc_id", personal_data("text").alias("spans"))
+    """Each document's personal data: counts and a digest of the four main kinds, and all spans with their scores."""
+    found = _input(spark, data_dir, "documents").select("doc_id", personal_data("text").alias("spans"))
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -62,17 +63,19 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in COUNTED_KINDS),
         F.sha2(listed(of_kind(*COUNTED_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.col("spans.score").alias("span_scores"),
     )
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, by a model that has not seen the labels of a third of them."""
-    return _scores(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir), TOXICITY_FOLD, TOXIC_FROM)
+    return _scores(_input(spark, data_dir, "documents"), toxicity_model(spark, data_dir), TOXICITY_FOLD, TOXIC_FROM)
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by filters that have not seen a quarter of them."""
-    documents, held_out = read_table(spark, data_dir, "documents"), in_fold("doc_id", *LANGUAGE_FOLD)
+    documents, held_out = _input(spark, data_dir, "documents"), in_fold("doc_id", *LANGUAGE_FOLD)
     best = fit_languages(documents.where(~held_out)).identify("text")
     predicted = documents.select("doc_id", held_out.alias("held_out"), best.alias("best"))
     return predicted.select("doc_id", "held_out", F.col("best.language").alias("lang_pred"), "best.score")
@@ -80,30 +83,30 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, by a model that has not seen the labels of a fifth of them."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = _input(spark, data_dir, "documents")
     model = fit_quality(documents, _training_labels(spark, data_dir, "quality", QUALITY_FOLD))
     return _scores(documents, model, QUALITY_FOLD, GOOD_FROM)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document, or each piece of a longer one, lies in training sequences of 4,096 tokens."""
-    return packing_plan(read_table(spark, data_dir, "documents"))
+    return packing_plan(_input(spark, data_dir, "documents"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near duplicates, and whether it is the one of its class to keep."""
-    classes = near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    classes = near_duplicate_classes(_input(spark, data_dir, "documents"))
     return classes.select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("keep"))
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, word for word or with other numbers, names and units."""
-    return flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return flag_contaminated(_input(spark, data_dir, "documents"), _input(spark, data_dir, "benchmark"))
 
 
 def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's cluster of forty and its squared distance, with the inertia and a digest of the centroid."""
-    vectors = integer_vectors(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", DIMENSIONS)
+    vectors = integer_vectors(_input(spark, data_dir, "embeddings"), "vec_id", "embedding", DIMENSIONS)
     clustering = k_means(vectors, CLUSTERS, CLUSTER_ROUNDS, CLUSTER_SEED)
     clusters = clustering.clusters().select(
         "cluster",
@@ -117,15 +120,15 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document resembles the benchmark, and its rank if it is in the quarter that is drawn by that."""
-    documents = read_table(spark, data_dir, "documents")
-    importance = fit_importance(documents, read_table(spark, data_dir, "benchmark"))
+    documents = _input(spark, data_dir, "documents")
+    importance = fit_importance(documents, _input(spark, data_dir, "benchmark"))
     return resample(documents, importance, DRAWN_PERCENT, seed=DRAW_SEED).drop("n_words")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page as it reads back from WARC archives: its payload's size and digest, and the page that it revisits."""
     folder = working_path(spark, "archives")
-    write_warc(read_table(spark, data_dir, "pages"), folder)
+    write_warc(_input(spark, data_dir, "pages"), folder)
     records = read_warc(spark, folder).select(
         F.col("fields")[PAGE_FIELD.lower()].cast("bigint").alias("page_id"),
         F.length("payload").cast("bigint").alias("payload_bytes"),
@@ -146,7 +149,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, data_dir: str) -> LinearClassifier:
     """The model behind ``toxicity_scores``."""
     labels = _training_labels(spark, data_dir, "toxic", TOXICITY_FOLD)
-    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+    return fit_toxicity(_input(spark, data_dir, "documents"), labels)
 
 
 def packing_plan(documents: DataFrame) -> DataFrame:
@@ -156,8 +159,13 @@ def packing_plan(documents: DataFrame) -> DataFrame:
     return pack(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
+def _input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    use_small_batches(spark)
+    return read_table(spark, data_dir, name)
+
+
 def _training_labels(spark: SparkSession, data_dir: str, column: str, fold: tuple[int, int]) -> DataFrame:
-    labels = read_table(spark, data_dir, "labels").where(~in_fold("doc_id", *fold))
+    labels = _input(spark, data_dir, "labels").where(~in_fold("doc_id", *fold))
     return labels.select("doc_id", F.col(column).alias("label"))
 
 

@@ -1,5 +1,8 @@
 """Lines that several documents share stay in the last of them only."""
 
+import random
+from collections import defaultdict
+
 from pyspark.sql import functions as F
 
 from polewright.llm import queries, queries_sql
@@ -14,6 +17,26 @@ def kept_texts(spark, texts):
     return [row.text for row in dedup_lines(documents_of(spark, texts)).orderBy("doc_id").collect()]
 
 
+def test_random_lines_agree_with_a_plain_loop(spark):
+    draw, holders = random.Random(0), defaultdict(set)
+
+    def line():
+        core = draw.choice(["é", "É", "a", "A"]) * draw.randint(17, 19) + f"{draw.randrange(40):02}"
+        return draw.choice(["", "", " ", "\t\r", "\xa0"]) + core + draw.choice(["", "", "\x0b\x0c "])
+
+    def key(text):
+        return text.encode().strip().lower().decode()
+
+    documents = [[line() for _ in range(draw.randint(1, 15))] for _ in range(150)]
+    for doc_id, lines in enumerate(documents):
+        for one in lines:
+            holders[key(one)].add(doc_id)
+    keepers = {text: max(ids) for text, ids in holders.items() if len(text) >= 20 and len(ids) >= 3}
+    kept = [[one for one in lines if keepers.get(key(one), n) == n] for n, lines in enumerate(documents)]
+    assert len(keepers) > 50
+    assert kept_texts(spark, list(map("\n".join, documents))) == list(map("\n".join, kept))
+
+
 def test_the_last_holder_keeps_every_copy_and_order_is_preserved(spark):
     texts = [f"a\n{NOTICE}\nb\n\n{NOTICE}", f" \t{NOTICE.upper()}\r\x0b\x0c", f"{NOTICE}\nc\n{NOTICE.lower()}\n"]
     expected = [(0, "a\nb\n", 5, 2), (1, "", 1, 1), (2, texts[2], 4, 0)]

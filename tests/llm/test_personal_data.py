@@ -111,5 +111,8 @@ def test_query_agrees_with_plain_patterns(spark, data_dir):
         counts = (sum(span[0] == kind for span in spans) for kind in PLAIN_RULES)
         expected.append((document.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()))
     result = queries.personal_data_spans(spark, data_dir)
-    assert_rows(result.drop("spans"), expected)
+    assert_rows(result.drop("spans", "n_spans", "span_scores"), expected)
+    texts = stored(data_dir, "documents").set_index("doc_id").text
+    scores = {doc_id: [span[3] for span in find_spans(text)] for doc_id, text in texts.items()}
+    assert_rows(result.select("doc_id", "n_spans", "span_scores"), [(n, len(own), own) for n, own in scores.items()])
     assert not result.where("spans LIKE '%secret:%'").isEmpty()
