@@ -17,6 +17,7 @@ from polewright.features.teams import team_strengths, team_totals
 from polewright.operators.results import amended_versions, latest_versions, lines_in_force, original_versions
 from polewright.operators.sessions import Selection, in_seasons, qualifying
 from polewright.relational.joins import concatenate, keep_matching
+from polewright.relational.salting import salted_semi_join
 from polewright.runtime.scratch import materialize
 from polewright.settings import FeatureSettings
 from polewright.sources.merge_table import MergeTable
@@ -54,7 +55,7 @@ def refresh_strengths(
     contested = materialize(concatenate(lines.join(rulings, list(RESULT_LINE), "left_semi"), rulings))
     teams = contested.select("team_name").dropna().distinct()
 
-    uncontested = keep_matching(lines.join(rulings, list(RESULT_LINE), "left_anti"), teams, ["team_name"])
+    uncontested = salted_semi_join(lines, teams, ["team_name"]).join(rulings, list(RESULT_LINE), "left_anti")
     fresh = strengths_of(concatenate(uncontested, latest_versions(contested)), events, settings)
     table.replace_keys(teams.toDF("constructor"), fresh)
 
@@ -117,4 +118,4 @@ def _of_history(lines: DataFrame, settings: FeatureSettings) -> DataFrame:
 
 def _first_arrivals(rows: DataFrame) -> DataFrame:
     first = rows.groupBy(*SESSION).agg(F.min("received_at").alias("received_at"))
-    return keep_matching(rows, first, [*SESSION, "received_at"])
+    return salted_semi_join(rows, first, [*SESSION, "received_at"])

@@ -21,12 +21,15 @@ from polewright.runtime.session import frame_of, shuffle_partitions
 SALTS_PER_TASK = 32
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", counted_in: DataFrame | None = None
+) -> DataFrame:
     """The result of ``lookup``, for a ``left``, ``inner``, ``left_semi`` or ``left_anti`` join.
 
-    The keys of ``rows`` are counted at once, so ``rows`` should be a scan and not the end of a costly plan.
+    The keys of ``rows`` are counted at once. If ``rows`` is costly to compute, ``counted_in`` can name a table that
+    has the same keys as often.
     """
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(rows if counted_in is None else counted_in, keys)
     if not hot:
         return lookup(rows, table, keys, how)
     records = ({"_key_hash": key_hash, "_salts": salts} for key_hash, salts in hot.items())
@@ -68,5 +71,5 @@ def _row_hash(rows: DataFrame) -> Column:
         place = F.xxhash64(origin["file_name"], origin["row_index"])
         rows.select(place)
     except AnalysisException:
-        return F.xxhash64(*rows.columns)
+        return F.xxhash64(*(name for name, kind in rows.dtypes if "map<" not in kind))
     return place

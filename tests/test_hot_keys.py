@@ -99,7 +99,7 @@ def test_filters_and_pruning_still_reach_the_scan(skewed):
 @pytest.mark.parametrize("stored", [materialize, lambda rows: rows], ids=["scan", "computed"])
 def test_salting_changes_no_row(spark, how, stored):
     key = "CASE id % 5 WHEN 0 THEN NULL WHEN 1 THEN 7 WHEN 2 THEN 8 ELSE id % 300 END AS key"
-    rows = stored(spark.range(3_000).selectExpr(key, "'a' AS kind", "id % 2000 AS value"))
+    rows = stored(spark.range(3_000).selectExpr(key, "'a' AS kind", "map(1, id % 2000) AS value"))
     table = spark.range(0, 400, 2).selectExpr("int(nullif(id, 0)) AS key", "'a' AS kind", "-id AS found")
     assert len(hot_keys(rows, ["key", "kind"])) == 3
     salted, plain = (join(rows, table, ["key", "kind"], how) for join in (salted_lookup, lookup))
