@@ -56,10 +56,10 @@ class SharedPath:
         finally:
             stream.close()
 
-    def first_line(self, most_bytes: int = 1_024) -> str:
+    def head(self, most_bytes: int = 1_024) -> str:
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readNBytes(most_bytes)).decode("utf-8", "replace").partition("\n")[0]
+            return bytes(stream.readNBytes(most_bytes)).decode("utf-8", "replace")
         finally:
             stream.close()
 

@@ -34,14 +34,15 @@ _DIALECT = {
 
 REPLACED = "_replaced"
 _WRITTEN_BY_SPARK = re.compile(r"part-.*\.csv|_SUCCESS|_temporary")
-_PLAIN_FILE_COLUMNS = {*ENTRANT, PREDICTED, ACTUAL, *METRICS, ""}
+_PLAIN_FILE_COLUMNS = {*ENTRANT, PREDICTED, ACTUAL, *METRICS}
 
 
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Fail unless ``path`` is free or holds only an earlier CSV output, so that a typo displaces nothing."""
     target = SharedPath(spark, path)
     if target.is_file():
-        earlier_output = _PLAIN_FILE_COLUMNS.issuperset(target.first_line().split(","))
+        text = target.head()
+        earlier_output = not text or _PLAIN_FILE_COLUMNS.issuperset(text.partition("\n")[0].split(","))
     else:
         earlier_output = all(map(_WRITTEN_BY_SPARK.fullmatch, target.names()))
     if not earlier_output:

@@ -25,7 +25,7 @@ def spark(tmp_path_factory):
 def data_root():
     """The folder that holds the generated tables, in one folder per size."""
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.skip("TEST_DATA_DIR does not name a folder of generated tables")
+        pytest.fail("Set TEST_DATA_DIR to the folder of the generated tables", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -61,8 +61,9 @@ class TestSingleFiles:
         write_csv(rows, str(path))
         assert len(read_output(path)) == 500
 
-    def test_a_table_of_other_columns_is_not_displaced(self, spark, tmp_path):
-        (tmp_path / "out.csv").write_text("driver,salary\nAAA,1\n")
+    @pytest.mark.parametrize("text", ["driver,salary\nAAA,1\n", "\nmae"])
+    def test_another_file_is_not_displaced(self, spark, tmp_path, text):
+        (tmp_path / "out.csv").write_text(text)
         with pytest.raises(SettingsError):
             write_csv_file(spark.range(1).toDF("mae"), str(tmp_path / "out.csv"))
 
