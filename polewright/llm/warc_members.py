@@ -1,6 +1,6 @@
 """Finding the records that start in a byte range of a WARC archive, in which each record is a gzip member.
 
-The range is searched for the gzip magic. A candidate is a record if it inflates to a WARC header, to as many
+The range is searched for the gzip magic. A candidate is a record if it inflates to a WARC header, then to as many
 bytes as that header states, and to the right checksum. From there, one record leads to the next.
 
 An archive that was itself crawled can lie verbatim inside a record, in the stored blocks of its deflate stream, and
@@ -13,7 +13,8 @@ from __future__ import annotations
 import re
 import zlib
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 from typing import NamedTuple
 
 GZIP_MAGIC, GZIP_WBITS = b"\x1f\x8b\x08", 31
@@ -22,7 +23,7 @@ BLANK_LINE = b"\r\n\r\n"
 # A gzip member without content, which may pad a record: its header, an empty final block, checksum 0 and length 0.
 EMPTY_MEMBER = GZIP_MAGIC + bytes(7) + b"\x03\x00" + bytes(8)
 
-_VERSION = b"WARC/"
+_VERSION, _LONGEST_HEADER = b"WARC/", 1 << 26
 _FIRST_FEED, _LARGEST_FEED = 1 << 12, 1 << 20
 
 
@@ -81,30 +82,24 @@ class _Window:
         return None
 
     def member_at(self, offset: int) -> Member | None:
+        """The record that starts here, if one does. It is inflated no further than it keeps to its header."""
         self._forget_before(offset)
-        content, end = self._inflate(offset)
-        head, _, rest = content.partition(BLANK_LINE)
-        fields = header_fields(head)
-        length = fields.get("content-length", "")
-        if "warc-type" not in fields or not length.isdecimal() or rest[int(length) :] != BLANK_LINE:
+        member = _Inflater(self._read, offset)
+        if not member.fill(len(_VERSION)).startswith(_VERSION):
             return None
-        if self._read(end, len(EMPTY_MEMBER)) == EMPTY_MEMBER:
-            end += len(EMPTY_MEMBER)
-        return Member(offset, end, fields, rest[: int(length)])
-
-    def _inflate(self, position: int) -> tuple[bytes, int]:
-        """A gzip member's content and end. No content if it is broken, or as soon as it starts unlike a record."""
-        inflater, content, feed = zlib.decompressobj(GZIP_WBITS), bytearray(), _FIRST_FEED
-        while not inflater.eof:
-            compressed = self._read(position, feed)
-            try:
-                content += inflater.decompress(compressed)
-            except zlib.error:
-                return b"", position
-            if not compressed or not _VERSION.startswith(content[: len(_VERSION)]):
-                return b"", position
-            position, feed = position + len(compressed), min(2 * feed, _LARGEST_FEED)
-        return bytes(content), position - len(inflater.unused_data)
+        while (head_length := member.content.find(BLANK_LINE)) < 0:
+            inflated = len(member.content)
+            if inflated > _LONGEST_HEADER or len(member.fill(2 * inflated)) == inflated:
+                return None
+        fields, block_start = header_fields(member.content[:head_length]), head_length + len(BLANK_LINE)
+        if "warc-type" not in fields or not fields.get("content-length", "").isdecimal():
+            return None
+
+        block_end = block_start + int(fields["content-length"])
+        if member.fill(block_end + len(BLANK_LINE) + 1)[block_end:] != BLANK_LINE or member.end is None:
+            return None
+        padded = self._read(member.end, len(EMPTY_MEMBER)) == EMPTY_MEMBER
+        return Member(offset, member.end + padded * len(EMPTY_MEMBER), fields, member.content[block_start:block_end])
 
     def _read(self, position: int, count: int) -> bytearray:
         stop = min(position + count, self._size) - self._start
@@ -117,6 +112,29 @@ class _Window:
         self._start = position
 
 
+class _Inflater:
+    """The ``content`` of a gzip member so far. Its ``end`` is known once all of it has passed the checksum."""
+
+    def __init__(self, read: Callable[[int, int], bytes], offset: int) -> None:
+        self._read, self._position, self._feed = read, offset, _FIRST_FEED
+        self._stream = zlib.decompressobj(GZIP_WBITS)
+        self.content = bytearray()
+
+    @property
+    def end(self) -> int | None:
+        return self._position - len(self._stream.unused_data) if self._stream.eof else None
+
+    def fill(self, length: int) -> bytearray:
+        """Inflate until there are ``length`` bytes, or the member ends or breaks off."""
+        with suppress(zlib.error):
+            while len(self.content) < length and not self._stream.eof:
+                if not (compressed := self._read(self._position, self._feed)):
+                    break
+                self.content += self._stream.decompress(compressed)
+                self._position, self._feed = self._position + len(compressed), min(2 * self._feed, _LARGEST_FEED)
+        return self.content
+
+
 def header_fields(head: bytes) -> dict[str, str]:
     """The fields after the first line, by their names in lower case. Those of one name are joined by commas."""
     fields: dict[str, str] = {}

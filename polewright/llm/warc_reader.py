@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from functools import partial
 from urllib.parse import unquote, urlsplit
 
@@ -65,7 +66,7 @@ def read_warc(
     """
     files = materialize(list_files(spark, path, ARCHIVES))
     example, total_bytes = files.agg(F.min("file"), F.zeroifnull(F.sum("size"))).first()
-    if example is None or filesystem or _opens_directly(example):
+    if example is None or filesystem or _tasks_can_open(spark, example):
         starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(range_bytes)))
         # A fixed number of tasks: adaptive execution would merge these tiny rows, each of which is a long read.
         tasks = max(spark.sparkContext.defaultParallelism, total_bytes // max(range_bytes, BATCH_BYTES))
@@ -100,12 +101,15 @@ def _open(file: str, filesystem: FileSystem | None = None) -> pa.NativeFile:
     return filesystem.open_input_file(name)
 
 
-def _opens_directly(file: str) -> bool:
-    try:
-        _open(file).close()
-    except (OSError, pa.ArrowException):
-        return False
-    return True
+def _tasks_can_open(spark: SparkSession, file: str) -> bool:
+    """Asks an executor, which may lack libraries or credentials that the driver has."""
+
+    def attempt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            with suppress(OSError, pa.ArrowException), _open(file):
+                yield batch
+
+    return not spark.range(1, numPartitions=1).mapInArrow(attempt, "id bigint").isEmpty()
 
 
 def _scan_ranges(

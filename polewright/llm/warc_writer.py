@@ -78,9 +78,10 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     # Different payloads with one SHA-1 can be made on purpose, so it does not decide what is equal.
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
 
-    groups = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
+    digests = materialize(rows.select("page", "content", F.length("payload").alias("bytes")))
+    groups = digests.where(F.col("bytes") >= min_revisit_bytes).groupBy("content")
     repeated = groups.agg(F.max("page").alias("original"), F.count("*").alias("pages")).where(F.col("pages") > 1)
-    rows = salted_lookup(rows, materialize(repeated.drop("pages")), ["content"])
+    rows = salted_lookup(rows, materialize(repeated.drop("pages")), ["content"], counted_in=digests)
     original = F.when(~F.col("original").eqNullSafe(F.col("page")), F.col("original"))
     return rows.withColumns({"original": original, "sha1": F.sha1("payload")})
 

@@ -1,6 +1,7 @@
 """WARC archives: round trips, any cut into ranges, and damage. The pages and the broken archives are made up."""
 
 import gzip
+import io
 import random
 from base64 import b32encode
 from datetime import UTC, datetime
@@ -79,6 +80,13 @@ def test_damage_costs_only_the_damaged_records(range_bytes):
     assert [number for number, record in enumerate(found) if record.fields is None] == [0, 70, 149]
 
 
+def test_a_file_that_was_compressed_as_a_whole_is_refused_after_its_first_record():
+    records = [gzip.decompress(member(random.Random(number).randbytes(1_000))) for number in range(500)]
+    archive = io.BytesIO(gzip.compress(b"".join(records)))
+    found = owned_members(iter(lambda: archive.read(1_000), b""), 0, 10, len(archive.getvalue()))
+    assert [record.fields for record in found] == [None] and archive.tell() < 10_000
+
+
 def test_every_way_of_reading_gives_the_same_rows(spark, tmp_path):
     blocks = [prose(number, 400).encode() for number in range(90)]
     (tmp_path / "a b%20").mkdir()
@@ -98,7 +106,7 @@ def test_every_way_of_reading_gives_the_same_rows(spark, tmp_path):
 
 @pytest.mark.parametrize("min_revisit_bytes, revisits", [(0, {1: 2, 3: 5, 4: 5, None: 5}), (7, {})])
 def test_odd_pages_read_back(spark, tmp_path, min_revisit_bytes, revisits):
-    rows = [(1, None, None), (2, "", ""), (6, "d", "\0\r\n\r\n"), (-7, "e", "long " * 3_500_000)]
+    rows = [(1, None, None), (2, "", ""), (6, prose(6, 9_000), "\0\r\n\r\n"), (-7, "e", "long " * 3_500_000)]
     rows += [(3, "http://a.example/\r\nWARC-Type: x", "日本"), (4, "http://é.example", "日本")]
     rows += [(5, "b", "日本"), (5, "b", "日本"), (None, "c", "日本")]
     pages = frame(spark, rows, PAGES).withColumns({name: F.lit(0) for name in ("payload", "original", "page")})
@@ -117,7 +125,8 @@ def test_odd_pages_read_back(spark, tmp_path, min_revisit_bytes, revisits):
     records = read_warc(spark, str(folder), range_bytes=1_000).withColumn("id", F.expr("bigint(fields['page-id'])"))
     records = resolve_revisits(materialize(records), ["id", "payload"])
     expected = [(n, revisits.get(n, n), sha1(payloads[n]).hexdigest(), 200, moment) for n, _, _ in rows]
-    assert_rows(records.selectExpr("id", "original.id AS of", "sha1(original.payload)", "http_status", "date"), expected)
+    found = records.selectExpr("id", "original.id AS of", "sha1(original.payload)", "http_status", "date")
+    assert_rows(found, expected)
     urls = [(1, "about:blank"), (2, ""), (3, "http://a.example/%0D%0AWARC-Type: x"), (4, "http://é.example")]
     assert_rows(records.where("id BETWEEN 1 AND 4").select("id", "url"), urls)
 
