@@ -29,7 +29,7 @@ _PASSTHROUGH = "org.apache.hadoop.io.compress.PassthroughCodec"
 class Split(NamedTuple):
     """The part of a file that one task reads. The splits of a file, in order of ``start``, hold all its bytes once."""
 
-    file: str
+    file: str | int
     size: int
     start: int
 

@@ -61,7 +61,7 @@ def count_tokens(spark: SparkSession, path: str, end_id: int, *, dtype: str = "<
     separator = np.array(end_id, dtype).tobytes()
     files = materialize(_files(spark, path, len(separator)))
     blocks = materialize(_placed(materialize(_search(spark, path, separator)), files, separator))
-    ends = _prefix_scan(materialize(_document_ends(blocks, files, separator))).join(files, "file_id")
+    ends = _prefix_scan(materialize(_document_ends(blocks, files, separator)), files)
 
     rows = ends.select("*", F.posexplode("ends").alias("index", "end"))
     start = F.coalesce(F.get("ends", F.col("index") - 1), "previous_end", F.lit(-1)) + 1
@@ -149,8 +149,8 @@ def _document_ends(blocks: DataFrame, files: DataFrame, separator: bytes) -> Dat
     return concatenate(inside, across, files.selectExpr("file_id", "size AS split", "array(tokens) AS ends"))
 
 
-def _prefix_scan(runs: DataFrame) -> DataFrame:
-    """Each run with the number of documents that end before it in its file, and the last such end.
+def _prefix_scan(runs: DataFrame, files: DataFrame) -> DataFrame:
+    """Each run with its file, the number of documents that end before it there, and the last such end.
 
     The scan is within each split and then over the splits' totals, so a very large file passes through no one task.
     """
@@ -160,8 +160,10 @@ def _prefix_scan(runs: DataFrame) -> DataFrame:
 
     splits = runs.groupBy("file_id", "split").agg(count.alias("documents"), last.alias("last"))
     carried = count.over(earlier_splits).alias("carried_count"), last.over(earlier_splits).alias("carried_last")
-    return runs.join(splits.select("file_id", "split", *carried), ["file_id", "split"]).select(
-        "file_id",
+    splits = splits.select("file_id", "split", *carried).join(files, "file_id")
+    return runs.join(splits, ["file_id", "split"]).select(
+        "file",
+        "tokens",
         "ends",
         (F.zeroifnull(count.over(earlier_runs)) + F.zeroifnull("carried_count")).alias("documents_before"),
         F.coalesce(last.over(earlier_runs), "carried_last").alias("previous_end"),
