@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import pairwise
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -58,11 +59,16 @@ def top_k(
     A task holds about ``part_bytes`` of queries and as much of the corpus, and indexes ``shard_bytes`` at a time.
     The corpus is shuffled once for each block of queries, and the queries once for each slice of the corpus.
     """
+    if k < 1:
+        raise ValueError(f"At least one row must be asked for, not {k}")
     queries, corpus = _vectors(queries), _vectors(corpus)
-    corpus_bytes, blocks = _bytes_of(corpus, ROW_BYTES), 1 + _bytes_of(queries, (1 + k) * ROW_BYTES) // part_bytes
-    # Smaller slices keep an idle cluster busy, as long as they repay the fixed cost of a query.
-    spare_tasks = min(shuffle_partitions(corpus.sparkSession) // blocks, 4 * corpus_bytes // shard_bytes)
-    slices = max(1 + corpus_bytes // part_bytes, spare_tasks)
+    (query_count, query_bytes), (_, corpus_bytes) = _size_of(queries), _size_of(corpus)
+    # More cells than memory calls for keep the cluster busy. They shuffle least if a block is as large as a slice,
+    # and a slice must stay large enough to repay the fixed cost of a query.
+    tasks = shuffle_partitions(corpus.sparkSession)
+    balanced_blocks = min(tasks, query_count, isqrt(tasks * query_bytes // max(corpus_bytes, 1)))
+    blocks = max(1 + (query_bytes + query_count * k * ROW_BYTES) // part_bytes, balanced_blocks)
+    slices = max(1 + corpus_bytes // part_bytes, min(tasks // blocks, 4 * corpus_bytes // shard_bytes))
 
     def search(block: pa.Table, corpus_slice: pa.Table) -> pa.Table:
         return _search(block, corpus_slice, k, skip_own_id, shard_bytes)
@@ -86,9 +92,10 @@ def _vectors(rows: DataFrame) -> DataFrame:
     return materialize(rows.where(whole).select(*columns).distinct())
 
 
-def _bytes_of(vectors: DataFrame, row_bytes: int) -> int:
+def _size_of(vectors: DataFrame) -> tuple[int, int]:
+    """The number of vectors and their bytes."""
     sizes = (F.length(f"{name}.bytes") for name in vectors.columns[1:])
-    return vectors.agg(F.zeroifnull(F.sum(sum(sizes, F.lit(row_bytes))))).first()[0]
+    return tuple(vectors.agg(F.count("*"), F.zeroifnull(F.sum(sum(sizes, F.lit(ROW_BYTES))))).first())
 
 
 def _one_of(parts: int) -> Column:
