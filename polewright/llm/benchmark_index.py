@@ -1,9 +1,10 @@
 """The windows by which a benchmark's items are looked for in a corpus.
 
 An item gives up to two patterns, its words and its template. Items that give the same pattern are searched for once.
-A window is telling if the benchmark uses it only a few times and it is not mostly slots. Only telling windows are
-indexed, so a phrase that many items share, such as an instruction, leads nowhere. A pattern's own tokens are those
-that lie in telling windows alone. One without any is found whole, from its rarest window and the hash of all of it.
+A window is telling if the benchmark uses it only a few times, as words and as a template, and it is not mostly slots.
+A pattern's own tokens are those that lie in telling windows alone. Only the windows over them are indexed, so a
+phrase that many items share, such as an instruction, leads nowhere. A pattern without own tokens is found whole,
+from its rarest window and the hash of all of it.
 """
 
 from __future__ import annotations
@@ -78,15 +79,15 @@ class BenchmarkIndex:
         variants = materialize(_variants(items.where(searched), matching))
         max_uses = min(matching.max_uses, max(2, different // 2))
         summaries = materialize(_window_summaries(variants, matching.window, max_uses))
-        patterns = materialize(variants.join(summaries.select("pattern", "width", "own"), "pattern"))
-        return cls(matching, items, patterns, materialize(_leads(summaries)))
+        patterns = materialize(_with_own_tokens(variants, summaries))
+        return cls(matching, items, patterns, materialize(_leads(patterns)))
 
     def report(self) -> DataFrame:
         """For every item: its tokens and how many are its own, how it is searched for, and under which id.
 
         ``search`` is ``windows``, ``whole``, ``alone`` for an item that must stand by itself, or ``none``.
         """
-        items = materialize(self.items.withColumn("is_template", F.lit(False)).withColumn("pattern", hash_of("words")))
+        items = self.items.withColumn("pattern", hash_of("words", F.lit(False)))
         patterns = self.patterns.select("pattern", "own", "brief", F.col("item_id").alias("reported_as"))
         search = F.when(F.isnull("own"), "none").when(F.col("brief"), "alone").when(F.size("own") == 0, "whole")
         return salted_lookup(items, patterns, ["pattern"]).select(
@@ -123,27 +124,38 @@ def _variable(token: Column, index: Column) -> Column:
 
 
 def _window_summaries(variants: DataFrame, window: int, max_uses: int) -> DataFrame:
-    """Per pattern: its ``telling`` windows, its ``rarest`` one and the positions of its ``own`` tokens."""
-    patterns = variants.select("pattern", "is_template", "view", "brief").distinct()
+    """Per pattern: its windows' ``hashes``, the start of the ``rarest``, and the positions in telling windows alone."""
+    patterns = variants.select("pattern", "is_template", "view").distinct()
     patterns = patterns.withColumns({"length": F.size("view"), "width": F.least(F.size("view"), F.lit(window))})
-    keys = ["pattern", "is_template", "brief", "length", "width"]
     # A window that is mostly slots would match any table of numbers or list of names.
     vague = 2 * F.size(F.filter("tokens", is_slot)) > F.col("width") + 2
-    rows = windows(patterns).select(*keys, "start", "hash", vague.alias("vague"))
+    rows = windows(patterns).select("pattern", "length", "width", "start", "hash", vague.alias("vague"))
     rows = with_group_summary(rows, "hash", {"uses": F.count("*")}, salt_by="pattern")
 
-    telling = ~F.col("vague") & (F.col("uses") <= max_uses)
     covered = F.sequence("start", F.col("start") + F.col("width") - 1)
-    shared = F.flatten(F.collect_list(F.when(~telling, covered)))
-    return rows.groupBy(keys).agg(
-        F.collect_list(F.when(telling, F.struct("start", "hash"))).alias("telling"),
-        F.min_by(F.struct("start", "hash"), F.struct("vague", "uses", "start")).alias("rarest"),
+    shared = F.flatten(F.collect_list(F.when(F.col("vague") | (F.col("uses") > max_uses), covered)))
+    return rows.groupBy("pattern", "length", "width").agg(
+        F.sort_array(F.collect_list(F.struct("start", "hash")))["hash"].alias("hashes"),
+        F.min_by("start", F.struct("vague", "uses", "start")).alias("rarest"),
         F.array_except(F.sequence(F.lit(1), "length"), shared).alias("own"),
     )
 
 
-def _leads(summaries: DataFrame) -> DataFrame:
+def _with_own_tokens(variants: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Many items can have one template. What they all say in the same words is then not the template's own either."""
+    wordings = summaries.select(F.col("pattern").alias("wording"), F.col("own").alias("own_words"))
+    patterns = variants.join(summaries, "pattern").withColumn("wording", hash_of("words", F.lit(False)))
+    patterns = patterns.join(wordings, "wording").withColumn("own", F.array_intersect("own", "own_words"))
+    return patterns.drop("wording", "own_words")
+
+
+def _leads(patterns: DataFrame) -> DataFrame:
+    def starts_over(position: Column) -> Column:
+        return F.sequence(F.greatest(position - F.col("width") + 1, F.lit(1)), F.least(position, F.size("hashes")))
+
     by_windows = F.size("own") > 0
-    rows = summaries.select("*", F.inline(F.when(by_windows, F.col("telling")).otherwise(F.array("rarest"))))
+    starts = F.when(by_windows, F.array_distinct(F.flatten(F.transform("own", starts_over))))
+    rows = patterns.withColumn("start", F.explode(F.coalesce(starts, F.array("rarest"))))
     lead = F.struct("start", "length", "brief", F.when(by_windows, F.col("pattern")).alias("pattern"))
-    return rows.groupBy("hash", "is_template", "width").agg(F.collect_set(lead).alias("leads"))
+    by_hash = rows.groupBy(F.element_at("hashes", F.col("start")).alias("hash"), "is_template", "width")
+    return by_hash.agg(F.collect_set(lead).alias("leads"))

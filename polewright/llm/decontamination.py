@@ -97,7 +97,10 @@ def _stretches(texts: DataFrame, proposed: DataFrame) -> DataFrame:
 
 
 def _compared(pairs: DataFrame) -> DataFrame:
-    """Each stretch with the item's positions, from 1, that count as ``matched``: none if its slots are inconsistent."""
+    """Each stretch with the item's positions, from 1, that count as ``matched``.
+
+    None do if its slots are inconsistent, or if it is only a part of the item and holds none of its own tokens.
+    """
     at = F.try_element_at
     unequal = F.filter(F.sequence(F.lit(1), F.size("view") + 1), lambda p: ~_same(at("view", p), at("found_view", p)))
     pairs = pairs.withColumn("breaks", unequal)
@@ -120,11 +123,13 @@ def _compared(pairs: DataFrame) -> DataFrame:
 
     one_value_each = different([NAME, UNIT], "binding") == different([NAME, UNIT], "binding", "found_words")
     people_differ = different([NAME], "binding") == different([NAME], "found_words")
-    pairs = pairs.withColumn("covered", F.when(one_value_each & people_differ, F.col("covered")).otherwise(F.array()))
+    whole = F.size("covered") == F.size("view")
+    counts = one_value_each & people_differ & (whole | F.arrays_overlap("covered", "own"))
+    pairs = pairs.withColumn("covered", F.when(counts, F.col("covered")).otherwise(F.array()))
     return pairs.withColumns(
         {
             "matched": F.filter("covered", lambda p: ~disagrees(p)),
-            "whole": F.size("covered") == F.size("view"),
+            "whole": whole,
             "changed": F.exists("covered", lambda p: at("found_words", p) != at("words", p)),
         }
     )

@@ -64,8 +64,8 @@ def windows(rows: DataFrame) -> DataFrame:
     return rows.withColumn("tokens", F.slice("view", "start", "width")).withColumn("hash", hash_of("tokens"))
 
 
-def hash_of(tokens: str) -> Column:
-    return F.xxhash64("is_template", tokens)
+def hash_of(tokens: str, is_template: Column | str = "is_template") -> Column:
+    return F.xxhash64(is_template, tokens)
 
 
 def is_slot(token: Column) -> Column:

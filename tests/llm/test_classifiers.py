@@ -1,7 +1,6 @@
 """Toxicity and quality: the sample, the solvers, odd rows and held-out accuracy."""
 
 import random
-import re
 import zlib
 from collections import Counter
 from functools import partial

@@ -75,11 +75,13 @@ def plain_matches(items, texts):
             patterns.setdefault((1, template, tuple(map(names.index, names))), item_id)
     uses = Counter((kind, window) for kind, view in {key[:2] for key in patterns} for window in windows(view))
 
+    def own_places(kind, view):
+        common = [uses[kind, run] > 8 or 2 * slots(run) > len(run) + 2 for run in windows(view)]
+        return {p for p in range(len(view)) if not any(common[max(0, p - 7) : p + 1])}
+
     matches = set()
     for (kind, view, binding), item_id in patterns.items():
-        width = min(8, len(view))
-        telling = {n for n, run in enumerate(windows(view)) if uses[kind, run] <= 8 and 2 * slots(run) <= width + 2}
-        own = set(range(len(view))) - {n + p for n in set(range(len(view) - width + 1)) - telling for p in range(width)}
+        width, own = min(8, len(view)), own_places(kind, view) & own_places(0, views(items[item_id])[0])
         for doc_id, found in enumerate(map(views, texts)):
             by_shift, matched, whole = defaultdict(set), set(), False
             for start, run in enumerate(windows(view)):
@@ -94,7 +96,7 @@ def plain_matches(items, texts):
                 if len(bound) > len({variable for _, variable, _ in bound}) or len(people) > len(set(people)):
                     continue
                 whole |= len(covered) == len(view)
-                if own and starts & telling:
+                if covered & own:
                     firsts = {p: value.get(binding[p], "") for p in covered if view[p] == "#"}
                     matched |= covered - {p for p, first in firsts.items() if first.isdigit() and first != value[p]}
             enough = len(matched) >= min(13, 0.7 * len(view)) and len(matched & own) >= min(5, 0.7 * len(own))
@@ -150,6 +152,14 @@ def test_an_instruction_that_the_items_share_is_not_an_item(spark, count):
     assert found_items(spark, items, quoting + items) == [[]] * count + [[n] for n in range(count)]
 
 
+def test_nor_is_it_where_the_items_differ_only_in_their_slots(spark):
+    instruction = "Solve this problem with care. Give one answer in English and then explain each step in plain words:"
+    question = "A box holds {} red pens and {} blue pens. How many pens are in the box?"
+    items = [f"{instruction} {question.format(n, n + 7)}" for n in range(100)]
+    texts = [f"{instruction} {prose(1, 30)}", question.format(500, 3), items[40]]
+    assert found_items(spark, items, texts) == [[], [0], [0, 40]]
+
+
 def test_a_phrase_in_every_item_and_document_costs_rows_in_proportion(spark):
     count, phrase = 1_000, prose("phrase", 11)
     items = [(n, f"{prose(n, 10)} {phrase} {prose(n + count, 10)}") for n in range(count)]
