@@ -125,7 +125,10 @@ def _search(spark: SparkSession, path: str, separator: bytes) -> DataFrame:
 def _placed(blocks: DataFrame, files: DataFrame, separator: bytes) -> DataFrame:
     """The blocks with the ``offset`` of their split in its file. A dropped byte order mark is put back as a block."""
     read = blocks.groupBy("file_id").agg(F.sum("bytes").alias("read"))
-    marked = files.join(read, "file_id", "left").where(F.zeroifnull("read") < F.col("size")).select("file_id")
+    missing = F.col("size") - F.zeroifnull("read")
+    altered = F.raise_error(F.concat("file", F.lit(" is compressed, or changed while it was read")))
+    is_marked = F.when(missing.between(-1, len(BYTE_ORDER_MARK)), missing > 0).otherwise(altered)
+    marked = files.join(read, "file_id", "left").where(is_marked).select("file_id")
     mark = frame_of(files.sparkSession, [_searched(np.frombuffer(BYTE_ORDER_MARK, np.uint8), separator, -1, 0)], _BLOCK)
     blocks = concatenate(blocks, lookup(marked, mark, []))
 

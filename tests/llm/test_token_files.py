@@ -1,5 +1,6 @@
 """Tokenizing, writing flat token files, and counting their documents by a separator scan."""
 
+import bz2
 from urllib.parse import unquote
 
 import numpy as np
@@ -135,6 +136,12 @@ def test_a_file_cut_within_an_id_is_an_error(spark, tmp_path):
         counted(spark, tmp_path)
 
 
+def test_a_compressed_file_is_an_error(spark, tmp_path):
+    (tmp_path / "ids.bz2").write_bytes(bz2.compress(bytes(range(9)) * 100))
+    with pytest.raises(PySparkException, match="is compressed"):
+        counted(spark, tmp_path, dtype="u1")
+
+
 def test_written_files_hold_exactly_the_ids_and_count_back(spark, tmp_path):
     texts = ["Hello,\nworld", None, "", "twice", "twice", "spelled <|endoftext|> out", prose(1, 30_000)]
     tokenizer, end_id = Tokenizer.from_file(tokenizer_file(BYTES)), 50_256
