@@ -11,7 +11,8 @@ IDEOGRAPHS = r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
 UNSPACED_LETTERS = r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{30FF}\x{FF66}-\x{FF9F}"
 TOKEN = "|".join(
     (
-        rf"[\p{{L}}\p{{M}}&&[^{IDEOGRAPHS}{UNSPACED_LETTERS}]]++",
+        # The first range adds no letter, but spares most letters the tests against all the others.
+        rf"[\p{{L}}\p{{M}}&&[[\x00-\x{{0DFF}}][^{IDEOGRAPHS}{UNSPACED_LETTERS}]]]++",
         r"[0-9]++(?:[.,][0-9]++)*+",
         r"[\p{L}\p{M}\p{Sc}%°]",
         r"\p{N}++",
