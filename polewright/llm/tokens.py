@@ -74,6 +74,8 @@ class Encoding:
             for rows in slices(texts, WORD_CHUNK_BYTES) if memory else slices(texts):
                 ids, lengths = memory.encode(texts[rows]) if memory else _flat(_encode(tokenizer, decoded(texts[rows])))
                 yield rows, np.insert(ids, np.cumsum(lengths), self.end_id), lengths + 1
+            # The worker outlives this task, and would keep Arrow's freed memory from the executor's other work.
+            pa.default_memory_pool().release_unused()
 
         return encode
 
