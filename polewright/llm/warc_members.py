@@ -25,6 +25,9 @@ EMPTY_MEMBER = GZIP_MAGIC + bytes(7) + b"\x03\x00" + bytes(8)
 
 _VERSION, _LONGEST_HEADER = b"WARC/", 1 << 26
 _FIRST_FEED, _LARGEST_FEED = 1 << 12, 1 << 20
+# A feed can inflate to a thousand times its size, so no more than this is taken from it at a time.
+_LARGEST_STEP = 1 << 20
+_LENGTH = re.compile("[0-9]{1,18}")
 
 
 class Member(NamedTuple):
@@ -92,7 +95,7 @@ class _Window:
             if inflated > _LONGEST_HEADER or len(member.fill(2 * inflated)) == inflated:
                 return None
         fields, block_start = header_fields(member.content[:head_length]), head_length + len(BLANK_LINE)
-        if "warc-type" not in fields or not fields.get("content-length", "").isdecimal():
+        if "warc-type" not in fields or not _LENGTH.fullmatch(fields.get("content-length", "")):
             return None
 
         block_end = block_start + int(fields["content-length"])
@@ -128,12 +131,16 @@ class _Inflater:
         """Inflate until there are ``length`` bytes, or the member ends or breaks off."""
         with suppress(zlib.error):
             while len(self.content) < length and not self._stream.eof:
-                if not (compressed := self._read(self._position, self._feed)):
+                if not (compressed := self._stream.unconsumed_tail or self._next_feed()):
                     break
-                self.content += self._stream.decompress(compressed)
-                self._position, self._feed = self._position + len(compressed), min(2 * self._feed, _LARGEST_FEED)
+                self.content += self._stream.decompress(compressed, _LARGEST_STEP)
         return self.content
 
+    def _next_feed(self) -> bytes:
+        compressed = self._read(self._position, self._feed)
+        self._position, self._feed = self._position + len(compressed), min(2 * self._feed, _LARGEST_FEED)
+        return compressed
+
 
 def header_fields(head: bytes) -> dict[str, str]:
     """The fields after the first line, by their names in lower case. Those of one name are joined by commas."""

@@ -3,6 +3,7 @@
 import gzip
 import io
 import random
+import tracemalloc
 from base64 import b32encode
 from datetime import UTC, datetime
 from hashlib import sha1
@@ -87,6 +88,23 @@ def test_a_file_that_was_compressed_as_a_whole_is_refused_after_its_first_record
     assert [record.fields for record in found] == [None] and archive.tell() < 10_000
 
 
+def test_a_member_is_not_inflated_far_beyond_the_length_that_it_states():
+    record = gzip.decompress(member(random.Random(2).randbytes(300_000)))
+    archive = gzip.compress(record + bytes(100 << 20), 1) + member(b"next")
+    tracemalloc.start()
+    try:
+        blocks = [record.block for record in in_ranges(archive, len(archive))]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert blocks == [b"", b"next"] and peak < 8 << 20
+
+
+def test_a_length_of_thousands_of_digits_is_damage():
+    absurd = gzip.compress(b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: " + b"9" * 5_000 + b"\r\n\r\n")
+    assert [record.fields is None for record in in_ranges(absurd + member(b"next"), 1_000)] == [True, False]
+
+
 def test_every_way_of_reading_gives_the_same_rows(spark, tmp_path):
     blocks = [prose(number, 400).encode() for number in range(90)]
     (tmp_path / "a b%20").mkdir()
