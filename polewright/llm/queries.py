@@ -136,6 +136,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
         "record_id",
         "refers_to",
+        "stated_digest",
     )
     return resolve_revisits(materialize(records), ["page_id", "payload_bytes", "sha1"]).select(
         "page_id",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from polewright.llm.raw_files import list_files, read_pieces, split_contents
+from polewright.llm.selection import possibly_among
 from polewright.llm.warc_members import BLANK_LINE, GZIP_MAGIC, Member, owned_members
 from polewright.relational.salting import salted_lookup
 from polewright.runtime.scratch import materialize
@@ -82,14 +83,21 @@ def read_warc(
 def resolve_revisits(records: DataFrame, columns: Iterable[str] = ("payload",)) -> DataFrame:
     """Add ``original``, a struct of the given columns: for a revisit, of the record that it refers to.
 
-    Any other record is its own original, and a revisit whose record is absent has none. ``records`` is read
-    several times and should be materialized. Only revisits and the given columns are shuffled, and a record that
-    very many revisit is copied to several tasks.
+    A revisit that names no record refers to the response of least id that states the same payload digest. Any other
+    record is its own original, and a revisit whose record is absent has none.
+
+    ``records`` is read several times and should be materialized. A bitmap of what the revisits ask for keeps most
+    other records out of the shuffle, and a record that very many revisit is copied to several tasks.
     """
     original, is_revisit = F.struct(*columns).alias("original"), F.col("record_type") == "revisit"
     others = records.where(~is_revisit).withColumn("original", original)
-    known = others.select(F.col("record_id").alias("refers_to"), "original").dropna().dropDuplicates(["refers_to"])
-    return others.unionByName(salted_lookup(records.where(is_revisit).drop("original"), known, ["refers_to"]))
+    revisits = records.where(is_revisit).drop("original").withColumn("_name", F.coalesce("refers_to", "stated_digest"))
+
+    names = F.array_compact(F.array("record_id", F.when(F.col("record_type") == "response", F.col("stated_digest"))))
+    offered, hashed = others.select(F.explode(names).alias("_name"), "record_id", "original"), F.xxhash64("_name")
+    wanted = possibly_among(offered.withColumn("hash", hashed), revisits.select(hashed.alias("hash")), "hash")
+    known = wanted.groupBy("_name").agg(F.min_by("original", F.struct("record_id")).alias("original"))
+    return others.unionByName(salted_lookup(revisits, known, ["_name"]).drop("_name"))
 
 
 def _open(file: str, filesystem: FileSystem | None = None) -> pa.NativeFile:
