@@ -72,10 +72,12 @@ def drop_unknown_team(entries: DataFrame) -> DataFrame:
 def training_rows(history: Selection) -> DataFrame:
     """One labelled row per history event and driver whose first qualifying lap names a team."""
     from_laps, fastest = _entries_and_fastest_laps(history.lap_scan)
-    entries = drop_unknown_team(join_results(from_laps, history.result_scan))
-    return attach_practice_gaps(entries, fastest, history.events).select(
-        *ENTRANT, "constructor", "best_qual_time", *GAPS, LABEL
-    )
+    return _with_gaps(join_results(from_laps, history.result_scan), fastest, history.events)
+
+
+def training_rows_of_entries(entries: DataFrame, events: DataFrame) -> DataFrame:
+    """``training_rows`` for the given events, from stored entries that have all their laps and results combined."""
+    return _with_gaps(labelled(entries), entries.groupBy(*EVENT).agg(*_fastest_practice_laps()), events)
 
 
 def target_rows(target: Selection) -> DataFrame:
@@ -93,7 +95,15 @@ def _entries_and_fastest_laps(laps: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     from_laps = lap_entries(with_event(laps), PRACTICE)
     events = from_laps.groupBy(*EVENT).agg(
-        F.count(F.coalesce("first_lap_seq", "q_best_ms")).alias("qualifiers"),
-        *(F.min(of_session(kind, "best_ms")).alias(of_session(kind, "fastest_ms")) for kind in PRACTICE),
+        F.count(F.coalesce("first_lap_seq", "q_best_ms")).alias("qualifiers"), *_fastest_practice_laps()
     )
     return from_laps, events.where("qualifiers > 0")
+
+
+def _fastest_practice_laps() -> list[Column]:
+    return [F.min(of_session(kind, "best_ms")).alias(of_session(kind, "fastest_ms")) for kind in PRACTICE]
+
+
+def _with_gaps(entries: DataFrame, fastest: DataFrame, events: DataFrame) -> DataFrame:
+    rows = attach_practice_gaps(drop_unknown_team(entries), fastest, events)
+    return rows.select(*ENTRANT, "constructor", "best_qual_time", *GAPS, LABEL)

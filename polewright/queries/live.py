@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from polewright.models.parameters import TreeParameters
 from polewright.operators.sessions import loaded_sessions
 from polewright.plans.predict import train_and_save
-from polewright.queries.defaults import FULL_MODEL, QUICK_MODEL, WHOLE_SEASON
+from polewright.queries.defaults import FINALE, FULL_MODEL, QUICK_MODEL, WHOLE_SEASON
 from polewright.runtime.scratch import new_folder
 from polewright.settings import ModelSettings
-from polewright.sources.tables import TimingTables, read_table, stream_table
+from polewright.sources.tables import TIMING_TABLES, TimingTables, read_table, stream_table
+from polewright.streaming.history import LiveHistory
 from polewright.streaming.ingest import FeedIngest
 from polewright.streaming.predictions import LivePredictions, Retraining
 from polewright.streaming.results import AmendedLabels, ForecastErrors, LabelledEntrants, LiveTeamStrength
@@ -64,6 +65,14 @@ def stream_constructor_strength(
     return job.catch_up(stream_table(spark, data_dir, "session_results", files_per_batch))
 
 
+def stream_training_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """The model's training input, kept current while schedule, loads, laps and results arrive in any order."""
+    job = LiveHistory(spark, FINALE, output_dir or new_folder(spark, "live_history"))
+    return job.catch_up(*(stream_table(spark, data_dir, name, files_per_batch) for name in TIMING_TABLES))
+
+
 def stream_result_amendments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -47,7 +47,8 @@ class LabelledEntrants(StreamJob):
 class LiveTeamStrength(StreamJob):
     """Team strengths for ``target_season``, with every earlier season as history.
 
-    Of ``tables``, only the schedule and the loads are read.
+    Of ``tables``, only the schedule and the loads are read, and they are taken as complete: a result whose event
+    they lack never counts. Where they still grow, use ``LiveHistory``.
     """
 
     def __init__(self, tables: TimingTables, target_season: int, folder: str) -> None:
@@ -63,17 +64,18 @@ class LiveTeamStrength(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         events = select_history(self._tables).events.where(in_weekends(weekends_of(batch)))
         totals = team_totals(batch, events).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        touched = self._totals.merge(totals, _add_once)
+        touched = self._totals.merge(totals, add_once)
         self._strengths.follow(self._totals, touched, lambda stored: team_strengths(stored, self._target_season))
 
     def result(self) -> DataFrame:
         return self._strengths.read()
 
 
-def _add_once(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Add a batch's totals. A total remembers the last batch in it, so that a replay adds nothing."""
-    unseen = drop_matching(new, stored, ["constructor", "season", "batch_id"])
-    return concatenate(stored, unseen).groupBy("constructor", "season").agg(
+def add_once(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Add a batch's team totals. A total remembers the last batch in it, so that a replay adds nothing."""
+    keys = [name for name in new.columns if name not in ("entries", "position_sum", "batch_id")]
+    unseen = drop_matching(new, stored, [*keys, "batch_id"])
+    return concatenate(stored, unseen).groupBy(*keys).agg(
         F.sum("entries").alias("entries"),
         F.sum("position_sum").alias("position_sum"),
         F.max("batch_id").alias("batch_id"),

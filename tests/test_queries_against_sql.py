@@ -81,6 +81,7 @@ STATEMENTS = {
     live.stream_session_pace: live_sql.SESSION_PACE,
     live.stream_labelled_entrants: features_sql.LABELLED_ENTRANTS,
     live.stream_constructor_strength: live_sql.NEXT_SEASON_STRENGTHS,
+    live.stream_training_matrix: features_sql.TRAINING_MATRIX,
     live.stream_result_amendments: live_sql.AMENDED_LABELS,
     live.stream_forecast_errors: live_sql.WEEKEND_FORECAST_ERRORS,
 }

@@ -10,15 +10,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from polewright.features.matrices import summarize_history
 from polewright.models.parameters import TreeParameters
 from polewright.models.store import PredictorStore
 from polewright.queries import features_sql, live, live_sql
-from polewright.queries.defaults import FULL_MODEL, WHOLE_SEASON
+from polewright.queries.defaults import FINALE, FULL_MODEL, WHOLE_SEASON
 from polewright.runtime.files import SharedPath
 from polewright.sources import merge_table
 from polewright.sources.merge_table import MergeTable, by_weekend_session
 from polewright.sources.session_store import SessionStore
-from polewright.sources.tables import TimingTables, stream_table
+from polewright.sources.tables import TIMING_TABLES, TimingTables, stream_table
+from polewright.streaming.history import LiveHistory
 from polewright.streaming.predictions import Retraining
 from polewright.streaming.timing import SessionPace
 from tests import sample
@@ -28,6 +30,7 @@ ANY_ORDER = {
     live.stream_gap_to_fastest: (["laps"], live_sql.TIMING_BOARD),
     live.stream_labelled_entrants: (["laps", "session_results"], features_sql.LABELLED_ENTRANTS),
     live.stream_constructor_strength: (["session_results"], live_sql.NEXT_SEASON_STRENGTHS),
+    live.stream_training_matrix: (TIMING_TABLES, features_sql.TRAINING_MATRIX),
     live.stream_result_amendments: (["result_amendments"], live_sql.AMENDED_LABELS),
     live.stream_forecast_errors: (["forecasts", "session_results"], live_sql.WEEKEND_FORECAST_ERRORS),
 }
@@ -185,6 +188,41 @@ def test_predictions_follow_the_laps_with_one_model(spark, sample_dir, tmp_path,
     assert len(list(Path(output, "predictor").glob("predictor-*"))) == 1
 
 
+class TestLiveHistory:
+    def test_rows_wait_for_their_event_and_gaps_for_their_practice(self, spark, tmp_path):
+        event, data = (1, 2024, 5), waiting_for(tmp_path / "data", TIMING_TABLES)
+        job = LiveHistory(spark, FINALE, str(tmp_path / "job"))
+
+        def deliver(**tables):
+            for name, rows in tables.items():
+                sample.add_file(data, name, rows)
+            job.catch_up(*(stream_table(spark, data, name) for name in TIMING_TABLES))
+            return job.summary().rows.select("driver", "best_qual_time", "fp1_gap", "qual_position")
+
+        def load(number, session_type):
+            return [(number, *event, session_type, True, sample.at(), None)]
+
+        laps = sample.laps((*event, "Q"), ("AAA", "Red", 80000), ("BBB", "Red", 81000))
+        laps += sample.laps((*event, "FP1"), ("AAA", "Red", 83500), (None, None, 82000))
+        sheet = sample.sheet((*event, "Q"), ("AAA", "Red", 1.0), ("BBB", "Red", 2.0))
+        assert deliver(laps=laps, session_results=sheet + sheet[1:], session_loads=load(1, "Q")).isEmpty()
+        assert_rows(job.waiting(), [(*event, 3, False, True)])
+
+        rows = deliver(event_schedule=[(*event, None, None, None)])
+        assert_rows(rows, [("AAA", 80.0, None, 1), ("BBB", 81.0, None, 2)])
+        assert_rows(deliver(session_loads=load(2, "FP1")), [("AAA", 80.0, 1.5, 1), ("BBB", 81.0, None, 2)])
+        assert_rows(job.summary().team_totals, [("Red", 2024, 3, 5)])
+        assert job.waiting().isEmpty()
+
+    def test_a_stop_before_the_last_table_counts_no_result_twice(self, spark, sample_dir, tables, tmp_path):
+        with stop_at_call(SharedPath, "create", number=4), pytest.raises(StreamingQueryException):
+            live.stream_training_matrix(spark, sample_dir, str(tmp_path))
+        live.stream_training_matrix(spark, sample_dir, str(tmp_path))
+        streamed, in_one_go = LiveHistory(spark, FINALE, str(tmp_path)).summary(), summarize_history(tables, FINALE)
+        assert_rows(streamed.team_totals, in_one_go.team_totals)
+        assert_rows(streamed.rows, in_one_go.rows)
+
+
 class TestRetraining:
     DRIVERS = ["A", "B", "C", "D"]
     SESSIONS = [(1, season, number, "Q") for season in (2024, 2025) for number in range(1, 21)]
