@@ -14,6 +14,7 @@ No bucket is capped, and none is expanded into its pairs:
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,22 +36,49 @@ DOCUMENT_WEIGHT = 200
 SLAB_COLUMNS = 2_048
 # A pivot's bag is sent once for every so many members of its buckets, and at most so many times.
 MEMBERS_PER_COPY, MAX_COPIES = 512, 1 << 16
+# The longest signature, the share of pairs at the threshold that its bands may miss, and how far down they can.
+MAX_COMPONENTS, MAX_MISS, LEAST_THRESHOLD = 160, 4e-6, 0.1
 
 
 @dataclass(frozen=True)
 class Similarity:
     """When texts are near duplicates, and how they are searched for.
 
-    A pair of similarity s shares no band with probability ``(1 - s ** band_rows) ** bands``: by default three
-    in a million at the threshold, and less than one in a trillion from 0.9 on.
+    Unless both are given, ``bands`` and ``band_rows`` follow from the threshold: the longest bands, which propose
+    the fewest pairs in vain, that miss no more than ``MAX_MISS`` of the pairs right at it. For the default these are
+    32 bands of 5 rows, which miss three in a million, and less than one in a trillion from 0.9 on.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    bands: int = 32
-    band_rows: int = 5
+    bands: int | None = None
+    band_rows: int | None = None
     block_shingles: int = 200_000
 
+    def __post_init__(self) -> None:
+        if not LEAST_THRESHOLD <= self.threshold <= 1:
+            raise ValueError(f"The threshold must be from {LEAST_THRESHOLD} to 1, not {self.threshold}")
+        if (self.bands is None) != (self.band_rows is None):
+            raise ValueError("Give both bands and band_rows, or neither")
+
+    @classmethod
+    def allowing(cls, changed_share: float, shingle_words: int = 5) -> Similarity:
+        """The threshold that a copy reaches if it has up to ``changed_share`` replaced words per shingle of its text.
+
+        That holds wherever they lie. At worst each spoils ``shingle_words`` shingles and makes as many new ones.
+        """
+        spoilt = changed_share * shingle_words
+        return cls(math.floor((1 - spoilt) / (1 + spoilt) * 1e6) / 1e6, shingle_words)
+
+    @property
+    def banding(self) -> tuple[int, int]:
+        """The number of bands, and the rows of each."""
+        if self.bands is not None:
+            return self.bands, self.band_rows
+        lengths = range(MAX_COMPONENTS, 0, -1)
+        shapes = ((bands, rows) for rows in lengths for bands in range(1, MAX_COMPONENTS // rows + 1))
+        return next((bands, rows) for bands, rows in shapes if (1 - self.threshold**rows) ** bands <= MAX_MISS)
+
     def reached(self, overlap: Column | np.ndarray, sizes: Column | np.ndarray) -> Column | np.ndarray:
         """Whether two bags are near duplicates, given their overlap and the sum of their sizes."""
         return overlap / (sizes - overlap) >= self.threshold
@@ -60,9 +88,9 @@ class Similarity:
         return F.floor(overlap / self.threshold + overlap - size + 1e-6)
 
     def sketch(self, texts: list[str]) -> pa.StructArray:
-        bags = Bags.of_shingles(texts, self.shingle_words)
-        keys = band_keys(bags.signatures(self.bands * self.band_rows), self.bands)
-        fields = [bags.fingerprints(), bags.sizes(), list_array(keys.ravel(), np.full(len(texts), self.bands))]
+        bags, (bands, rows) = Bags.of_shingles(texts, self.shingle_words), self.banding
+        keys = band_keys(bags.signatures(bands * rows), bands)
+        fields = [bags.fingerprints(), bags.sizes(), list_array(keys.ravel(), np.full(len(texts), bands))]
         return pa.StructArray.from_arrays(fields, ["fingerprint", "size", "buckets"])
 
     def bag(self, texts: list[str]) -> pa.ListArray:

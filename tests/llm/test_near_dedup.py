@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from dataclasses import replace
+from fractions import Fraction
 from itertools import combinations
 from unittest import mock
 
@@ -19,14 +20,14 @@ from tests.llm.corpus import DOCUMENTS, NO_BROADCAST, documents_of, prose, store
 from tests.support import assert_rows, frame, session_conf
 
 
-def classes_by_all_pairs(texts):
+def classes_by_all_pairs(texts, threshold=Fraction(4, 5)):
     bags = []
     for text in texts:
         words = re.findall(r"[^\W_]+", text.lower())
         bags.append(Counter(zip(*(words[start:] for start in range(5)))) or Counter([tuple(words) or text]))
     classes = list(range(len(texts)))
     for (one, a), (other, b) in combinations(enumerate(bags), 2):
-        if not a.keys().isdisjoint(b.keys()) and 5 * (a & b).total() >= 4 * (a | b).total():
+        if not a.keys().isdisjoint(b.keys()) and (a & b).total() >= threshold * (a | b).total():
             low, high = sorted((classes[one], classes[other]))
             classes = [low if label == high else label for label in classes]
     return list(enumerate(classes))
@@ -67,6 +68,41 @@ def test_a_signature_does_not_depend_on_its_batch():
     np.testing.assert_array_equal(together, [Bags.of_shingles([text], 5).signatures(160)[0] for text in texts])
 
 
+def share_found(similarity, changed_share, pairs=200):
+    """How many copies share a band with their text and reach the threshold, with the edits spread for the worst."""
+    texts = [prose(seed, 404) for seed in range(pairs)]
+    places = set(np.linspace(4, 399, round(400 * changed_share)).astype(int))
+    copies = [" ".join(f"edit{n}" if n in places else word for n, word in enumerate(text.split())) for text in texts]
+    found = 0
+    for pair in map(list, zip(texts, copies)):
+        (bands, other_bands), bags = similarity.sketch(pair).field("buckets").tolist(), similarity.bag(pair).tolist()
+        overlap = len(set(bags[0]) & set(bags[1]))
+        found += not set(bands).isdisjoint(other_bands) and similarity.reached(overlap, sum(map(len, bags)))
+    return found / pairs
+
+
+@pytest.mark.parametrize("changed_share", [0, 0.01, 0.03, 0.05, 0.1])
+def test_every_copy_within_the_allowed_share_of_changes_is_found(changed_share):
+    assert share_found(Similarity.allowing(changed_share), changed_share) == 1
+
+
+def test_the_default_bands_would_lose_copies_at_a_looser_threshold():
+    assert Similarity().banding == (32, 5)
+    assert share_found(replace(Similarity.allowing(0.1), bands=32, band_rows=5), 0.1) < 0.3
+
+
+@pytest.mark.parametrize("settings", [{"threshold": 0}, {"threshold": 1.1}, {"bands": 8}])
+def test_settings_that_cannot_be_honoured_are_refused(settings):
+    with pytest.raises(ValueError):
+        Similarity(**settings)
+
+
+def test_classes_at_a_loose_threshold_equal_those_of_all_pairs(spark):
+    texts = [edited(prose(seed // 3, 150), seed, seed % 3 * 6) for seed in range(150)]
+    classes = near_duplicate_classes(documents_of(spark, texts), Similarity(threshold=0.4))
+    assert_rows(classes.select("doc_id", "class_id"), classes_by_all_pairs(texts, Fraction(2, 5)))
+
+
 def test_classes_equal_those_of_all_pairs(spark):
     original, passage, chain = prose(1, 200), prose(2, 80), prose(3, 400).split()
     texts = [
