@@ -4,6 +4,9 @@ A first pass reads only the keys and counts them. A key is hot if it holds over
 get, so there are fewer than two hot keys per task however large the table is. Only their hashes are broadcast.
 The rows of a hot key are dealt to salts in proportion to their number, and its row of the lookup table is copied
 to each of them. All other keys have one salt, and cost what they do in a plain join.
+
+Where the lookup table is under the session's broadcast threshold, the rows are not shuffled at all, so no key can
+be hot and the first pass is left out.
 """
 
 from __future__ import annotations
@@ -26,10 +29,10 @@ def salted_lookup(
 ) -> DataFrame:
     """The result of ``lookup``, for a ``left``, ``inner``, ``left_semi`` or ``left_anti`` join.
 
-    The keys of ``rows`` are counted at once. If ``rows`` is costly to compute, ``counted_in`` can name a table that
-    has the same keys as often.
+    Unless ``table`` is small, the keys of ``rows`` are counted at once. If ``rows`` is costly to compute,
+    ``counted_in`` can name a table that has the same keys as often.
     """
-    hot = hot_keys(rows if counted_in is None else counted_in, keys)
+    hot = {} if _is_broadcast(table) else hot_keys(rows if counted_in is None else counted_in, keys)
     if not hot:
         return lookup(rows, table, keys, how)
     records = ({"_key_hash": key_hash, "_salts": salts} for key_hash, salts in hot.items())
@@ -61,6 +64,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key: 1 + size * tasks * SALTS_PER_TASK // total for key, size in sizes.items() if 2 * tasks * size > total}
 
 
+def _is_broadcast(table: DataFrame) -> bool:
+    """Whether Spark will broadcast the table, by the estimate and the threshold that its planner goes by."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def _row_hash(rows: DataFrame) -> Column:
     """A number that a row gets again when its task is retried.
 

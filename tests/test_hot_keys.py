@@ -10,13 +10,14 @@ from polewright.operators import sessions, sketches
 from polewright.operators.laps import driver_laps
 from polewright.plans.ingest import store_archive
 from polewright.queries.defaults import FINALE
+from polewright.relational import salting
 from polewright.relational.joins import keep_matching, lookup
 from polewright.relational.salting import SALTS_PER_TASK, hot_keys, salted_lookup
 from polewright.runtime.scratch import materialize
 from polewright.sources.session_store import SessionStore
 from polewright.sources.tables import TimingTables
 from tests import sample
-from tests.support import assert_rows, final_plan, session_conf
+from tests.support import assert_rows, final_plan, rows_of, session_conf
 
 TASKS, HOT_LAPS, SERIES = 16, 6_000, 600
 UNAIDED = {
@@ -107,6 +108,22 @@ def test_salting_changes_no_row(spark, how, stored):
     assert_rows(salted, plain)
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_keys_are_counted_only_if_the_lookup_is_too_large_to_broadcast(spark, how):
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha2(string(id), 256) AS value")
+    table = materialize(spark.range(0, 4_000, 2).selectExpr("id AS key", "-id AS found"))
+    results = []
+    for threshold, salted in (("200k", False), ("1k", True)):
+        with (
+            session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}),
+            mock.patch.object(salting, "hot_keys", wraps=hot_keys) as counted,
+        ):
+            joined = salted_lookup(rows, table, ["key"], how)
+            assert counted.called == ("hashpartitioning" in final_plan(joined)) == salted
+            results.append(rows_of(joined))
+    assert results[0] == results[1]
+
+
 def test_few_keys_are_ever_hot(spark):
     assert hot_keys(spark.range(0), ["id"]) == hot_keys(spark.range(2 * TASKS), ["id"]) == {}
     most = hot_keys(spark.range(2 * TASKS - 1), ["id"])
