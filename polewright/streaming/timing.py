@@ -12,6 +12,7 @@ from polewright.functions.values import gap_seconds
 from polewright.operators.laps import LAP_BLOCK, fastest_laps, lap_blocks, total_lap_blocks, with_driver
 from polewright.relational.joins import lookup
 from polewright.relational.ranking import standing, with_ranks
+from polewright.runtime.scratch import short_lived_tables
 from polewright.sources.merge_table import by_weekend_session
 from polewright.sources.tables import SCHEMAS
 from polewright.streaming.job import StreamJob
@@ -57,7 +58,8 @@ class SessionPace(StreamJob):
     """Lap counts and fastest lap per session and ten-minute window, from laps in order of arrival.
 
     A lap that has no end time, or arrives more than a day after it, goes to a side table. That
-    limit on lateness lets a watermark clear the state of old windows.
+    limit on lateness lets a watermark clear the state of old windows. The laps of a file that is delivered
+    out of order may fall behind it. The job warns of that, and ``backfill`` counts them.
     """
 
     output_mode = "update"
@@ -87,9 +89,19 @@ class SessionPace(StreamJob):
         return parts.withColumn("clock_start", F.col("window.start")).drop("window")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self._parts.upsert(batch, self._PART)
+        touched = self._parts.fold(batch, self._merge_parts)
         self._windows.follow(self._parts, touched, _window_totals)
 
+    def backfill(self, laps: DataFrame) -> DataFrame:
+        """Count a table of laps that the stream has read, however old, and return the result.
+
+        A lap that is counted already stays counted once, so ``laps`` may be any files that hold the missed ones.
+        The stream must be stopped meanwhile, since the tables take one writer at a time.
+        """
+        with short_lived_tables(self.spark):
+            self.apply(self.prepare(laps), batch_id=-1)
+        return self.result()
+
     def writers(self, laps: DataFrame) -> dict[str, DataStreamWriter]:
         set_aside = laps.where(~self._in_time()).writeStream.format("parquet").option("path", self._side_table)
         return {**super().writers(laps), "set_aside": set_aside}
@@ -101,6 +113,10 @@ class SessionPace(StreamJob):
         """The laps that no window counts, as they arrived."""
         return self.spark.read.schema(SCHEMAS["laps"]).parquet(self._side_table)
 
+    def _merge_parts(self, parts: DataFrame) -> DataFrame:
+        sets = (F.bit_or(name).alias(name) for name in ("lap_bits", "timed_bits"))
+        return parts.groupBy(*self._PART).agg(*sets, F.min("fastest_ms").alias("fastest_ms"))
+
     def _in_time(self) -> Column:
         delay_micros = F.unix_micros("received_at") - F.unix_micros("ended_at")
         return F.isnotnull("ended_at") & (delay_micros <= self.MAX_DELAY_SECONDS * 10**6)

@@ -19,7 +19,7 @@ from polewright.runtime.files import SharedPath
 from polewright.sources import merge_table
 from polewright.sources.merge_table import MergeTable, by_weekend_session
 from polewright.sources.session_store import SessionStore
-from polewright.sources.tables import TIMING_TABLES, TimingTables, stream_table
+from polewright.sources.tables import TIMING_TABLES, TimingTables, read_table, stream_table
 from polewright.streaming.history import LiveHistory
 from polewright.streaming.predictions import Retraining
 from polewright.streaming.timing import SessionPace
@@ -117,7 +117,7 @@ def test_lap_stamped_in_the_future_makes_no_other_lap_late(spark, tmp_path):
     assert_matches_sql(SessionPace(spark, output).set_aside(), tmp_path, too_late)
 
 
-def test_laps_behind_the_watermark_are_reported(spark, tmp_path, caplog):
+def test_laps_behind_the_watermark_are_reported_and_can_be_backfilled(spark, tmp_path, caplog):
     for hours in (500, 600, 0):
         lap = (1, 2025, 1, "Q", hours, "AAA", "Red", 80000, False, None, sample.at(hours), sample.at(hours))
         sample.add_file(tmp_path, "laps", [lap])
@@ -125,6 +125,13 @@ def test_laps_behind_the_watermark_are_reported(spark, tmp_path, caplog):
         live.stream_session_pace(spark, str(tmp_path), str(tmp_path / "output"))
     assert "behind the watermark" in caplog.text
 
+    job = SessionPace(spark, str(tmp_path / "output"))
+    assert job.result().count() == 2
+    assert_matches_sql(job.backfill(read_table(spark, str(tmp_path), "laps")), tmp_path, live_sql.SESSION_PACE)
+    lap = (1, 2025, 1, "Q", 601, "BBB", "Red", 79000, False, None, sample.at(600), sample.at(601))
+    sample.add_file(tmp_path, "laps", [lap])
+    assert_matches_sql(job.catch_up(stream_table(spark, str(tmp_path), "laps")), tmp_path, live_sql.SESSION_PACE)
+
 
 def test_a_running_job_reports_laps_behind_the_watermark_too(spark, tmp_path, caplog):
     sample.add_file(tmp_path, "laps", [])
