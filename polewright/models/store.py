@@ -62,13 +62,19 @@ class PredictorStore:
         self._complete(name, model, notes)
         return Predictor(statistics, model)
 
-    def load(self) -> Predictor:
-        """The current predictor. Its statistics stay in their tables and are joined when it scores."""
-        name = self._current()["name"]
+    def version(self) -> int:
+        """The number of the current predictor, counted from 0 in the order of saving."""
+        if not self.exists():
+            raise MissingDataError(f"No predictor has been saved at {self._path}")
+        return len(self._journal) - 1
+
+    def load(self, version: int | None = None) -> Predictor:
+        """The current predictor, or an earlier one. Its statistics stay in their tables until it scores."""
+        name = self._record(version)["name"]
         return Predictor(self._read_statistics(name), PipelineModel.load(f"{self._path}/{name}/model"))
 
     def notes(self) -> dict[str, Any]:
-        return self._current()["notes"]
+        return self._record()["notes"]
 
     def _write_statistics(self, name: str, statistics: Statistics) -> None:
         def write(part: str) -> None:
@@ -83,8 +89,8 @@ class PredictorStore:
         model.save(f"{self._path}/{name}/model")
         self._journal.append({"name": name, "notes": notes})
 
-    def _current(self) -> dict[str, Any]:
-        record = self._journal.latest()
-        if record is None:
-            raise MissingDataError(f"No predictor has been saved at {self._path}")
-        return record
+    def _record(self, version: int | None = None) -> dict[str, Any]:
+        current = self.version()
+        if version is not None and not 0 <= version <= current:
+            raise MissingDataError(f"{self._path} holds the predictors 0 to {current}, not {version}")
+        return self._journal[current if version is None else version]

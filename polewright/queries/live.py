@@ -9,15 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from polewright.models.parameters import TreeParameters
+from polewright.models.store import PredictorStore
 from polewright.operators.sessions import loaded_sessions
 from polewright.plans.predict import train_and_save
 from polewright.queries.defaults import FINALE, FULL_MODEL, QUICK_MODEL, WHOLE_SEASON
 from polewright.runtime.scratch import new_folder
 from polewright.settings import ModelSettings
+from polewright.sources.event_files import EventFiles
 from polewright.sources.tables import TIMING_TABLES, TimingTables, read_table, stream_table
 from polewright.streaming.history import LiveHistory
 from polewright.streaming.ingest import FeedIngest
 from polewright.streaming.predictions import LivePredictions, Retraining
+from polewright.streaming.publishing import LiveEventFiles
 from polewright.streaming.results import AmendedLabels, ForecastErrors, LabelledEntrants, LiveTeamStrength
 from polewright.streaming.timing import SessionPace, TimingBoard
 
@@ -101,6 +104,19 @@ def stream_predictions(
     return job.catch_up(stream_table(spark, data_dir, "laps", files_per_batch))
 
 
+def stream_event_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Each event's predictions and metrics as two CSV files that follow the streams, returned as they read back."""
+    folder = output_dir or new_folder(spark, "live_event_files")
+    predictors, files = PredictorStore(spark, f"{folder}/predictor"), EventFiles(spark, f"{folder}/files")
+    if not predictors.exists():
+        train_and_save(TimingTables.read(spark, data_dir), WHOLE_SEASON, QUICK_MODEL, predictors)
+    job, names = LiveEventFiles(predictors, WHOLE_SEASON, files, folder), ("session_loads", "laps", "session_results")
+    job.catch_up(*(stream_table(spark, data_dir, name, files_per_batch) for name in names))
+    return files.read()
+
+
 def stream_retrain_model(
     spark: SparkSession,
     data_dir: str,

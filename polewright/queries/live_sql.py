@@ -37,6 +37,14 @@ AMENDED_LABELS = f"""
     SELECT {EVENT}, driver, label AS qual_position, amendment_id IS NOT NULL AS amended
     FROM {first_valid_lines(f"({AMENDED_RESULTS})")} WHERE session_type = 'Q'"""
 
+# The rows of the live event files, without the columns that depend on the model.
+PUBLISHED_ENTRANTS = f"""
+    SELECT {EVENT}, driver, label AS actual_position
+    FROM {first_valid_lines()}
+    SEMI JOIN laps USING ({SESSION}, driver)
+    SEMI JOIN (FROM session_loads WHERE loaded) USING ({SESSION})
+    WHERE season = 2025 AND session_type = 'Q'"""
+
 WEEKEND_FORECAST_ERRORS = f"""
     SELECT season, round, forecaster, count(label) AS scored, count(*) - count(label) AS pending,
            avg(abs(tipped_position - label)) AS mae

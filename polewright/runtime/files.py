@@ -117,18 +117,18 @@ class Journal:
                 step //= 2
         return self._known
 
+    def __getitem__(self, number: int) -> dict[str, Any]:
+        return json.loads(self._record(number).read_text())
+
     def append(self, record: dict[str, Any]) -> None:
         self._record(len(self)).create(json.dumps(record))
 
     def latest(self) -> dict[str, Any] | None:
         count = len(self)
-        return self._read(count - 1) if count else None
+        return self[count - 1] if count else None
 
     def records(self) -> list[dict[str, Any]]:
-        return [self._read(number) for number in range(len(self))]
+        return [self[number] for number in range(len(self))]
 
     def _record(self, number: int) -> SharedPath:
         return self._folder / f"{number:010d}.json"
-
-    def _read(self, number: int) -> dict[str, Any]:
-        return json.loads(self._record(number).read_text())

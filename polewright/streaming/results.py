@@ -31,19 +31,28 @@ class LabelledEntrants(StreamJob):
         self._entries = self.table("entries")
 
     def prepare(self, laps: DataFrame, results: DataFrame) -> DataFrame:
-        named = with_driver(qualifying(laps)).select(*ENTRANT, "team", "lap_seq", "lap_time_ms")
-        return concatenate(named.withColumnRenamed("team", "constructor"), result_entries(results))
+        return laps_and_labels(laps, results)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy(*ENTRANT, "constructor", "result_seq", LABEL).agg(
-            F.min("lap_seq").alias("first_lap_seq"), F.min("lap_time_ms").alias("q_best_ms")
-        )
-        self._entries.fold(partial, combine_entries)
+        self._entries.fold(partial_entries(batch), combine_entries)
 
     def result(self) -> DataFrame:
         return labelled(self._entries.read()).select(*LABELLED_COLUMNS)
 
 
+def laps_and_labels(laps: DataFrame, results: DataFrame) -> DataFrame:
+    """The qualifying laps that name a driver and the valid result lines, as one stream."""
+    named = with_driver(qualifying(laps)).select(*ENTRANT, "team", "lap_seq", "lap_time_ms")
+    return concatenate(named.withColumnRenamed("team", "constructor"), result_entries(results))
+
+
+def partial_entries(batch: DataFrame) -> DataFrame:
+    """A batch of ``laps_and_labels`` as ``combine_entries`` takes it. Any further columns stay."""
+    return batch.groupBy(*batch.drop("lap_seq", "lap_time_ms").columns).agg(
+        F.min("lap_seq").alias("first_lap_seq"), F.min("lap_time_ms").alias("q_best_ms")
+    )
+
+
 class LiveTeamStrength(StreamJob):
     """Team strengths for ``target_season``, with every earlier season as history.
 

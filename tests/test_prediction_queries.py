@@ -7,11 +7,11 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
-from polewright.columns import ENTRANT, FEATURES, GAPS
+from polewright.columns import ENTRANT, EVENT, FEATURES, GAPS
 from polewright.models.boosted import TrainingSet
-from polewright.queries import common_sql, features_sql, live, loading_sql, prediction, quality_sql
+from polewright.queries import common_sql, features_sql, live, live_sql, loading_sql, prediction, quality_sql
 from tests import league
-from tests.support import assert_rows, mae_of, read_output, spearman_of, sql_frame
+from tests.support import assert_matches_sql, assert_rows, mae_of, read_output, spearman_of, sql_frame
 
 ENTRANT, FEATURES, GAPS = list(ENTRANT), list(FEATURES), list(GAPS)
 
@@ -162,6 +162,16 @@ def test_live_predictions_equal_those_of_the_batch_job(spark, data_dir):
         np.testing.assert_allclose(both[column], both[f"{column}_batch"], rtol=1e-12)
 
 
+def test_live_event_files_hold_the_scores_of_the_season(spark, data_dir):
+    result, batch = live.stream_event_files(spark, data_dir), prediction.score_season(spark, data_dir)
+    assert_matches_sql(result.select(*ENTRANT, "actual_position"), data_dir, live_sql.PUBLISHED_ENTRANTS)
+    assert_rows(result.select(batch.columns), batch)
+    for _, rows in result.toPandas().sort_values("place").groupby(list(EVENT)):
+        assert rows.predicted_position.is_monotonic_increasing and list(rows.place) == list(range(1, len(rows) + 1))
+        expected = np.array([mae_of(rows), spearman_of(rows)], float)
+        np.testing.assert_allclose(rows[["mae", "spearman"]].drop_duplicates(), [expected], atol=1e-9)
+
+
 def test_forecast_before_qualifying_beats_the_mean(spark, data_dir, training):
     rows = sql_frame(data_dir, features_sql.PRE_QUALIFYING_FEATURES)
     result = prediction.forecast_before_qualifying(spark, data_dir).toPandas()
