@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -69,13 +70,67 @@ def k_means(vectors: DataFrame, clusters: int, rounds: int, seed: int = 0) -> Cl
     null vector or component are left out, and other columns are not read. Fewer vectors than ``clusters`` give a
     centroid each, and an empty table gives none. A vector whose distances might not fit 64 bits is an error.
     """
-    vectors = vectors.select(F.col("id").cast("bigint"), F.col("vector").cast("array<bigint>"))
     tables = Generations(vectors.sparkSession)
-    state = tables.next(vectors.mapInArrow(_unassigned, _STATE))
+    state = tables.next(_typed(vectors).mapInArrow(_unassigned, _STATE))
     points = _first_centroids(state, clusters, seed)
     if not len(points):
         return Clustering(frame_of(vectors.sparkSession, [], _ASSIGNMENTS), points)
+    return _after_rounds(state, _usable(points), rounds, tables)
 
+
+def continue_k_means(vectors: DataFrame, centroids: np.ndarray, rounds: int) -> Clustering:
+    """``k_means`` from the given centroids, which keep their numbers, also if the table is empty.
+
+    On the vectors that the centroids came from, this gives exactly what so many further rounds would have. So a long
+    clustering can be saved and resumed in another application, or follow a corpus that has grown.
+    """
+    points, tables = _usable(centroids), Generations(vectors.sparkSession)
+    return _after_rounds(tables.next(_typed(vectors).mapInArrow(_unassigned, _STATE)), points, rounds, tables)
+
+
+def nearest_centroids(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
+    """The assignments of ``k_means`` for any vectors, also a stream of them, in one pass that writes nothing.
+
+    A vector with another number of components than the centroids have is an error.
+    """
+    points = _usable(centroids)
+    fixed = Centroids.at(points, points)
+    return _typed(vectors).mapInArrow(lambda batches: _assignments(_unassigned(batches), fixed), _ASSIGNMENTS)
+
+
+def saved_centroids(clusters: DataFrame) -> np.ndarray:
+    """The centroids of a stored table of ``Clustering.clusters``. Its size is checked before it is collected."""
+    count, components = clusters.agg(F.count("*"), F.zeroifnull(F.sum(F.size("centroid")))).first()
+    _check_size(count, components)
+    numbers, points = clusters.select("cluster", "centroid").toArrow().sort_by("cluster").columns
+    if numbers.to_pylist() != list(range(count)):
+        raise ValueError("The clusters must be numbered from 0, each once")
+    return _matrix(*flattened(points.combine_chunks()))
+
+
+def _typed(vectors: DataFrame) -> DataFrame:
+    return vectors.select(F.col("id").cast("bigint"), F.col("vector").cast("array<bigint>"))
+
+
+def _usable(centroids: np.ndarray) -> np.ndarray:
+    if centroids.ndim != 2 or not len(centroids) or centroids.dtype.kind != "i":
+        raise ValueError("The centroids must be one or more rows of whole numbers")
+    _check_size(len(centroids), centroids.size)
+    _check_lengths(centroids)
+    return centroids.astype(np.int64)
+
+
+def _check_size(centroids: int, components: int) -> None:
+    if centroids**2 + components > MAX_MODEL_ENTRIES:
+        raise ValueError(f"{centroids} centroids with {components} components in all are too many to send to each task")
+
+
+def _check_lengths(vectors: np.ndarray) -> None:
+    if (np.square(vectors, dtype=float).sum(axis=1) >= MAX_SQUARED_LENGTH).any():
+        raise OverflowError("The vectors are too long for squared distances of 64 bits")
+
+
+def _after_rounds(state: DataFrame, points: np.ndarray, rounds: int, tables: Generations) -> Clustering:
     centroids, totals = Centroids.at(points, points), np.zeros((len(points), 1 + points.shape[1]), np.int64)
     for number in range(rounds):
         state = tables.next(_reassigned(state, centroids, first_round=number == 0))
@@ -85,7 +140,8 @@ def k_means(vectors: DataFrame, clusters: int, rounds: int, seed: int = 0) -> Cl
         centroids = Centroids.at(means, before=centroids.points)
         if not centroids.moved.any():
             break
-    return Clustering(tables.next(_final_assignments(state, centroids)), centroids.points)
+    assignments = state.mapInArrow(partial(_assignments, centroids=centroids), _ASSIGNMENTS)
+    return Clustering(tables.next(assignments), centroids.points)
 
 
 def _matrix(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -98,11 +154,11 @@ def _unassigned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         whole = batch["vector"].is_valid().to_numpy(zero_copy_only=False)
         whole[batch["vector"].value_parent_indices().filter(batch["vector"].flatten().is_null()).to_numpy()] = False
-        batch = batch.filter(whole)
-        values, lengths = flattened(batch["vector"])
-        if (np.square(_matrix(values, lengths), dtype=float).sum(axis=1) >= MAX_SQUARED_LENGTH).any():
-            raise OverflowError("The vectors are too long for squared distances of 64 bits")
-        yield _state(batch["id"], pack(values, lengths), None, Bounds.unknown(len(batch)))
+        if whole.any():
+            batch = batch.filter(whole)
+            values, lengths = flattened(batch["vector"])
+            _check_lengths(_matrix(values, lengths))
+            yield _state(batch["id"], pack(values, lengths), None, Bounds.unknown(len(batch)))
 
 
 def _state(ids: pa.Array, vectors: pa.Array, previous: np.ndarray | None, bounds: Bounds) -> pa.RecordBatch:
@@ -119,10 +175,7 @@ def _first_centroids(state: DataFrame, clusters: int, seed: int) -> np.ndarray:
         raise ValueError(f"There can be 1 to {int(MAX_MODEL_ENTRIES**0.5)} clusters, not {clusters}")
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("id").cast("string")), 256)
     chosen = state.orderBy(draw.asc_nulls_last(), "vector").limit(clusters).select("vector").toArrow()
-    points = _matrix(*unpack(chosen["vector"]))
-    if len(points) ** 2 + points.size > MAX_MODEL_ENTRIES:
-        raise ValueError(f"{len(points)} centroids of {points.shape[1]} components are too many to send to each task")
-    return points
+    return _matrix(*unpack(chosen["vector"]))
 
 
 def _reassigned(state: DataFrame, centroids: Centroids, first_round: bool) -> DataFrame:
@@ -157,12 +210,9 @@ def _changes_of_totals(state: DataFrame, shape: tuple[int, int]) -> np.ndarray:
     return changes
 
 
-def _final_assignments(state: DataFrame, centroids: Centroids) -> DataFrame:
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors, before = _vectors_and_bounds(batch)
-            nearest = centroids.assign(vectors, before).cluster
-            distances = centroids.distances(vectors, nearest)
-            yield pa.record_batch({"id": batch["id"], "cluster": nearest, "distance": distances})
-
-    return state.mapInArrow(finish, _ASSIGNMENTS)
+def _assignments(states: Iterator[pa.RecordBatch], centroids: Centroids) -> Iterator[pa.RecordBatch]:
+    for batch in states:
+        vectors, before = _vectors_and_bounds(batch)
+        nearest = centroids.assign(vectors, before).cluster
+        distances = centroids.distances(vectors, nearest)
+        yield pa.record_batch({"id": batch["id"], "cluster": nearest, "distance": distances})

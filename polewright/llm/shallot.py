@@ -52,6 +52,8 @@ class Centroids:
 
     def assign(self, vectors: np.ndarray, before: Bounds) -> Bounds:
         """Each vector's nearest centroid, the one of smaller number in a tie, given its bounds before the move."""
+        if vectors.shape[1] != self.points.shape[1]:
+            raise ValueError("The vectors and the centroids differ in their number of components")
         if len(self.points) == 1:
             return before
         runner_up, fastest = np.argsort(self.moved)[-2:]

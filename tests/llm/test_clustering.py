@@ -11,7 +11,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from polewright.llm import queries
-from polewright.llm.clustering import integer_vectors, k_means
+from polewright.llm.clustering import continue_k_means, integer_vectors, k_means, nearest_centroids, saved_centroids
 from polewright.llm.shallot import Bounds, Centroids
 from polewright.llm.vectors import pack, unpack
 from tests.llm.corpus import stored
@@ -102,6 +102,43 @@ def test_odd_rows(spark):
         k_means(vectors, 100_000, 1)
 
 
+def test_a_saved_clustering_goes_on_as_if_it_had_never_stopped(spark, tmp_path):
+    vectors, ids = np.random.default_rng(2).integers(-50, 50, (400, 3)), range(400)
+    rows = frame(spark, list(zip(ids, vectors.tolist())), VECTORS)
+    k_means(rows, 7, 1).clusters().repartition(3).write.parquet(str(tmp_path / "clusters"))
+    saved = saved_centroids(spark.read.parquet(str(tmp_path / "clusters")))
+
+    resumed = continue_k_means(rows, saved, 2)
+    nearest, distances, points = plain_k_means(ids, vectors, 7, 3, seed=0)
+    assert resumed.centroids.tolist() == points.tolist() != saved.tolist()
+    assert_rows(resumed.assignments, list(zip(ids, nearest.tolist(), distances.tolist())))
+    with pytest.raises(ValueError, match="numbered from 0"):
+        saved_centroids(resumed.clusters().where("cluster != 3"))
+
+
+def test_a_stream_of_new_vectors_finds_its_nearest_centroids(spark, tmp_path):
+    vectors, points = np.random.default_rng(3).integers(-4, 5, (300, 2)), np.array([[2, 0], [-2, 0], [2, 0], [0, 3]])
+    frame(spark, list(enumerate(vectors.tolist())), VECTORS).write.parquet(str(tmp_path / "new"))
+    frame(spark, [(-1, None), (-2, [1, None])], VECTORS).write.parquet(str(tmp_path / "new"), mode="append")
+
+    placed = nearest_centroids(spark.readStream.schema(VECTORS).parquet(str(tmp_path / "new")), points)
+    writer = placed.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "progress"))
+    writer.start(str(tmp_path / "placed")).awaitTermination()
+    distances = all_distances(vectors, points)
+    expected = zip(range(300), distances.argmin(axis=1).tolist(), distances.min(axis=1).tolist())
+    assert_rows(spark.read.parquet(str(tmp_path / "placed")), list(expected))
+
+
+def test_centroids_that_do_not_fit_the_vectors_are_refused(spark):
+    rows = frame(spark, [(1, [5])], VECTORS)
+    with pytest.raises(PythonException, match="number of components"):
+        nearest_centroids(rows, np.array([[0, 0], [5, 5]])).collect()
+    for unusable in (np.zeros((0, 1), int), np.array([[0.5]]), np.array([1])):
+        with pytest.raises(ValueError, match="whole numbers"):
+            nearest_centroids(rows, unusable)
+    assert continue_k_means(rows.limit(0), np.array([[1], [2]]), 3).centroids.tolist() == [[1], [2]]
+
+
 def test_query_equals_plain_k_means(spark, data_dir):
     table = stored(data_dir, "embeddings")
     vectors = np.floor(256 * np.stack(table.embedding).astype(float)).astype(np.int64)
