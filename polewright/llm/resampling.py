@@ -20,7 +20,7 @@ from polewright.llm.batches import joined_bytes, slices
 from polewright.llm.crc import PositionTable
 from polewright.llm.ngrams import Units
 from polewright.llm.selection import with_ids
-from polewright.relational.ranking import with_row_numbers
+from polewright.relational.ranking import with_ranks, with_row_numbers
 from polewright.runtime.scratch import materialize
 
 LOG_SCALE = 1_000
@@ -127,16 +127,24 @@ def resample(
     """
     if not 0 <= percent <= 100:
         raise ValueError(f"0 to 100 percent can be drawn, not {percent}")
-    weighed = documents.select("doc_id", importance.weigh("text").alias("weighed")).select("doc_id", "weighed.*")
-    # The row's number lets a range end among the repeats of one row.
-    more = {"score": F.col("weight") + _gumbel_noise(seed), "row": F.monotonically_increasing_id()}
-    scored = materialize(weighed.withColumns(more))
+    scored = _scored(documents, importance, min_words, seed)
+    return _with_draw(scored, scored.where("takes_part").count() * percent // 100)
 
-    takes_part = F.isnotnull("score") & (F.col("n_words") >= min_words)
-    entrants = scored.where(takes_part)
-    ranked = with_row_numbers(entrants, [F.desc("score"), "doc_id", "row"], "rank")
-    ranked = ranked.withColumn("rank", F.when(F.col("rank") <= entrants.count() * percent // 100, F.col("rank")))
-    return ranked.unionByName(scored.where(~takes_part), allowMissingColumns=True).drop("row")
+
+def resample_words(
+    documents: DataFrame, importance: Importance, words: int, *, min_words: int = 20, seed: int = 0
+) -> DataFrame:
+    """``resample`` for a training budget: rows are drawn in the same order, for as long as ``words`` hold them all.
+
+    The draw ends before the first row that no longer fits, so a larger budget only adds to that of a smaller one,
+    and short documents are not favoured. The running total is summed in ranges of the order, side by side.
+    """
+    if words < 0:
+        raise ValueError(f"A budget cannot be {words} words")
+    scored = _scored(documents, importance, min_words, seed)
+    entrants = scored.where("takes_part").select((-F.col("score")).alias("behind"), "doc_id", "row", "n_words")
+    totals = with_ranks(entrants, [], {"words": ["behind", "doc_id", "row"]}, weight="n_words")
+    return _with_draw(scored, totals.where(F.col("words.before") + F.col("words.tied") <= words).count())
 
 
 def drawn_documents(documents: DataFrame, draw: DataFrame) -> DataFrame:
@@ -144,6 +152,20 @@ def drawn_documents(documents: DataFrame, draw: DataFrame) -> DataFrame:
     return with_ids(documents, materialize(draw.where(F.isnotnull("rank")).select("doc_id").distinct()))
 
 
+def _scored(documents: DataFrame, importance: Importance, min_words: int, seed: int) -> DataFrame:
+    weighed = documents.select("doc_id", importance.weigh("text").alias("weighed")).select("doc_id", "weighed.*")
+    # The row's number lets a range end among the repeats of one row.
+    more = {"score": F.col("weight") + _gumbel_noise(seed), "row": F.monotonically_increasing_id()}
+    takes_part = F.isnotnull("score") & (F.col("n_words") >= min_words)
+    return materialize(weighed.withColumns(more)).withColumn("takes_part", takes_part)
+
+
+def _with_draw(scored: DataFrame, drawn: int) -> DataFrame:
+    ranked = with_row_numbers(scored.where("takes_part"), [F.desc("score"), "doc_id", "row"], "rank")
+    ranked = ranked.withColumn("rank", F.when(F.col("rank") <= drawn, F.col("rank")))
+    return ranked.unionByName(scored.where("NOT takes_part"), allowMissingColumns=True).drop("row", "takes_part")
+
+
 def _gumbel_noise(seed: int) -> Column:
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256)
     uniform = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / 2.0**32

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from polewright.llm import queries
 from polewright.llm.crc import BLOCK, PositionTable
-from polewright.llm.resampling import HashedNgrams, drawn_documents, fit_importance, resample
+from polewright.llm.resampling import HashedNgrams, drawn_documents, fit_importance, resample, resample_words
+from polewright.relational import ranking
 from tests.llm.corpus import DOCUMENTS, SYLLABLES, documents_of, prose, stored
 from tests.support import assert_rows, frame, session_conf
 
@@ -88,6 +89,19 @@ def test_odd_rows_and_ties_across_ranges(spark):
         assert_rows(resample(documents, importance, 90, seed=3).drop("n_words"), plain_draw(rows, targets, 90, 3))
 
 
+@pytest.mark.parametrize("window_rows, spare_words, drawn", [(10**6, 0, 90), (10, 0, 90), (10, -1, 89)])
+def test_a_budget_of_words_takes_the_best_rows_that_fit(spark, monkeypatch, window_rows, spare_words, drawn):
+    monkeypatch.setattr(ranking, "MAX_WINDOW_ROWS", window_rows)
+    rows = [(doc_id, prose(doc_id, 10 + doc_id % 70)) for doc_id in range(100)] * 2 + [(None, prose(0, 30)), (-1, None)]
+    documents, targets = frame(spark, rows, DOCUMENTS).withColumn("words", F.lit("x")), [prose(0, 500)]
+    everything = plain_draw(rows, targets, 100, 0)
+    budget = sum(len(words_of(text)) for (_, text), (*_, rank) in zip(rows, everything) if rank and rank <= 90)
+
+    with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        draw = resample_words(documents, fit_importance(documents, documents_of(spark, targets)), budget + spare_words)
+    assert_rows(draw.drop("n_words"), [(*row, rank if rank and rank <= drawn else None) for *row, rank in everything])
+
+
 def test_empty_tables_and_impossible_settings(spark):
     rows = [(doc_id, prose(doc_id, 30)) for doc_id in range(7)]
     documents = frame(spark, rows, DOCUMENTS)
@@ -95,6 +109,7 @@ def test_empty_tables_and_impossible_settings(spark):
     draw = resample(documents, fit_importance(documents, nothing), 50)
     assert_rows(draw.drop("n_words"), plain_draw(rows, [], 50, 0))
     assert resample(nothing, fit_importance(nothing, documents), 50).isEmpty()
+    assert resample_words(nothing, fit_importance(nothing, nothing), 50).isEmpty()
     with pytest.raises(ValueError, match="buckets"):
         HashedNgrams(buckets=1 << 30)
 
