@@ -67,6 +67,11 @@ def owned_members(blocks: Iterator[bytes], start: int, stop: int, size: int) ->
         position = window.find_magic(position + 1, stop)
 
 
+def known_member(blocks: Iterator[bytes], offset: int, size: int) -> Member:
+    """The record at an ``offset`` that an earlier scan reported. ``blocks`` gives the file from there on."""
+    return _Window(blocks, offset, size).member_at(offset) or Member(offset, offset)
+
+
 class _Window:
     """The bytes of a file that is read forwards. What lies before the place last asked for is forgotten."""
 

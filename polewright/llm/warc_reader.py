@@ -1,4 +1,8 @@
-"""Reading WARC archives side by side in byte ranges, without an index. No payload is shuffled."""
+"""Reading WARC archives side by side in byte ranges, without an index and without shuffling a payload.
+
+A scan reports where each record lies, so its small columns can be kept as an index by which chosen records are
+fetched again, and a crawl need be neither copied nor scanned twice.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +10,8 @@ import logging
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
@@ -16,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from polewright.llm.raw_files import list_files, read_pieces, split_contents
 from polewright.llm.selection import possibly_among
-from polewright.llm.warc_members import BLANK_LINE, GZIP_MAGIC, Member, owned_members
+from polewright.llm.warc_members import BLANK_LINE, GZIP_MAGIC, Member, known_member, owned_members
 from polewright.relational.salting import salted_lookup
 from polewright.runtime.scratch import materialize
 
@@ -25,6 +31,8 @@ log = logging.getLogger(__name__)
 ARCHIVES = "*.gz"
 DAMAGED = "damaged"
 READ_BYTES, BATCH_BYTES = 1 << 20, 1 << 22
+# One read of this size holds most compressed pages. A task makes few enough of them for a remote store's latency.
+FETCH_BYTES, FETCHES_PER_TASK = 1 << 16, 2_000
 
 _RECORDS = pa.schema(
     {
@@ -66,18 +74,41 @@ def read_warc(
     the same rows.
     """
     files = materialize(list_files(spark, path, ARCHIVES))
-    example, total_bytes = files.agg(F.min("file"), F.zeroifnull(F.sum("size"))).first()
-    if example is None or filesystem or _tasks_can_open(spark, example):
+    if filesystem or _tasks_can_open(files):
+        total_bytes = files.agg(F.zeroifnull(F.sum("size"))).first()[0]
         starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(range_bytes)))
         # A fixed number of tasks: adaptive execution would merge these tiny rows, each of which is a long read.
         tasks = max(spark.sparkContext.defaultParallelism, total_bytes // max(range_bytes, BATCH_BYTES))
         ranges = files.withColumn("start", starts).repartition(tasks)
         scan = partial(_scan_ranges, range_bytes=range_bytes, keep_going=keep_going, filesystem=filesystem)
+        return _with_named_fields(ranges.mapInArrow(scan, from_arrow_schema(_RECORDS)))
+    return _with_named_fields(_streamed_records(spark, path, keep_going))
+
+
+def fetch_records(places: DataFrame, path: str, *, filesystem: FileSystem | None = None) -> DataFrame:
+    """The row of ``read_warc`` for each distinct ``file`` and ``offset`` of ``places``, in the archives at ``path``.
+
+    A place at which no record starts, as one that is null or in none of these archives, gives a row of the type
+    ``damaged``. Other columns are not read, and no places give no rows.
+
+    Only those records are read. Places are dealt to tasks in ranges, so one archive may hold any share of them.
+    If PyArrow cannot open the archives, Spark scans them all and shuffles the chosen records, with the same result.
+    """
+    spark, place = places.sparkSession, ["file", "offset"]
+    files = materialize(list_files(spark, path, ARCHIVES))
+    places = materialize(places.select("file", F.col("offset").cast("bigint")).distinct())
+    if filesystem or _tasks_can_open(files):
+        sized = salted_lookup(places, files, ["file"])
+        inside = F.coalesce(F.col("offset").between(0, F.col("size") - 1), F.lit(False))
+        tasks = max(spark.sparkContext.defaultParallelism, places.count() // FETCHES_PER_TASK)
+        in_order = sized.where(inside).repartitionByRange(tasks, *place).sortWithinPartitions(*place)
+        found = in_order.mapInArrow(partial(_fetch, filesystem=filesystem), from_arrow_schema(_RECORDS))
+        records = found.unionByName(sized.where(~inside).select(*place), allowMissingColumns=True)
     else:
-        log.warning("PyArrow cannot open %s, so each archive is read by one task", example)
-        ranges = read_pieces(spark, path, GZIP_MAGIC[0], ARCHIVES)
-        scan = partial(_scan_streams, keep_going=keep_going)
-    return _with_named_fields(ranges.mapInArrow(scan, from_arrow_schema(_RECORDS)))
+        hashed = F.xxhash64(*place).alias("hash")
+        scanned = _streamed_records(spark, path, keep_going=True).select("*", hashed)
+        records = places.join(possibly_among(scanned, places.select(hashed), "hash").drop("hash"), place, "left")
+    return _with_named_fields(records.fillna(0, ["length"]))
 
 
 def resolve_revisits(records: DataFrame, columns: Iterable[str] = ("payload",)) -> DataFrame:
@@ -109,15 +140,33 @@ def _open(file: str, filesystem: FileSystem | None = None) -> pa.NativeFile:
     return filesystem.open_input_file(name)
 
 
-def _tasks_can_open(spark: SparkSession, file: str) -> bool:
+def _tasks_can_open(files: DataFrame) -> bool:
     """Asks an executor, which may lack libraries or credentials that the driver has."""
+    file = files.agg(F.min("file")).first()[0]
 
     def attempt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             with suppress(OSError, pa.ArrowException), _open(file):
                 yield batch
 
-    return not spark.range(1, numPartitions=1).mapInArrow(attempt, "id bigint").isEmpty()
+    return file is None or not files.sparkSession.range(1, numPartitions=1).mapInArrow(attempt, "id bigint").isEmpty()
+
+
+def _streamed_records(spark: SparkSession, path: str, keep_going: bool) -> DataFrame:
+    log.warning("PyArrow cannot open the archives at %s, so each is read whole by one task", path)
+    pieces = read_pieces(spark, path, GZIP_MAGIC[0], ARCHIVES)
+    return pieces.mapInArrow(partial(_scan_streams, keep_going=keep_going), from_arrow_schema(_RECORDS))
+
+
+def _fetch(batches: Iterator[pa.RecordBatch], filesystem: FileSystem | None) -> Iterator[pa.RecordBatch]:
+    def member_at(file: pa.NativeFile, offset: int, size: int) -> Member:
+        file.seek(offset)
+        return known_member(iter(partial(file.read, FETCH_BYTES), b""), offset, size)
+
+    places = (row for batch in batches for row in batch.to_pylist())
+    for (name, size), own in groupby(places, itemgetter("file", "size")):
+        with _open(name, filesystem) as file:
+            yield from _records(name, (member_at(file, place["offset"], size) for place in own), keep_going=True)
 
 
 def _scan_ranges(

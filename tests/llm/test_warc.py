@@ -15,8 +15,8 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from polewright.llm import queries, queries_sql
-from polewright.llm.warc_members import GZIP_MAGIC, owned_members
-from polewright.llm.warc_reader import read_warc, resolve_revisits
+from polewright.llm.warc_members import GZIP_MAGIC, known_member, owned_members
+from polewright.llm.warc_reader import fetch_records, read_warc, resolve_revisits
 from polewright.llm.warc_writer import write_warc
 from polewright.runtime.files import SharedPath
 from polewright.runtime.scratch import materialize
@@ -122,6 +122,33 @@ def test_every_way_of_reading_gives_the_same_rows(spark, tmp_path):
         read_warc(spark, str(tmp_path)).collect()
 
 
+def test_a_known_record_is_read_without_the_rest_of_its_archive():
+    blocks = [random.Random(number).randbytes(3_000) for number in range(100)]
+    archive, offset = io.BytesIO(b"".join(map(member, blocks))), sum(len(member(block)) for block in blocks[:40])
+    archive.seek(offset)
+    found = known_member(iter(lambda: archive.read(1_000), b""), offset, len(archive.getvalue()))
+    assert found.block == blocks[40] and archive.tell() < offset + 6_000
+
+
+@pytest.mark.parametrize("seekable", [True, False])
+def test_chosen_records_are_fetched_by_their_places(spark, tmp_path, seekable):
+    blocks = [prose(number, 50).encode() for number in range(200)] + [b"", random.Random(3).randbytes(300_000)]
+    (tmp_path / "one %20.warc.gz").write_bytes(b"".join(map(member, blocks[10:])))
+    (tmp_path / "two.warc.gz").write_bytes(b"junk" + b"".join(map(member, blocks[:10])))
+    path = str(tmp_path) if seekable else mounted(spark, tmp_path)
+    chosen = materialize(read_warc(spark, path, keep_going=True).where("coalesce(length(payload) % 3, 0) = 0"))
+    file = chosen.agg(F.min("file")).first()[0]
+    nowhere = [(file, 1), (file, -1), (file, 10**9), (file, None), (None, 0), (f"{file}.absent", 0)]
+    nowhere = frame(spark, nowhere, "file string, offset bigint")
+
+    places = chosen.union(chosen).unionByName(nowhere, allowMissingColumns=True).withColumn("size", F.lit("x"))
+    fetched = fetch_records(places, path)
+    damaged = nowhere.withColumns({"length": F.lit(0), "record_type": F.lit("damaged")})
+    assert fetched.dtypes == chosen.dtypes and 40 < chosen.count() < 100
+    assert_rows(fetched, chosen.unionByName(damaged, allowMissingColumns=True))
+    assert fetch_records(places.limit(0), path).isEmpty()
+
+
 @pytest.mark.parametrize("min_revisit_bytes, revisits", [(0, {1: 2, 3: 5, 4: 5, None: 5}), (7, {})])
 def test_odd_pages_read_back(spark, tmp_path, min_revisit_bytes, revisits):
     rows = [(1, None, None), (2, "", ""), (6, prose(6, 9_000), "\0\r\n\r\n"), (-7, "e", "long " * 3_500_000)]
