@@ -88,11 +88,14 @@ class NewFolder(SharedPath):
         self.name = unique_name(prefix)
         super().__init__(spark, f"{parent}/{self.name}")
 
+    def make(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
-        self._fs.mkdirs(self._path)
+        self.make()
         self._fs.deleteOnExit(self._path)
 
 

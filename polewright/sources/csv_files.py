@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -66,11 +66,21 @@ def write_parts(rows: DataFrame, folder: SharedPath, folders_by: Sequence[str] =
     if not columns:
         rows, options["header"] = rows.select(F.lit("")).limit(0), False
     elif len(columns) == 1:
-        # A lone null would make a blank line, which no reader counts as a row.
-        rows = rows.withColumn(columns[0], F.coalesce(F.col(columns[0]).cast("string"), F.lit("")))
+        rows = rows.withColumn(columns[0], _lone_field(columns[0]))
     rows.write.options(**options).partitionBy(*folders_by).csv(str(folder))
 
 
+def csv_line(columns: Sequence[str]) -> Column:
+    """The line that ``write_parts`` writes for a row, without its line break."""
+    fields = [_lone_field(*columns)] if len(columns) == 1 else columns
+    return F.to_csv(F.struct(*fields), dict(_DIALECT, header=False))
+
+
+def _lone_field(column: str) -> Column:
+    """A lone null would make a blank line, which no reader counts as a row."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
 def only_part(folder: SharedPath) -> SharedPath:
     (name,) = (name for name in folder.names() if name.startswith("part-"))
     return folder / name

@@ -1,8 +1,10 @@
 """Two plain CSV files for each event, its predictions and its metrics, for readers that know nothing of Spark.
 
-They lie in ``<folder>/series_id=…/season=…/round=…``. Tasks write the events side by side into a draft. Spark names
-its files itself, so each is then renamed into place, as its own commit does. Earlier files are kept below
-``_replaced``, and the files of other events are left alone.
+They lie in ``<folder>/series_id=…/season=…/round=…``. Each is written as a draft and then renamed into place.
+Earlier files are kept below ``_replaced``, and the files of other events are left alone.
+
+Tasks write, rename, list and read the files side by side. Spark's own CSV writer and reader leave the renaming and the
+list of files to the application's main process, so they serve only a few events, or where PyArrow cannot reach.
 """
 
 from __future__ import annotations
@@ -10,23 +12,30 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import islice
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from polewright.columns import ACTUAL, ENTRANT, EVENT, PREDICTED
 from polewright.errors import SettingsError
-from polewright.relational.joins import lookup
+from polewright.relational.joins import concatenate, lookup
 from polewright.runtime.files import NewFolder, SharedPath, unique_name
 from polewright.runtime.scratch import materialize
 from polewright.runtime.session import concurrently, shuffle_partitions
 from polewright.settings import METRICS
-from polewright.sources.csv_files import REPLACED, only_part, read_csv, write_parts
+from polewright.sources import event_folders
+from polewright.sources.csv_files import REPLACED, csv_line, only_part, read_csv, write_parts
 
 EVENTS_AT_A_TIME = 1_000
+# So few events are not worth starting Python workers for.
+FEW_EVENTS = 16
 
 _EVENT_SCHEMA = "series_id bigint, season int, round int"
+_PLACE = "place string"
+_ORDERS = ([PREDICTED, "driver"], [])
 # Spark skips a name that starts with a dot or an underscore, and unpacks a file with one of these endings.
 _FILE_NAME = re.compile(r"(?!.*\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$)[^\W_][\w .()+-]*")
 
@@ -56,45 +65,91 @@ class EventFiles:
         """
         self.check()
         tables = materialize(predictions.select(*ENTRANT, PREDICTED, ACTUAL)), materialize(metrics)
-        folder, draft = SharedPath(self.spark, self.folder), NewFolder(self.spark, self.folder, "_draft")
-        replaced = folder / REPLACED / unique_name("events")
+        draft, replaced = NewFolder(self.spark, self.folder, "_draft"), f"{REPLACED}/{unique_name('events')}"
+        try:
+            draft.make()
+            if tables[1].count() > FEW_EVENTS and event_folders.is_reachable(draft.qualified()):
+                self._write_in_tasks(tables, draft, replaced)
+            else:
+                self._write_with_spark(tables, draft, replaced)
+        finally:
+            draft.remove()
+
+    def read(self, metrics: Sequence[str] = METRICS) -> DataFrame:
+        """Every prediction in the folder, with its ``place`` in its file, from 1, and its event's ``metrics``."""
+        reader = self._read_in_tasks if event_folders.is_reachable(self._qualified()) else self._read_with_spark
+        rows, events = reader(metrics)
+        return lookup(rows, materialize(events), EVENT).select(
+            *ENTRANT,
+            "place",
+            PREDICTED,
+            ACTUAL,
+            *(F.nullif(metric, F.lit("")).cast("double").alias(metric) for metric in metrics),
+        )
+
+    def _write_in_tasks(self, tables: Sequence[DataFrame], draft: NewFolder, replaced: str) -> None:
+        parts = []
+        for number, (rows, order) in enumerate(zip(tables, _ORDERS)):
+            columns = [name for name in rows.columns if name not in EVENT]
+            header = tables[1].select(*EVENT, F.lit(0).alias("section"), F.lit(",".join(columns)).alias("line"))
+            body = rows.select(*EVENT, F.lit(1).alias("section"), csv_line(columns).alias("line"), *order)
+            parts.append(concatenate(header, body).withColumn("file", F.lit(number)))
+        lines = self._spread(concatenate(*parts), *EVENT).sortWithinPartitions(*EVENT, "file", "section", *_ORDERS[0])
+        place = F.concat_ws("/", *(F.concat(F.lit(f"{key}="), key) for key in EVENT)).alias("place")
+        paths = {"folder": self._qualified(), "names": self._names(), "draft": draft.name, "replaced": replaced}
+        lines.select(place, "file", "line").mapInArrow(partial(event_folders.write_events, **paths), _PLACE).collect()
+
+    def _write_with_spark(self, tables: Sequence[DataFrame], draft: NewFolder, replaced: str) -> None:
+        folder = SharedPath(self.spark, self.folder)
 
         def put_in_place(event: Row) -> None:
             place = "/".join(f"{key}={event[key]}" for key in EVENT)
             for name in self._names():
                 if (earlier := folder / f"{place}/{name}").exists():
-                    earlier.move_to(replaced / f"{place}/{name}")
+                    earlier.move_to(folder / f"{replaced}/{place}/{name}")
             for name in self._names():
                 only_part(draft / f"{name}/{place}").move_to(folder / f"{place}/{name}")
 
-        try:
-            for name, rows, order in zip(self._names(), tables, ([PREDICTED, "driver"], [])):
-                # A fixed number of tasks: the rows are few, but every file takes time to create.
-                by_event = rows.repartition(shuffle_partitions(self.spark), *EVENT)
-                write_parts(by_event.sortWithinPartitions(*EVENT, *order), draft / name, EVENT)
-            events = tables[1].select(*EVENT).toLocalIterator()
-            while some := list(islice(events, EVENTS_AT_A_TIME)):
-                concurrently(self.spark, put_in_place, some)
-        finally:
-            draft.remove()
-
-    def read(self, metrics: Sequence[str] = METRICS) -> DataFrame:
-        """Every prediction in the folder, with its ``place`` in its file, from 1, and its event's ``metrics``."""
+        for name, rows, order in zip(self._names(), tables, _ORDERS):
+            write_parts(self._spread(rows, *EVENT).sortWithinPartitions(*EVENT, *order), draft / name, EVENT)
+        events = tables[1].select(*EVENT).toLocalIterator()
+        while some := list(islice(events, EVENTS_AT_A_TIME)):
+            concurrently(self.spark, put_in_place, some)
+
+    def _read_in_tasks(self, metrics: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        folder, places = self._qualified(), self.spark.range(0, 1, 1, 1).select(F.lit("").alias("place"))
+        for keys in (EVENT[:1], EVENT[1:]):
+            below = places.mapInArrow(partial(event_folders.list_folders, folder=folder, keys=keys), _PLACE)
+            places = self._spread(below, "place")
+        named = F.str_to_map("place", F.lit("/"), F.lit("="))
+        event = [named[key.name].cast(key.dataType).alias(key.name) for key in StructType.fromDDL(_EVENT_SCHEMA)]
+
+        def texts(name: str, columns: Sequence[str]) -> DataFrame:
+            schema = ", ".join([*(f"{column} string" for column in columns), _PLACE, "number int"])
+            read = partial(event_folders.read_events, folder=folder, name=name, columns=columns)
+            return places.mapInArrow(read, schema).select(*event, *columns, F.col("number").alias("place"))
+
+        rows = texts(self.predictions_name, ["driver", PREDICTED, ACTUAL])
+        rows = rows.withColumns({PREDICTED: F.col(PREDICTED).cast("double"), ACTUAL: F.col(ACTUAL).cast("int")})
+        return materialize(rows), texts(self.metrics_name, metrics).drop("place") if metrics else places.select(*event)
+
+    def _read_with_spark(self, metrics: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         schema = f"driver string, {PREDICTED} double, {ACTUAL} int, {_EVENT_SCHEMA}"
         rows = read_csv(self.spark, self.folder, schema, self.predictions_name)
         # A file is never split, so its rows get consecutive ids.
         rows = materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))
-        starts = rows.groupBy(*EVENT).agg(F.min("row_id").alias("first_id"))
+        starts = materialize(rows.groupBy(*EVENT).agg(F.min("row_id").alias("first_id")))
+        rows = lookup(rows, starts, EVENT).withColumn("place", (F.col("row_id") - F.col("first_id") + 1).cast("int"))
 
         schema = ", ".join([*(f"{metric} string" for metric in metrics), _EVENT_SCHEMA])
-        events = starts.join(read_csv(self.spark, self.folder, schema, self.metrics_name), list(EVENT), "left")
-        return lookup(rows, materialize(events), EVENT).select(
-            *ENTRANT,
-            (F.col("row_id") - F.col("first_id") + 1).cast("int").alias("place"),
-            PREDICTED,
-            ACTUAL,
-            *(F.nullif(metric, F.lit("")).cast("double").alias(metric) for metric in metrics),
-        )
+        return rows, read_csv(self.spark, self.folder, schema, self.metrics_name)
+
+    def _spread(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """A fixed number of tasks: the rows are few, but every file takes time to open."""
+        return rows.repartition(shuffle_partitions(self.spark), *keys)
+
+    def _qualified(self) -> str:
+        return SharedPath(self.spark, self.folder).qualified()
 
     def _names(self) -> tuple[str, str]:
         return self.predictions_name, self.metrics_name

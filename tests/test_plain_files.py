@@ -2,9 +2,11 @@
 
 import csv
 from dataclasses import replace
+from unittest import mock
 
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from polewright.columns import EVENT
@@ -14,6 +16,7 @@ from polewright.plans.predict import check_outputs, run_pipeline
 from polewright.queries.defaults import FINALE
 from polewright.runtime.files import SharedPath
 from polewright.settings import ModelSettings, RunSettings
+from polewright.sources import event_files, event_folders
 from polewright.sources.csv_files import REPLACED, write_csv, write_csv_file
 from polewright.sources.event_files import EventFiles
 from tests.support import Stopped, assert_rows, frame, read_output, session_conf, stop_at_call
@@ -117,3 +120,43 @@ class TestEventFiles:
     def test_names_that_would_not_read_back_are_refused_before_the_run(self, spark, tmp_path, name):
         with pytest.raises(SettingsError):
             check_outputs(spark, RunSettings(FINALE, TWO_TREES, name, "m.csv", event_folder=str(tmp_path)))
+
+
+class TestManyEvents:
+    DRIVERS = ["a,b", '"hi"', "a\nb", "\r\n", "\r", " padded ", "", None, "Éclair", "#1", "null", 'a\\"\0', "\ufeff"]
+
+    def rows(self, shift=0.0):
+        return [
+            (series - 1, 2025, number, driver, shift + 10.0 ** (4 * place - 30) / 3, 1 + place * series)
+            for series in range(event_files.FEW_EVENTS)
+            for number in (1, 2)
+            for place, driver in enumerate(self.DRIVERS)
+        ]
+
+    def contents(self, folder):
+        return {path.relative_to(folder): path.read_bytes() for path in folder.glob("series_id=*/*/*/[!.]*")}
+
+    @pytest.mark.parametrize("metrics", [["mae", "spearman"], ["spearman"]])
+    def test_tasks_alone_write_and_read_what_sparks_csv_source_would(self, spark, tmp_path, metrics):
+        by_tasks, by_spark = (EventFiles(spark, str(tmp_path / name)) for name in ("by tasks %41", "by_spark"))
+        with stop_at_call(SharedPath, "move_to"), stop_at_call(event_files, "read_csv"):
+            write(by_tasks, self.rows(), metrics)
+            read_back = by_tasks.read(metrics)
+        with mock.patch.object(event_folders, "is_reachable", return_value=False):
+            write(by_spark, self.rows(), metrics)
+            assert_rows(read_back, by_spark.read(metrics), tolerance=0)
+        assert_rows(read_back.drop("place", *metrics), self.rows(), tolerance=0)
+        assert self.contents(tmp_path / "by tasks %41") == self.contents(tmp_path / "by_spark")
+
+    def test_a_rerun_replaces_all_files_and_keeps_the_earlier_ones(self, spark, tmp_path):
+        files = EventFiles(spark, str(tmp_path))
+        write(files, [(1, 2025, 1, "A", 5.0, 5), (1, 2024, 1, "A", 5.0, 5)])
+        (tmp_path / "series_id=1/season=2025/round=1/metrics.csv").unlink()
+        write(files, self.rows(1.0))
+
+        (earlier,) = (tmp_path / REPLACED).rglob("predictions.csv")
+        assert lines_of(earlier)[1:] == [["A", "5.0", "5"]] and not list(tmp_path.glob("_draft*"))
+        with mock.patch.object(event_folders, "is_reachable", return_value=False):
+            assert_rows(files.read().drop("place", "mae", "spearman"), [*self.rows(1.0), (1, 2024, 1, "A", 5.0, 5)])
+        with pytest.raises(PythonException, match="has the columns"):
+            files.read(["spearman", "mae"])
