@@ -1,8 +1,8 @@
 """One boosted-tree model per group, such as per racing series, all fitted together.
 
 Every group's tree grows by one level per pass. A pass sums the errors by group, node, feature and bin, picks
-each node's best split and joins it back to move the rows down. So the work is spread by rows and not by groups,
-and one method serves a million small groups and a single huge one.
+each node's best split and joins it back to move the rows down. So the work of a huge group is spread by rows.
+Small groups are shuffled only once, into batches, and a task makes all passes over a batch in memory.
 
 The learner is that of ``boosted``: the first tree has full weight, and features are drawn for each node. Bins
 and samples come from a group's own rows and all sums are exact, so no other group affects its predictions.
@@ -12,18 +12,27 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from polewright.columns import ENTRANT, FEATURES, LABEL, PREDICTED
 from polewright.models.parameters import TreeParameters
-from polewright.relational.joins import lookup
+from polewright.models.small_groups import Boosting, predict_batch
+from polewright.relational.joins import concatenate, lookup
 from polewright.relational.ranking import with_ranks
-from polewright.runtime.scratch import Generations
+from polewright.runtime.scratch import Generations, materialize
 
 # Errors are summed as whole multiples of this, which makes a sum the same in any order.
 ERROR_UNIT = 2.0**-16
 
+# The most rows of a group that one task fits by itself, and the rows of an average batch of such groups.
+SMALL_GROUP_ROWS = 100_000
+BATCH_ROWS = 20_000
+# Such a task is told the features drawn for every possible node, which very deep trees have too many of.
+MAX_LISTED_NODES = 2**20
+
 
 def side_counts(both_sides: DataFrame, group: str) -> DataFrame:
     """Per group: its ``training_rows`` and ``target_rows``."""
@@ -39,33 +48,66 @@ def predict_per_group(both_sides: DataFrame, group: str, parameters: TreeParamet
     A group that lacks either side yields nothing. ``both_sides`` has one row per split and entrant. It is
     read several times and should be materialized.
     """
-    counts = side_counts(both_sides, group).where(F.least("training_rows", "target_rows") > 0)
+    counts = materialize(side_counts(both_sides, group).where(F.least("training_rows", "target_rows") > 0))
     both_sides = lookup(both_sides, counts, [group], "inner")
     keys = list(dict.fromkeys([group, "split", *ENTRANT]))
 
+    size = F.col("training_rows") + F.col("target_rows")
+    can_list_nodes = parameters.n_estimators * _level_width(parameters) <= MAX_LISTED_NODES
+    is_small = size <= (SMALL_GROUP_ROWS if can_list_nodes else 0)
+    small_rows, large_groups = counts.agg(F.sum(F.when(is_small, size)), F.count_if(~is_small)).first()
+
+    parts = [both_sides.select(*keys, F.lit(0.0).alias(PREDICTED)).limit(0)]
+    if small_rows:
+        binned = _binned(both_sides.where(is_small), group, keys, parameters.max_bin)
+        parts.append(_fit_in_batches(binned, group, keys, parameters, math.ceil(small_rows / BATCH_ROWS)))
+    if large_groups:
+        binned = _binned(both_sides.where(~is_small), group, keys, parameters.max_bin)
+        parts.append(_fit_in_passes(binned, group, parameters).select(*keys, PREDICTED))
+    predictions = materialize(concatenate(*parts).where(F.col("split") == "target"))
+    return lookup(both_sides.where(F.col("split") == "target"), predictions, keys, "inner")
+
+
+def _fit_in_batches(
+    binned: DataFrame, group: str, keys: list[str], parameters: TreeParameters, batches: int
+) -> DataFrame:
+    allowed = _drawn_features(binned.sparkSession, parameters)
+    boosting = Boosting(
+        allowed, parameters.depth, parameters.leaf_rows, parameters.learning_rate, parameters.absolute, ERROR_UNIT
+    )
+
+    def fit(batch: pa.Table) -> pa.Table:
+        return predict_batch(batch, group, keys, boosting)
+
+    trees = F.sequence(F.lit(0), F.lit(parameters.n_estimators - 1))
+    rows = binned.withColumn("batch", F.pmod(F.xxhash64(group), F.lit(batches))).repartition(batches, "batch")
+    rows = rows.withColumn("drawn", F.transform(trees, lambda tree: _row_is_drawn(parameters, tree)))
+    schema = binned.select(*keys).schema.toNullable().add("prediction", "double")
+    predictions = rows.withColumnRenamed(LABEL, "label").groupBy("batch").applyInArrow(fit, schema)
+    return predictions.withColumnRenamed("prediction", PREDICTED)
+
+
+def _fit_in_passes(binned: DataFrame, group: str, parameters: TreeParameters) -> DataFrame:
     # Tree and level are columns and not constants, so that every pass runs the same generated code.
     start = {"tree": F.lit(0), "level": F.lit(1), "node": F.lit(0), PREDICTED: F.lit(0.0)}
-    tables, level = Generations(both_sides.sparkSession), _Level(group, parameters)
-    rows = tables.next(_binned(both_sides, group, keys, parameters.max_bin).withColumns(start))
+    tables, level = Generations(binned.sparkSession), _Level(group, parameters)
+    rows = tables.next(binned.withColumns(start))
     for _ in range(parameters.n_estimators * parameters.depth):
         rows = tables.next(level.grow(rows))
-    predictions = rows.where(F.col("split") == "target").select(*keys, PREDICTED)
-    return lookup(both_sides, predictions, keys, "inner")
+    return rows
 
 
 def _binned(rows: DataFrame, group: str, keys: list[str], bins: int) -> DataFrame:
     """The features as the array ``bins``: the quantile of each among the group's training rows. Null comes last."""
-    values = rows.select(
-        *keys,
-        LABEL,
-        (F.col("split") == "train").cast("int").alias("weight"),
-        F.posexplode(F.array(*FEATURES)).alias("feature", "value"),
-    )
-    ranked, rank = with_ranks(values, [group, "feature"], {"rank": ["value"]}, weight="weight"), F.col("rank")
-    quantile = F.floor(rank["before"] * (bins - 1) / (rank["before"] + rank["tied"] + rank["after"] + 1))
-    number = F.when(F.isnull("value"), bins - 1).otherwise(quantile).cast("int")
-    each = (F.max(F.when(F.col("feature") == feature, number)) for feature in range(len(FEATURES)))
-    return ranked.groupBy(*keys, LABEL).agg(F.array(*each).alias("bins"))
+
+    def number(feature: str) -> Column:
+        rank = F.col(f"{feature}_rank")
+        quantile = F.floor(rank["before"] * (bins - 1) / (rank["before"] + rank["tied"] + rank["after"] + 1))
+        return F.when(F.isnull(feature), bins - 1).otherwise(quantile).cast("int")
+
+    values = rows.select(*keys, LABEL, (F.col("split") == "train").cast("int").alias("weight"), *FEATURES)
+    ranked = with_ranks(values, [group], {f"{feature}_rank": [feature] for feature in FEATURES}, weight="weight")
+    return ranked.select(*keys, LABEL, F.array(*map(number, FEATURES)).alias("bins"))
 
 
 class _Level:
@@ -73,7 +115,7 @@ class _Level:
 
     def __init__(self, group: str, parameters: TreeParameters) -> None:
         self._node = [group, "tree", "node"]
-        self._drawn = (F.col("split") == "train") & (_draw(parameters, "tree", *ENTRANT) <= parameters.subsample)
+        self._drawn = _row_is_drawn(parameters, F.col("tree"))
         is_first, residual = F.col("tree") == 0, F.col(LABEL) - F.col(PREDICTED)
         error = F.when(~is_first, F.signum(residual)).otherwise(residual) if parameters.absolute else residual
         self._cell = [F.posexplode("bins").alias("feature", "bin"), F.rint(error / ERROR_UNIT).alias("error")]
@@ -112,16 +154,37 @@ def _draw(parameters: TreeParameters, *columns: Column | str) -> Column:
     return F.xxhash64(F.lit(parameters.random_state), *columns) / 2.0**64 + 0.5
 
 
+def _row_is_drawn(parameters: TreeParameters, tree: Column) -> Column:
+    return (F.col("split") == "train") & (_draw(parameters, tree, *ENTRANT) <= parameters.subsample)
+
+
+def _feature_is_drawn(parameters: TreeParameters, feature: Column) -> Column:
+    own_draw = _draw(parameters, "tree", "node", feature)
+    draws = (_draw(parameters, "tree", "node", F.lit(other)) for other in range(len(FEATURES)))
+    drawn_earlier = sum((draw < own_draw).cast("int") for draw in draws)
+    return drawn_earlier < math.ceil(parameters.colsample_bytree * len(FEATURES))
+
+
+def _drawn_features(spark: SparkSession, parameters: TreeParameters) -> np.ndarray:
+    """``_feature_is_drawn`` by tree, node and feature. Its size follows from the parameters, not from the data."""
+    trees, width = parameters.n_estimators, _level_width(parameters)
+    nodes = spark.range(0, trees * width, 1, 1).selectExpr(f"int(id DIV {width}) tree", f"int(id % {width}) node")
+    flags = (_feature_is_drawn(parameters, F.lit(number)).alias(name) for number, name in enumerate(FEATURES))
+    return np.array(nodes.select(*flags).collect(), bool).reshape(trees, width, len(FEATURES))
+
+
+def _level_width(parameters: TreeParameters) -> int:
+    """The most nodes that one pass splits in a tree."""
+    return 2 ** (parameters.depth - 1)
+
+
 def _best_split(parameters: TreeParameters) -> list[Column]:
     """Aggregates over a node's bins: the ``best`` split, null if none helps, and the mean error ``unsplit``."""
     left_rows, left_error, rows, error = map(F.col, ("left_rows", "left_error", "all_rows", "all_error"))
     left, right = left_error / left_rows, F.try_divide(error - left_error, rows - left_rows)
     gain = (left - right) ** 2 * (left_rows / rows) * (rows - left_rows)
 
-    own_draw = _draw(parameters, "tree", "node", "feature")
-    draws = (_draw(parameters, "tree", "node", F.lit(feature)) for feature in range(len(FEATURES)))
-    drawn_earlier = sum((draw < own_draw).cast("int") for draw in draws)
-    allowed = drawn_earlier < math.ceil(parameters.colsample_bytree * len(FEATURES))
+    allowed = _feature_is_drawn(parameters, F.col("feature"))
     allowed &= (F.least(left_rows, rows - left_rows) >= parameters.leaf_rows) & (gain > 0)
     split = F.struct(gain.alias("gain"), "feature", "bin", left.alias("left"), right.alias("right"))
     return [F.max(F.when(allowed, split)).alias("best"), F.max(error / rows).alias("unsplit")]

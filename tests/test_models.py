@@ -22,6 +22,7 @@ from polewright.operators.sessions import select_target
 from polewright.plans.predict import train_and_save
 from polewright.queries.defaults import FULL_MODEL, WHOLE_SEASON
 from polewright.runtime.files import SharedPath
+from polewright.runtime.scratch import Generations
 from tests.support import Stopped, assert_rows, frame, mae_of, session_conf, stop_at_call
 
 SMALL = TreeParameters(n_estimators=3, max_depth=3, subsample=0.8, colsample_bytree=0.8)
@@ -146,6 +147,22 @@ def test_a_groups_predictions_do_not_change_beside_a_far_larger_one(matrix):
     assert_rows(alone, together.where("series_id = 1"), tolerance=0)
 
 
+@pytest.mark.parametrize("objective", [SQUARED_ERROR, ABSOLUTE_ERROR])
+def test_small_groups_get_the_same_trees_without_a_table_per_level(matrix, monkeypatch, objective):
+    both_sides = matrix.selectExpr("if(int(driver) % 5 = 4, 'target', 'train') AS split", "*").withColumns(
+        {
+            "series_id": F.expr("CASE WHEN int(driver) < 500 THEN nullif(series_id, 0) ELSE int(driver) DIV 2 END"),
+            "qual_position": F.expr("qual_position + pmod(hash(driver), 4)"),
+        }
+    )
+    parameters = replace(SMALL, n_estimators=2, colsample_bytree=0.5, min_child_weight=3, objective=objective)
+    with stop_at_call(Generations, "next"):
+        in_batches = grouped.predict_per_group(both_sides, "series_id", parameters)
+    monkeypatch.setattr(grouped, "SMALL_GROUP_ROWS", 0)
+    assert in_batches.count() == 120
+    assert_rows(in_batches, grouped.predict_per_group(both_sides, "series_id", parameters), tolerance=0)
+
+
 def test_shuffling_moves_every_value_exactly_once(matrix, monkeypatch):
     monkeypatch.setattr(inspection, "ROWS_PER_DEAL", 50)
     shuffled = inspection.shuffled_features(matrix, FEATURES, seed=1)
