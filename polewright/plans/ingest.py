@@ -11,7 +11,7 @@ from polewright.columns import SESSION
 from polewright.operators.sessions import in_weekends, loaded_sessions, weekends_of
 from polewright.relational.joins import concatenate, lookup
 from polewright.relational.ranking import with_ranks
-from polewright.relational.salting import salted_semi_join
+from polewright.relational.salting import keep_most
 from polewright.runtime.scratch import materialize
 from polewright.sources import feed as downloads
 from polewright.sources.exports import exported_laps, exported_results
@@ -38,7 +38,7 @@ def _store_new(store: SessionStore, sessions: DataFrame, laps: DataFrame, result
     new = materialize(sessions.join(store.sessions, list(SESSION), "left_anti"))
     if weekends := weekends_of(new):
         nearby = (rows.where(in_weekends(weekends)) for rows in (laps, results))
-        store.append(new, *(salted_semi_join(rows, new, SESSION) for rows in nearby))
+        store.append(new, *(keep_most(rows, new, SESSION) for rows in nearby))
 
 
 def ingest_feed(store: SessionStore, feed: DataFrame, stored_elsewhere: DataFrame | None = None) -> int:

@@ -17,7 +17,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from polewright.relational.joins import lookup
+from polewright.relational.joins import drop_matching, lookup
+from polewright.runtime.scratch import materialize
 from polewright.runtime.session import frame_of, shuffle_partitions
 
 # Salts are dealt to tasks by a hash, so it takes many small ones to fill the tasks evenly.
@@ -55,6 +56,18 @@ def salted_semi_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) ->
     return salted_lookup(rows, table.select(*keys), keys, "left_semi")
 
 
+def keep_most(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``salted_semi_join`` for a table that may name nearly all keys of ``rows``.
+
+    Where it is too large to broadcast, the keys that it lacks may still be few enough, and then no row is shuffled.
+    """
+    if not _is_broadcast(table):
+        others = materialize(drop_matching(rows.select(*keys).distinct(), table, keys))
+        if _is_broadcast(others):
+            return drop_matching(rows, others, keys)
+    return salted_semi_join(rows, table, keys)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hash of every hot key, with its number of salts. A key that shares such a hash is salted too, harmlessly."""
     tasks = shuffle_partitions(rows.sparkSession)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any, TypeVar
 
@@ -35,6 +37,10 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+_tuning = threading.Lock()
+# Per session and setting: the session's own value, then that of each open block.
+_tuned_values: dict[tuple[SparkSession, str], list[str | None]] = {}
+
 
 def start_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without ``master``, ``spark-submit`` chooses it."""
@@ -46,6 +52,26 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def tuned(spark: SparkSession, key: str, value: int) -> Iterator[None]:
+    """Change a setting for the jobs inside the block. Other threads see it too, so it must affect only speed."""
+    with _tuning:
+        values = _tuned_values.setdefault((spark, key), [spark.conf.get(key, None)])
+        spark.conf.set(key, str(value))
+        values.append(str(value))
+    try:
+        yield
+    finally:
+        with _tuning:
+            del values[values.index(str(value), 1)]
+            if len(values) == 1:
+                del _tuned_values[spark, key]
+            if values[-1] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, values[-1])
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

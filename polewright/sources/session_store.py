@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from polewright.columns import RESULT_LINE, SESSION
 from polewright.runtime.files import Journal, SharedPath, unique_name
-from polewright.runtime.session import concurrently, frame_of
+from polewright.runtime.session import concurrently, frame_of, tuned
 from polewright.sources.merge_table import MergeTable
 from polewright.sources.tables import SCHEMAS, SESSION_FIELDS, TimingTables
 
@@ -28,8 +27,9 @@ STORE_SCHEMAS = {
     "results": f"{SCHEMAS['session_results']}, delivery_id bigint",
 }
 ROWS_PER_FILE = 1_000_000
+# A task keeps a file open for each of this many seasons. Only rows of further seasons must be sorted, and may spill.
+OPEN_SEASONS = 32
 
-_KEYS = {"sessions": SESSION, "laps": (*SESSION, "lap_seq"), "results": RESULT_LINE}
 _SECONDS_PER_WEEK = 7 * 24 * 3600
 
 # ``loads`` counts the published loads, and ``compacted`` gives, per table and season, the load that replaced
@@ -98,7 +98,8 @@ class SessionStore:
         """
         self.recover()
         state, plans = self._state(), {}
-        for name, sizes in zip(_KEYS, concurrently(self._spark, lambda name: self.season_sizes(name).collect(), _KEYS)):
+        measured = concurrently(self._spark, lambda name: self.season_sizes(name).collect(), STORE_SCHEMAS)
+        for name, sizes in zip(STORE_SCHEMAS, measured):
             needed = {size.season: -(-size.rows // rows_per_file) for size in sizes}
             if crowded := {size.season: needed[size.season] for size in sizes if size.files > needed[size.season]}:
                 plans[name] = crowded
@@ -106,7 +107,7 @@ class SessionStore:
             return
 
         load, folders = state["loads"], [f"{name}/season={season}" for name in plans for season in plans[name]]
-        publish = self._stage({name: self._in_files(name, files) for name, files in plans.items()}, load)
+        publish = self._stage_merged(plans, load)
         old = [f"{folder}/{part}" for folder in folders for part in self._partitions(folder, "load")]
         after = {"loads": load + 1, "compacted": state["compacted"] | dict.fromkeys(folders, load)}
         set_aside = after | {"moves": [(path, f"_replaced/by-{load}/{path}") for path in old], "then": after}
@@ -137,14 +138,23 @@ class SessionStore:
             seasons = self._partitions(folder, "season")
             return [(f"{folder}/{season}", f"{name}/{season}/load={load}") for season in seasons]
 
-        return [move for moves in concurrently(self._spark, write, tables) for move in moves]
+        with tuned(self._spark, "spark.sql.maxConcurrentOutputFileWriters", OPEN_SEASONS):
+            return [move for moves in concurrently(self._spark, write, tables) for move in moves]
 
-    def _in_files(self, name: str, files: Mapping[int, int]) -> DataFrame:
-        """The rows of the given seasons, in at most the given number of partitions each. Large sessions spread."""
-        counts = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))
-        file = F.pmod(F.xxhash64(*_KEYS[name]), counts[F.col("season")])
-        rows = self._read(name).where(F.col("season").isin(*files)).repartition(sum(files.values()), "season", file)
-        return rows.sortWithinPartitions("season", "round", "session_type", "series_id")
+    def _stage_merged(self, files: Mapping[str, Mapping[int, int]], load: int) -> list[tuple[str, str]]:
+        """``_stage`` for the stored rows of the given tables and seasons, in at most the given number of files each.
+
+        A task copies several files into one, so no row is shuffled or sorted.
+        """
+        staging, tables = f"_staging/{unique_name('load')}", {name: self._read(name) for name in files}
+
+        def write(part: tuple[str, int]) -> tuple[str, str]:
+            name, season = part
+            folder, rows = f"{name}/season={season}", tables[name].where(F.col("season") == season)
+            rows.drop("season").coalesce(files[name][season]).write.parquet(f"{self.path}/{staging}/{folder}")
+            return f"{staging}/{folder}", f"{folder}/load={load}"
+
+        return concurrently(self._spark, write, [(name, season) for name in files for season in files[name]])
 
     def _read(self, name: str) -> DataFrame:
         schema, state = StructType.fromDDL(STORE_SCHEMAS[name]), self._state()

@@ -123,6 +123,23 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def executed_plans(spark):
+    """A list that, after the block, holds the plan of every query that ran inside it."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def newest_first():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList().reverseIterator()
+        while executions.hasNext():
+            yield executions.next()
+
+    last = next((execution.executionId() for execution in newest_first()), -1)
+    yield plans
+    new = itertools.takewhile(lambda execution: execution.executionId() > last, newest_first())
+    plans += [execution.physicalPlanDescription() for execution in new]
+
+
 def file_scans(rows):
     return rows._jdf.queryExecution().executedPlan().toString().count("FileScan")
 
