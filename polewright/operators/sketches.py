@@ -16,6 +16,7 @@ from polewright.operators.metrics import evaluate
 from polewright.relational.joins import concatenate
 from polewright.relational.salting import salted_lookup
 from polewright.runtime.scratch import materialize
+from polewright.runtime.tasks import small_tasks
 
 # 2^14 registers give a distinct count a standard error of 0.8%.
 LOG_REGISTERS = 14
@@ -28,9 +29,11 @@ def lap_gap_quantiles(laps: DataFrame, rank_error: float = 0.002) -> DataFrame:
     team_laps = timed.where(F.isnotnull("team")).select(*SESSION, "team", "lap_time_ms")
     levels = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
     quantiles = _quantiles(gap_seconds("lap_time_ms", "fastest_ms"), list(levels.values()), rank_error)
-    return salted_lookup(team_laps, fastest_laps(timed), SESSION).groupBy("season", "team").agg(
+    teams = salted_lookup(team_laps, fastest_laps(timed), SESSION).groupBy("season", "team").agg(
         F.count("*").alias("n"), *(quantiles[index].alias(name) for index, name in enumerate(levels))
     )
+    with small_tasks(laps.sparkSession, laps.count()):
+        return materialize(teams)
 
 
 def column_percentiles(
