@@ -99,12 +99,15 @@ def _team_effects(pairs: DataFrame, penalty: float, tolerance: float) -> DataFra
 
 
 def _with_image(teams: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``image``: the system's matrix times the vector ``trial``."""
+    """Add ``image``: the system's matrix times the vector ``trial``.
+
+    These joins run in every step, so none may broadcast: that would gather their tables in one place again and again.
+    """
     n, share, trial = F.col("n"), F.col("share"), F.col("trial")
-    links = lookup(links, teams.select("constructor", "trial"), ["constructor"])
+    links = lookup(links, teams.select("constructor", "trial").hint("merge"), ["constructor"])
     drivers = links.groupBy("driver").agg(F.sum(share * trial).alias("all_teams"))
-    coupling = lookup(links, drivers, ["driver"]).groupBy("constructor").agg(
+    coupling = lookup(links, drivers.hint("merge"), ["driver"]).groupBy("constructor").agg(
         F.sum(n * (F.col("all_teams") - share * trial)).alias("coupling")
     )
     image = F.col("diagonal") * trial - F.zeroifnull("coupling")
-    return teams.join(coupling, "constructor", "left").withColumn("image", image).drop("coupling")
+    return teams.join(coupling.hint("merge"), "constructor", "left").withColumn("image", image).drop("coupling")
