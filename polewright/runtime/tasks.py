@@ -1,6 +1,6 @@
-"""Keeping the tasks after a shuffle small, however large the table is.
+"""Keeping tasks small, however large the table is.
 
-Spark sizes them by compressed bytes, and starts no more of them than the session has shuffle partitions. Narrow rows
+Spark sizes them by compressed bytes, and after a shuffle starts no more than the session has partitions. Narrow rows
 take many times those bytes once a task sorts or hashes them.
 """
 
@@ -16,14 +16,16 @@ from polewright.runtime.session import shuffle_partitions, tuned
 
 ROWS_PER_TASK = 750_000
 SHUFFLE_BYTES_PER_TASK = 8 * 2**20
+FILE_BYTES_PER_TASK = 16 * 2**20
 
 _PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _PARTITION_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
 
 @contextmanager
 def small_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
-    """Have adaptive execution size the shuffles that run inside the block for a table of so many narrow rows."""
+    """Size the scans and the adaptive shuffles that run inside the block for a table of so many narrow rows."""
     if rows <= ROWS_PER_TASK:
         yield
         return
@@ -31,5 +33,6 @@ def small_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
     with (
         tuned(spark, _PARTITIONS, max(configured, math.ceil(rows / ROWS_PER_TASK))),
         tuned(spark, _PARTITION_BYTES, SHUFFLE_BYTES_PER_TASK),
+        tuned(spark, _SPLIT_BYTES, FILE_BYTES_PER_TASK),
     ):
         yield

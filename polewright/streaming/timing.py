@@ -13,6 +13,7 @@ from polewright.operators.laps import LAP_BLOCK, fastest_laps, lap_blocks, total
 from polewright.relational.joins import lookup
 from polewright.relational.ranking import standing, with_ranks
 from polewright.runtime.scratch import short_lived_tables
+from polewright.runtime.tasks import small_tasks
 from polewright.sources.merge_table import by_weekend_session
 from polewright.sources.tables import SCHEMAS
 from polewright.streaming.job import StreamJob
@@ -26,9 +27,15 @@ class TimingBoard(StreamJob):
         self._blocks = self.table("lap_blocks", by_weekend_session(self.series_buckets))
         self._board = self.table("board", by_weekend_session(self.series_buckets))
 
+    def prepare(self, laps: DataFrame) -> DataFrame:
+        return laps.select(*SESSION, "driver", "lap_seq", "lap_time_ms")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self._blocks.fold(lap_blocks(batch), _merge_blocks)
-        self._board.follow(self._blocks, touched, _timing_board)
+        laps = batch.count()
+        # A batch belongs to the stream's own copy of the session, and the stored tables to the original.
+        with small_tasks(batch.sparkSession, laps), small_tasks(self.spark, laps):
+            touched = self._blocks.fold(lap_blocks(batch), _merge_blocks)
+            self._board.follow(self._blocks, touched, _timing_board)
 
     def result(self) -> DataFrame:
         return self._board.read()

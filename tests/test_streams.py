@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import time
 from functools import partial
 from pathlib import Path
@@ -15,6 +16,7 @@ from polewright.models.parameters import TreeParameters
 from polewright.models.store import PredictorStore
 from polewright.queries import features_sql, live, live_sql
 from polewright.queries.defaults import FINALE, FULL_MODEL, WHOLE_SEASON
+from polewright.runtime import tasks
 from polewright.runtime.files import SharedPath
 from polewright.sources import merge_table
 from polewright.sources.merge_table import MergeTable, by_weekend_session
@@ -24,7 +26,15 @@ from polewright.streaming.history import LiveHistory
 from polewright.streaming.predictions import Retraining
 from polewright.streaming.timing import SessionPace
 from tests import sample
-from tests.support import assert_matches_sql, assert_rows, file_scans, rows_of, session_conf, stop_at_call
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    executed_plans,
+    file_scans,
+    rows_of,
+    session_conf,
+    stop_at_call,
+)
 
 ANY_ORDER = {
     live.stream_gap_to_fastest: (["laps"], live_sql.TIMING_BOARD),
@@ -290,3 +300,11 @@ class TestRetraining:
         assert first == kept
         assert replaced.replaced and replaced.candidate_mae < replaced.saved_mae
         assert PredictorStore(spark, f"{output}/predictor").notes()["trained_through"] == [2025, 17]
+
+
+def test_the_timing_board_takes_more_tasks_for_a_larger_batch(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", len(sample.LAPS) / 16)
+    with executed_plans(spark) as plans:
+        board = live.stream_gap_to_fastest(spark, sample_dir)
+    assert set(re.findall(r"hashpartitioning\(.*, (\d+)\), ENSURE", "\n".join(plans))) == {"16"}
+    assert_matches_sql(board, sample_dir, live_sql.TIMING_BOARD)
