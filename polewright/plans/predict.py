@@ -59,11 +59,12 @@ class Scores:
 
 @dataclass(frozen=True)
 class Run:
-    """A fitted model, the target's features with its predictions, and their scores."""
+    """A fitted model, the target's features with its predictions, their scores, and the stored training matrix."""
 
     model: PipelineModel
     scored: DataFrame
     scores: Scores
+    training: DataFrame
 
     @property
     def predictions(self) -> DataFrame:
@@ -72,12 +73,13 @@ class Run:
 
 def fit_and_score(features: FeatureSet, parameters: TreeParameters, metrics: Iterable[str] = METRICS) -> Run:
     """Fit on the training side and score the target side, which has no influence on the fit."""
-    training = TrainingSet.of(features.training)
+    matrix = materialize(features.training)
+    training = TrainingSet.of(matrix)
     model = training.fit(parameters)
     scored = materialize(predict(model, features.target).withColumnRenamed(LABEL, ACTUAL))
     measured = evaluate(scored.select(PREDICTED, ACTUAL), metrics=metrics, extra=[baseline_error(training, ACTUAL)])
     measured = measured.withColumnRenamed("n", "target_rows").first().asDict()
-    return Run(model, scored, Scores(training.rows, **measured))
+    return Run(model, scored, Scores(training.rows, **measured), matrix)
 
 
 def baseline_error(training: TrainingSet, actual: str) -> Column:

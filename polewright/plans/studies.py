@@ -143,7 +143,7 @@ def practice_ablation(
         return asdict(run.scores) | {
             "variant": variant,
             "observed_gaps": sum(narrowed.rows.agg(*map(F.count, GAPS)).first()),
-            "train_mae": mean_error(score(run.model, features.training)),
+            "train_mae": mean_error(score(run.model, run.training)),
         }
 
     schema = """
