@@ -1,4 +1,4 @@
-"""Gradient-boosted regression trees, fitted across the cluster by MLlib."""
+"""Gradient-boosted regression trees, fitted across the cluster by MLlib or, on many rows, by ``large_fit``."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from polewright.columns import ACTUAL, ENTRANT, FEATURES, LABEL, PREDICTED
 from polewright.errors import MissingDataError
+from polewright.models import large_fit
 from polewright.models.parameters import TreeParameters
 from polewright.runtime.scratch import checkpoint, materialize
 
@@ -26,6 +27,9 @@ MISSING = 1e18
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 1_000_000
 
+# A pass of ``large_fit`` takes longer to start than one of MLlib, and far less time for each row.
+LARGE_FIT_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -54,7 +58,10 @@ class TrainingSet:
         return cls(vectorizer, vectors, total, mean_label)
 
     def fit(self, parameters: TreeParameters) -> PipelineModel:
-        return PipelineModel([*self.vectorizer.stages, _regressor(parameters).fit(self.vectors)])
+        regressor = _regressor(parameters)
+        is_large = self.rows >= LARGE_FIT_ROWS and large_fit.supports(regressor)
+        trees = large_fit.fit(regressor, self.vectors) if is_large else regressor.fit(self.vectors)
+        return PipelineModel([*self.vectorizer.stages, trees])
 
 
 def fit_trees(matrix: DataFrame, parameters: TreeParameters, features: Sequence[str] = FEATURES) -> PipelineModel:
