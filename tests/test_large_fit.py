@@ -55,3 +55,9 @@ def test_the_trees_are_those_of_mllib(matrix, as_if_large):
     assert_rows(score(model, matrix), score(expected, matrix))
     importances = [each.stages[-1].featureImportances.toArray() for each in (model, expected)]
     assert importances[0] == pytest.approx(importances[1])
+
+
+def test_a_saved_model_scores_like_the_fitted_one(matrix, as_if_large, tmp_path):
+    model = as_if_large(lambda: fit_trees(matrix, replace(SAMPLED, n_estimators=2)))
+    model.save(str(tmp_path / "model"))
+    assert_rows(score(PipelineModel.load(str(tmp_path / "model")), matrix), score(model, matrix), tolerance=0)
