@@ -61,3 +61,10 @@ def test_a_saved_model_scores_like_the_fitted_one(matrix, as_if_large, tmp_path)
     model = as_if_large(lambda: fit_trees(matrix, replace(SAMPLED, n_estimators=2)))
     model.save(str(tmp_path / "model"))
     assert_rows(score(PipelineModel.load(str(tmp_path / "model")), matrix), score(model, matrix), tolerance=0)
+
+
+def test_the_error_curve_is_that_of_mllib(matrix, as_if_large):
+    def curve():
+        return mae_by_tree_count(fit_trees(matrix, replace(SAMPLED, max_depth=2)), matrix)
+
+    assert as_if_large(curve) == pytest.approx(curve(), rel=1e-9)
