@@ -11,6 +11,7 @@ from polewright.columns import FEATURES, PREDICTED
 from polewright.models import blocks, boosted, large_fit
 from polewright.models.boosted import fit_trees, mae_by_tree_count, predict, score
 from polewright.models.parameters import TreeParameters
+from polewright.runtime.session import concurrently
 from tests.support import assert_rows, stop_at_call
 
 SAMPLED = TreeParameters(5, 4, min_child_weight=3, subsample=0.8, colsample_bytree=0.6, random_state=42)
@@ -68,3 +69,14 @@ def test_the_error_curve_is_that_of_mllib(matrix, as_if_large):
         return mae_by_tree_count(fit_trees(matrix, replace(SAMPLED, max_depth=2)), matrix)
 
     assert as_if_large(curve) == pytest.approx(curve(), rel=1e-9)
+
+
+def test_fits_that_run_side_by_side_keep_their_own_settings(spark, matrix, as_if_large):
+    training = boosted.TrainingSet.of(matrix)
+    settings = [TreeParameters(n_estimators=3, max_depth=2), replace(SAMPLED, max_depth=5, random_state=7)]
+
+    def scores():
+        return concurrently(spark, lambda parameters: score(training.fit(parameters), matrix), settings)
+
+    for actual, expected in zip(as_if_large(scores), scores(), strict=True):
+        assert_rows(actual, expected)
