@@ -80,3 +80,10 @@ def test_fits_that_run_side_by_side_keep_their_own_settings(spark, matrix, as_if
 
     for actual, expected in zip(as_if_large(scores), scores(), strict=True):
         assert_rows(actual, expected)
+
+
+def test_absolute_error_and_fewer_bins_are_honoured(matrix, as_if_large):
+    def scores():
+        return score(fit_trees(matrix, replace(SAMPLED, objective="reg:absoluteerror", max_bin=64)), matrix)
+
+    assert_rows(as_if_large(scores), scores())
