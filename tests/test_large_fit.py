@@ -87,3 +87,9 @@ def test_absolute_error_and_fewer_bins_are_honoured(matrix, as_if_large):
         return score(fit_trees(matrix, replace(SAMPLED, objective="reg:absoluteerror", max_bin=64)), matrix)
 
     assert_rows(as_if_large(scores), scores())
+
+
+def test_features_that_are_null_throughout_do_not_stop_the_fit(matrix, as_if_large):
+    blank = matrix.where("driver = '0'").withColumns({name: F.lit(None).cast("double") for name in FEATURES})
+    model = as_if_large(lambda: fit_trees(blank, TreeParameters(n_estimators=2)))
+    assert_rows(predict(model, matrix).select(PREDICTED).distinct(), [(20.0,)])
