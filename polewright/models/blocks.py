@@ -15,6 +15,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_ROWS = 50_000
+DRAWS_PER_WORD = 31
 
 # Bins by feature, labels, predictions, and by tree a bit for each row that is drawn.
 Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
@@ -24,19 +25,19 @@ Path = tuple[tuple[int, int, bool], ...]
 Tree = tuple[tuple | int, np.ndarray]
 
 
-def pack(batches: Iterable[pa.RecordBatch], thresholds: Sequence[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """One ``block`` for many rows. Their columns are the features, the label, and a flag per tree."""
-    features, bin_type = len(thresholds), np.min_scalar_type(max(map(len, thresholds)))
+def pack(batches: Iterable[pa.RecordBatch], thresholds: Sequence[np.ndarray], trees: int) -> Iterator[pa.RecordBatch]:
+    """One ``block`` for many rows. Their columns are the features, the label, and words with a bit per tree."""
     for table in _gathered(batches):
         columns = [column.to_numpy() for column in table.columns]
-        bins = np.array([np.searchsorted(*pair) for pair in zip(thresholds, columns)], bin_type)
-        drawn = np.array([np.packbits(flags) for flags in columns[features + 1 :]])
-        yield pa.record_batch({"block": [pickle.dumps((bins, columns[features], drawn))]})
+        labels, *words = columns[len(thresholds) :]
+        places = (divmod(tree, DRAWS_PER_WORD) for tree in range(trees))
+        drawn = np.array([np.packbits(words[word] & (1 << bit) != 0) for word, bit in places])
+        yield pa.record_batch({"block": [pickle.dumps((_binned(columns, thresholds), _narrowed(labels), drawn))]})
 
 
-def unpack(row: Sequence[bytes], trees: Sequence[Tree], ahead: int) -> Block:
+def unpack(packed: bytes, trees: Sequence[Tree], ahead: int) -> Block:
     """A packed block with the predictions of ``trees``, and the draws of the next ``ahead`` trees."""
-    bins, labels, drawn = pickle.loads(row[0])
+    bins, labels, drawn = pickle.loads(packed)
     return bins, labels, _advanced(np.zeros(len(labels)), bins, trees), drawn[len(trees) : len(trees) + ahead]
 
 
@@ -71,7 +72,13 @@ def sum_errors(
                 for sums, measure in zip(total, measures):
                     sums[feature] += np.bincount(cells, measure, width)
     if totals is not None:
-        yield zlib.compress(totals.tobytes(), 1)
+        # Like bytes of the numbers are put together, which compresses better.
+        yield zlib.compress(totals.reshape(-1, 1).view(np.uint8).T.tobytes(), 1)
+
+
+def decompressed(sums: bytes) -> np.ndarray:
+    """The numbers in a result of ``sum_errors``."""
+    return np.frombuffer(np.frombuffer(zlib.decompress(sums), np.uint8).reshape(8, -1).T.tobytes())
 
 
 def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -86,10 +93,21 @@ def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _binned(columns: Sequence[np.ndarray], thresholds: Sequence[np.ndarray]) -> np.ndarray:
+    bin_type = np.min_scalar_type(max(map(len, thresholds)))
+    return np.array([np.searchsorted(*pair) for pair in zip(thresholds, columns)], bin_type)
+
+
+def _narrowed(labels: np.ndarray) -> np.ndarray:
+    """The labels as single bytes if that loses nothing, since every job sends every block to Python again."""
+    narrow = labels.clip(0, 255).astype(np.uint8)
+    return narrow if np.array_equal(narrow, labels) else labels
+
+
 def _advanced(predicted: np.ndarray, bins: np.ndarray, trees: Sequence[Tree]) -> np.ndarray:
     predicted = predicted.copy()
     for root, values in trees:
-        predicted += values.take(_leaf_numbers(root, bins))
+        predicted += values.take(_leaf_numbers(root, bins).astype(np.intp))
     return predicted
 
 
@@ -99,7 +117,7 @@ def _leaf_numbers(node: tuple | int, bins: np.ndarray) -> np.ndarray:
     feature, last_bin, *children = node
     left, right = (_leaf_numbers(child, bins) for child in children)
     # Arithmetic on bytes is many times faster than ``np.where``.
-    return left + (-(bins[feature] > last_bin).view(np.uint8) & (right - left))
+    return left + (bins[feature] > last_bin).view(np.uint8) * (right - left)
 
 
 def _reaches(path: Path, bins: np.ndarray, known: dict[Path, np.ndarray]) -> np.ndarray:

@@ -9,10 +9,10 @@ Bins and draws are MLlib's, so the trees are the same but for rounding, which ca
 from __future__ import annotations
 
 import math
-import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 from pyspark import RDD, StorageLevel
@@ -23,10 +23,12 @@ from pyspark.sql import DataFrame
 from polewright.models import blocks
 from polewright.models.mllib import Sampling, as_model
 from polewright.runtime.scratch import checkpoint
+from polewright.runtime.session import tuned
 
 # A block holds a bit for every row and tree, and a task returns the sums of every bin of a whole level.
 MAX_BINS, MAX_TREES, MAX_DEPTH = 256, 1_000, 8
-PARTITIONS_PER_TASK = 4
+# Every task returns its own sums, so it takes several partitions, and fewer only where cores would stay idle.
+PARTITIONS_PER_TASK, MIN_PARTITIONS_PER_TASK = 4, 2
 # The cached predictions are renewed after so many trees. In between, each job adds the newer trees itself.
 TREES_PER_CACHE = 2
 # Each cache is made from the one before, and after so many trees from the checkpoint, which keeps the lineage short.
@@ -34,6 +36,8 @@ TREES_PER_CHAIN = 15 * TREES_PER_CACHE
 # Equally good splits are common in a small node, so its gains are rounded as MLlib's are. A larger node needs no
 # squared errors by bin, and its sums may be taken as its parent's less its sibling's.
 SMALL_NODE_ROWS = 2_000
+# The JVM interprets any longer method, and Spark would otherwise generate a single one for the draws of all trees.
+COMPILED_METHOD_BYTES = 8_000
 
 
 def supports(regressor: GBTRegressor) -> bool:
@@ -68,7 +72,7 @@ def fit(regressor: GBTRegressor, vectors: DataFrame) -> GBTRegressionModel:
             if first:
                 caches.pop(0).unpersist()
     finally:
-        for cached in caches:
+        for cached in (packed, *caches):
             cached.unpersist()
     return as_model(vectors.sparkSession, regressor, records, len(sampling.thresholds))
 
@@ -110,19 +114,35 @@ class _Node:
 
 
 def _packed(regressor: GBTRegressor, vectors: DataFrame, sampling: Sampling) -> RDD:
-    label = regressor.getLabelCol()
+    """The blocks, in a checkpoint of their own, so that no job of the fit carries or reruns the query behind them."""
+    label, trees = regressor.getLabelCol(), range(regressor.getMaxIter())
+
+    def word(first: int) -> str:
+        draws = map(sampling.row_is_drawn, trees[first : first + blocks.DRAWS_PER_WORD])
+        return " | ".join(f"shiftleft(int({draw}), {bit})" for bit, draw in enumerate(draws))
+
     rows = vectors.select(vector_to_array(vectors[regressor.getFeaturesCol()]).alias("inputs"), label).selectExpr(
         *(f"inputs[{feature}] AS input_{feature}" for feature in range(len(sampling.thresholds))),
         label,
-        *(f"{sampling.row_is_drawn(tree)} AS drawn_{tree}" for tree in range(regressor.getMaxIter())),
+        *(f"{word(first)} AS drawn_{first}" for first in trees[:: blocks.DRAWS_PER_WORD]),
     )
-    packed = checkpoint(rows.mapInArrow(partial(blocks.pack, thresholds=sampling.thresholds), "block binary")).rdd
-    return packed.coalesce(math.ceil(packed.getNumPartitions() / PARTITIONS_PER_TASK))
+    pack = partial(blocks.pack, thresholds=sampling.thresholds, trees=len(trees))
+    with tuned(vectors.sparkSession, "spark.sql.codegen.hugeMethodLimit", COMPILED_METHOD_BYTES):
+        packed = checkpoint(rows.mapInArrow(pack, "block binary")).rdd
+    tasks = _task_count(packed.getNumPartitions(), packed.context.defaultParallelism)
+    packed = packed.coalesce(tasks).map(itemgetter(0))
+    packed.persist(StorageLevel.DISK_ONLY).checkpoint()
+    return packed
+
+
+def _task_count(partitions: int, cores: int) -> int:
+    per_task = min(max(math.ceil(partitions / cores), MIN_PARTITIONS_PER_TASK), PARTITIONS_PER_TASK)
+    return math.ceil(partitions / per_task)
 
 
 def _histograms(cached: RDD, nodes: Mapping[blocks.Path, bool], width: int, **settings: object) -> np.ndarray:
     parts = cached.mapPartitions(partial(blocks.sum_errors, nodes=nodes, width=width, **settings)).collect()
-    return sum(np.frombuffer(zlib.decompress(part)) for part in parts).reshape(len(nodes), 3, -1, width)
+    return sum(map(blocks.decompressed, parts)).reshape(len(nodes), 3, -1, width)
 
 
 def _grow(regressor: GBTRegressor, measure: Callable[..., np.ndarray], features: Iterator[list[int]]) -> _Node:

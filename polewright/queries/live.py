@@ -126,5 +126,6 @@ def stream_retrain_model(
 ) -> DataFrame:
     """Refit as the season's results arrive, and log whether each candidate replaced the saved model."""
     folder = output_dir or new_folder(spark, "retraining")
-    job = Retraining(lambda: TimingTables.read(spark, data_dir), WHOLE_SEASON, TreeParameters.of(model), folder)
+    parameters = TreeParameters.of(model)
+    job = Retraining(lambda: TimingTables.read(spark, data_dir), WHOLE_SEASON, parameters, folder, defer_first_fit=True)
     return job.catch_up(stream_table(spark, data_dir, "session_results", files_per_batch))

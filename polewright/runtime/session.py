@@ -86,6 +86,11 @@ def concurrently(
         return [future.result() for future in futures]
 
 
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """``concurrently`` for different jobs. All of them have ended before the error of any is raised."""
+    return concurrently(spark, lambda job: job(), jobs)
+
+
 def frame_of(
     spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str | StructType
 ) -> DataFrame:

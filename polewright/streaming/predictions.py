@@ -31,7 +31,7 @@ from polewright.operators.sessions import (
 )
 from polewright.relational.joins import concatenate
 from polewright.runtime.scratch import materialize
-from polewright.runtime.session import frame_of
+from polewright.runtime.session import frame_of, side_by_side
 from polewright.settings import FeatureSettings
 from polewright.sources.merge_table import WHOLE_WEEKENDS
 from polewright.sources.tables import TimingTables
@@ -96,8 +96,13 @@ class Retraining(StreamJob):
         parameters: TreeParameters,
         folder: str,
         holdout_weekends: int = 3,
+        defer_first_fit: bool = False,
     ) -> None:
-        """In a new folder, this summarizes the history and saves a first predictor."""
+        """In a new folder, this summarizes the history and saves a first predictor.
+
+        With ``defer_first_fit``, that predictor is fitted side by side with the first candidate, or else at the end
+        of ``catch_up``. This is quicker where results are waiting already.
+        """
         tables = read_tables()
         super().__init__(tables.spark, folder)
         self.predictors = PredictorStore(self.spark, f"{folder}/predictor")
@@ -109,8 +114,15 @@ class Retraining(StreamJob):
         self._rows = self.table("training_rows", WHOLE_WEEKENDS)
         self._totals = self.table("team_totals", WHOLE_WEEKENDS)
         self._decisions = self.table("decisions", "batch_id DIV 1000")
+        # The notes of the first predictor, for as long as its fit is outstanding.
+        self._first_notes: dict | None = None
         if not self.predictors.exists():
-            self._start_from_history(tables)
+            self._start_from_history(tables, defer_first_fit)
+
+    def catch_up(self, *streams: DataFrame) -> DataFrame:
+        decisions = super().catch_up(*streams)
+        self._fit_first()
+        return decisions
 
     def prepare(self, results: DataFrame) -> DataFrame:
         return qualifying(results).where(F.col("season") >= self._settings.target_season)
@@ -119,7 +131,7 @@ class Retraining(StreamJob):
         if batch.isEmpty() or not self.result().where(F.col("batch_id") == batch_id).isEmpty():
             return
         # A stop between saving a candidate and logging that leaves the decision with the candidate.
-        decision = self.predictors.notes().get("decision")
+        decision = self._notes().get("decision")
         if not decision or decision["batch_id"] != batch_id:
             self._arrived.merge(
                 batch.withColumn("batch_id", F.lit(batch_id).cast("long")),
@@ -136,12 +148,24 @@ class Retraining(StreamJob):
             return frame_of(self.spark, [], self.DECISION_SCHEMA)
         return self._decisions.read().orderBy("batch_id")
 
-    def _start_from_history(self, tables: TimingTables) -> None:
+    def _start_from_history(self, tables: TimingTables, defer_fit: bool) -> None:
         season = self._settings.target_season
         seasons = tuple(earlier for earlier in self._settings.history_seasons if earlier < season)
         self._store_summary(load_history(tables, replace(self._settings, history_seasons=seasons)))
-        history = self._history_before(season, 0)
-        self.predictors.fit(history, season, self._parameters, trained_through=history.last_weekend())
+        last_weekend = self._history_before(season, 0).last_weekend()
+        self._first_notes = {"trained_through": last_weekend}
+        # A history without rows fails here, before any stream has started.
+        if not defer_fit or last_weekend is None:
+            self._fit_first()
+
+    def _fit_first(self) -> None:
+        if self._first_notes:
+            season = self._settings.target_season
+            self.predictors.fit(self._history_before(season, 0), season, self._parameters, **self._first_notes)
+            self._first_notes = None
+
+    def _notes(self) -> dict:
+        return self._first_notes or self.predictors.notes()
 
     def _store_summary(self, history: Selection, slices: set[int] | None = None) -> None:
         self._rows.replace(training_rows(history), slices)
@@ -164,16 +188,24 @@ class Retraining(StreamJob):
         return [weekend for weekend in streamed if weekend in done]
 
     def _challenge(self, tables: TimingTables, weekends: list[Weekend], batch_id: int) -> dict | None:
-        trained_through = tuple(self.predictors.notes()["trained_through"])
+        trained_through = tuple(self._notes()["trained_through"])
         held_out = [weekend for weekend in weekends if weekend > trained_through][-self._holdout_weekends :]
         if not held_out:
             return None
-        holdout = materialize(target_rows(select_qualifying(tables).where(in_weekends(held_out))))
 
         season, first_round = held_out[0]
         history = self._history_before(season, first_round)
-        candidate = Predictor.fit(history, season, self._parameters)
-        saved_mae, candidate_mae = (mean_error(each.score(holdout)) for each in (self.predictors.load(), candidate))
+        _, candidate, holdout = side_by_side(
+            self.spark,
+            self._fit_first,
+            lambda: Predictor.fit(history, season, self._parameters),
+            lambda: materialize(target_rows(select_qualifying(tables).where(in_weekends(held_out)))),
+        )
+        saved_mae, candidate_mae = side_by_side(
+            self.spark,
+            lambda: mean_error(self.predictors.load().score(holdout)),
+            lambda: mean_error(candidate.score(holdout)),
+        )
         decision = {
             "batch_id": batch_id,
             "holdout_season": season,

@@ -93,3 +93,13 @@ def test_features_that_are_null_throughout_do_not_stop_the_fit(matrix, as_if_lar
     blank = matrix.where("driver = '0'").withColumns({name: F.lit(None).cast("double") for name in FEATURES})
     model = as_if_large(lambda: fit_trees(blank, TreeParameters(n_estimators=2)))
     assert_rows(predict(model, matrix).select(PREDICTED).distinct(), [(20.0,)])
+
+
+def test_draws_that_fill_several_words_are_those_of_mllib(matrix, as_if_large, monkeypatch):
+    monkeypatch.setattr(blocks, "DRAWS_PER_WORD", 2)
+    wide_labels = matrix.withColumn("qual_position", F.col("qual_position") * 40 - 100)
+
+    def scores():
+        return score(fit_trees(wide_labels, replace(SAMPLED, max_depth=2)), matrix)
+
+    assert_rows(as_if_large(scores), scores())
