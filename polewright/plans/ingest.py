@@ -13,6 +13,7 @@ from polewright.relational.joins import concatenate, lookup
 from polewright.relational.ranking import with_ranks
 from polewright.relational.salting import keep_most
 from polewright.runtime.scratch import materialize
+from polewright.runtime.tasks import short_scans
 from polewright.sources import feed as downloads
 from polewright.sources.exports import exported_laps, exported_results
 from polewright.sources.merge_table import MergeTable
@@ -47,7 +48,8 @@ def ingest_feed(store: SessionStore, feed: DataFrame, stored_elsewhere: DataFram
     Unreadable deliveries go to the store's quarantine. ``stored_elsewhere`` names further sessions
     that count as stored. Ingesting a feed again changes nothing.
     """
-    deliveries = materialize(downloads.parse_deliveries(feed))
+    with short_scans(feed.sparkSession):
+        deliveries = materialize(downloads.parse_deliveries(feed))
     quarantine(deliveries, store.quarantine)
     return _store_deliveries(store, downloads.readable(deliveries), stored_elsewhere)
 

@@ -53,7 +53,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def tuned(spark: SparkSession, key: str, value: int) -> Iterator[None]:
+def tuned(spark: SparkSession, key: str, value: int | str) -> Iterator[None]:
     """Change a setting for the jobs inside the block. Other threads see it too, so it must affect only speed."""
     with _tuning:
         values = _tuned_values.setdefault((spark, key), [spark.conf.get(key, None)])

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +17,7 @@ from polewright.runtime.session import shuffle_partitions, tuned
 ROWS_PER_TASK = 750_000
 SHUFFLE_BYTES_PER_TASK = 8 * 2**20
 FILE_BYTES_PER_TASK = 16 * 2**20
+FILE_BYTES_PER_SHORT_SCAN = 32 * 2**20
 
 _PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _PARTITION_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -36,3 +37,9 @@ def small_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
         tuned(spark, _SPLIT_BYTES, FILE_BYTES_PER_TASK),
     ):
         yield
+
+
+def short_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """Split the scans inside the block finely, so that most cores do not wait for a few last, long tasks."""
+    configured = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return tuned(spark, _SPLIT_BYTES, min(configured, FILE_BYTES_PER_SHORT_SCAN))

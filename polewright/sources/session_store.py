@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from polewright.runtime.files import Journal, SharedPath, unique_name
 from polewright.runtime.session import concurrently, frame_of, tuned
+from polewright.runtime.tasks import short_scans
 from polewright.sources.merge_table import MergeTable
 from polewright.sources.tables import SCHEMAS, SESSION_FIELDS, TimingTables
 
@@ -30,6 +31,11 @@ ROWS_PER_FILE = 1_000_000
 # A task keeps a file open for each of this many seasons. Only rows of further seasons must be sorted, and may spill.
 OPEN_SEASONS = 32
 
+# These values hardly repeat, so Parquet would build a dictionary of them for nothing.
+_NO_DICTIONARY = {f"parquet.enable.dictionary#{column}": "false" for column in ("lap_time_ms", "ended_at")}
+# Spark's default is twelve bytes, which Parquet hashes and compares far more slowly than a number.
+_TIMESTAMPS_AS_NUMBERS = ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+
 _SECONDS_PER_WEEK = 7 * 24 * 3600
 
 # ``loads`` counts the published loads, and ``compacted`` gives, per table and season, the load that replaced
@@ -134,11 +140,15 @@ class SessionStore:
         def write(name: str) -> list[tuple[str, str]]:
             folder = f"{staging}/{name}"
             rows = tables[name].to(StructType.fromDDL(STORE_SCHEMAS[name]))
-            rows.write.partitionBy("season").parquet(f"{self.path}/{folder}")
+            rows.write.options(**_NO_DICTIONARY).partitionBy("season").parquet(f"{self.path}/{folder}")
             seasons = self._partitions(folder, "season")
             return [(f"{folder}/{season}", f"{name}/{season}/load={load}") for season in seasons]
 
-        with tuned(self._spark, "spark.sql.maxConcurrentOutputFileWriters", OPEN_SEASONS):
+        with (
+            tuned(self._spark, "spark.sql.maxConcurrentOutputFileWriters", OPEN_SEASONS),
+            tuned(self._spark, *_TIMESTAMPS_AS_NUMBERS),
+            short_scans(self._spark),
+        ):
             return [move for moves in concurrently(self._spark, write, tables) for move in moves]
 
     def _stage_merged(self, files: Mapping[str, Mapping[int, int]], load: int) -> list[tuple[str, str]]:
