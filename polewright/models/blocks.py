@@ -1,4 +1,4 @@
-"""What one task of ``large_fit`` does with its blocks of training rows."""
+"""What one task of ``large_fit`` or ``bulk`` does with its blocks of rows."""
 
 from __future__ import annotations
 
@@ -81,6 +81,21 @@ def decompressed(sums: bytes) -> np.ndarray:
     return np.frombuffer(np.frombuffer(zlib.decompress(sums), np.uint8).reshape(8, -1).T.tobytes())
 
 
+def sum_errors_by_tree(
+    batches: Iterable[pa.RecordBatch], thresholds: Sequence[np.ndarray], trees: Sequence[Tree]
+) -> Iterator[pa.RecordBatch]:
+    """Per ``tree``: the ``rows``, and their absolute ``error`` up to it. The columns are the features and the label."""
+    errors, rows = np.zeros(len(trees)), 0
+    for table in _gathered(batches):
+        *columns, labels = (column.to_numpy() for column in table.columns)
+        bins, predicted = _binned(columns, thresholds), np.zeros(len(labels))
+        rows += len(labels)
+        for number, tree in enumerate(trees):
+            predicted = _advanced(predicted, bins, [tree])
+            errors[number] += np.abs(labels - predicted).sum()
+    yield pa.record_batch({"tree": np.arange(len(trees)), "rows": np.full(len(trees), rows), "error": errors})
+
+
 def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     held, rows = [], 0
     for batch in batches:

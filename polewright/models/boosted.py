@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from polewright.columns import ACTUAL, ENTRANT, FEATURES, LABEL, PREDICTED
 from polewright.errors import MissingDataError
-from polewright.models import large_fit
+from polewright.models import bulk, large_fit
 from polewright.models.parameters import TreeParameters
 from polewright.runtime.scratch import checkpoint, materialize
 
@@ -29,6 +29,8 @@ MAX_ROWS_PER_TASK = 1_000_000
 
 # A pass of ``large_fit`` takes longer to start than one of MLlib, and far less time for each row.
 LARGE_FIT_ROWS = 1_000_000
+# The same holds for applying the trees with ``bulk``.
+BULK_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -79,9 +81,15 @@ def score(model: PipelineModel, matrix: DataFrame) -> DataFrame:
     return predict(model, matrix).select(*ENTRANT, PREDICTED, F.col(LABEL).alias(ACTUAL))
 
 
-def mae_by_tree_count(model: PipelineModel, matrix: DataFrame) -> list[float]:
-    """The mean absolute error of the first tree, the first two, and so on, from a single pass."""
+def mae_by_tree_count(model: PipelineModel, matrix: DataFrame, count: int = 0) -> list[float]:
+    """The mean absolute error of the first tree, the first two, and so on, from a single pass.
+
+    ``count`` is the number of rows, if it is known. Many rows are scored in bulk, which changes only the rounding.
+    """
     *vectorizer, trees = model.stages
+    if count >= BULK_ROWS and bulk.supports(trees):
+        projection, assembler = vectorizer
+        return bulk.mae_by_tree_count(trees, projection.transform(matrix), assembler.getInputCols())
     return list(trees.evaluateEachIteration(PipelineModel(vectorizer).transform(matrix), "absolute"))
 
 

@@ -50,7 +50,8 @@ def boosting_curve(features: FeatureSet, parameters: TreeParameters, step: int =
     training, validation = concurrently(spark, materialize, [features.training, features.target])
     sizes = {"training_rows": training.count(), "validation_rows": _count_validation_rows(validation)}
     model = fit_trees(training, parameters)
-    train_mae, validation_mae = (mae_by_tree_count(model, side) for side in (training, validation))
+    train_mae = mae_by_tree_count(model, training, sizes["training_rows"])
+    validation_mae = mae_by_tree_count(model, validation, sizes["validation_rows"])
 
     counts = [*range(step, len(train_mae), step), len(train_mae)]
     best = min(counts, key=lambda trees: validation_mae[trees - 1])

@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import functions as F
 
 from polewright.columns import FEATURES, PREDICTED
@@ -103,3 +103,11 @@ def test_draws_that_fill_several_words_are_those_of_mllib(matrix, as_if_large, m
         return score(fit_trees(wide_labels, replace(SAMPLED, max_depth=2)), matrix)
 
     assert_rows(as_if_large(scores), scores())
+
+
+def test_the_error_curve_of_many_rows_is_summed_in_blocks(matrix, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 1)
+    model = fit_trees(matrix, SAMPLED)
+    with stop_at_call(GBTRegressionModel, "evaluateEachIteration"):
+        curve = mae_by_tree_count(model, matrix.coalesce(2), boosted.BULK_ROWS)
+    assert curve == pytest.approx(mae_by_tree_count(model, matrix), rel=1e-12)
