@@ -5,7 +5,7 @@ from __future__ import annotations
 import pickle
 import sys
 import zlib
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -96,6 +96,16 @@ def sum_errors_by_tree(
     yield pa.record_batch({"tree": np.arange(len(trees)), "rows": np.full(len(trees), rows), "error": errors})
 
 
+def predictor(thresholds: Sequence[np.ndarray], trees: Sequence[Tree]) -> Callable[..., pa.Array]:
+    """A function from the columns of the features to the predictions of ``trees``."""
+
+    def predict(*columns: pa.Array) -> pa.Array:
+        bins = _binned([column.to_numpy() for column in columns], thresholds)
+        return pa.array(_advanced(np.zeros(bins.shape[1]), bins, trees))
+
+    return predict
+
+
 def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     held, rows = [], 0
     for batch in batches:

@@ -17,6 +17,7 @@ from polewright.errors import MissingDataError
 from polewright.models import bulk, large_fit
 from polewright.models.parameters import TreeParameters
 from polewright.runtime.scratch import checkpoint, materialize
+from polewright.runtime.session import side_by_side
 
 # MLlib's trees take no nulls. This lies beyond every real value, so one split can set it apart.
 MISSING = 1e18
@@ -65,20 +66,31 @@ class TrainingSet:
         trees = large_fit.fit(regressor, self.vectors) if is_large else regressor.fit(self.vectors)
         return PipelineModel([*self.vectorizer.stages, trees])
 
+    def fit_beside(self, parameters: TreeParameters, target: DataFrame) -> tuple[PipelineModel, DataFrame]:
+        """``fit``, and materialize the rows to score on the cores that the fit leaves idle."""
+        return tuple(side_by_side(target.sparkSession, lambda: self.fit(parameters), lambda: materialize(target)))
+
 
 def fit_trees(matrix: DataFrame, parameters: TreeParameters, features: Sequence[str] = FEATURES) -> PipelineModel:
     """Fit qualifying position on the given features of ``matrix``."""
     return TrainingSet.of(matrix, features).fit(parameters)
 
 
-def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add ``predicted_position``, a real number that is not rounded, clipped or ranked."""
+def predict(model: PipelineModel, rows: DataFrame, count: int = 0) -> DataFrame:
+    """Add ``predicted_position``, a real number that is not rounded, clipped or ranked.
+
+    ``count`` is the number of rows, if it is known. Many rows are scored in bulk, which changes only the rounding.
+    """
+    if count >= BULK_ROWS and bulk.supports(model.stages[-1]):
+        projection, assembler, trees = model.stages
+        predicted = bulk.prediction(trees, assembler.getInputCols())
+        return projection.transform(rows).select(*rows.columns, predicted.alias(PREDICTED))
     return model.transform(rows).select(*rows.columns, PREDICTED)
 
 
-def score(model: PipelineModel, matrix: DataFrame) -> DataFrame:
+def score(model: PipelineModel, matrix: DataFrame, count: int = 0) -> DataFrame:
     """Each entrant's predicted position beside the actual one."""
-    return predict(model, matrix).select(*ENTRANT, PREDICTED, F.col(LABEL).alias(ACTUAL))
+    return predict(model, matrix, count).select(*ENTRANT, PREDICTED, F.col(LABEL).alias(ACTUAL))
 
 
 def mae_by_tree_count(model: PipelineModel, matrix: DataFrame, count: int = 0) -> list[float]:

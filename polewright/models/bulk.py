@@ -9,7 +9,7 @@ from functools import partial
 import numpy as np
 from pyspark.ml import Model
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polewright.models import blocks
@@ -23,6 +23,11 @@ def supports(model: Model) -> bool:
     return isinstance(model, GBTRegressionModel) and model.getMaxDepth() <= MAX_DEPTH
 
 
+def prediction(model: GBTRegressionModel, inputs: Sequence[str]) -> Column:
+    """The model's prediction from ``inputs``, the columns of its feature vector."""
+    return F.arrow_udf(blocks.predictor(**_for_tasks(model)), "double")(*inputs)
+
+
 def mae_by_tree_count(model: GBTRegressionModel, rows: DataFrame, inputs: Sequence[str]) -> list[float]:
     """The mean absolute error after each tree. ``inputs`` are the columns of the model's feature vector."""
     summed = partial(blocks.sum_errors_by_tree, **_for_tasks(model))

@@ -165,7 +165,8 @@ def predict_with_intervals(
 ) -> DataFrame:
     """Predict one round with a range for each driver, sized by the errors at the season's earlier rounds."""
     features = derive_features(tables, settings.whole_season())
-    season = materialize(score(fit_trees(features.training, parameters), features.target))
+    model, target = TrainingSet.of(features.training).fit_beside(parameters, features.target)
+    season = materialize(score(model, target, target.count()))
     earlier = season.where(F.col("round") < settings.target_round)
     return with_prediction_intervals(season.where(is_target(settings)), earlier, coverage)
 

@@ -111,3 +111,13 @@ def test_the_error_curve_of_many_rows_is_summed_in_blocks(matrix, monkeypatch):
     with stop_at_call(GBTRegressionModel, "evaluateEachIteration"):
         curve = mae_by_tree_count(model, matrix.coalesce(2), boosted.BULK_ROWS)
     assert curve == pytest.approx(mae_by_tree_count(model, matrix), rel=1e-12)
+
+
+@pytest.mark.parametrize(
+    "parameters", [TreeParameters(3, max_depth=8, max_bin=1_000), TreeParameters(2, min_child_weight=20_000)]
+)
+def test_deep_trees_and_single_leaves_score_alike_in_bulk(matrix, parameters):
+    model = fit_trees(matrix, parameters)
+    with stop_at_call(GBTRegressionModel, "transform"):
+        scored = score(model, matrix, boosted.BULK_ROWS)
+    assert_rows(scored, score(model, matrix), tolerance=1e-12)
