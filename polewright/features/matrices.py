@@ -88,7 +88,8 @@ class HistorySummary:
 
     def statistics(self, target_season: int) -> Statistics:
         """Driver and gap means from every season, team strengths from those before the target."""
-        by_driver = driver_totals(self.rows, self.scope)
+        # The means and the fallbacks both read these totals, and do so again for every matrix.
+        by_driver = materialize(driver_totals(self.rows, self.scope))
         return Statistics.fit(by_driver, self.team_totals, target_season, self.scope)
 
     def features(self, target_season: int, targets: DataFrame) -> FeatureSet:
