@@ -33,7 +33,7 @@ from polewright.plans.ingest import ingest_feed, store_archive
 from polewright.relational.joins import concatenate, drop_matching
 from polewright.runtime.files import SharedPath
 from polewright.runtime.scratch import materialize
-from polewright.runtime.session import frame_of
+from polewright.runtime.session import frame_of, side_by_side
 from polewright.settings import METRICS, FeatureSettings, ModelSettings, RunSettings, known_metrics
 from polewright.sources.csv_files import check_replaceable, write_csv, write_csv_file, write_predictions
 from polewright.sources.event_files import EventFiles
@@ -75,8 +75,8 @@ def fit_and_score(features: FeatureSet, parameters: TreeParameters, metrics: Ite
     """Fit on the training side and score the target side, which has no influence on the fit."""
     matrix = materialize(features.training)
     training = TrainingSet.of(matrix)
-    model = training.fit(parameters)
-    scored = materialize(predict(model, features.target).withColumnRenamed(LABEL, ACTUAL))
+    model, target = training.fit_beside(parameters, features.target)
+    scored = materialize(predict(model, target, target.count()).withColumnRenamed(LABEL, ACTUAL))
     measured = evaluate(scored.select(PREDICTED, ACTUAL), metrics=metrics, extra=[baseline_error(training, ACTUAL)])
     measured = measured.withColumnRenamed("n", "target_rows").first().asDict()
     return Run(model, scored, Scores(training.rows, **measured), matrix)
@@ -134,8 +134,12 @@ def run_pipeline(tables: TimingTables, settings: RunSettings) -> Run:
     """The whole job. It fails before writing if the settings are wrong or a side has no session."""
     parameters = TreeParameters.of(settings.model)
     check_outputs(tables.spark, settings)
-    skipped = report_skipped(tables, settings.features)
-    run = fit_and_score(build_features(tables, settings.features), parameters, settings.metrics)
+    skipped, features = side_by_side(
+        tables.spark,
+        lambda: report_skipped(tables, settings.features),
+        lambda: build_features(tables, settings.features),
+    )
+    run = fit_and_score(features, parameters, settings.metrics)
     publish(run, settings)
     if settings.skipped_path:
         write_csv(skipped, settings.skipped_path)
