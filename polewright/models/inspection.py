@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from polewright.columns import ENTRANT, FEATURES, LABEL, PREDICTED
 from polewright.models.boosted import predict
 from polewright.relational.joins import lookup
+from polewright.runtime.scratch import materialize
+from polewright.runtime.tasks import ROWS_PER_TASK
 
 ROWS_PER_DEAL = 5_000
 
@@ -63,7 +65,10 @@ def feature_contributions(
     the features could be revealed. Base and contributions add up to ``predicted_position``.
     Each row is scored once per subset of the features: 64 times for six.
     """
-    subsets = range(2 ** len(features))
+    subsets, rows = range(2 ** len(features)), materialize(rows)
+    scorings = rows.count() * len(subsets)
+    # Spark would size the tasks by the rows, before they are multiplied.
+    rows = rows.repartition(max(1, math.ceil(scorings / ROWS_PER_TASK)), *ENTRANT)
     means = background.agg(*(F.avg(name).alias(f"typical_{name}") for name in features))
     trials = lookup(rows.select(*ENTRANT, *features), means, []).withColumn(
         "subset", F.explode(F.sequence(F.lit(0), F.lit(subsets[-1])))
@@ -84,7 +89,7 @@ def feature_contributions(
         value = at_subset(subsets[-1], F.col(name)).alias("feature_value")
         return F.struct(value, F.sum(weights[subset] * predicted).alias("contribution")).alias(name)
 
-    entrants = predict(model, trials).groupBy(*ENTRANT).agg(
+    entrants = predict(model, trials, scorings).groupBy(*ENTRANT).agg(
         at_subset(0, predicted).alias("base_position"),
         at_subset(subsets[-1], predicted).alias(PREDICTED),
         *(explained(bit, name) for bit, name in enumerate(features)),

@@ -11,7 +11,7 @@ from polewright.columns import ACTUAL, ENTRANT, EVENT, LABEL, PREDICTED, WEEKEND
 from polewright.features.entrants import target_rows, training_rows
 from polewright.features.matrices import FeatureSet, derive_features, training_matrix
 from polewright.models import effects, inspection
-from polewright.models.boosted import fit_trees, predict, score
+from polewright.models.boosted import TrainingSet, fit_trees, predict, score
 from polewright.models.linear import fit_ridge
 from polewright.models.parameters import TreeParameters
 from polewright.models.store import PredictorStore
@@ -173,8 +173,8 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each target driver's predicted position, split into a base and the six features' contributions."""
     features = _features(spark, data_dir, FINALE)
     training = materialize(features.training)
-    model = fit_trees(training, TreeParameters.of(FULL_MODEL))
-    return inspection.feature_contributions(model, features.target, training).drop(*WEEKEND)
+    model, target = TrainingSet.of(training).fit_beside(TreeParameters.of(FULL_MODEL), features.target)
+    return inspection.feature_contributions(model, target, training).drop(*WEEKEND)
 
 
 def _features(spark: SparkSession, data_dir: str, settings: FeatureSettings) -> FeatureSet:
