@@ -85,9 +85,9 @@ def fetch_and_predict(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the boosted-tree model, and show its prediction for each of its training rows."""
-    matrix = training_matrix(TimingTables.read(spark, data_dir), FINALE)
+    matrix = materialize(training_matrix(TimingTables.read(spark, data_dir), FINALE))
     model = fit_trees(matrix, TreeParameters.of(FULL_MODEL))
-    return predict(model, matrix).select(*ENTRANT, LABEL, F.col(PREDICTED).alias("fitted_position"))
+    return predict(model, matrix, matrix.count()).select(*ENTRANT, LABEL, F.col(PREDICTED).alias("fitted_position"))
 
 
 def score_season(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
