@@ -25,6 +25,7 @@ from polewright.operators.sessions import (
 from polewright.relational.joins import concatenate
 from polewright.runtime.scratch import materialize
 from polewright.runtime.session import concurrently
+from polewright.runtime.tasks import short_scans
 from polewright.settings import FeatureSettings
 from polewright.sources.tables import TimingTables
 
@@ -69,7 +70,9 @@ class HistorySummary:
     @classmethod
     def of(cls, history: Selection, scope: Sequence[str] = ()) -> HistorySummary:
         parts = [training_rows(history), team_totals(history.result_scan, history.events, scope)]
-        return cls(*concurrently(history.events.sparkSession, materialize, parts), tuple(scope))
+        spark = history.events.sparkSession
+        with short_scans(spark):
+            return cls(*concurrently(spark, materialize, parts), tuple(scope))
 
     def narrowed(self, settings: FeatureSettings) -> HistorySummary:
         """The summary that fewer seasons or fewer practice sessions would have given."""
